@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from snaptide.functions.parsing import non_empty
 
-# Possessive quantifiers keep these patterns linear and off the stack, however long the text is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
+# Possessive groups keep these patterns linear and off the stack, however long the text is.
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]+|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_CELL = rf',((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)'
+_CELL = rf',((?:"{_QUOTED_TEXT}"?)?+[^,]*)'
 
 
 def text_lines(content: Column) -> Column:

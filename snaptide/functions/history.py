@@ -27,6 +27,7 @@ def history_text(history: Column) -> Column:
 
     def written(entry: Column) -> Column:
         fields = (entry.extraction_date, entry.view_count, entry.like_count)
-        return F.concat_ws(":", *(F.coalesce(field.cast("string"), F.lit("")) for field in fields))
+        day, views, likes = (F.coalesce(field.cast("string"), F.lit("")) for field in fields)
+        return F.concat(day, F.lit(":"), views, F.lit(":"), likes)
 
     return F.array_join(F.transform(history, written), "|")

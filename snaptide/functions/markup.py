@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 
 from snaptide.functions.reuse import let
 
-# Possessive quantifiers keep these patterns linear and off the stack, however long the page is.
+# Atomic and possessive groups keep these patterns linear and off the stack, however long the page is.
+# Character classes inside them are plainly greedy, which Java matches several times faster.
 _NAME_END = r"(?=[\s/>])"
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
-_ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
-_TAG = rf"</?[a-zA-Z]{_TAG_REST}"
+_TAG_REST = r"""(?>[^>=]*(?:=\s*(?:"[^"]*"|'[^']*'|)[^>=]*)*+>?)"""
+_ATTRIBUTE = r"""(?>[\s/]*[^\s/>=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*)|))"""
 _DIV = rf"(?i:div){_NAME_END}"
-_DIV_UP_TO_CLASS = rf"<{_DIV}(?:{_ATTRIBUTE})*?\s*+(?i:class)\s*+=\s*+"
-_HIDDEN = "|".join(
-    [r"<!--.*?(?:-->|\z)"]
-    + [rf"<(?i:{name}){_NAME_END}.*?(?:</(?i:{name})\s*+>|\z)" for name in ("script", "style")]
+_DIV_UP_TO_CLASS = rf"<{_DIV}{_ATTRIBUTE}*?\s*(?i:class)\s*=\s*"
+# A tag, or a whole comment, script or style.
+_MARKUP = "<(?:{})".format(
+    "|".join(
+        [
+            "/[^>]*>?",
+            r"!--.*?(?:-->|\z)",
+            *(rf"(?i:{name}){_NAME_END}.*?(?:</(?i:{name})\s*>|\z)" for name in ("script", "style")),
+            f"[a-zA-Z]{_TAG_REST}",
+        ]
+    )
 )
 
 _ENTITY_OR_TEXT = r"&#[xX][0-9a-fA-F]++;?|&#\d++;?|&[a-zA-Z0-9]*+;?|[^&]++"
@@ -28,29 +35,54 @@ _NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html.entities.h
 _WINDOWS_CODES = range(0x80, 0xA0)
 
 
-def div_text(page: Column, css_class: str, *, whole_attribute: bool) -> Column:
-    """The text of the first ``div`` with a class, or null if the page has none.
+def div_with_class(css_class: str, *, whole_attribute: bool) -> str:
+    """A pattern for the start of a ``div`` whose class attribute lists ``css_class``, or is exactly that."""
+    name = re.escape(css_class)
+    if whole_attribute:
+        forms = [f"{quote}{name}{quote}" for quote in "\"'"]
+    else:
+        forms = [rf"{quote}(?:[^{quote}]*?\s)??{name}[\s{quote}]" for quote in "\"'"]
+    if " " not in css_class:
+        forms.append(rf"{name}[\s>]")
+    return f"{_DIV_UP_TO_CLASS}(?:{'|'.join(forms)})"
+
+
+def skip_to(page: Column, *openings: str) -> Column:
+    """The page from the first tag that matches one of ``openings``, so that several searches share one scan."""
+    return F.regexp_extract(page, rf"(?s)\A{_markup_before('|'.join(openings))}(.*)", 1)
+
+
+def div_text(page: Column, opening: str) -> Column:
+    """The text of the first ``div`` that matches ``opening``, or null if the page has none.
 
-    With ``whole_attribute`` the class attribute must equal ``css_class``; otherwise it must list it.
     The text includes all descendants, untrimmed and with entities decoded. Look-alikes in comments,
     scripts and attribute values are passed over.
     """
-    opening = _DIV_UP_TO_CLASS + _class_value(css_class, whole_attribute)
     # A div without inner divs ends at the next closing tag. Otherwise the rest of the page is needed.
-    content = rf"{_markup_before(rf'</?{_DIV}')}(?:<{_DIV}.*)?"
-    element = F.regexp_extract(page, rf"(?s)\A{_markup_before(opening)}({_TAG}{content})", 1)
-    return let(element, lambda found: F.when(found != "", _element_text(found)))
+    content = rf"{_markup_before(f'</?{_DIV}')}(?:<{_DIV}.*|)"
+    # The opening tag's last character is captured too, which tells an empty div from none.
+    pattern = rf"(?s)\A{_markup_before(opening)}<{_TAG_REST}(?<=(?=(>{content}))>)"
+    found = F.regexp_extract(page, pattern, 1)
+    return let(found, lambda text: F.when(text != "", let(F.substr(text, F.lit(2)), _plain_text)))
 
 
 def div_blocks(page: Column) -> Column:
-    """Every ``div`` as ``struct(css_class, text)`` in page order, with its text up to the next div tag."""
+    """Every ``div`` as ``struct(css_class, text, has_inner)`` in page order.
+
+    The text includes that of inner divs, and ends early at a div inside one of those.
+    """
 
     def describe(block: Column) -> Column:
-        written = F.regexp_extract(block, rf"""\A{_DIV_UP_TO_CLASS}("[^"]*+"|'[^']*+'|[^\s>]*+)""", 1)
-        text = let(F.regexp_replace(block, f"(?s){_HIDDEN}|{_TAG}", ""), decode_entities)
-        return F.struct(F.btrim(written, F.lit("\"'")).alias("css_class"), text.alias("text"))
+        written = F.regexp_extract(block, rf"""\A{_DIV_UP_TO_CLASS}("[^"]*"|'[^']*'|[^\s>]*)""", 1)
+        return F.struct(
+            F.btrim(written, F.lit("\"'")).alias("css_class"),
+            let(F.regexp_replace(block, f"(?s){_MARKUP}", ""), decode_entities).alias("text"),
+            block.rlike(f"(?s).<{_DIV}").alias("has_inner"),
+        )
 
-    pattern = rf"(?s)\G{_markup_before(f'<{_DIV}')}({_TAG}{_markup_before(rf'</?{_DIV}')})"
+    opening, flat = f"<{_DIV}{_TAG_REST}", _markup_before(f"</?{_DIV}")
+    block = f"{opening}{flat}(?:{opening}{flat}</{_TAG_REST}{flat})*+"
+    pattern = rf"(?s)\G{_markup_before(f'<{_DIV}')}(?=({block})){opening}"
     return F.transform(F.regexp_extract_all(page, F.lit(pattern), 1), describe)
 
 
@@ -71,25 +103,17 @@ def decode_entities(text: Column) -> Column:
 
 def _markup_before(stop: str) -> str:
     """A pattern for whole tags and text up to the first tag that matches ``stop``."""
-    return rf"(?:[^<]++|(?!{stop})(?:{_HIDDEN}|{_TAG}|<))*+"
+    return rf"(?>[^<]*(?:(?!{stop})(?:{_MARKUP}|<)[^<]*)*+)"
 
 
-def _class_value(css_class: str, whole_attribute: bool) -> str:
-    name = re.escape(css_class)
-    if whole_attribute:
-        forms = [f"{quote}{name}{quote}" for quote in "\"'"]
-    else:
-        forms = [rf"{quote}(?:[^{quote}]*\s)?{name}[\s{quote}]" for quote in "\"'"]
-    if " " not in css_class:
-        forms.append(rf"{name}[\s>]")
-    return f"(?:{'|'.join(forms)})"
+def _plain_text(content: Column) -> Column:
+    """The text of a div, given what follows its opening tag."""
 
+    def within_div(rest: Column) -> Column:
+        return F.when(rest.contains("<"), _until_div_closes(rest)).otherwise(rest)
 
-def _element_text(element: Column) -> Column:
-    """The text of the div that ``element`` starts with."""
-    inner = F.regexp_replace(element, rf"(?s)\A{_TAG}|{_HIDDEN}|(?!</?{_DIV}){_TAG}", "")
-    text = let(inner, lambda rest: F.when(rest.contains("<"), _until_div_closes(rest)).otherwise(rest))
-    return let(text, decode_entities)
+    only_divs_left = F.regexp_replace(content, rf"(?s)(?=<(?!/?{_DIV})){_MARKUP}", "")
+    return let(F.when(content.contains("<"), let(only_divs_left, within_div)).otherwise(content), decode_entities)
 
 
 def _until_div_closes(rest: Column) -> Column:

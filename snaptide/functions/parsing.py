@@ -40,7 +40,8 @@ def is_positive(number: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """A finite number written as an optional sign, digits, and an optional fraction and exponent."""
-    return F.nullif(F.nullif(_read(text, _DECIMAL, "double"), F.lit(math.inf)), F.lit(-math.inf))
+    number = text.try_cast("double")
+    return F.when(text.rlike(rf"\A{_DECIMAL}\z") & is_finite(number), number)
 
 
 def whole_number(text: Column) -> Column:

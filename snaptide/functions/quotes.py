@@ -26,7 +26,7 @@ def quote_time(text: Column, year: Column) -> Column:
     """
 
     def assemble(parts: Column) -> Column:
-        day = F.try_to_date(F.concat_ws(" ", parts[0], parts[1], year), "MMM d yyyy")
+        day = F.try_to_date(F.concat(year.cast("string"), parts[0], parts[1]), "yyyyMMMd")
         hour = parts[2].cast("int") % 12 + F.when(parts[5].rlike("[pP]"), 12).otherwise(0)
         seconds = hour * 3600 + parts[3].cast("int") * 60 + parts[4].cast("int")
         return F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))

@@ -20,8 +20,9 @@ def forecast_volatility(
     """For each day from ``cutoff`` on: its volatility, a forecast, and the symbol's ``previous_vol``.
 
     Log volatility is regressed on its own last value and its weekly and long-run means, after Corsi,
-    "A Simple Approximate Long-Memory Model of Realized Volatility" (2009). The weights are learned
-    before the cutoff, and a forecast sees only earlier days.
+    "A Simple Approximate Long-Memory Model of Realized Volatility" (2009). How far all symbols were from
+    their means on that last day tells a market-wide shock from the symbol's own. The weights are
+    learned before the cutoff, and a forecast sees only earlier days.
     """
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
     log_vol = F.ln("actual_vol")
@@ -30,14 +31,18 @@ def forecast_volatility(
         "last_week": F.avg(log_vol).over(by_date.rowsBetween(-_DAYS_PER_WEEK, -1)),
         "last_day": F.lag(log_vol).over(by_date),
     }
-    days = materialize(
+    position = {"last_date": F.lag("trade_date").over(by_date), "earlier_days": F.row_number().over(by_date) - 1}
+    history = materialize(
         daily_volatility(ticks, market)
         .withColumnRenamed("full_day_vol", "actual_vol")
         .where((F.col("return_count") >= min_returns) & (F.col("actual_vol") > 0))
-        .withColumns(memories | {"earlier_days": F.row_number().over(by_date) - 1})
-        .where(F.col("earlier_days") >= max(min_history, 1))
+        .withColumns(memories | position)
     )
-    features = [F.col(name) for name in memories]
+    shock = F.coalesce(F.avg(log_vol - F.col("long_run")), F.lit(0.0))
+    shocks = history.groupBy(F.col("trade_date").alias("last_date")).agg(shock.alias("market_shock"))
+    days = history.where(F.col("earlier_days") >= min_history).join(shocks, "last_date")
+
+    features = [F.col(name) for name in (*memories, "market_shock")]
     predicted = fit_linear(days.where(F.col("trade_date") < cutoff), features, log_vol, untrained=features[0])
     return days.where(F.col("trade_date") >= cutoff).select(
         *SYMBOL_DAY, "actual_vol", F.exp(predicted).alias("predicted_vol"), F.exp("last_day").alias("previous_vol")

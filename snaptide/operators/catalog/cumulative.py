@@ -47,12 +47,12 @@ def daily_entries(staging: DataFrame) -> DataFrame:
 def previous_days(state: DataFrame, run_date: date) -> DataFrame:
     """Each channel's latest stored ``extraction_date`` before ``run_date``, which bridges missed days.
 
-    ``stored_on`` lists the run dates that hold its rows.
+    Its rows lie within the run dates ``stored_on``: that same day, unless some run stored an older one.
     """
-    earlier = state.where(F.col("extraction_date") < run_date).select(*CHANNEL_DAY, "run_date").distinct()
-    recency = F.rank().over(Window.partitionBy("channel_id").orderBy(F.desc("extraction_date")))
-    latest = earlier.withColumn("recency", recency).where(F.col("recency") == 1)
-    return latest.groupBy(*CHANNEL_DAY).agg(F.collect_set("run_date").alias("stored_on"))
+    day, delay = F.max("extraction_date"), F.datediff("run_date", "extraction_date")
+    stored_on = F.sequence(F.date_add(day, F.min(delay)), F.date_add(day, F.max(delay)))
+    earlier = state.where(F.col("extraction_date") < run_date)
+    return earlier.groupBy("channel_id").agg(day.alias("extraction_date"), stored_on.alias("stored_on"))
 
 
 def merge_day(today: DataFrame, previous: DataFrame, run_date: date, rules: TitleRules = TitleRules()) -> DataFrame:

@@ -20,6 +20,8 @@ TIE_BREAKERS = ("view_counts", "like_counts", "duration", "tags", "category")
 
 STAGING_NAMES = {"duration": "duration_in_seconds", "view_counts": "view_count", "like_counts": "like_count"}
 
+_HEX_DIGITS = "0123456789ABCDEF"
+
 
 def file_sizes(rows: DataFrame) -> DataFrame:
     """The ``row_count`` of each channel's files."""
@@ -38,15 +40,14 @@ def earliest_first(tie_breakers: Sequence[str]) -> list[Column]:
 
 def earliest_with_copies(rows: DataFrame) -> DataFrame:
     """Each title's winning row of each day, with the number of ``copies`` that it stands for."""
-    best, publish_date = F.struct(*TIE_BREAKERS), F.col("publish_date")
-    per_publication = rows.groupBy(*TITLE_DAY, "publish_date").agg(
-        F.max(best).alias("best"), F.count("*").alias("copies")
-    )
-    earliest = F.min(F.struct(publish_date.isNull(), publish_date, "best"))
+    # Inverting the digits of a text's bytes reverses its order, so that one maximum picks the whole row.
+    earliness = F.concat(F.translate(F.hex("publish_date"), _HEX_DIGITS, _HEX_DIGITS[::-1]), F.lit("~"))
+    winner = F.max(F.struct(earliness.alias("earliness"), *TIE_BREAKERS, "publish_date"))
     return (
-        per_publication.groupBy(*TITLE_DAY)
-        .agg(earliest.alias("earliest"), F.sum("copies").alias("copies"))
-        .select(*TITLE_DAY, "earliest.publish_date", "earliest.best.*", "copies")
+        rows.groupBy(*TITLE_DAY)
+        .agg(winner.alias("winner"), F.count("*").alias("copies"))
+        .select(*TITLE_DAY, "winner.*", "copies")
+        .drop("earliness")
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptide.workspace import materialize
+from snaptide.workspace import materialize, materialized
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -33,13 +33,13 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[Colum
     """Number each group's rows from 1, without the single task per group that a window would use.
 
     A range sort spreads a large group over many partitions. A row's number is its position in its
-    own partition plus the group's rows in earlier ones. The sorted rows are written first, because
-    range bounds come from a sample and would differ between two evaluations.
+    own partition plus the group's rows in earlier ones. Range bounds come from a sample, which
+    reads the input once more and differs between evaluations, so both input and output are written.
     """
-    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = materialize(
-        ordered.withColumns({"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
-    )
+    positions = {"range_no": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    with materialized(rows) as source:
+        ordered = source.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        placed = materialize(ordered.withColumns(positions))
     ranges = placed.groupBy(*keys, "range_no").agg(F.count("*").alias("size"), F.max("serial").alias("last"))
     rows_so_far = F.sum("size").over(Window.partitionBy(*keys).orderBy("range_no"))
     shifts = ranges.select(*keys, "range_no", (rows_so_far - F.col("last")).alias("shift"))

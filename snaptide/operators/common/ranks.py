@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptide.operators.common.groups import join_with_nulls
+from snaptide.workspace import materialize
 
 _BAND_BITS = 16
 
@@ -40,7 +41,7 @@ def exact_quantiles(
         return lower + (upper - lower) * F.max(position - F.floor(position))
 
     return (
-        _with_running_counts(counts, keys, value)
+        _with_running_counts(materialize(counts), keys, value)
         .groupBy(*keys)
         .agg(
             *(quantile(share).alias(name) for name, share in quantiles.items()),

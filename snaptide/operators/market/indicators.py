@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaptide.functions.clock import minute_start
 from snaptide.operators.market.series import SYMBOL_DAY, minute_closes, within_day
 from snaptide.settings import Market
 
@@ -51,8 +52,14 @@ def exponential_averages(
     if min(smoothing.memory for smoothing in series.values()) < 1.1 * market.session_minutes:
         raise ValueError("A span is too short to be summed in double precision over a session of this length.")
     index = F.when(~F.col("is_first"), 100 * F.try_divide("rises", "moves"))
-    return _smooth(minute_closes(ticks, market), series).select(
-        "symbol", "minute_start", "close", *averages, index.alias(f"rsi_{rsi_period}")
+    # Both sides of the join in _smooth must ask for the same rows and columns, or they share no shuffle.
+    has_key = F.col("symbol").isNotNull() & F.col("trade_date").isNotNull()
+    return _smooth(minute_closes(ticks, market).where(has_key).drop("minute_start"), series).select(
+        "symbol",
+        minute_start(F.col("minute")).alias("minute_start"),
+        "close",
+        *averages,
+        index.alias(f"rsi_{rsi_period}"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snaptide.functions.clock import HOUR, local_date
 from snaptide.functions.markup import div_blocks
 from snaptide.functions.quotes import quote_price, quote_time
-from snaptide.functions.reuse import compute_once
+from snaptide.functions.reuse import compute_once, let
 from snaptide.operators.common.timeline import as_of
 from snaptide.operators.market.polls import HTTP_OK, extract_quotes
 from snaptide.settings import LOCAL_ZONE, PageLayout
@@ -99,5 +99,12 @@ def _likeliest_price() -> Column:
             block.value.alias("value"),
         )
 
-    numbers = F.filter(F.transform("blocks", read), lambda block: block.value.isNotNull())
-    return F.array_min(F.transform(numbers, best_first))
+    def complete_numbers(blocks: Column) -> Column:
+        def is_complete(block: Column, position: Column) -> Column:
+            outer = F.get(blocks, position - 1)
+            is_part = F.coalesce(outer.has_inner & (outer.value != block.value), F.lit(False))
+            return block.value.isNotNull() & ~is_part
+
+        return F.filter(blocks, is_complete)
+
+    return F.array_min(F.transform(let(F.transform("blocks", read), complete_numbers), best_first))

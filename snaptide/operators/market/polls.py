@@ -13,7 +13,7 @@ from snaptide.functions.clock import (
     on_schedule,
     to_micros,
 )
-from snaptide.functions.markup import div_text
+from snaptide.functions.markup import div_text, div_with_class, skip_to
 from snaptide.functions.quotes import is_loadable, is_stale, quote_price, quote_time
 from snaptide.functions.reuse import compute_once
 from snaptide.operators.market.calendar import with_holiday_flag
@@ -37,10 +37,12 @@ def extract_quotes(pages: DataFrame, layout: PageLayout = PageLayout(), zone: st
     The quote takes the year of the poll.
     """
     page = F.col("html")
+    price_div = div_with_class(layout.price_class, whole_attribute=True)
+    time_div = div_with_class(layout.time_class, whole_attribute=False)
     texts = compute_once(
-        pages,
-        price_text=div_text(page, layout.price_class, whole_attribute=True),
-        time_text=div_text(page, layout.time_class, whole_attribute=False),
+        pages.withColumn("html", skip_to(page, price_div, time_div)),
+        price_text=div_text(page, price_div),
+        time_text=div_text(page, time_div),
     )
     year = F.year(local_date(F.col("fetched_at"), zone))
     return compute_once(
@@ -76,9 +78,8 @@ def judge_polls(
         .withColumn("gate", gate)
         .withColumn("html", F.when(F.col("gate").isNull(), F.col("html")))
     )
-    return extract_quotes(gated, layout, market.zone).select(
-        "poll_id", "symbol", "fetched_at", "poll_date", F.coalesce("gate", finding).alias("outcome"), "datetime", "value"
-    )
+    judged = extract_quotes(gated, layout, market.zone).withColumn("outcome", F.coalesce("gate", finding))
+    return judged.select("poll_id", "symbol", "fetched_at", "poll_date", "outcome", "datetime", "value")
 
 
 def accepted_ticks(polls: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What is wrong with, or missing from, the tick table."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -69,43 +70,63 @@ def coverage(ticks: DataFrame, holidays: DataFrame, first: date, last: date, mar
     )
 
 
+def audit_calendar(ticks: DataFrame, holidays: DataFrame, market: Market = Market()) -> DataFrame:
+    """Compare the calendar with how many symbols' prices moved on each date that has ticks.
+
+    The ``finding`` is ``traded_while_closed`` if most moved on a weekend or holiday, and
+    ``still_while_open`` if none did on a trading day, which suggests a holiday that is not listed.
+    """
+    is_open = F.col("is_trading_day")
+    finding = (
+        F.when(~is_open & (2 * F.col("moving_symbols") > F.col("symbols")), "traded_while_closed")
+        .when(is_open & (F.col("moving_symbols") == 0), "still_while_open")
+        .otherwise("as_listed")
+    )
+    return (
+        with_trade_date(session_ticks(ticks, market))
+        .groupBy(*SYMBOL_DAY)
+        .agg((F.min("value") < F.max("value")).alias("moved"))
+        .groupBy("trade_date")
+        .agg(F.count("*").alias("symbols"), F.count_if("moved").alias("moving_symbols"))
+        .transform(with_holiday_flag, F.col("trade_date"), holidays)
+        .withColumn("is_trading_day", is_weekday(F.col("trade_date")) & ~F.col("is_holiday"))
+        .select("trade_date", "is_trading_day", "symbols", "moving_symbols", finding.alias("finding"))
+    )
+
+
 def frozen_runs(ticks: DataFrame, min_rows: int = 5) -> DataFrame:
     """The stretches of at least ``min_rows`` consecutive rows of one symbol and date with the same price.
 
-    Only the least and the greatest price of a quote time can join those of other times. So a day is
-    scanned with at most two rows per time, and any price between them is a run of its own.
+    Runs are found within blocks of time. Only the first and last run of a block can go on in another,
+    so only those are brought together for a whole day.
     """
-    value, copies = F.col("value"), F.col("copies")
-    distinct = _with_copies(ticks.where(is_positive(value)))
-    moments = distinct.groupBy(*_MOMENT).agg(
-        F.struct(F.min(value).alias("value"), F.min_by(copies, value).alias("copies")).alias("least"),
-        F.struct(F.max(value).alias("value"), F.max_by(copies, value).alias("copies")).alias("greatest"),
+    value, is_long = F.col("value"), F.col("row_count") >= min_rows
+    in_block = Window.partitionBy("block", "symbol").orderBy("run_start", "value")
+    single_ticks = _with_copies(ticks.where(is_positive(value))).select(
+        "symbol",
+        _time_block().alias("block"),
+        value,
+        F.col("datetime").alias("run_start"),
+        F.col("datetime").alias("run_end"),
+        F.col("copies").alias("row_count"),
+        F.lit(1).alias("distinct_times"),
     )
-    least, greatest = F.col("least"), F.col("greatest")
-    in_order = within_day("datetime", "value")
-    starts_run = (~value.eqNullSafe(F.lag(value).over(in_order))).cast("int")
-    spanning = (
-        moments.select(*_MOMENT, F.inline(F.when(least == greatest, F.array(least)).otherwise(F.array(least, greatest))))
-        .transform(with_trade_date)
-        .withColumn("starts_run", starts_run)
-        .withColumn("run_no", F.sum("starts_run").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*SYMBOL_DAY, "run_no", "value")
-        .agg(
-            F.min("datetime").alias("run_start"),
-            F.max("datetime").alias("run_end"),
-            F.sum(copies).alias("row_count"),
-            F.count("*").alias("distinct_times"),
-        )
+    marked = single_ticks.withColumns({"before": F.lag(value).over(in_block), "after": F.lead(value).over(in_block)})
+    pieces = _join_runs(
+        marked,
+        ["block", "symbol"],
+        value == F.col("before"),
+        F.bool_or(F.col("before").isNull()).alias("opens_block"),
+        F.bool_or(F.col("after").isNull()).alias("closes_block"),
     )
-    enclosed = (
-        distinct.join(moments.where(least.value < greatest.value), _MOMENT)
-        .where((least.value < value) & (value < greatest.value))
-        .withColumns(
-            {"run_start": F.col("datetime"), "run_end": F.col("datetime"), "row_count": copies, "distinct_times": F.lit(1)}
-        )
-    )
-    columns = ("symbol", "run_start", "value", "run_end", "row_count", "distinct_times")
-    return spanning.select(*columns).union(enclosed.select(*columns)).where(F.col("row_count") >= min_rows)
+
+    at_edge = F.col("opens_block") | F.col("closes_block")
+    candidates = with_trade_date(pieces.where(at_edge | is_long), "run_start")
+    keys = [*SYMBOL_DAY, "inner_block"]
+    in_day = Window.partitionBy(*keys).orderBy("run_start", "value")
+    goes_on = F.col("opens_block") & (value == F.lag(value).over(in_day))
+    runs = _join_runs(candidates.withColumn("inner_block", F.when(~at_edge, F.col("block"))), keys, goes_on)
+    return runs.where(is_long).select("symbol", "run_start", "value", "run_end", "row_count", "distinct_times")
 
 
 def spikes(
@@ -123,7 +144,7 @@ def spikes(
         with_trade_date(session_ticks(ticks, market).distinct()),
         keys=SYMBOL_DAY,
         order=["datetime", "value"],
-        block=floor_div(to_micros(F.col("datetime")), HOUR),
+        block=_time_block(),
         reach=reach,
         columns=neighbourhood,
     )
@@ -137,5 +158,26 @@ def spikes(
     )
 
 
+def _join_runs(runs: DataFrame, keys: Sequence[str], goes_on: Column, *extra: Column) -> DataFrame:
+    """Unite each run for which ``goes_on`` holds with the one before it."""
+    so_far = Window.partitionBy(*keys).orderBy("run_start", "value").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        runs.withColumn("is_new", ~F.coalesce(goes_on, F.lit(False)))
+        .withColumn("run_no", F.count_if("is_new").over(so_far))
+        .groupBy(*keys, "run_no", "value")
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("distinct_times").alias("distinct_times"),
+            *extra,
+        )
+    )
+
+
+def _time_block() -> Column:
+    return floor_div(to_micros(F.col("datetime")), HOUR)
+
+
 def _with_copies(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy(*_MOMENT, "value").agg(F.count("*").alias("copies"))

@@ -1,6 +1,6 @@
-"""Option prices set against the index level at the time of their download."""
+"""Option prices set against each other, and against the index level at the time of their download."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptide.functions.clock import DAY, SECOND, from_micros, instant_at, local_micros, to_micros
@@ -9,11 +9,13 @@ from snaptide.functions.pricing import implied_volatility
 from snaptide.operators.common.timeline import as_of
 from snaptide.operators.options.positions import CHAIN
 from snaptide.settings import Market
-from snaptide.sources.chains import chain_files, strike_rows
+from snaptide.sources.chains import chain_files, side_quotes, strike_rows
 
 MAX_SPOT_AGE_SECONDS = 300
 
 _YEAR = 365 * DAY
+# Far below any tick size, and far above the error of subtracting two prices.
+_PRICE_NOISE = 1e-6
 
 
 def with_spot(
@@ -55,6 +57,32 @@ def straddles(files: DataFrame, ticks: DataFrame, market: Market = Market()) ->
     )
 
 
+def price_inversions(files: DataFrame) -> DataFrame:
+    """The last prices that cannot hold together with that of the next lower traded strike.
+
+    Going up a strike, a call must get cheaper and a put dearer, by no more than the step. Where a pair
+    goes the ``wrong_way`` or moves ``too_far``, one of the two prices is stale or misread.
+    """
+    by_strike = Window.partitionBy("file_path", "side").orderBy("strike")
+    rise = F.col("last_price") - F.col("lower_price")
+    move = F.when(F.col("side") == "put", rise).otherwise(-rise)
+    step = F.col("strike") - F.col("lower_strike")
+    return (
+        side_quotes(strike_rows(chain_files(files)))
+        .where(F.col("last_price") > 0)
+        .select(
+            *CHAIN,
+            "side",
+            "strike",
+            "last_price",
+            F.lag("strike").over(by_strike).alias("lower_strike"),
+            F.lag("last_price").over(by_strike).alias("lower_price"),
+        )
+        .withColumn("fault", F.when(move < 0, "wrong_way").when(move - step > _PRICE_NOISE, "too_far"))
+        .where(F.col("fault").isNotNull())
+    )
+
+
 def volatility_smiles(files: DataFrame, ticks: DataFrame, market: Market = Market()) -> DataFrame:
     """The implied volatility of the out-of-the-money option at each traded strike of each chain.
 

@@ -69,7 +69,7 @@ def append_to_daily_files(polls: DataFrame, store: MarketStore) -> None:
 
 def append_to_tick_table(polls: DataFrame, store: MarketStore) -> None:
     """Add the non-zero ticks of polls that the tick table does not have yet."""
-    store.ticks.append_new(loadable_ticks(polls).withColumn("file_name", F.lit(None)), _POLL)
+    store.ticks.append_new(_with_file_name(loadable_ticks(polls)), _POLL)
 
 
 def append_to_warehouse(polls: DataFrame, store: MarketStore) -> None:

@@ -39,7 +39,8 @@ def ingest_snapshots(responses: Responses, store: CatalogStore, window: CaptureW
         days = sorted(day for (day,) in accepted.select("extraction_date").distinct().collect())
         store.snapshots.replace_partitions(accepted_snapshots(captures, videos))
 
-        files = store.snapshots.read_partitions(days)
+        # CSV reads empty text as null, but every accepted video has a publish text.
+        files = store.snapshots.read_partitions(days).fillna({"publish_date": ""})
         with materialized(files.join(accepted, CHANNEL_DAY, "left_semi")) as saved:
             store.published.replace_partitions(saved)
             stage(saved, store)

@@ -34,7 +34,7 @@ _POLLS = (
     "poll_id bigint, symbol string, fetched_at timestamp, poll_date date, outcome string, "
     "datetime timestamp_ntz, value double"
 )
-# A live tick has the poll that gave it, and a backfilled one the file.
+# Every tick names its daily file. Only live ones have a poll.
 _TICK_TABLE = (
     "poll_id bigint, file_name string, symbol string, trade_date date, datetime timestamp_ntz, value double"
 )

@@ -22,12 +22,12 @@ def title_classification(spark: SparkSession, data_dir: str, rules: TitleRules =
 
 
 def guest_name(spark: SparkSession, data_dir: str, rules: TitleRules = TitleRules()) -> DataFrame:
-    """The guest alone."""
+    """The guest that the title rules read from each title."""
     return title_classification(spark, data_dir, rules).select("channel_id", "title", "guest_name")
 
 
 def episode_flags(spark: SparkSession, data_dir: str, rules: TitleRules = TitleRules()) -> DataFrame:
-    """The flags alone."""
+    """Whether each title is a main episode, a fight episode or a cartoon."""
     return title_classification(spark, data_dir, rules).drop("guest_name")
 
 

@@ -1,5 +1,5 @@
-SELECT channel_id, o.capture_date AS extraction_date, nullif(title, '') AS title, publish_date,
-       duration_in_seconds AS duration,
+SELECT channel_id, o.capture_date AS extraction_date, nullif(title, '') AS title,
+       nullif(publish_date, '') AS publish_date, duration_in_seconds AS duration,
        '[' || coalesce(array_to_string([
            if(contains(tag, ''''), '"' || tag || '"', '''' || tag || '''')
            FOR tag IN string_split(tags, '|')[:tag_count::INT]

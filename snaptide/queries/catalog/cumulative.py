@@ -32,7 +32,7 @@ def cumulative_merge(spark: SparkSession, data_dir: str, run_date: date = NEXT_R
 
 
 def cumulative_write(spark: SparkSession, data_dir: str, run_date: date = NEXT_RUN_DATE) -> DataFrame:
-    """The whole cumulative table after that merge, with other days and channels as they were."""
+    """The whole cumulative table after its next day is merged, with other days and channels as they were."""
     return _readable(_advanced_store(spark, data_dir, run_date).cumulative.read())
 
 
@@ -66,7 +66,7 @@ def latest_catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_by_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The titles of that listing alone, sorted for display."""
+    """Each channel's newest titles, sorted for display by that day's publish text with vanished ones last."""
     listing = cumulative.latest_listing(to_staging(snapshots(spark, data_dir)))
     return listing.orderBy("channel_id", "list_no").select(*TITLE, "publish_date", "extraction_date")
 

@@ -46,7 +46,8 @@ def snapshot_csv_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshots read by a declared schema from a CSV export that has a folder per day."""
     schema = f"channel_id string, {schemas.SNAPSHOT_RECORD}, extraction_date date"
-    export = CsvTable(spark, new_folder(spark, "export"), schema, ["extraction_date"], headings=HEADINGS, multiline=True)
+    folder = new_folder(spark, "export")
+    export = CsvTable(spark, folder, schema, ["extraction_date"], headings=HEADINGS, multiline=True)
     export.append(snapshots(spark, data_dir))
     return export.read()
 

@@ -54,6 +54,12 @@ def tick_file_load_counts(
     return files.load_counts(tick_files.judge_lines(lines), lines, file_names)
 
 
+def backfill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local files that would fill gaps in the tick table, so that a backfill's list need not be guessed."""
+    inputs = (load(spark, data_dir, name) for name in ("tick_lines", "ticks", "market_holidays"))
+    return files.recoverable_minutes(*inputs)
+
+
 def scan_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the archive holds for each local file. An absent copy reads as empty."""
     local = load(spark, data_dir, "tick_lines").select(*files.FILE).distinct()
@@ -125,6 +131,11 @@ def session_coverage(
     return quality.coverage(load(spark, data_dir, "ticks"), load(spark, data_dir, "market_holidays"), first, last)
 
 
+def holiday_calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each date with ticks, whether the prices bear out what the holiday list says about it."""
+    return quality.audit_calendar(load(spark, data_dir, "ticks"), load(spark, data_dir, "market_holidays"))
+
+
 def frozen_quote_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which the feed kept giving the same price."""
     return quality.frozen_runs(load(spark, data_dir, "ticks"))

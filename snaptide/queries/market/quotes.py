@@ -30,12 +30,12 @@ def quote_html_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_number(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price alone."""
+    """Each page's displayed price beside the number that it stands for."""
     return quote_html_extract(spark, data_dir).select("poll_id", "price_text", "value")
 
 
 def quote_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time alone."""
+    """Each page's displayed quote time beside the wall-clock time that it stands for."""
     return quote_html_extract(spark, data_dir).select("poll_id", "time_text", "datetime")
 
 
@@ -49,6 +49,11 @@ def quote_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_layout.select(*recovered.columns, "layout_since", "layout_pages")
 
 
+def quote_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown layouts that pages have been served in, with when and how widely."""
+    return new_layouts(recover_quotes(load(spark, data_dir, "quote_pages")))
+
+
 def weekday_hours_filter(spark: SparkSession, data_dir: str, market: Market = Market()) -> DataFrame:
     """The polls made on schedule: on a weekday, in the polling hours."""
     scheduled = on_schedule(local_time(F.col("fetched_at"), market.zone), market.poll_hours)

@@ -21,6 +21,11 @@ def open_interest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.position_moves(load(spark, data_dir, "option_files"))
 
 
+def option_price_inversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that contradict their neighbouring strike, and would distort a smile."""
+    return valuation.price_inversions(load(spark, data_dir, "option_files"))
+
+
 def atm_straddle_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The at-the-money straddle of each chain, by the index level at the time of its download."""
     return valuation.straddles(load(spark, data_dir, "option_files"), load(spark, data_dir, "ticks"))

@@ -40,7 +40,7 @@ def option_chain_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expiry_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many files and lines that archive holds under each expiry."""
+    """How many files and lines the chain archive holds under each expiry."""
     sizes = (F.count_distinct("file_path").alias("files"), F.count("*").alias("lines"))
     return option_chain_archive(spark, data_dir).groupBy("expiry").agg(*sizes)
 

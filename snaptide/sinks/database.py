@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 from typing import Self
 
 from py4j.java_gateway import JavaObject
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from snaptide.sinks.base import Table
+from snaptide.workspace import own_local_folder
 
 DATABASE_SETTING = "spark.snaptide.database.url"
 
@@ -40,7 +42,9 @@ class Database:
         """A new Derby database inside the session's own JVM. It opens no port, so no other process sees it."""
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Executors cannot reach an embedded database. Set {DATABASE_SETTING}.")
-        return cls(f"jdbc:derby:memory:snaptide_{uuid.uuid4().hex};create=true", connections=1)
+        folder = own_local_folder()
+        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+        return cls(f"jdbc:derby:{folder}/database;create=true")
 
 
 class DatabaseTable(Table):
@@ -137,9 +141,12 @@ class DatabaseTable(Table):
         return reader.jdbc(self.database.url, relation, predicates=predicates, properties=properties)
 
     def _quoted(self, column: str) -> str:
+        return f"{self._quote}{column}{self._quote}"
+
+    @cached_property
+    def _quote(self) -> str:
         with self._connection() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        return f"{quote}{column}{quote}"
+            return connection.getMetaData().getIdentifierQuoteString()
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:

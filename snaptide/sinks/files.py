@@ -13,7 +13,8 @@ from snaptide.sinks.base import Table
 # Up to this many partition values are put into a filter. Beyond it, partitions are matched by a join.
 MAX_LISTED_PARTITIONS = 10_000
 
-_CSV_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
+# Quotes are doubled, and no other character is special.
+_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _CSV_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
 
 

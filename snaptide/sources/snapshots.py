@@ -26,7 +26,7 @@ _NUMBER_READERS = {"duration": decimal_number, "view_counts": whole_number, "lik
 
 def with_day(rows: DataFrame) -> DataFrame:
     """Add the ``extraction_date`` that a row's ``file_name`` holds, or null."""
-    return rows.withColumn("extraction_date", file_date(F.col("file_name")))
+    return compute_once(rows, extraction_date=file_date(F.col("file_name")))
 
 
 def dated_rows(rows: DataFrame) -> DataFrame:

@@ -26,10 +26,15 @@ def shared_root(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
+    context.setCheckpointDir(own_local_folder())
+    return context.getCheckpointDir()
+
+
+def own_local_folder() -> str:
+    """For local mode: a new folder on this machine, which is removed when the process ends."""
     own_folder = tempfile.mkdtemp(prefix="snaptide-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return own_folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

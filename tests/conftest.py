@@ -4,18 +4,23 @@ from pathlib import Path
 import pytest
 
 from snaptide.session import local_session
+from tests.awkward import awkward_datasets
+from tests.support import write_datasets
 
 
 def pytest_addoption(parser):
     parser.addoption("--dataset", default="sf0.01", help="the folder below TEST_DATA_DIR to run queries on")
+    parser.addoption("--seed", default=1, type=int, help="the seed of the generated awkward datasets")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone with daylight saving and far from the market's shows any result that depends on the session's.
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # A zone with daylight saving, far from the market's, shows any result that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # Small queries are over before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -26,3 +31,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request) -> Path:
     return Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--dataset")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory, request) -> Path:
+    return write_datasets(tmp_path_factory.mktemp("awkward"), awkward_datasets(request.config.getoption("--seed")))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    return write_datasets(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request) -> Path:
+    return request.getfixturevalue(request.param)

@@ -1,14 +1,19 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 from zoneinfo import ZoneInfo
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -37,11 +42,37 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def write_datasets(folder: Path, datasets: Mapping[str, Iterable[Sequence]]) -> Path:
+    """Write every dataset to ``folder``. Those that are not given are empty."""
+    for name, schema in schemas.DATASETS.items():
+        pq.write_table(arrow_table(schema, datasets.get(name, [])), folder / f"{name}.parquet")
+    return folder
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """A DataFrame's rows as plain values, with instants in UTC."""
     return list(zip(*(column.to_pylist() for column in rows.toArrow().columns)))
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """The result of a column function for each of ``values``."""
+    inputs = frame(spark, f"position int, value {kind}", enumerate(values))
+    return [result for _, result in sorted(tuples(inputs.select("position", function(inputs.value))))]
+
+
+@contextmanager
+def stopped_at(target: object, method: str) -> Iterator[None]:
+    """Make a job stop when it reaches a method, and require that it does."""
+    with mock.patch.object(target, method, side_effect=OSError("stopped by the test")):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def in_parallel(check: Callable[[str], None], names: Iterable[str]) -> None:
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(check, names))
+
+
 def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each dataset in a folder."""
     connection = duckdb.connect()
@@ -72,6 +103,15 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_near_quantiles(estimates: Sequence, values: Sequence, shares: Sequence[float], rank_error: float) -> None:
+    ordered, count = sorted(values), len(values)
+    assert list(estimates) == sorted(estimates)
+    for estimate, share in zip(estimates, shares, strict=True):
+        lowest = ordered[max(math.floor((share - rank_error) * count), 1) - 1]
+        highest = ordered[min(math.ceil((share + rank_error) * count) + 1, count) - 1]
+        assert lowest - 1e-15 <= estimate <= highest + 1e-15
+
+
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [str(value) for value in row if not isinstance(value, float)]
