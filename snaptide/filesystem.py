@@ -13,14 +13,14 @@ NO_CHECKSUM_FILES = {
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of ``location``, with the session's credentials."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether anything is stored at ``location``. Errors other than its absence are raised."""
-    file_system, path = resolve(spark, location)
-    return file_system.exists(path)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold wildcards, matches anything. Errors other than its absence are raised."""
+    file_system, path = resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

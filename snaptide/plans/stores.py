@@ -1,5 +1,7 @@
 """The tables that jobs write, and where each lies below a root folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from snaptide import schemas
@@ -50,6 +52,7 @@ _OUTAGES = (
     "throttled bigint, batch_id bigint, shard int"
 )
 DATED_TICKS = f"{schemas.TICKS}, trade_date date"
+_COUNTED_TICKS = f"{DATED_TICKS}, copies bigint"
 
 _CHAIN_LINES = (
     "file_path string, line_no int, symbol string, expiry date, download_date date, header string, line string"
@@ -74,7 +77,7 @@ class Store:
         self.shards = shards
         self.reports = Reports(spark, f"{root}/reports")
 
-    def _table(self, name: str, schema: str, partition: str, *sort_by: str) -> ParquetTable:
+    def _table(self, name: str, schema: str, partition: str, sort_by: Sequence[str] = ()) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{name}", schema, [partition], sort_by)
 
 
@@ -86,7 +89,7 @@ class CatalogStore(Store):
         self.snapshots = self._snapshot_files(f"{root}/snapshots")
         self.published = self._snapshot_files(published or f"{root}/published")
         self.staging = self._table("staging", _STAGING, "extraction_date")
-        self.cumulative = self._table("cumulative", schemas.CUMULATIVE, "run_date")
+        self.cumulative = self._table("cumulative", schemas.CUMULATIVE, "run_date", ["channel_id", "publish_date"])
         self.videos = self._table("videos", _VIDEOS, "shard")
         self.invalid_items = self._table("invalid_items", _INVALID_ITEMS, "capture_date")
         self.capture_videos = self._table("capture_videos", _CAPTURE_VIDEOS, "capture_date")
@@ -94,7 +97,7 @@ class CatalogStore(Store):
 
     def _snapshot_files(self, path: str) -> CsvTable:
         schema = f"channel_id string, extraction_date date, {schemas.SNAPSHOT_RECORD}"
-        return CsvTable(self.spark, path, schema, ["channel_id", "extraction_date"], headings=HEADINGS, multiline=True)
+        return CsvTable(self.spark, path, schema, ["extraction_date", "channel_id"], headings=HEADINGS, multiline=True)
 
 
 class MarketStore(Store):
@@ -121,14 +124,14 @@ class MarketStore(Store):
         self.failed_loads = self._table("failed_loads", _FAILED_LOADS, "poll_date")
         self.rejected_lines = self._table("rejected_lines", schemas.TICK_LINES, "file_name")
         self.keyed_ticks = self._table("keyed_ticks", f"{DATED_TICKS}, action string", "trade_date")
-        self.clean_ticks = self._table("clean_ticks", f"{DATED_TICKS}, copies bigint", "trade_date")
-        self.quarantine = self._table("tick_quarantine", f"{DATED_TICKS}, copies bigint, verdict string", "trade_date")
+        self.clean_ticks = self._table("clean_ticks", _COUNTED_TICKS, "trade_date", ["symbol", "datetime"])
+        self.quarantine = self._table("tick_quarantine", f"{_COUNTED_TICKS}, verdict string", "trade_date")
         self.distinct_ticks = self._table("distinct_ticks", DATED_TICKS, "trade_date")
         self.minute_bars = self._table("minute_bars", _MINUTE_BARS, "trade_date")
         self.outages = self._table("outages", _OUTAGES, "shard")
 
     def _tick_files(self, path: str) -> CsvTable:
-        return CsvTable(self.spark, path, schemas.TICK_FILE_ROWS, ["symbol", "file_name"], ["datetime"])
+        return CsvTable(self.spark, path, schemas.TICK_FILE_ROWS, ["file_name", "symbol"], ["datetime"])
 
     def _table_in(self, database: Database | None, name: str, schema: str) -> Table:
         if database is None:

@@ -1,6 +1,7 @@
-"""A Spark session for one machine. Jobs accept any session and never change its settings."""
+"""Spark sessions. Jobs accept any session, and leave its settings as they found them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,6 @@ _LOCAL_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -22,3 +22,16 @@ def local_session(
     """Start a local session, or return the running one."""
     config = {**_LOCAL_DEFAULTS, "spark.driver.memory": memory, **(settings or {})}
     return SparkSession.builder.master(f"local[{cores}]").appName("snaptide").config(map=config).getOrCreate()
+
+
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of a ``with`` block, except where the session has chosen its own."""
+    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)

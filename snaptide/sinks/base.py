@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snaptide.operators.common.bags import bag_difference
@@ -53,9 +52,13 @@ class Table(ABC):
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and types."""
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in self._types))
 
     def empty(self) -> DataFrame:
         """No rows, with the table's columns."""
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*columns).where(F.lit(False))
+        columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._types)
+        return self.spark.range(0).selectExpr(*columns).where("false")
+
+    @property
+    def _types(self) -> list[tuple[str, str]]:
+        return [(f"`{field.name}`", field.dataType.simpleString()) for field in self.schema]

@@ -44,7 +44,7 @@ class Database:
             raise RuntimeError(f"Executors cannot reach an embedded database. Set {DATABASE_SETTING}.")
         folder = own_local_folder()
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(f"jdbc:derby:{folder}/database;create=true")
+        return cls(f"jdbc:derby:{folder}/database;create=true", connections=4)
 
 
 class DatabaseTable(Table):

@@ -1,18 +1,29 @@
 """Partitioned Parquet and CSV tables on any file system that Spark can write to."""
 
+import re
 from abc import abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from snaptide import filesystem
+from snaptide.session import unless_set
 from snaptide.sinks.base import Table
 
 # Up to this many partition values are put into a filter. Beyond it, partitions are matched by a join.
 MAX_LISTED_PARTITIONS = 10_000
 
+# A few partitions whose values need no escaping are opened by name, without listing the whole table.
+_MAX_NAMED_PARTITIONS = 32
+_PLAIN_VALUE = re.compile(r"[\w .()-]+", re.ASCII)
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_NO_SINK_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+# Small files take their time to open, not to fill, so even a few bytes are worth all cores.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 # Quotes are doubled, and no other character is special.
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _CSV_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
@@ -24,10 +35,10 @@ def shard_of(key: str, shards: int) -> Column:
 
 
 class FileTable(Table):
-    """A folder with one subfolder per value of ``partition_by``.
+    """A folder with one level of subfolders for each column of ``partition_by``, which is never null.
 
-    The last partition column is the one that reads are narrowed by: a date, or something as coarse.
-    Writes only ever replace whole partitions of the table, and only once their new files are complete.
+    Reads are narrowed by the first of these columns: a date, or something as coarse. Writes only ever
+    replace whole partitions, and only once their new files are complete.
     """
 
     def __init__(
@@ -38,50 +49,50 @@ class FileTable(Table):
         partition_by: Sequence[str],
         sort_by: Sequence[str] = (),
     ):
+        if re.search(r"[\\{}\[\]*?]", path):
+            raise ValueError(f"Spark would read {path} as a pattern. Choose a path without wildcards.")
         super().__init__(spark, schema)
         self.path = path
         self.partition_by = tuple(partition_by)
         self.sort_by = tuple(sort_by)
 
     def exists(self) -> bool:
-        return filesystem.exists(self.spark, self.path)
+        return filesystem.exists(self.spark, self._folder("*"))
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            return self.empty()
-        # Spark reads the folder of an empty text as null, and partition values are never null.
-        texts = [name for name in self.partition_by if isinstance(self.schema[name].dataType, StringType)]
-        rows = self._load().withColumns({name: F.coalesce(name, F.lit("")) for name in texts})
-        return rows.select(*self.schema.names)
+        return self._scan(["*"])
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        column = self.partition_by[-1]
-        touched = rows.select(column).distinct()
-        values = [row[0] for row in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
+        touched = rows.select(self.partition_by[0]).distinct()
+        values = [value for (value,) in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
         if len(values) > MAX_LISTED_PARTITIONS:
-            return self.read().join(touched, column, "left_semi").select(*self.schema.names)
+            return self.read().join(touched, touched.columns, "left_semi").select(*self.schema.names)
         return self.read_partitions(values)
 
     def read_partitions(self, values: Sequence[object]) -> DataFrame:
-        """The rows that have one of ``values`` in the last partition column."""
-        return self.read().where(F.col(self.partition_by[-1]).isin(list(values)))
+        """The rows that have one of ``values`` in the first partition column."""
+        names = sorted(set(map(str, values)))
+        if len(names) <= _MAX_NAMED_PARTITIONS and all(map(_PLAIN_VALUE.fullmatch, names)):
+            return self._scan(names)
+        return self.read().where(F.col(self.partition_by[0]).isin(list(values)))
 
     def append(self, rows: DataFrame) -> None:
-        self._save(self._writer(rows).mode("append"))
+        self._write(rows, "append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has anything for, and leave the others alone."""
-        self._save(self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+        self._write(rows, "overwrite")
 
-    def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
+    def replace_slices(self, rows: DataFrame, slices: DataFrame, partitions: Sequence[object] | None = None) -> None:
         """Put ``rows`` in place of the stored rows that match a row of ``slices``.
 
         A slice is part of a partition, such as one channel of a day. ``slices`` lists those that
-        ``rows`` has, which the caller usually knows without computing ``rows``.
+        ``rows`` has, which the caller usually knows without computing ``rows``. If the caller knows
+        their ``partitions`` too, these need not be looked up.
         """
         if self.exists():
-            others = self.read_near(slices).join(slices, slices.columns, "left_anti")
-            rows = self.conform(rows).unionByName(others)
+            stored = self.read_near(slices) if partitions is None else self.read_partitions(partitions)
+            rows = self.conform(rows).unionByName(stored.join(slices, slices.columns, "left_anti"))
         self.replace_partitions(rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -90,17 +101,35 @@ class FileTable(Table):
             rows = self.conform(rows).unionByName(self.read_near(rows))
         self.replace_partitions(combine(rows))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _folder(self, name: object) -> str:
+        return f"{self.path}/{self.partition_by[0]}={name}"
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        deeper_levels = "".join(f"/{column}=*" for column in self.partition_by[1:])
+        folders = [folder for folder in map(self._folder, names) if filesystem.exists(self.spark, folder)]
+        if not folders:
+            return self.empty()
+        # Spark would otherwise start one task for every folder that it lists.
+        with unless_set(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism), **_NO_SINK_LOG}):
+            reader = self.spark.read.option("basePath", self.path)
+            rows = self._load(reader, [folder + deeper_levels for folder in folders])
+        # Spark reads the folder of an empty text as null.
+        texts = [name for name in self.partition_by if isinstance(self.schema[name].dataType, StringType)]
+        return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts}).select(*self.schema.names)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small partition one file, and splits a large one among many tasks.
         arranged = self.conform(rows).hint("rebalance", *self.partition_by)
-        arranged = arranged.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return self._encode(arranged).write.partitionBy(*self.partition_by).options(**filesystem.NO_CHECKSUM_FILES)
+        arranged = self._encode(arranged).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = arranged.write.mode(mode).partitionBy(*self.partition_by).options(**filesystem.NO_CHECKSUM_FILES)
+        with unless_set(rows.sparkSession, _SMALL_TASKS):
+            self._save(writer.option("partitionOverwriteMode", "dynamic"))
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         return rows
 
     @abstractmethod
-    def _load(self) -> DataFrame: ...
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame: ...
 
     @abstractmethod
     def _save(self, writer: DataFrameWriter) -> None: ...
@@ -110,15 +139,15 @@ class ParquetTable(FileTable):
     """A table for the jobs' own use."""
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of a table that has one partition column."""
+        """Make ``rows`` the whole content of a table that is partitioned by a date alone."""
         (column,) = self.partition_by
-        left_over = self.read().select(column).subtract(rows.select(column)).collect() if self.exists() else []
+        left_over = self.read().select(column).subtract(rows.select(column).distinct()).collect()
         self.replace_partitions(rows)
-        for (value,) in left_over:
-            self.empty().drop(column).write.mode("overwrite").parquet(f"{self.path}/{column}={value}")
+        for (day,) in left_over:
+            self.empty().drop(column).write.mode("overwrite").parquet(self._folder(day))
 
-    def _load(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.schema(self.schema).parquet(*folders)
 
     def _save(self, writer: DataFrameWriter) -> None:
         writer.parquet(self.path)
@@ -151,10 +180,10 @@ class CsvTable(FileTable):
         as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
         return as_text.withColumnsRenamed(self.headings)
 
-    def _load(self) -> DataFrame:
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         stored = [StructField(self.headings.get(field.name, field.name), field.dataType) for field in self.schema]
-        reader = self.spark.read.schema(StructType(stored)).options(**_CSV_DIALECT)
-        rows = reader.csv(self.path, multiLine=self.multiline, mode="FAILFAST", enforceSchema=False)
+        reader = reader.schema(StructType(stored)).options(**_CSV_DIALECT)
+        rows = reader.csv(folders, multiLine=self.multiline, mode="FAILFAST", enforceSchema=False)
         return rows.withColumnsRenamed({heading: name for name, heading in self.headings.items()})
 
     def _save(self, writer: DataFrameWriter) -> None:

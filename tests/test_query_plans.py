@@ -1,7 +1,6 @@
 """The properties of physical plans that make jobs hold up on large inputs."""
 
 import re
-from datetime import date
 
 import pytest
 
@@ -55,8 +54,9 @@ def test_scans_read_only_the_columns_they_need(plan_of):
     assert "GreaterThan(value,0.0)" in plan_of("tick_bars")
 
 
-def test_one_day_of_a_table_is_a_partition_filter(plan_of):
-    assert re.search(rf"PartitionFilters: \[[^]]*{date(2025, 1, 6)}", plan_of("table_scan_by_date"))
+def test_one_day_of_a_table_lists_only_that_days_files(spark, awkward_dir):
+    files = QUERIES["table_scan_by_date"](spark, str(awkward_dir)).inputFiles()
+    assert files and all("extraction_date=2025-01-06" in name for name in files)
 
 
 @pytest.mark.parametrize("name", ["tick_ema", "price_spikes", "open_interest_changes", "upload_cadence"])

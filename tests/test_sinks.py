@@ -76,15 +76,16 @@ def test_any_text_survives_a_snapshot_file(spark, tmp_path):
     snapshots.replace_partitions(frame(spark, schema, rows))
 
     assert_same_rows(snapshots.read(), rows)
-    (written,) = tmp_path.glob(f"snapshots/channel_id=c/extraction_date={MONDAY}/*")
+    (written,) = tmp_path.glob(f"snapshots/extraction_date={MONDAY}/channel_id=c/*")
     assert written.read_bytes().startswith(b"Title,Publish Date,Duration,Tags,Category,View Counts,Like Counts\n")
 
 
-def test_a_damaged_archive_file_fails_the_read(spark, tmp_path):
+def test_archive_files_are_plain_csv_in_time_order_and_damage_fails_the_read(spark, tmp_path):
     archive = MarketStore(spark, str(tmp_path)).archive
-    archive.append(frame(spark, schemas.TICK_FILE_ROWS, [("A", "f.csv", wall("2025-02-03 09:15"), 1.5)]))
-    (written,) = tmp_path.glob("archive/symbol=A/file_name=f.csv/*")
-    assert written.read_text() == "datetime,value\n2025-02-03 09:15:00,1.5\n"
+    ticks = [("A", "f.csv", wall(f"2025-02-03 {time}"), 1.5) for time in ("09:16", "09:15")]
+    archive.append(frame(spark, schemas.TICK_FILE_ROWS, ticks))
+    (written,) = tmp_path.glob("archive/file_name=f.csv/symbol=A/*")
+    assert written.read_text() == "datetime,value\n2025-02-03 09:15:00,1.5\n2025-02-03 09:16:00,1.5\n"
 
     # Deliberately corrupted for the test.
     written.write_text("datetime,value\njunk,1.5\n")

@@ -1,4 +1,4 @@
-"""Where intermediate results go."""
+"""Where intermediate results go, and what jobs leave behind in a session."""
 
 from pathlib import Path
 from unittest import mock
@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from snaptide.session import unless_set
 from snaptide.workspace import CHECKPOINT_SETTING, materialize, materialized, shared_root
 
 
@@ -29,3 +30,10 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_root(cluster)
+
+
+def test_settings_are_restored_and_the_sessions_own_are_respected(spark):
+    with unless_set(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "5"
+    assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
