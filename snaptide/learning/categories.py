@@ -19,6 +19,7 @@ def suggest_categories(rows: DataFrame, is_new: Column) -> DataFrame:
     text = F.lower(F.concat_ws(" ", "title", "tags"))
     videos = materialize(
         latest_readings(rows, "tags", "category").select(
+            F.monotonically_increasing_id().alias("video_no"),
             *TITLE,
             "category",
             F.coalesce(is_new, F.lit(False)).alias("is_new"),
@@ -29,7 +30,7 @@ def suggest_categories(rows: DataFrame, is_new: Column) -> DataFrame:
     new = videos.where("is_new")
     sizes = training.groupBy("category").count()
     commonest = sizes.agg(F.min(F.struct(-F.col("count"), "category")).category).scalar()
-    return new.join(_likeliest(training, new), TITLE, "left").select(
+    return new.join(_likeliest(training, new), "video_no", "left").select(
         *TITLE, "category", F.coalesce("likeliest", commonest).alias("predicted_category")
     )
 
@@ -62,11 +63,11 @@ def _likeliest(training: DataFrame, new: DataFrame) -> DataFrame:
     # A title scores as if all its words were unseen, plus a bonus for each that the category has seen.
     score = F.col("log_prior") + F.col("size") * F.col("log_unseen") + F.col("bonus")
     return (
-        new.select(*TITLE, F.size("words").alias("size"), word)
+        new.select("video_no", F.size("words").alias("size"), word)
         .join(counts, "word")
-        .groupBy(*TITLE, "size", "category")
+        .groupBy("video_no", "size", "category")
         .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("bonus"))
         .join(categories, "category")
-        .groupBy(*TITLE)
+        .groupBy("video_no")
         .agg(F.min(F.struct(-F.bround(score, 9), "category")).category.alias("likeliest"))
     )

@@ -77,18 +77,21 @@ def merge_day(today: DataFrame, previous: DataFrame, run_date: date, rules: Titl
     ).select(*COLUMNS)
 
 
-def rebuild(staging: DataFrame, rules: TitleRules = TitleRules(), starts: DataFrame | None = None) -> DataFrame:
-    """Every day of the cumulative table, equal to merging the staged days one by one from nothing.
+def rebuild_calendar(staging: DataFrame, starts: DataFrame | None = None) -> DataFrame:
+    """The ``run_calendar`` with each channel's ``start_date`` from ``starts``, or else its first day."""
+    if starts is not None:
+        return run_calendar(staging).join(starts, "channel_id")
+    first_day = F.min("extraction_date").over(Window.partitionBy("channel_id"))
+    return run_calendar(staging).withColumn("start_date", first_day)
 
-    The number of shuffles does not depend on the number of days. ``starts`` may give a ``channel_id``
-    and the ``start_date`` from which its rows are wanted; histories still reach back before it.
+
+def rebuild(staging: DataFrame, calendar: DataFrame, rules: TitleRules = TitleRules()) -> DataFrame:
+    """The cumulative table as merging the staged days one by one from nothing would leave it.
+
+    Rows begin at the start dates of the ``rebuild_calendar``, and histories reach back before them.
+    The number of shuffles does not depend on the number of days, and histories are multiplied into
+    daily rows only after the last one.
     """
-    calendar = run_calendar(staging)
-    if starts is None:
-        calendar = calendar.withColumn("start_date", F.min("extraction_date").over(Window.partitionBy("channel_id")))
-    else:
-        calendar = calendar.join(starts, "channel_id")
-        staging = staging.join(starts, "channel_id", "left_semi")
     return _unroll(_stretches(staging, calendar), rules).select(*COLUMNS)
 
 

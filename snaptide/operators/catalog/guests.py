@@ -19,8 +19,8 @@ from snaptide.workspace import materialize
 # What people enter as a label when there is no guest.
 PLACEHOLDERS = ("n/a", "na", "none", "unknown", "tbd")
 
-# A spelling is taken for a typo only in a name this long, and of one with this many times its episodes.
-MIN_TYPO_LENGTH = 8
+# A spelling is taken for a typo only if it has such a length, and the right one has many times its episodes.
+TYPO_LENGTHS = (8, 100)
 MIN_TYPO_RARITY = 5
 
 _ACCENTED = "".join(
@@ -36,22 +36,23 @@ def resolve_guests(rows: DataFrame, state: DataFrame, rules: TitleRules = TitleR
     is how this episode has it, and ``in_title`` and ``in_label`` say where. ``episodes`` counts the
     person's episodes on all channels.
     """
-    mentions = materialize(_mentions(rows, state, rules))
-    usage = mentions.groupBy("key", "name").agg(F.count("*").alias("uses"), F.count_if("in_title").alias("titles"))
-    persons = _typo_corrections(usage)
+    written = materialize(_mentions(rows, state, rules))
+    corrected = written.join(_typo_corrections(written), "key", "left")
+    mentions = materialize(corrected.withColumn("person_id", F.coalesce("corrected", "key")))
+
     name = F.col("name")
     is_mixed_case = name.rlike(r"\p{Lu}") & name.rlike(r"\p{Ll}")
-    best_first = F.struct(F.col("titles") == 0, ~is_mixed_case, -F.col("uses"), name)
-    names = usage.join(persons, "key").groupBy("person_id").agg(F.min(best_first)["name"].alias("person_name"))
-
-    appearances = (
-        mentions.join(persons, "key")
-        .groupBy(*TITLE, "person_id")
-        .agg(
-            F.min(F.struct(~F.col("in_title"), name))["name"].alias("written_as"),
-            F.bool_or("in_title").alias("in_title"),
-            F.bool_or(~F.col("in_title")).alias("in_label"),
-        )
+    best_first = F.struct(~F.col("in_title"), ~is_mixed_case, -F.col("uses"), name)
+    names = (
+        mentions.groupBy("person_id", "name")
+        .agg(F.count("*").alias("uses"), F.bool_or("in_title").alias("in_title"))
+        .groupBy("person_id")
+        .agg(F.min(best_first)["name"].alias("person_name"))
+    )
+    appearances = mentions.groupBy(*TITLE, "person_id").agg(
+        F.min(F.struct(~F.col("in_title"), name))["name"].alias("written_as"),
+        F.bool_or("in_title").alias("in_title"),
+        F.bool_or(~F.col("in_title")).alias("in_label"),
     )
     episodes = appearances.groupBy("person_id").agg(F.count("*").alias("episodes"))
     return appearances.join(names.join(episodes, "person_id"), "person_id").select(
@@ -78,7 +79,7 @@ def _mentions(rows: DataFrame, state: DataFrame, rules: TitleRules) -> DataFrame
     key = F.col("key")
 
     def is_meant(full: Column) -> Column:
-        return full.startswith(key) | ((F.length(key) >= MIN_TYPO_LENGTH) & (F.levenshtein(key, full, 2) >= 0))
+        return full.startswith(key) | (F.length(key).between(*TYPO_LENGTHS) & (F.levenshtein(key, full, 2) >= 0))
 
     title_keys = F.transform(_names_in_title(rules), lambda name: name_key(name))
     meant = F.when(~F.array_contains(title_keys, key), F.get(F.filter(title_keys, is_meant), 0))
@@ -112,26 +113,19 @@ def _split_names(text: Column, separator: str) -> Column:
     return F.split(tidy, f" ?{separator} ?| (?i:and) ")
 
 
-def _typo_corrections(usage: DataFrame) -> DataFrame:
-    """The ``person_id`` of each ``key``: itself, or a much commoner key that is one slip of the hand away.
+def _typo_corrections(mentions: DataFrame) -> DataFrame:
+    """Each ``key`` that is one slip of the hand away from a much commoner one, with that as ``corrected``.
 
     Two such keys become equal when at most one letter is left out of each. A key is compared only with
-    the commonest key of each of these shortened forms, so the work is linear in the length of the names.
+    the commonest key of each of these shortened forms, so names are never paired with each other.
     """
     key, rival = F.col("key"), F.col("rival.key")
     positions = F.sequence(F.lit(1), F.length(key) + 1)
     shortened = F.transform(positions, lambda at: F.xxhash64(F.overlay(key, F.lit(""), at, F.lit(1))))
-    forms = (
-        usage.groupBy("key")
-        .agg(F.greatest(F.sum("titles"), F.lit(1)).alias("titles"))
-        .withColumn("form", F.explode(F.array_distinct(shortened)))
-    )
+    keys = mentions.groupBy("key").agg(F.greatest(F.count_if("in_title"), F.lit(1)).alias("titles"))
+    forms = keys.where(F.length(key).between(*TYPO_LENGTHS)).withColumn("form", F.explode(shortened))
     rivals = forms.groupBy("form").agg(F.max(F.struct("titles", "key")).alias("rival"))
     swaps_letters = F.sort_array(F.split(key, "")) == F.sort_array(F.split(rival, ""))
-    is_typo = (
-        (F.length(key) >= MIN_TYPO_LENGTH)
-        & (F.col("rival.titles") >= MIN_TYPO_RARITY * F.col("titles"))
-        & ((F.levenshtein(key, rival, 1) == 1) | swaps_letters)
-    )
-    correction = F.max(F.when(is_typo, F.col("rival"))).key
-    return forms.join(rivals, "form").groupBy("key").agg(F.coalesce(correction, key).alias("person_id"))
+    is_rare = F.col("rival.titles") >= MIN_TYPO_RARITY * F.col("titles")
+    typos = forms.join(rivals, "form").where(is_rare & ((F.levenshtein(key, rival, 1) == 1) | swaps_letters))
+    return typos.groupBy("key").agg(F.max("rival").key.alias("corrected"))

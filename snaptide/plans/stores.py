@@ -15,6 +15,7 @@ _STAGING = (
     "channel_id string, extraction_date date, title string, publish_date string, "
     "duration_in_seconds double, view_count bigint, like_count bigint, source_file string"
 )
+_PUBLISHING_ORDER = ("channel_id", "publish_date")
 _ITEM_POSITION = "fetched_at: timestamp, response_id: bigint, item_no: int"
 _VIDEOS = (
     f"video_id string, earliest struct<{_ITEM_POSITION}, title: string>, "
@@ -89,7 +90,10 @@ class CatalogStore(Store):
         self.snapshots = self._snapshot_files(f"{root}/snapshots")
         self.published = self._snapshot_files(published or f"{root}/published")
         self.staging = self._table("staging", _STAGING, "extraction_date")
-        self.cumulative = self._table("cumulative", schemas.CUMULATIVE, "run_date", ["channel_id", "publish_date"])
+        # Cumulative rows arrive evenly spread by title, and their histories are too heavy to shuffle again.
+        self.cumulative = ParquetTable(
+            spark, f"{root}/cumulative", schemas.CUMULATIVE, ["run_date"], _PUBLISHING_ORDER, rebalance=False
+        )
         self.videos = self._table("videos", _VIDEOS, "shard")
         self.invalid_items = self._table("invalid_items", _INVALID_ITEMS, "capture_date")
         self.capture_videos = self._table("capture_videos", _CAPTURE_VIDEOS, "capture_date")

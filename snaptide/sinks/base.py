@@ -11,16 +11,15 @@ from snaptide.operators.common.bags import bag_difference
 
 
 class Table(ABC):
-    """A table with a declared schema that is written by column name. It has one writer at a time."""
+    """A table whose ``columns`` are declared as DDL. It is written by column name, by one writer at a time."""
 
-    def __init__(self, spark: SparkSession, schema: str):
-        self.spark = spark
-        self._ddl = schema
+    spark: SparkSession
+    columns: str
 
     @cached_property
     def schema(self) -> StructType:
-        """The declared columns."""
-        return StructType.fromDDL(self._ddl)
+        """The parsed ``columns``."""
+        return StructType.fromDDL(self.columns)
 
     @abstractmethod
     def exists(self) -> bool:

@@ -47,17 +47,18 @@ class Database:
         return cls(f"jdbc:derby:{folder}/database;create=true", connections=4)
 
 
+@dataclass
 class DatabaseTable(Table):
     """A table that executors write and read in parallel, divided by the date column ``day``.
 
     It has one more column than its schema: ``load_id`` tells which write stored a row.
     """
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, schema: str, day: str):
-        super().__init__(spark, schema)
-        self.database = database
-        self.name = name
-        self.day = day
+    spark: SparkSession
+    database: Database
+    name: str
+    columns: str
+    day: str
 
     def exists(self) -> bool:
         with self._connection() as connection:

@@ -3,6 +3,7 @@
 import re
 from abc import abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,8 @@ MAX_LISTED_PARTITIONS = 10_000
 _MAX_NAMED_PARTITIONS = 32
 _PLAIN_VALUE = re.compile(r"[\w .()-]+", re.ASCII)
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_NO_SINK_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
-# Small files take their time to open, not to fill, so even a few bytes are worth all cores.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# Small files take their time to open rather than to fill, so even a small write is worth all cores.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 # Quotes are doubled, and no other character is special.
 _CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
@@ -34,27 +33,25 @@ def shard_of(key: str, shards: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 
 
+@dataclass
 class FileTable(Table):
     """A folder with one level of subfolders for each column of ``partition_by``, which is never null.
 
     Reads are narrowed by the first of these columns: a date, or something as coarse. Writes only ever
-    replace whole partitions, and only once their new files are complete.
+    replace whole partitions, and only once their new files are complete. With ``rebalance``, rows are
+    shuffled so that a small partition gets one file and a large one is split among many tasks.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: Sequence[str],
-        sort_by: Sequence[str] = (),
-    ):
-        if re.search(r"[\\{}\[\]*?]", path):
-            raise ValueError(f"Spark would read {path} as a pattern. Choose a path without wildcards.")
-        super().__init__(spark, schema)
-        self.path = path
-        self.partition_by = tuple(partition_by)
-        self.sort_by = tuple(sort_by)
+    spark: SparkSession
+    path: str
+    columns: str
+    partition_by: Sequence[str]
+    sort_by: Sequence[str] = ()
+    rebalance: bool = True
+
+    def __post_init__(self) -> None:
+        if re.search(r"[\\{}\[\]*?]", self.path):
+            raise ValueError(f"Spark would read {self.path} as a pattern. Choose a path without wildcards.")
 
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self._folder("*"))
@@ -109,8 +106,7 @@ class FileTable(Table):
         folders = [folder for folder in map(self._folder, names) if filesystem.exists(self.spark, folder)]
         if not folders:
             return self.empty()
-        # Spark would otherwise start one task for every folder that it lists.
-        with unless_set(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism), **_NO_SINK_LOG}):
+        with unless_set(self.spark, _listing_settings(self.spark)):
             reader = self.spark.read.option("basePath", self.path)
             rows = self._load(reader, [folder + deeper_levels for folder in folders])
         # Spark reads the folder of an empty text as null.
@@ -118,9 +114,10 @@ class FileTable(Table):
         return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts}).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small partition one file, and splits a large one among many tasks.
-        arranged = self.conform(rows).hint("rebalance", *self.partition_by)
-        arranged = self._encode(arranged).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows = self.conform(rows)
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
+        arranged = self._encode(rows).sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = arranged.write.mode(mode).partitionBy(*self.partition_by).options(**filesystem.NO_CHECKSUM_FILES)
         with unless_set(rows.sparkSession, _SMALL_TASKS):
             self._save(writer.option("partitionOverwriteMode", "dynamic"))
@@ -153,6 +150,7 @@ class ParquetTable(FileTable):
         writer.parquet(self.path)
 
 
+@dataclass
 class CsvTable(FileTable):
     """UTF-8 files with a header, for other tools to read. Values survive, but empty text becomes null.
 
@@ -160,31 +158,28 @@ class CsvTable(FileTable):
     price that one file is read by one task.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: Sequence[str],
-        sort_by: Sequence[str] = (),
-        headings: Mapping[str, str] | None = None,
-        multiline: bool = False,
-    ):
-        super().__init__(spark, path, schema, partition_by, sort_by)
-        self.headings = dict(headings or {})
-        self.multiline = multiline
+    headings: Mapping[str, str] = field(default_factory=dict)
+    multiline: bool = False
 
     def _encode(self, rows: DataFrame) -> DataFrame:
         # As text, a time reads 2025-01-06 09:15:00 and shows a fraction only if it has one.
-        times = [field.name for field in self.schema if isinstance(field.dataType, TimestampNTZType)]
+        times = [column.name for column in self.schema if isinstance(column.dataType, TimestampNTZType)]
         as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
-        return as_text.withColumnsRenamed(self.headings)
+        return as_text.withColumnsRenamed(dict(self.headings))
 
     def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
-        stored = [StructField(self.headings.get(field.name, field.name), field.dataType) for field in self.schema]
+        stored = [StructField(self.headings.get(column.name, column.name), column.dataType) for column in self.schema]
         reader = reader.schema(StructType(stored)).options(**_CSV_DIALECT)
         rows = reader.csv(folders, multiLine=self.multiline, mode="FAILFAST", enforceSchema=False)
         return rows.withColumnsRenamed({heading: name for name, heading in self.headings.items()})
 
     def _save(self, writer: DataFrameWriter) -> None:
         writer.options(**_CSV_DIALECT, **_CSV_EXACT_TEXT).csv(self.path)
+
+
+def _listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List folders with one task per core instead of one per folder, and look for no streaming sink's log."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
+    }

@@ -14,9 +14,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from snaptide.filesystem import NO_CHECKSUM_FILES, resolve
+from snaptide.session import unless_set
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A megabyte of Parquet can stand for much work, which a single file would leave to a single task.
+_SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may go without naming one."""
@@ -60,5 +64,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.options(**NO_CHECKSUM_FILES).parquet(folder)
+    with unless_set(rows.sparkSession, _SEVERAL_FILES):
+        rows.write.options(**NO_CHECKSUM_FILES).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
