@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from snaptide.plans import cumulative, live_ticks, option_chains, tick_history
 from snaptide.plans.snapshots import Responses
@@ -25,17 +26,16 @@ WAREHOUSE_SETTING = "spark.snaptide.warehouse.url"
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], object]
 
-# Each streaming job with the datasets that it reads.
-_STREAMS = {
-    "ticks": (quotes.start_tick_ingest, ["quote_pages"]),
-    "fanout": (quotes.start_tick_fanout, ["quote_pages"]),
-    "outages": (quotes.start_outage_watch, ["quote_pages"]),
-    "minute-bars": (ticks.start_minute_bars, ["ticks"]),
-    "distinct-ticks": (ticks.start_distinct_ticks, ["ticks"]),
-    "snapshots": (catalog.start_snapshot_ingest, ["snapshot_rows"]),
-    "capture-match": (catalog.start_capture_match, ["playlist_pages", "video_responses"]),
-    "latest-quotes": (chains.start_latest_quotes, ["option_files"]),
-}
+_STREAMS = (
+    "ticks",
+    "fanout",
+    "outages",
+    "minute-bars",
+    "distinct-ticks",
+    "snapshots",
+    "capture-match",
+    "latest-quotes",
+)
 
 # Options without a default are required by the commands that take them.
 _OPTIONS = {
@@ -195,20 +195,10 @@ def chain_quotes(spark: SparkSession, args: Arguments) -> None:
     option_chains.load_quotes(read_whole_files(spark, args.landing, "chains"), OptionStore(spark, args.store))
 
 
-@_command("--job", "--landing", "--store", "--archive", "--holidays", "--every")
+@_command("--job", "--landing", "--store", "--archive", "--holidays", "--zone", "--opens", "--closes", "--every")
 def stream(spark: SparkSession, args: Arguments) -> None:
-    """Run a streaming job over the Parquet files that appear in LANDING/DATASET."""
-    start_job, datasets = _STREAMS[args.job]
-    inputs = [read_landing(spark, f"{args.landing}/{name}", name) for name in datasets]
-    if args.job in ("ticks", "fanout"):
-        inputs.append(_holidays(spark, args))
-    if args.job in ("snapshots", "capture-match"):
-        store = CatalogStore(spark, args.store)
-    elif args.job == "latest-quotes":
-        store = OptionStore(spark, args.store)
-    else:
-        store = _market_store(spark, args)
-    start_job(*inputs, store, Progress(f"{args.store}/progress/{args.job}", args.every)).awaitTermination()
+    """Follow the CSV files in LANDING/snapshots or LANDING/chains, or the Parquet files in LANDING/DATASET."""
+    _start_stream(spark, args, Progress(f"{args.store}/progress/{args.job}", args.every)).awaitTermination()
 
 
 @_command("--name", "--data", "--output")
@@ -224,12 +214,39 @@ def query(spark: SparkSession, args: Arguments) -> None:
         result.show()
 
 
+def _start_stream(spark: SparkSession, args: Arguments, progress: Progress) -> StreamingQuery:
+    def landed(dataset: str) -> DataFrame:
+        return read_landing(spark, f"{args.landing}/{dataset}", dataset)
+
+    store, market = _market_store(spark, args), _market(args)
+    match args.job:
+        case "ticks":
+            return quotes.start_tick_ingest(landed("quote_pages"), _holidays(spark, args), store, progress, market)
+        case "fanout":
+            return quotes.start_tick_fanout(landed("quote_pages"), _holidays(spark, args), store, progress, market)
+        case "outages":
+            return quotes.start_outage_watch(landed("quote_pages"), store, progress)
+        case "minute-bars":
+            return ticks.start_minute_bars(landed("ticks"), store, progress, market)
+        case "distinct-ticks":
+            return ticks.start_distinct_ticks(landed("ticks"), store, progress)
+        case "snapshots":
+            rows = read_snapshot_rows(spark, f"{args.landing}/snapshots", stream=True)
+            return catalog.start_snapshot_ingest(rows, CatalogStore(spark, args.store), progress)
+        case "capture-match":
+            pages, details = landed("playlist_pages"), landed("video_responses")
+            return catalog.start_capture_match(pages, details, CatalogStore(spark, args.store), progress, args.zone)
+        case _:
+            files = read_whole_files(spark, args.landing, "chains", stream=True)
+            return chains.start_latest_quotes(files, OptionStore(spark, args.store), progress)
+
+
 def _market(args: Arguments) -> Market:
     return Market(args.zone, args.opens, args.closes, poll_hours=(args.opens.hour, args.closes.hour))
 
 
 def _market_store(spark: SparkSession, args: Arguments) -> MarketStore:
-    database, warehouse = Database.of_session(spark), Database.of_session(spark, WAREHOUSE_SETTING)
+    database, warehouse = Database.of_session(spark), Database.of_session(spark, WAREHOUSE_SETTING, has_indexes=False)
     return MarketStore(spark, args.store, getattr(args, "archive", None), database, warehouse)
 
 

@@ -1,11 +1,11 @@
 """Relational tables reached through JDBC."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Self
 
 from py4j.java_gateway import JavaObject
@@ -30,12 +30,13 @@ class Database:
     connections: int = 8
     batch_size: int = 10_000
     text_type: str = "VARCHAR(4000)"
+    has_indexes: bool = True
 
     @classmethod
-    def of_session(cls, spark: SparkSession, setting: str = DATABASE_SETTING) -> Self | None:
+    def of_session(cls, spark: SparkSession, setting: str = DATABASE_SETTING, has_indexes: bool = True) -> Self | None:
         """The database whose JDBC URL is the session's ``setting``, if that is set."""
         url = spark.conf.get(setting, None)
-        return cls(url) if url else None
+        return cls(url, has_indexes=has_indexes) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Self:
@@ -78,30 +79,28 @@ class DatabaseTable(Table):
         return self.read_near(self._scan(f"(SELECT DISTINCT {self._quoted(self.day)} FROM {self.name}) stored"))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        days = sorted(day for (day,) in rows.select(self.day).distinct().collect())
-        if not days:
-            return self.empty()
-        column, connections = self._quoted(self.day), self.database.connections
-        shares = [days[start::connections] for start in range(min(connections, len(days)))]
-        listed = [", ".join(f"{{d '{day.isoformat()}'}}" for day in share) for share in shares]
-        return self.conform(self._scan(self.name, [f"{column} IN ({share})" for share in listed]))
+        days = [self.read_day(day) for (day,) in sorted(rows.select(self.day).distinct().collect())]
+        return reduce(DataFrame.union, days, self.empty()).coalesce(self.database.connections)
 
     def read_day(self, day: date) -> DataFrame:
         """One date's rows. The date is a bound parameter, and the database applies the filter."""
-        return self.spark.sql(
-            "SELECT * FROM {stored} WHERE IDENTIFIER(:column) = :day",
-            args={"column": self.day, "day": day},
-            stored=self.conform(self._scan(self.name)),
-        )
+        query = "SELECT * FROM {stored} WHERE IDENTIFIER(:column) = :day"
+        return self.spark.sql(query, args={"column": self.day, "day": day}, stored=self._whole_table)
 
     def append(self, rows: DataFrame) -> None:
-        """Add all of ``rows`` exactly once.
+        is_new = not self.exists()
+        self._load_exactly_once(self.conform(rows))
+        if is_new and self.database.has_indexes:
+            index = f"{self.name.rpartition('.')[2]}_by_day"
+            self._execute(f"CREATE INDEX {index} ON {self.name} ({self._quoted(self.day)})")
+
+    def _load_exactly_once(self, rows: DataFrame) -> None:
+        """Insert ``rows`` in parallel.
 
         Each task commits its own transaction, so one whose executor is lost just after the commit
         runs again and stores its rows twice. The load is therefore counted, and if the count is
         wrong, it is taken back and repeated.
         """
-        rows = self.conform(rows)
         expected = rows.count()
         for _ in range(_MAX_LOAD_ATTEMPTS):
             load_id = uuid.uuid4().int >> 65
@@ -130,16 +129,22 @@ class DatabaseTable(Table):
 
     def _take_back(self, load_id: int) -> None:
         if self.exists():
-            with self._connection() as connection, closing(connection.createStatement()) as statement:
-                statement.executeUpdate(f"DELETE FROM {self.name} WHERE {self._is_load(load_id)}")
+            self._execute(f"DELETE FROM {self.name} WHERE {self._is_load(load_id)}")
 
     def _is_load(self, load_id: int) -> str:
         return f"{self._quoted('load_id')} = {load_id:d}"
 
-    def _scan(self, relation: str, predicates: Sequence[str] | None = None) -> DataFrame:
+    def _execute(self, sql: str) -> None:
+        with self._connection() as connection, closing(connection.createStatement()) as statement:
+            statement.executeUpdate(sql)
+
+    def _scan(self, relation: str) -> DataFrame:
         reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=self.database.batch_size)
-        properties = dict(self.database.properties)
-        return reader.jdbc(self.database.url, relation, predicates=predicates, properties=properties)
+        return reader.jdbc(self.database.url, relation, properties=dict(self.database.properties))
+
+    @cached_property
+    def _whole_table(self) -> DataFrame:
+        return self.conform(self._scan(self.name))
 
     def _quoted(self, column: str) -> str:
         return f"{self._quote}{column}{self._quote}"

@@ -1,17 +1,29 @@
 """Scans of the folders that collectors write to. They give the same columns as the Parquet datasets."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from snaptide.filesystem import resolve
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_whole_files(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+# By default a stream skips a file that lands with a modification time a week behind the newest.
+_ANY_FILE_AGE = "36500d"
+
+
+def folder_reader(spark: SparkSession, stream: bool) -> DataFrameReader | DataStreamReader:
+    """A reader of the files anywhere below a folder: those that are there, or a stream of those that appear."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE) if stream else spark.read
+    return reader.option("recursiveFileLookup", True)
+
+
+def read_whole_files(spark: SparkSession, landing: str, folder: str, stream: bool = False) -> DataFrame:
     """Every UTF-8 file below ``landing/folder`` as one row, with its path relative to ``landing``.
 
     Spark does not list files that have no bytes, or whose names start with a dot or an underscore.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{landing}/{folder}")
+    files = folder_reader(spark, stream).format("binaryFile").schema(_BINARY_FILES).load(f"{landing}/{folder}")
     return files.select(
         _relative_path(spark, landing).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),

@@ -8,7 +8,7 @@ from snaptide import schemas
 from snaptide.functions.delimited import cell_at, csv_cells, csv_records
 from snaptide.functions.parsing import decimal_number, file_date, whole_number
 from snaptide.functions.reuse import compute_once
-from snaptide.sources.folders import with_location
+from snaptide.sources.folders import folder_reader, with_location
 
 # The columns of a snapshot file in their order, with the heading that each has there.
 HEADINGS = {
@@ -34,17 +34,16 @@ def dated_rows(rows: DataFrame) -> DataFrame:
     return with_day(rows).where(F.col("extraction_date").isNotNull())
 
 
-def read_snapshot_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the files at ``folder/CHANNEL/NAME``, streamed so that a file may be of any size.
+def read_snapshot_rows(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """The records of the files at ``folder/CHANNEL/NAME``, read one by one so that a file may be of any size.
 
     This is the reader for a trusted folder: a file under another header fails the job.
     ``inspect_files`` sets such files aside instead.
     """
     fields = StructType.fromDDL(schemas.SNAPSHOT_RECORD)
     schema = StructType([StructField(HEADINGS[field.name], field.dataType) for field in fields])
-    records = spark.read.schema(schema).csv(
-        folder, header=True, enforceSchema=False, multiLine=True, escape='"', recursiveFileLookup=True
-    )
+    reader = folder_reader(spark, stream).schema(schema)
+    records = reader.csv(folder, header=True, enforceSchema=False, multiLine=True, escape='"')
     columns = [F.col(heading).alias(name) for name, heading in HEADINGS.items()]
     return with_location(records, folder, "channel_id").select("channel_id", "file_name", *columns)
 

@@ -9,9 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaptide import schemas
 from snaptide.sinks.files import FileTable
-
-# By default Spark skips a file that lands with a modification time a week behind the newest.
-_ANY_FILE_AGE = "36500d"
+from snaptide.sources.folders import folder_reader
 
 
 @dataclass(frozen=True)
@@ -28,10 +26,10 @@ class Progress:
 
 def read_landing(spark: SparkSession, folder: str, dataset: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear anywhere below ``folder``, with the declared schema of ``dataset``."""
-    reader = spark.readStream.schema(schemas.DATASETS[dataset]).option("maxFileAge", _ANY_FILE_AGE)
+    reader = folder_reader(spark, stream=True).schema(schemas.DATASETS[dataset])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return reader.parquet(folder)
 
 
 def start(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], progress: Progress) -> StreamingQuery:

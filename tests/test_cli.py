@@ -104,6 +104,20 @@ def test_download_folders_are_archived_and_parsed(spark, landing, root):
     assert_same_rows(store.quotes.read().select("side", "last_price"), [("call", None), ("put", 2.5)])
 
 
+def test_streams_follow_folders_of_csv_files(spark, landing, root):
+    for day in (8, 6):
+        put(landing / f"snapshots/c/video_data_2025-01-0{day}.csv", snapshot_csv([("A", "", 1.0, "", "", day, 1)]))
+        downloaded = instant(f"202{day}-01-01 10:00").timestamp()
+        chain = put(landing / f"chains/A/13-Feb-2025/chain ({day}).csv", f"strike,put_ltp\n100,{day}\n")
+        os.utime(chain, (downloaded, downloaded))
+        for job in ("snapshots", "latest-quotes"):
+            run("stream", "--job", job, "--landing", landing, "--store", root)
+
+    histories = with_history_text(CatalogStore(spark, root).cumulative.read()).select("history")
+    assert_same_rows(histories, [("2025-01-06:6:1",), ("2025-01-06:6:1|2025-01-08:8:1",)])
+    assert_same_rows(OptionStore(spark, root).latest_quotes.read().select("last_price"), [(None,), (8.0,)])
+
+
 def test_queries_are_run_by_name(spark, awkward_dir, tmp_path):
     run("query", "--name", "next_expiries", "--data", awkward_dir, "--output", tmp_path / "result")
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), sql_rows(awkward_dir, "next_expiries"))
