@@ -17,17 +17,16 @@ _TAG_REST = r"""(?>[^>=]*(?:=\s*(?:"[^"]*"|'[^']*'|)[^>=]*)*+>?)"""
 _ATTRIBUTE = r"""(?>[\s/]*[^\s/>=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*)|))"""
 _DIV = rf"(?i:div){_NAME_END}"
 _DIV_UP_TO_CLASS = rf"<{_DIV}{_ATTRIBUTE}*?\s*(?i:class)\s*=\s*"
-# A tag, or a whole comment, script or style.
-_MARKUP = "<(?:{})".format(
-    "|".join(
-        [
-            "/[^>]*>?",
-            r"!--.*?(?:-->|\z)",
-            *(rf"(?i:{name}){_NAME_END}.*?(?:</(?i:{name})\s*>|\z)" for name in ("script", "style")),
-            f"[a-zA-Z]{_TAG_REST}",
-        ]
-    )
+# What follows the "<" of a tag, or of a whole comment, script or style.
+_MARKUP_REST = "|".join(
+    [
+        "/[^>]*>?",
+        r"!--.*?(?:-->|\z)",
+        *(rf"(?i:{name}){_NAME_END}.*?(?:</(?i:{name})\s*>|\z)" for name in ("script", "style")),
+        f"[a-zA-Z]{_TAG_REST}",
+    ]
 )
+_MARKUP = f"<(?:{_MARKUP_REST})"
 
 _ENTITY_OR_TEXT = r"&#[xX][0-9a-fA-F]++;?|&#\d++;?|&[a-zA-Z0-9]*+;?|[^&]++"
 _NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html.entities.html5.items()})
@@ -112,7 +111,7 @@ def _plain_text(content: Column) -> Column:
     def within_div(rest: Column) -> Column:
         return F.when(rest.contains("<"), _until_div_closes(rest)).otherwise(rest)
 
-    only_divs_left = F.regexp_replace(content, rf"(?s)(?=<(?!/?{_DIV})){_MARKUP}", "")
+    only_divs_left = F.regexp_replace(content, f"(?s)<(?!/?{_DIV})(?:{_MARKUP_REST})", "")
     return let(F.when(content.contains("<"), let(only_divs_left, within_div)).otherwise(content), decode_entities)
 
 

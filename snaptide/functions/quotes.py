@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snaptide.functions.clock import from_micros
 from snaptide.functions.parsing import decimal_number
 from snaptide.functions.reuse import let
 
@@ -25,14 +26,11 @@ def quote_time(text: Column, year: Column) -> Column:
     The page gives no year, so the caller supplies one. The offset is discarded.
     """
 
-    def assemble(parts: Column) -> Column:
-        day = F.try_to_date(F.concat(year.cast("string"), parts[0], parts[1]), "yyyyMMMd")
-        hour = parts[2].cast("int") % 12 + F.when(parts[5].rlike("[pP]"), 12).otherwise(0)
-        seconds = hour * 3600 + parts[3].cast("int") * 60 + parts[4].cast("int")
-        return F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))
-
     def read(stamp: Column) -> Column:
-        return F.when(stamp.rlike(_DISPLAYED_TIME), let(F.regexp_extract_all(stamp, F.lit(r"\w+"), 0), assemble))
+        # Read as UTC, the time keeps its digits whatever the session's zone.
+        compact = F.concat(year.cast("string"), F.regexp_replace(stamp, _SPACE, ""), F.lit(" Z"))
+        as_utc = F.try_to_timestamp(compact, F.lit("yyyyMMMd,h:mm:ssa X"))
+        return F.when(stamp.rlike(_DISPLAYED_TIME), from_micros(F.unix_micros(as_utc)))
 
     return let(F.substring_index(F.substring_index(text, " · ", 1), " GMT", 1), read)
 

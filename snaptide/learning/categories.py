@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptide.operators.catalog.daily import TITLE, latest_readings
+from snaptide.operators.common.groups import join_summary
 from snaptide.workspace import materialize
 
 # Every word counts as seen this often in every category.
@@ -67,7 +68,7 @@ def _likeliest(training: DataFrame, new: DataFrame) -> DataFrame:
         .join(counts, "word")
         .groupBy("video_no", "size", "category")
         .agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("bonus"))
-        .join(categories, "category")
+        .transform(join_summary, categories, ["category"])
         .groupBy("video_no")
         .agg(F.min(F.struct(-F.bround(score, 9), "category")).category.alias("likeliest"))
     )

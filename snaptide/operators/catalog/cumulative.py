@@ -56,14 +56,17 @@ def previous_days(state: DataFrame, run_date: date) -> DataFrame:
 
 
 def merge_day(today: DataFrame, previous: DataFrame, run_date: date, rules: TitleRules = TitleRules()) -> DataFrame:
-    """The cumulative rows of ``run_date``, from that day's staging rows and the same channels' previous day."""
+    """The cumulative rows of ``run_date``, from that day's staging rows and the same channels' previous day.
+
+    This is a full outer join by title. It is written as its two halves, because Spark can split the
+    many copies of one stored title among tasks in a left join but not in a full one.
+    """
     old, new = F.col("old"), F.col("new")
     attributes = ("publish_date", "duration_in_seconds")
-    pairs = (
-        daily_entries(today)
-        .select(*TITLE, F.struct(*attributes, "entry").alias("new"))
-        .join(previous.select(*TITLE, F.struct(*attributes, *LABELS, "video_stats").alias("old")), TITLE, "full")
-    )
+    arriving = daily_entries(today).select(*TITLE, F.struct(*attributes, "entry").alias("new"))
+    stored = previous.select(*TITLE, F.struct(*attributes, *LABELS, "video_stats").alias("old"))
+    newcomers = arriving.join(previous.select(*TITLE).distinct(), TITLE, "left_anti")
+    pairs = stored.join(arriving, TITLE, "left").unionByName(newcomers, allowMissingColumns=True)
     is_known = old.isNotNull() & F.col("title").isNotNull()
     labels = title_labels(F.col("title"), rules)
     return pairs.withColumns(

@@ -87,6 +87,11 @@ def run_calendar(rows: DataFrame) -> DataFrame:
     )
 
 
+def first_days(rows: DataFrame) -> DataFrame:
+    """Each channel's earliest day, as the ``start_date`` of a rebuild."""
+    return rows.groupBy("channel_id").agg(F.min("extraction_date").alias("start_date"))
+
+
 def with_presence(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the ``run_calendar`` to one row per title and day, and two flags.
 

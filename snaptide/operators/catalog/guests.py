@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from snaptide.functions.parsing import non_empty
 from snaptide.functions.reuse import compute_once
 from snaptide.operators.catalog.daily import TITLE
+from snaptide.operators.common.groups import join_summary
 from snaptide.settings import GuestRule, TitleRules
 from snaptide.workspace import materialize
 
@@ -36,26 +37,16 @@ def resolve_guests(rows: DataFrame, state: DataFrame, rules: TitleRules = TitleR
     is how this episode has it, and ``in_title`` and ``in_label`` say where. ``episodes`` counts the
     person's episodes on all channels.
     """
-    written = materialize(_mentions(rows, state, rules))
-    corrected = written.join(_typo_corrections(written), "key", "left")
-    mentions = materialize(corrected.withColumn("person_id", F.coalesce("corrected", "key")))
-
-    name = F.col("name")
-    is_mixed_case = name.rlike(r"\p{Lu}") & name.rlike(r"\p{Ll}")
-    best_first = F.struct(~F.col("in_title"), ~is_mixed_case, -F.col("uses"), name)
-    names = (
-        mentions.groupBy("person_id", "name")
-        .agg(F.count("*").alias("uses"), F.bool_or("in_title").alias("in_title"))
-        .groupBy("person_id")
-        .agg(F.min(best_first)["name"].alias("person_name"))
-    )
-    appearances = mentions.groupBy(*TITLE, "person_id").agg(
-        F.min(F.struct(~F.col("in_title"), name))["name"].alias("written_as"),
-        F.bool_or("in_title").alias("in_title"),
-        F.bool_or(~F.col("in_title")).alias("in_label"),
+    appearances = materialize(
+        _mentions(rows, state, rules)
+        .groupBy(*TITLE, "key")
+        .agg(
+            F.min(F.struct(~F.col("in_title"), "name"))["name"].alias("written_as"),
+            F.bool_or("in_title").alias("in_title"),
+            F.bool_or(~F.col("in_title")).alias("in_label"),
+        )
     )
-    episodes = appearances.groupBy("person_id").agg(F.count("*").alias("episodes"))
-    return appearances.join(names.join(episodes, "person_id"), "person_id").select(
+    return join_summary(appearances, _persons(appearances), ["key"]).select(
         *TITLE, "person_id", "person_name", "written_as", "in_title", "in_label", "episodes"
     )
 
@@ -81,7 +72,7 @@ def _mentions(rows: DataFrame, state: DataFrame, rules: TitleRules) -> DataFrame
     def is_meant(full: Column) -> Column:
         return full.startswith(key) | (F.length(key).between(*TYPO_LENGTHS) & (F.levenshtein(key, full, 2) >= 0))
 
-    title_keys = F.transform(_names_in_title(rules), lambda name: name_key(name))
+    title_keys = F.transform(_names_in_title(rules), name_key)
     meant = F.when(~F.array_contains(title_keys, key), F.get(F.filter(title_keys, is_meant), 0))
     from_labels = (
         _one_per_name(labels, turned)
@@ -113,7 +104,26 @@ def _split_names(text: Column, separator: str) -> Column:
     return F.split(tidy, f" ?{separator} ?| (?i:and) ")
 
 
-def _typo_corrections(mentions: DataFrame) -> DataFrame:
+def _persons(appearances: DataFrame) -> DataFrame:
+    """The person behind each ``key``. The best spelling is from a title, in mixed case, and the commonest."""
+    name = F.col("written_as")
+    is_mixed_case = name.rlike(r"\p{Lu}") & name.rlike(r"\p{Ll}")
+    best_first = F.struct(~F.col("in_title"), ~is_mixed_case, -F.col("uses"), name)
+    return (
+        appearances.groupBy("key", "written_as")
+        .agg(F.count("*").alias("uses"), F.bool_or("in_title").alias("in_title"))
+        .join(_typo_corrections(appearances), "key", "left")
+        .groupBy(F.coalesce("corrected", "key").alias("person_id"))
+        .agg(
+            F.min(best_first).written_as.alias("person_name"),
+            F.sum("uses").alias("episodes"),
+            F.collect_set("key").alias("keys"),
+        )
+        .withColumn("key", F.explode("keys"))
+    )
+
+
+def _typo_corrections(appearances: DataFrame) -> DataFrame:
     """Each ``key`` that is one slip of the hand away from a much commoner one, with that as ``corrected``.
 
     Two such keys become equal when at most one letter is left out of each. A key is compared only with
@@ -122,7 +132,7 @@ def _typo_corrections(mentions: DataFrame) -> DataFrame:
     key, rival = F.col("key"), F.col("rival.key")
     positions = F.sequence(F.lit(1), F.length(key) + 1)
     shortened = F.transform(positions, lambda at: F.xxhash64(F.overlay(key, F.lit(""), at, F.lit(1))))
-    keys = mentions.groupBy("key").agg(F.greatest(F.count_if("in_title"), F.lit(1)).alias("titles"))
+    keys = appearances.groupBy("key").agg(F.greatest(F.count_if("in_title"), F.lit(1)).alias("titles"))
     forms = keys.where(F.length(key).between(*TYPO_LENGTHS)).withColumn("form", F.explode(shortened))
     rivals = forms.groupBy("form").agg(F.max(F.struct("titles", "key")).alias("rival"))
     swaps_letters = F.sort_array(F.split(key, "")) == F.sort_array(F.split(rival, ""))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from snaptide.functions.titles import tag_set
 from snaptide.operators.catalog.daily import latest_readings
+from snaptide.operators.common.groups import join_summary
 from snaptide.workspace import materialize
 
 # A longer tag list is counted in slices of this many tags, on different tasks.
@@ -49,7 +50,7 @@ def best_partners(tagged: DataFrame, slice_size: int = TAGS_PER_SLICE) -> DataFr
 
     recurring = members.groupBy("tag").count().where(F.col("count") > 1)
     shared = (
-        members.join(recurring, "tag", "left_semi")
+        join_summary(members, recurring, ["tag"], "left_semi")
         .groupBy("list_id", "titles")
         .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tags"), F.lit(slice_size))))

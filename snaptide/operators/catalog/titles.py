@@ -7,6 +7,7 @@ from snaptide.functions.history import history_entry, history_text
 from snaptide.functions.titles import title_labels
 from snaptide.operators.catalog.daily import TITLE, by_title, readings, run_calendar, with_presence
 from snaptide.operators.common.graphs import smallest_connected
+from snaptide.operators.common.groups import join_summary
 from snaptide.settings import TitleRules
 from snaptide.workspace import materialize
 
@@ -75,14 +76,14 @@ def lineages(rows: DataFrame) -> DataFrame:
         .agg(F.min("source").alias("target"), (F.min("leaves") != F.max("leaves")).alias("is_renaming"))
         .where("is_renaming")
     )
-    roots = smallest_connected(parties.join(hubs, handover), ["channel_id"])
+    roots = smallest_connected(join_summary(parties, hubs, handover), ["channel_id"])
 
     renamed = roots.select("channel_id", "node.title", F.col("root.title").alias("root_title"))
     sizes = renamed.groupBy("channel_id", "root_title").agg((F.count("*") + 1).alias("lineage_size"))
     return (
         titles.join(renamed, TITLE, "left")
         .withColumn("root_title", F.coalesce("root_title", "title"))
-        .join(sizes, ["channel_id", "root_title"], "left")
+        .transform(join_summary, sizes, ["channel_id", "root_title"], "left")
         .select(*TITLE, "first_seen", "root_title", F.coalesce("lineage_size", F.lit(1)).alias("lineage_size"))
     )
 

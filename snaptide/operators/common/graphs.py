@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaptide.operators.common.groups import join_summary
 from snaptide.workspace import materialize
 
 MAX_EDGES_IN_ONE_TASK = 50_000
@@ -38,8 +39,8 @@ def shortest_depths(edges: DataFrame, keys: Sequence[str], max_edges: int = MAX_
     large = edges.groupBy(*keys).count().where(F.col("count") > max_edges)
     if large.isEmpty():
         return _depths_in_task(edges, keys)
-    return _depths_in_task(edges.join(large, list(keys), "left_anti"), keys).unionByName(
-        _depths_by_joins(edges.join(large, list(keys), "left_semi"), keys)
+    return _depths_in_task(join_summary(edges, large, keys, "left_anti"), keys).unionByName(
+        _depths_by_joins(join_summary(edges, large, keys, "left_semi"), keys)
     )
 
 
@@ -57,14 +58,14 @@ def _least_roots(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _large_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
     above = _least_roots(links, keys).withColumnRenamed("node", "root")
-    moved = links.join(above, [*keys, "root"], "left")
+    moved = join_summary(links, above, [*keys, "root"], "left")
     return moved.select(*keys, "node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hand each node and its smaller neighbours to its smallest one."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    with_least = links.join(_least_roots(links, keys), [*keys, "node"])
+    with_least = join_summary(links, _least_roots(links, keys), [*keys, "node"])
     return with_least.select(*keys, moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

@@ -22,6 +22,15 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, of which one key may have most, with a ``summary`` that was aggregated by the same keys.
+
+    Spark would reuse the aggregation's shuffle for the join, and then cannot split a skewed partition.
+    With a shuffle of its own, the summary is broadcast if it proves small, and hot keys are split if not.
+    """
+    return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
 def join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` the way grouping compares them: null equals null. The left keys are kept."""
     renamed = {key: f"right_{key}" for key in keys}

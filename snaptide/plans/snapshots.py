@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptide.operators.catalog.captures import accepted_snapshots, capture_videos, judge_captures
-from snaptide.operators.catalog.daily import CHANNEL_DAY, file_sizes, to_staging
+from snaptide.operators.catalog.daily import CHANNEL_DAY, file_sizes, first_days, to_staging
 from snaptide.operators.common.groups import first_per_group
 from snaptide.plans.stores import CatalogStore
 from snaptide.settings import CaptureWindow
@@ -72,7 +72,7 @@ def stage_rows(rows: DataFrame, store: CatalogStore) -> None:
 
 
 def stage_files(files: DataFrame, store: CatalogStore) -> DataFrame:
-    """Stage whole snapshot files, and return the channels and days that they replaced.
+    """Stage whole snapshot files, and return the ``first_days`` that they replaced.
 
     Of several files for one channel and day, the last path wins. Empty, undated and foreign files
     clear nothing, and are reported under ``rejected_files``.
@@ -82,4 +82,4 @@ def stage_files(files: DataFrame, store: CatalogStore) -> DataFrame:
         store.reports.add("rejected_files", inspected.where(fault.isNotNull()).select("file_path", fault))
         sound = inspected.where(fault.isNull())
         stage(file_records(first_per_group(sound, CHANNEL_DAY, [F.desc("file_path")])), store)
-        return materialize(sound.select(*CHANNEL_DAY).distinct())
+        return materialize(first_days(sound))

@@ -10,7 +10,7 @@ from snaptide.functions.parsing import file_date
 from snaptide.functions.titles import LABELS
 from snaptide.operators.catalog import cumulative, state
 from snaptide.operators.catalog.daily import CHANNEL_DAY, TITLE, TITLE_DAY, to_staging
-from snaptide.operators.common.groups import join_with_nulls
+from snaptide.operators.common.groups import join_summary, join_with_nulls
 from snaptide.plans.cumulative import advance, backfill, refresh_labels, repair, run_daily
 from snaptide.plans.snapshots import stage
 from snaptide.plans.stores import CatalogStore
@@ -139,7 +139,7 @@ def _preview(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
 
 def _merged_rows(store: CatalogStore, days: list[date]) -> DataFrame:
     runs = store.staging.read().select("channel_id", F.col("extraction_date").alias("run_date")).distinct()
-    return _readable(store.cumulative.read_partitions(days).join(runs, runs.columns, "left_semi"))
+    return _readable(join_summary(store.cumulative.read_partitions(days), runs, runs.columns, "left_semi"))
 
 
 def _readable(rows: DataFrame) -> DataFrame:

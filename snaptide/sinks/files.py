@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from snaptide import filesystem
+from snaptide.operators.common.groups import join_summary
 from snaptide.session import unless_set
 from snaptide.sinks.base import Table
 
@@ -63,7 +64,7 @@ class FileTable(Table):
         touched = rows.select(self.partition_by[0]).distinct()
         values = [value for (value,) in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
         if len(values) > MAX_LISTED_PARTITIONS:
-            return self.read().join(touched, touched.columns, "left_semi").select(*self.schema.names)
+            return join_summary(self.read(), touched, touched.columns, "left_semi").select(*self.schema.names)
         return self.read_partitions(values)
 
     def read_partitions(self, values: Sequence[object]) -> DataFrame:
@@ -89,7 +90,7 @@ class FileTable(Table):
         """
         if self.exists():
             stored = self.read_near(slices) if partitions is None else self.read_partitions(partitions)
-            rows = self.conform(rows).unionByName(stored.join(slices, slices.columns, "left_anti"))
+            rows = self.conform(rows).unionByName(join_summary(stored, slices, slices.columns, "left_anti"))
         self.replace_partitions(rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaptide.functions.clock import local_date
 from snaptide.operators.catalog.captures import CAPTURE
-from snaptide.plans.cumulative import first_days, rebuild_from
+from snaptide.operators.catalog.daily import first_days
+from snaptide.plans.cumulative import rebuild_from
 from snaptide.plans.snapshots import stage
 from snaptide.plans.stores import CatalogStore
 from snaptide.settings import LOCAL_ZONE, TitleRules

@@ -48,6 +48,7 @@ def add_once(table: FileTable, updates: DataFrame, batch_id: int, combine: Calla
     """
     if table.exists():
         stored = table.read_near(updates)
-        reached = stored.where(F.col("batch_id") == batch_id).select(*table.partition_by).distinct()
+        # At most one row per date or shard.
+        reached = F.broadcast(stored.where(F.col("batch_id") == batch_id).select(*table.partition_by).distinct())
         updates = updates.join(reached, list(table.partition_by), "left_anti").unionByName(stored.drop("batch_id"))
     table.replace_partitions(combine(updates).withColumn("batch_id", F.lit(batch_id)))
