@@ -1,14 +1,20 @@
 """The few file operations that DataFrames lack, on any file system that the session can reach."""
 
+import secrets
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# Writer options that keep Hadoop from putting a hidden .crc file beside every file on a local disk.
-# HDFS and object stores have their own checksums and are not affected.
-NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+
+def write_options() -> dict[str, str]:
+    """The Hadoop options for one write."""
+    return {
+        # Writes share a work folder by default, so one would publish what a killed one had left there.
+        "mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**30)),
+        # No hidden .crc file beside every file on a local disk. Other file systems are not affected.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

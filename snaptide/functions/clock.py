@@ -108,4 +108,4 @@ def expiry_folder(expiry: Column) -> Column:
 
 def folder_expiry(folder: Column) -> Column:
     """The inverse of ``expiry_folder``, or null for any other name."""
-    return F.when(folder.rlike(r"\A\d\d-[A-Z][a-z]{2}-\d{4}\z"), F.try_to_date(folder, _EXPIRY_FOLDER_FORMAT))
+    return F.when(folder.rlike(r"\A\d\d-[A-Z][a-z]{2}-(?!0000)\d{4}\z"), F.try_to_date(folder, _EXPIRY_FOLDER_FORMAT))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snaptide.functions.reuse import let
 
 _DECIMAL = r"[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_DATE = r"\d{4}-\d\d-\d\d"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 
 _AMOUNT = r"(\d+(?:\.\d+)?)"

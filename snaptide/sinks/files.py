@@ -104,12 +104,12 @@ class FileTable(Table):
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         deeper_levels = "".join(f"/{column}=*" for column in self.partition_by[1:])
-        folders = [folder for folder in map(self._folder, names) if filesystem.exists(self.spark, folder)]
+        patterns = (self._folder(name) + deeper_levels for name in names)
+        folders = [pattern for pattern in patterns if filesystem.exists(self.spark, pattern)]
         if not folders:
             return self.empty()
         with unless_set(self.spark, _listing_settings(self.spark)):
-            reader = self.spark.read.option("basePath", self.path)
-            rows = self._load(reader, [folder + deeper_levels for folder in folders])
+            rows = self._load(self.spark.read.option("basePath", self.path), folders)
         # Spark reads the folder of an empty text as null.
         texts = [name for name in self.partition_by if isinstance(self.schema[name].dataType, StringType)]
         return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts}).select(*self.schema.names)
@@ -119,7 +119,7 @@ class FileTable(Table):
         if self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         arranged = self._encode(rows).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = arranged.write.mode(mode).partitionBy(*self.partition_by).options(**filesystem.NO_CHECKSUM_FILES)
+        writer = arranged.write.mode(mode).partitionBy(*self.partition_by).options(**filesystem.write_options())
         with unless_set(rows.sparkSession, _SMALL_TASKS):
             self._save(writer.option("partitionOverwriteMode", "dynamic"))
 

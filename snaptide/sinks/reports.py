@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptide.filesystem import NO_CHECKSUM_FILES
+from snaptide.filesystem import write_options
 
 logger = logging.getLogger(__name__)
 
@@ -20,7 +20,7 @@ class Reports:
     def add(self, name: str, rows: DataFrame) -> None:
         """Record this run's rows of a report."""
         stamped = rows.withColumn("reported_at", F.current_timestamp())
-        stamped.write.mode("append").options(**NO_CHECKSUM_FILES).parquet(f"{self.folder}/{name}")
+        stamped.write.mode("append").options(**write_options()).parquet(f"{self.folder}/{name}")
         logger.info("Reported %s in %s", name, self.folder)
 
     def add_figures(self, name: str, figures: DataFrame) -> None:

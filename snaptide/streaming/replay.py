@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaptide import filesystem
 from snaptide.streaming.runner import Progress, read_landing
-from snaptide.workspace import new_folder
+from snaptide.workspace import scratch_folder
 
 
 def replay(
@@ -24,17 +24,17 @@ def replay(
     same whole number as ``turn`` arrive together.
     """
     spark = next(iter(datasets.values())).sparkSession
-    folder = new_folder(spark, "replay")
     delivery = F.pmod(F.monotonically_increasing_id() if turn is None else turn, F.lit(deliveries))
-    for name, rows in datasets.items():
-        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        writer.options(**filesystem.NO_CHECKSUM_FILES).parquet(f"{folder}/waiting/{name}")
-        filesystem.make_folder(spark, f"{folder}/landed/{name}")
+    with scratch_folder(spark, "replay") as folder:
+        for name, rows in datasets.items():
+            writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+            writer.options(**filesystem.write_options()).parquet(f"{folder}/waiting/{name}")
+            filesystem.make_folder(spark, f"{folder}/landed/{name}")
 
-    streams = [read_landing(spark, f"{folder}/landed/{name}", name) for name in datasets]
-    for number in range(deliveries):
-        for name in datasets:
-            waiting = f"{folder}/waiting/{name}/delivery={number}"
-            if filesystem.exists(spark, waiting):
-                filesystem.move(spark, waiting, f"{folder}/landed/{name}/{number}")
-        start_job(*streams, progress=Progress(f"{folder}/progress")).awaitTermination()
+        streams = [read_landing(spark, f"{folder}/landed/{name}", name) for name in datasets]
+        for number in range(deliveries):
+            for name in datasets:
+                waiting = f"{folder}/waiting/{name}/delivery={number}"
+                if filesystem.exists(spark, waiting):
+                    filesystem.move(spark, waiting, f"{folder}/landed/{name}/{number}")
+            start_job(*streams, progress=Progress(f"{folder}/progress")).awaitTermination()

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptide.filesystem import NO_CHECKSUM_FILES, resolve
+from snaptide.filesystem import resolve, write_options
 from snaptide.session import unless_set
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,6 +47,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/snaptide-{application}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed at the end of the ``with`` block."""
+    own_folder = new_folder(spark, label)
+    try:
+        yield own_folder
+    finally:
+        file_system, path = resolve(spark, own_folder)
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the written copy, which stays for results that are read later."""
     return _write_and_read(rows, new_folder(rows.sparkSession, "result"))
@@ -55,15 +66,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the length of a ``with`` block, then remove the written copy."""
-    own_folder = new_folder(rows.sparkSession, "step")
-    try:
-        yield _write_and_read(rows, own_folder)
-    finally:
-        file_system, path = resolve(rows.sparkSession, own_folder)
-        file_system.delete(path, True)
+    with scratch_folder(rows.sparkSession, "step") as folder:
+        yield _write_and_read(rows, folder)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     with unless_set(rows.sparkSession, _SEVERAL_FILES):
-        rows.write.options(**NO_CHECKSUM_FILES).parquet(folder)
+        rows.write.options(**write_options()).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -7,7 +7,7 @@ from random import Random
 from tests.samples import channel_body, page_body, quote_page, snapshot_csv, video_body, video_item
 from tests.support import instant
 
-CHANNELS = ["main", "007", "", "a/b=c %"]
+CHANNELS = ["main", "007", "", "a/b=c %:*é"]
 SYMBOLS = ["IXMAIN", "IXB", "10", "IXFLAT"]
 TITLES = [
     None,

@@ -21,7 +21,8 @@ READERS = {
     | dict.fromkeys(["", "1.", ".5", " 1", "1\n", "nan", "Infinity", "1e999", "1d", "0x10", "१", None]),
     parsing.whole_number: {"3000000000": 3_000_000_000, "-1": -1} | dict.fromkeys(["1.0", "1e3", "9" * 19, " 1"]),
     parsing.file_date: {"video_data_2025-01-06.csv": date(2025, 1, 6), "a_2024-02-29.csv.bak": date(2024, 2, 29)}
-    | dict.fromkeys(["a_2025-02-29.csv", "a_2025-1-6.csv", "a_2025-01-06 (1).csv", "a_2025-01-06_copy.csv"]),
+    | dict.fromkeys(["a_2025-02-29.csv", "a_2025-1-6.csv", "a_2025-01-06 (1).csv", "a_2025-01-06_copy.csv"])
+    | {"a_0000-01-01.csv": None},
     parsing.wall_time: {"2025-03-09 02:30:00": wall("2025-03-09 02:30:00")}
     | dict.fromkeys(["2025-02-03", "2025-02-03T09:15:00", "2025-02-03 24:00:00", "2025-02-03 09:15:60"]),
     parsing.duration_seconds: {"PT2H3M4S": 7384, "P1DT1S": 86401, "P1W": 604800, "P0D": 0, "PT1.5S": 1.5}

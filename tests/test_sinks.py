@@ -48,6 +48,14 @@ def test_a_write_that_fails_replaces_nothing(spark, table):
     assert_same_rows(table.read(), STORED)
 
 
+def test_files_left_by_a_killed_append_are_not_published_by_its_retry(spark, table, tmp_path):
+    rows = frame(spark, SCHEMA, [("c", 4, MONDAY)])
+    finished_task = tmp_path / "table" / "_temporary" / "0" / "task_202501060000_0001_m_000000"
+    rows.write.partitionBy("day").parquet(str(finished_task))
+    table.append_new(rows, ["key"])
+    assert_same_rows(table.read(), [*STORED, ("c", 4, MONDAY)])
+
+
 def test_replacing_everything_empties_days_that_are_gone_but_spares_foreign_files(spark, table, tmp_path):
     note = tmp_path / "table" / "_note.txt"
     note.write_text("mine")
