@@ -1 +1 @@
-"""Models that are trained on the cluster and judged on held-out rows."""
+"""Models that are trained on the cluster and assessed on held-out rows."""

@@ -1,4 +1,4 @@
-"""From polled quote pages to ticks. Pages are judged one by one, in batch or in a stream, with no shuffle."""
+"""From polled quote pages to ticks. Pages are assessed one by one, in batch or in a stream, with no shuffle."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def extract_quotes(pages: DataFrame, layout: PageLayout = PageLayout(), zone: st
     )
 
 
-def judge_polls(
+def assess_polls(
     pages: DataFrame, holidays: DataFrame, market: Market = Market(), layout: PageLayout = PageLayout()
 ) -> DataFrame:
     """Give each poll its first reason for rejection as ``outcome``, or accept it.
@@ -78,8 +78,8 @@ def judge_polls(
         .withColumn("gate", gate)
         .withColumn("html", F.when(F.col("gate").isNull(), F.col("html")))
     )
-    judged = extract_quotes(gated, layout, market.zone).withColumn("outcome", F.coalesce("gate", finding))
-    return judged.select("poll_id", "symbol", "fetched_at", "poll_date", "outcome", "datetime", "value")
+    assessed = extract_quotes(gated, layout, market.zone).withColumn("outcome", F.coalesce("gate", finding))
+    return assessed.select("poll_id", "symbol", "fetched_at", "poll_date", "outcome", "datetime", "value")
 
 
 def accepted_ticks(polls: DataFrame) -> DataFrame:

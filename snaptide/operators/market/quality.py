@@ -16,7 +16,7 @@ from snaptide.settings import Market
 _MOMENT = ["datetime", "symbol"]
 
 
-def judge_ticks(ticks: DataFrame, holidays: DataFrame, market: Market = Market()) -> DataFrame:
+def assess_ticks(ticks: DataFrame, holidays: DataFrame, market: Market = Market()) -> DataFrame:
     """Each distinct tick with its ``copies``, and its first fault or ``kept`` as ``verdict``.
 
     Of several good prices for one symbol and time, the greatest is kept and the others are a ``conflict``.
@@ -134,7 +134,7 @@ def spikes(
 ) -> DataFrame:
     """The ticks further than ``tolerance`` from the median of their day's ``reach`` ticks on either side.
 
-    A tick is part of its own neighbourhood, and one with fewer than ``min_ticks`` is not judged.
+    A tick is part of its own neighbourhood, and one with fewer than ``min_ticks`` is not assessed.
     """
 
     def neighbourhood(window: WindowSpec) -> dict[str, Column]:

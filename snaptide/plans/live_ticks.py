@@ -6,7 +6,7 @@ Each step adds only what its target lacks, so any of them can be repeated after
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptide.operators.market.polls import accepted_ticks, failed_loads, judge_polls, loadable_ticks
+from snaptide.operators.market.polls import accepted_ticks, failed_loads, assess_polls, loadable_ticks
 from snaptide.plans.stores import MarketStore
 from snaptide.settings import Market, PageLayout
 from snaptide.sources.tick_files import daily_file_name
@@ -27,7 +27,7 @@ def ingest_ticks(
     layout: PageLayout = PageLayout(),
 ) -> None:
     """Log every poll with its outcome, and append its tick to the day's CSV and to the tick table."""
-    with materialized(judge_polls(pages, holidays, market, layout)) as polls:
+    with materialized(assess_polls(pages, holidays, market, layout)) as polls:
         log_polls(polls, store)
         append_to_daily_files(polls, store)
         append_to_tick_table(polls, store)
@@ -45,7 +45,7 @@ def load_warehouse(
 
     With ``strict``, such a poll raises ``MissingTickError`` before anything is written.
     """
-    with materialized(judge_polls(pages, holidays, market, layout)) as polls:
+    with materialized(assess_polls(pages, holidays, market, layout)) as polls:
         failures = failed_loads(polls)
         if strict and (failed := failures.first()):
             raise MissingTickError(f"Poll {failed.poll_id} of {failed.symbol} has no tick: {failed.failure}.")
@@ -54,7 +54,7 @@ def load_warehouse(
 
 
 def log_polls(polls: DataFrame, store: MarketStore) -> None:
-    """Keep every judged poll, which gives the rejected ones with their reason."""
+    """Keep every assessed poll, which gives the rejected ones with their reason."""
     store.polls.append_new(polls, _POLL)
 
 
@@ -79,7 +79,8 @@ def append_to_warehouse(polls: DataFrame, store: MarketStore) -> None:
 
 def archive_daily_files(polls: DataFrame, store: MarketStore) -> None:
     """Merge the CSVs of the days of ``polls`` into their archived copies."""
-    store.archive.append_missing(store.daily_files.read_near(_with_file_name(accepted_ticks(polls))))
+    ticks = _with_file_name(accepted_ticks(polls))
+    store.archive.append_missing(store.daily_files.read_near(ticks), near=ticks)
 
 
 def _with_file_name(ticks: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snaptide.operators.options.expiries import download_coverage, scheduled_chains
 from snaptide.plans.stores import OptionStore
 from snaptide.settings import Market
-from snaptide.sources.chains import chain_files, chain_lines, judge_chain_lines, side_quotes
+from snaptide.sources.chains import chain_files, chain_lines, assess_chain_lines, side_quotes
 from snaptide.workspace import materialized
 
 _LINE = ["file_path", "line_no"]
@@ -25,7 +25,7 @@ def archive_chains(files: DataFrame, store: OptionStore, market: Market = Market
 def load_quotes(files: DataFrame, store: OptionStore) -> None:
     """Add all chains to the table of typed quotes. Lines without a strike of their own are quarantined."""
     is_faulty = F.col("fault").isNotNull()
-    judged = judge_chain_lines(chain_files(files)).withColumn("line", F.when(is_faulty, F.col("line")))
-    with materialized(judged) as lines:
+    assessed = assess_chain_lines(chain_files(files)).withColumn("line", F.when(is_faulty, F.col("line")))
+    with materialized(assessed) as lines:
         store.quarantine.append_new(lines.where(is_faulty), _LINE)
         store.quotes.append_new(side_quotes(lines.where(~is_faulty)), ["file_path", "strike", "side"])

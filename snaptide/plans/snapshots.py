@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptide.operators.catalog.captures import accepted_snapshots, capture_videos, judge_captures
+from snaptide.operators.catalog.captures import accepted_snapshots, capture_videos, assess_captures
 from snaptide.operators.catalog.daily import CHANNEL_DAY, file_sizes, first_days, to_staging
 from snaptide.operators.common.groups import first_per_group
 from snaptide.plans.stores import CatalogStore
@@ -32,7 +32,7 @@ def ingest_snapshots(responses: Responses, store: CatalogStore, window: CaptureW
     """
     with (
         materialized(capture_videos(responses.pages, responses.videos)) as videos,
-        materialized(judge_captures(responses.channels, videos, window)) as captures,
+        materialized(assess_captures(responses.channels, videos, window)) as captures,
     ):
         store.reports.add("captures", captures)
         accepted = captures.where(F.col("outcome") == "accepted").withColumnRenamed("capture_date", "extraction_date")

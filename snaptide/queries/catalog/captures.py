@@ -98,7 +98,7 @@ def capture_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each capture is skipped or fails, or that it becomes its channel's snapshot of the day."""
     landed = responses(spark, data_dir)
     videos = captures.capture_videos(landed.pages, landed.videos)
-    return captures.judge_captures(landed.channels, videos).drop("playlist_id")
+    return captures.assess_captures(landed.channels, videos).drop("playlist_id")
 
 
 def unresolved_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snaptide import schemas
 from snaptide.operators.catalog import daily
-from snaptide.operators.catalog.captures import accepted_snapshots, capture_videos, judge_captures
+from snaptide.operators.catalog.captures import accepted_snapshots, capture_videos, assess_captures
 from snaptide.plans.snapshots import ingest_snapshots, publish_snapshots, stage, stage_files
 from snaptide.queries.catalog._inputs import empty_store, responses, snapshots
 from snaptide.sinks.files import CsvTable
@@ -25,7 +25,7 @@ def csv_daily_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily CSV of each accepted capture as it reads back, with its tags as list text."""
     store, landed = empty_store(spark), responses(spark, data_dir)
     with materialized(capture_videos(landed.pages, landed.videos)) as videos:
-        store.snapshots.replace_partitions(accepted_snapshots(judge_captures(landed.channels, videos), videos))
+        store.snapshots.replace_partitions(accepted_snapshots(assess_captures(landed.channels, videos), videos))
     return store.snapshots.read()
 
 

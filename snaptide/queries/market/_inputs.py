@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptide.operators.market.polls import judge_polls
+from snaptide.operators.market.polls import assess_polls
 from snaptide.plans.stores import MarketStore
 from snaptide.sinks.database import Database
 from snaptide.sources.datasets import load
@@ -10,13 +10,13 @@ from snaptide.workspace import new_folder
 
 
 def pages_and_holidays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The polled pages and the calendar that they are judged by."""
+    """The polled pages and the calendar that they are assessed by."""
     return load(spark, data_dir, "quote_pages"), load(spark, data_dir, "market_holidays")
 
 
-def judged_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+def assessed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every poll with its outcome."""
-    return judge_polls(*pages_and_holidays(spark, data_dir))
+    return assess_polls(*pages_and_holidays(spark, data_dir))
 
 
 def empty_store(spark: SparkSession, database: Database | None = None) -> MarketStore:

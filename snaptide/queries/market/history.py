@@ -30,8 +30,8 @@ def manifest_scan(spark: SparkSession, data_dir: str, file_names: Sequence[str]
 
 def coerce_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the tick files beside its time, which is null where it cannot be read."""
-    judged = tick_files.judge_lines(load(spark, data_dir, "tick_lines"))
-    return judged.where("is_data").select(*files.FILE, "line", "datetime")
+    assessed = tick_files.assess_lines(load(spark, data_dir, "tick_lines"))
+    return assessed.where("is_data").select(*files.FILE, "line", "datetime")
 
 
 def drop_invalid_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def tick_file_load_counts(
 ) -> DataFrame:
     """Whether each listed file exists, and how many of its lines would load or be rejected."""
     lines = load(spark, data_dir, "tick_lines")
-    return files.load_counts(tick_files.judge_lines(lines), lines, file_names)
+    return files.load_counts(tick_files.assess_lines(lines), lines, file_names)
 
 
 def backfill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ SELECT symbol, poll_date, count(*) AS polls, count(*) FILTER (outcome = 'accepte
        median(delay) FILTER (delay >= 0) AS median_delay, max(delay) FILTER (delay >= 0) AS max_delay
 FROM (
     SELECT *, if(outcome = 'accepted', date_diff('second', datetime, polled_at), NULL) AS delay
-    FROM ${_judged_polls}
+    FROM ${_assessed_polls}
 )
 WHERE outcome NOT IN ('off_schedule', 'holiday', 'outside_hours')
 GROUP BY symbol, poll_date

@@ -1 +1 @@
-SELECT poll_id, symbol, poll_date, outcome FROM ${_judged_polls}
+SELECT poll_id, symbol, poll_date, outcome FROM ${_assessed_polls}

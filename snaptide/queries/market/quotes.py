@@ -12,7 +12,7 @@ from snaptide.operators.market import polls
 from snaptide.operators.market.calendar import without_holidays
 from snaptide.operators.market.layouts import new_layouts, recover_quotes
 from snaptide.plans import live_ticks
-from snaptide.queries.market._inputs import empty_store, judged_polls, pages_and_holidays
+from snaptide.queries.market._inputs import empty_store, assessed_polls, pages_and_holidays
 from snaptide.settings import Market
 from snaptide.sinks.database import Database
 from snaptide.sources.datasets import load
@@ -81,17 +81,17 @@ def stale_tick_filter(spark: SparkSession, data_dir: str, market: Market = Marke
 
 def poll_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's first reason for rejection, or that it is accepted."""
-    return judged_polls(spark, data_dir).select("poll_id", "symbol", "poll_date", "outcome")
+    return assessed_polls(spark, data_dir).select("poll_id", "symbol", "poll_date", "outcome")
 
 
 def present_tick_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted ticks that may go into a table, which leaves out prices of zero."""
-    return polls.loadable_ticks(judged_polls(spark, data_dir))
+    return polls.loadable_ticks(assessed_polls(spark, data_dir))
 
 
 def poll_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's failures, success rate and quote delay, by day."""
-    return polls.daily_health(judged_polls(spark, data_dir))
+    return polls.daily_health(assessed_polls(spark, data_dir))
 
 
 def tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,24 +104,24 @@ def tick_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_daily_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily CSVs of the accepted ticks as they read back, zero prices included."""
     store = empty_store(spark)
-    with materialized(judged_polls(spark, data_dir)) as judged:
-        live_ticks.log_polls(judged, store)
-        live_ticks.append_to_daily_files(judged, store)
+    with materialized(assessed_polls(spark, data_dir)) as assessed:
+        live_ticks.log_polls(assessed, store)
+        live_ticks.append_to_daily_files(assessed, store)
     return store.daily_files.read()
 
 
 def tick_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick table after the live ticks have been added. It lies in the session's database if one is set."""
     store = empty_store(spark, Database.of_session(spark))
-    with materialized(judged_polls(spark, data_dir)) as judged:
-        live_ticks.append_to_tick_table(judged, store)
+    with materialized(assessed_polls(spark, data_dir)) as assessed:
+        live_ticks.append_to_tick_table(assessed, store)
     return store.ticks.read().select("symbol", "datetime", "value")
 
 
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after the live ticks have been added."""
     store = empty_store(spark)
-    live_ticks.append_to_warehouse(judged_polls(spark, data_dir), store)
+    live_ticks.append_to_warehouse(assessed_polls(spark, data_dir), store)
     return store.warehouse.read()
 
 

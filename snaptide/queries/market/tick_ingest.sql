@@ -1,3 +1,3 @@
 SELECT poll_id, symbol, poll_date AS trade_date, datetime, value
-FROM ${_judged_polls}
+FROM ${_assessed_polls}
 WHERE outcome = 'accepted' AND value <> 0

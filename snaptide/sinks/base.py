@@ -43,10 +43,13 @@ class Table(ABC):
             rows = rows.join(self.read_near(rows).select(*keys), list(keys), "left_anti")
         self.append(rows)
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add copies until every row is stored at least as often as ``rows`` has it."""
+    def append_missing(self, rows: DataFrame, near: DataFrame | None = None) -> None:
+        """Add copies until every row is stored at least as often as ``rows`` has it.
+
+        ``near`` may be a cheaper DataFrame that has all partitions of ``rows``.
+        """
         if self.exists():
-            rows = bag_difference(self.conform(rows), self.read_near(rows))
+            rows = bag_difference(self.conform(rows), self.read_near(rows if near is None else near))
         self.append(rows)
 
     def conform(self, rows: DataFrame) -> DataFrame:

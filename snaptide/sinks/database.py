@@ -1,6 +1,6 @@
 """Relational tables reached through JDBC."""
 
-import uuid
+import secrets
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
@@ -101,16 +101,19 @@ class DatabaseTable(Table):
         runs again and stores its rows twice. The load is therefore counted, and if the count is
         wrong, it is taken back and repeated.
         """
-        expected = rows.count()
+        expected, first_day, last_day = rows.agg(F.count("*"), F.min(self.day), F.max(self.day)).first()
         for _ in range(_MAX_LOAD_ATTEMPTS):
-            load_id = uuid.uuid4().int >> 65
+            load_id = secrets.randbits(63)
+            is_loaded = f"{self._quoted('load_id')} = {load_id}"
+            if expected:
+                is_loaded += f" AND {self._quoted(self.day)} BETWEEN {{d '{first_day}'}} AND {{d '{last_day}'}}"
             verified = False
             try:
                 self._insert(rows.withColumn("load_id", F.lit(load_id).cast("bigint")))
-                verified = self._count_load(load_id) == expected
+                verified = self._count_where(is_loaded) == expected
             finally:
-                if not verified:
-                    self._take_back(load_id)
+                if not verified and self.exists():
+                    self._execute(f"DELETE FROM {self.name} WHERE {is_loaded}")
             if verified:
                 return
         raise RuntimeError(f"{self.name} did not receive exactly {expected} rows.")
@@ -120,19 +123,12 @@ class DatabaseTable(Table):
         options = {"batchsize": str(self.database.batch_size)}
         if texts:
             options["createTableColumnTypes"] = ", ".join(f"{name} {self.database.text_type}" for name in texts)
-        writer = rows.repartition(self.database.connections).write.options(**options)
+        writer = rows.repartition(self.database.connections).sortWithinPartitions(self.day).write.options(**options)
         writer.jdbc(self.database.url, self.name, "append", dict(self.database.properties))
 
-    def _count_load(self, load_id: int) -> int:
-        counted = f"(SELECT COUNT(*) AS loaded FROM {self.name} WHERE {self._is_load(load_id)}) counted"
-        return int(self._scan(counted).first()[0])
-
-    def _take_back(self, load_id: int) -> None:
-        if self.exists():
-            self._execute(f"DELETE FROM {self.name} WHERE {self._is_load(load_id)}")
-
-    def _is_load(self, load_id: int) -> str:
-        return f"{self._quoted('load_id')} = {load_id:d}"
+    def _count_where(self, condition: str) -> int:
+        counted = self._scan(f"(SELECT COUNT(*) AS found_rows FROM {self.name} WHERE {condition}) counted")
+        return int(counted.first()[0])
 
     def _execute(self, sql: str) -> None:
         with self._connection() as connection, closing(connection.createStatement()) as statement:

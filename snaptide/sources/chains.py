@@ -70,7 +70,7 @@ def with_strikes_only(chains: DataFrame) -> DataFrame:
     return checked.where("has_strike").drop("has_strike")
 
 
-def judge_chain_lines(chains: DataFrame) -> DataFrame:
+def assess_chain_lines(chains: DataFrame) -> DataFrame:
     """One row per data line, with its ``strike``, both sides' numbers under their headings, and ``fault``.
 
     The fault is ``no_strike`` without a strike above zero, ``repeated_strike`` if an earlier line of
@@ -95,7 +95,7 @@ def judge_chain_lines(chains: DataFrame) -> DataFrame:
 
 def strike_rows(chains: DataFrame) -> DataFrame:
     """One row per file and strike, with the call and the put side by side."""
-    return judge_chain_lines(chains).where(F.col("fault").isNull()).drop("line_no", "line", "fault")
+    return assess_chain_lines(chains).where(F.col("fault").isNull()).drop("line_no", "line", "fault")
 
 
 def side_quotes(strikes: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def weekday_file_names(first: date, last: date) -> list[str]:
     return [f"{_FILE_PREFIX}{day.isoformat()}{_FILE_SUFFIX}" for day in days if day.weekday() < 5]
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def assess_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``datetime`` and ``value``, and whether it ``is_data`` and ``is_valid``.
 
     Headers and empty lines are not data. A field that cannot be read is null, as are both if the
@@ -48,9 +48,9 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def file_rows(lines: DataFrame) -> DataFrame:
     """Every data line as a typed row, valid or not: what an archived copy of the files holds."""
-    return judge_lines(lines).where("is_data").select("symbol", "file_name", "datetime", "value")
+    return assess_lines(lines).where("is_data").select("symbol", "file_name", "datetime", "value")
 
 
 def valid_rows(lines: DataFrame) -> DataFrame:
     """The lines that hold a real time and a finite number, as typed rows."""
-    return judge_lines(lines).where("is_valid").select("symbol", "file_name", "datetime", "value")
+    return assess_lines(lines).where("is_valid").select("symbol", "file_name", "datetime", "value")

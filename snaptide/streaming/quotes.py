@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snaptide.functions.clock import SECOND, floor_div
-from snaptide.operators.market.polls import HTTP_OK, judge_polls
+from snaptide.operators.market.polls import HTTP_OK, assess_polls
 from snaptide.plans import live_ticks
 from snaptide.plans.stores import MarketStore
 from snaptide.settings import Market, PageLayout
@@ -32,7 +32,7 @@ def start_tick_ingest(
             live_ticks.log_polls(polls, store)
             live_ticks.append_to_tick_table(polls, store)
 
-    return start(judge_polls(pages, holidays, market, layout), deliver, progress)
+    return start(assess_polls(pages, holidays, market, layout), deliver, progress)
 
 
 def start_tick_fanout(
@@ -52,7 +52,7 @@ def start_tick_fanout(
             live_ticks.append_to_warehouse(polls, store)
             live_ticks.archive_daily_files(polls, store)
 
-    return start(judge_polls(pages, holidays, market, layout), deliver, progress)
+    return start(assess_polls(pages, holidays, market, layout), deliver, progress)
 
 
 def start_outage_watch(

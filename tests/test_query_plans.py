@@ -32,7 +32,7 @@ def test_documents_are_parsed_without_a_shuffle_or_python(plan_of, name):
     assert "Python" not in plan
 
 
-def test_judging_polls_shuffles_only_the_holidays(plan_of):
+def test_assessing_polls_shuffles_only_the_holidays(plan_of):
     (shuffle,) = SHUFFLE.findall(plan_of("poll_outcome"))
     assert "holiday_date" in shuffle
 

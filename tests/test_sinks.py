@@ -123,6 +123,6 @@ def test_database_load_is_redone_if_a_task_committed_twice(spark, database_table
 
 def test_database_load_that_stops_is_taken_back(spark, database_table):
     database_table.append(frame(spark, DATED_TICKS, TICKS))
-    with stopped_at(database_table, "_count_load"):
+    with stopped_at(database_table, "_count_where"):
         database_table.append(frame(spark, DATED_TICKS, TICKS))
     assert_same_rows(database_table.read(), TICKS)
