@@ -1,11 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from snaptide.session import local_session
 from tests.awkward import awkward_datasets
-from tests.support import write_datasets
+from tests.support import assert_gives_no_rows, assert_matches_sql, write_datasets
 
 
 def pytest_addoption(parser):
@@ -19,8 +20,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, far from the market's, shows any result that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        # Small queries are over before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Hundreds of queries generate more code than the JVM keeps by default.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -46,3 +47,20 @@ def empty_dir(spark, tmp_path_factory) -> Path:
 @pytest.fixture(params=["data_dir", "awkward_dir"])
 def any_dir(request) -> Path:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def query_checks(request):
+    """The outcome of each selected ``query_case``, as a future.
+
+    One small query leaves most cores idle, so these run a few at a time beside the other tests.
+    """
+    cases = [item.callspec.params["query_case"] for item in request.session.items if "query_case" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+
+    def submit(name, folder):
+        check = assert_gives_no_rows if folder == "empty_dir" else assert_matches_sql
+        return pool.submit(check, request.getfixturevalue("spark"), request.getfixturevalue(folder), name)
+
+    yield {case: submit(*case) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -95,6 +95,10 @@ def assert_matches_sql(spark: SparkSession, data_dir: Path, name: str) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def assert_gives_no_rows(spark: SparkSession, data_dir: Path, name: str) -> None:
+    assert QUERIES[name](spark, str(data_dir)).collect() == []
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Equal as bags of rows. Floats may differ in their last digits."""
     actual, expected = _in_order(actual), _in_order(expected)

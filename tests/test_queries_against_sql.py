@@ -1,34 +1,14 @@
 """Every query that has a DuckDB statement gives that statement's rows, and every query takes empty input."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from snaptide.queries.registry import has_sql
-from tests.support import QUERIES, assert_matches_sql
+from tests.support import QUERIES
 
 CASES = [(name, folder) for folder in ("data_dir", "awkward_dir") for name in QUERIES if has_sql(name)]
 CASES += [(name, "empty_dir") for name in QUERIES]
 
 
-def assert_gives_no_rows(spark, folder, name):
-    assert QUERIES[name](spark, str(folder)).collect() == []
-
-
-@pytest.fixture(scope="module")
-def checks(spark, request):
-    """The selected cases, run a few at a time because one small query leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    futures = {}
-    for case in selected:
-        check = assert_gives_no_rows if case["folder"] == "empty_dir" else assert_matches_sql
-        folder = request.getfixturevalue(case["folder"])
-        futures[case["name"], case["folder"]] = pool.submit(check, spark, folder, case["name"])
-    yield futures
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize(("name", "folder"), CASES)
-def test_query_gives_the_expected_rows(checks, name, folder):
-    checks[name, folder].result()
+@pytest.mark.parametrize("query_case", CASES, ids="-".join)
+def test_query_gives_the_expected_rows(query_checks, query_case):
+    query_checks[query_case].result()

@@ -33,7 +33,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_settings_are_restored_and_the_sessions_own_are_respected(spark):
-    with unless_set(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-        assert spark.conf.get("spark.sql.files.maxRecordsPerFile") == "5"
-    assert spark.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
+    session = spark.newSession()
+    with unless_set(session, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}):
+        assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert session.conf.get("spark.sql.files.maxRecordsPerFile") == "5"
+    assert session.conf.get("spark.sql.files.maxRecordsPerFile", None) is None
