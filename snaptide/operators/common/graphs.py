@@ -1,19 +1,16 @@
 """Many graphs at once, told apart by non-null ``keys``, with edges from ``source`` to ``target``.
 
 A graph may be of any size: every pass is joins and aggregations, and a chain of n nodes takes about
-log n passes. Each pass is written to the shared folder, which keeps plans short and recoverable.
+log n passes. Each pass replaces the one before it in the shared folder, which keeps plans short and recoverable.
 """
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptide.operators.common.groups import join_summary
-from snaptide.workspace import materialize
-
-MAX_EDGES_IN_ONE_TASK = 50_000
+from snaptide.workspace import Steps, materialize
 
 
 def smallest_connected(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,24 +21,24 @@ def smallest_connected(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     ends = ("source", "target")
     links = edges.select(*keys, F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(links, keys):
-        links = materialize(_small_star(_large_star(links, keys), keys))
-    return links
+    with Steps() as steps:
+        links = steps.write(links.where(F.col("node") != F.col("root")).distinct())
+        while not _are_stars(links, keys):
+            links = steps.write(_small_star(_large_star(links, keys), keys), replacing=links)
+        return materialize(links)
 
 
-def shortest_depths(edges: DataFrame, keys: Sequence[str], max_edges: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
-    """The fewest edges that lead to each reachable ``node``, as ``depth``. Nodes are strings.
+def shortest_depths(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The fewest edges that lead to each reachable ``node``, as ``depth``.
 
-    Edges with a null source are the ways in, so their targets have depth 1. Graphs of at most
-    ``max_edges`` edges are searched inside a task, and larger ones by joins. ``edges`` is read several times.
+    Edges with a null source are the ways in, so their targets have depth 1. Every chain is shrunk to
+    one weighted edge, and only the junctions that are left are searched.
     """
-    large = edges.groupBy(*keys).count().where(F.col("count") > max_edges)
-    if large.isEmpty():
-        return _depths_in_task(edges, keys)
-    return _depths_in_task(join_summary(edges, large, keys, "left_anti"), keys).unionByName(
-        _depths_by_joins(join_summary(edges, large, keys, "left_semi"), keys)
-    )
+    with Steps() as steps:
+        edges = steps.write(edges.distinct())
+        anchored = _anchor_at_junctions(edges, keys, steps)
+        reached = anchored.join(_junction_depths(edges, anchored, keys, steps), [*keys, "anchor"])
+        return materialize(reached.select(*keys, "node", (F.col("depth") + F.col("steps")).alias("depth")))
 
 
 def _are_stars(links: DataFrame, keys: Sequence[str]) -> bool:
@@ -69,38 +66,14 @@ def _small_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     return with_least.select(*keys, moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
-def _depths_in_task(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def search(sources: Sequence[str | None], targets: Sequence[str]) -> list[list[str]]:
-        following: dict[str | None, list[str]] = {}
-        for source, target in zip(sources, targets):
-            following.setdefault(source, []).append(target)
-        levels, seen, frontier = [], set(), {None}
-        while frontier := {node for source in frontier for node in following.get(source, ())} - seen:
-            levels.append(list(frontier))
-            seen |= frontier
-        return levels
-
-    @F.pandas_udf("array<array<string>>")
-    def nodes_by_level(sources: pd.Series, targets: pd.Series) -> pd.Series:
-        return pd.Series(map(search, sources, targets))
-
-    graphs = edges.groupBy(*keys).agg(F.collect_list(F.struct("source", "target")).alias("edges"))
-    levels = nodes_by_level("edges.source", "edges.target")
-    return graphs.select(*keys, F.posexplode(levels).alias("level", "nodes")).select(
-        *keys, F.explode("nodes").alias("node"), (F.col("level") + 1).alias("depth")
-    )
-
-
-def _depths_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shrink every chain to one weighted edge, then search the junctions that are left."""
-    edges = materialize(edges.distinct())
-    anchored = _anchor_at_junctions(edges, keys)
+def _junction_depths(edges: DataFrame, anchored: DataFrame, keys: Sequence[str], steps: Steps) -> DataFrame:
+    """The ``depth`` of each reachable junction, named ``anchor``."""
     into_junctions = edges.join(
         anchored.where(F.col("steps") == 0).select(*keys, F.col("node").alias("target")),
         [*keys, "target"],
         "left_semi",
     )
-    shortcuts = materialize(into_junctions.join(anchored.withColumnRenamed("node", "source"), [*keys, "source"]))
+    shortcuts = steps.write(into_junctions.join(anchored.withColumnRenamed("node", "source"), [*keys, "source"]))
 
     depths = edges.where(F.col("source").isNull()).select(
         *keys, F.col("target").alias("anchor"), F.lit(1).alias("depth")
@@ -111,14 +84,13 @@ def _depths_by_joins(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
             *keys, F.col("target").alias("anchor"), (F.col("depth") + F.col("steps") + 1).alias("depth")
         )
         nearest = depths.unionByName(onward).groupBy(*keys, "anchor").agg(F.min("depth").alias("depth"))
-        before = progress
-        depths, progress = _materialize_and_measure(nearest, F.count("*"), F.sum("depth"))
+        depths = steps.write(nearest, replacing=depths)
+        before, progress = progress, depths.agg(F.count("*"), F.sum("depth")).first()
         if progress == before:
-            reached = anchored.join(depths, [*keys, "anchor"])
-            return reached.select(*keys, "node", (F.col("depth") + F.col("steps")).alias("depth"))
+            return depths
 
 
-def _anchor_at_junctions(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _anchor_at_junctions(edges: DataFrame, keys: Sequence[str], steps: Steps) -> DataFrame:
     """Each ``node`` with the nearest junction at or before it as ``anchor``, and the ``steps`` from there.
 
     A junction is a way in or a node with several predecessors. Any other node can only be reached
@@ -135,9 +107,9 @@ def _anchor_at_junctions(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.when(settled, 0).otherwise(1).alias("steps"),
         "settled",
     )
-    settled_before = None
+    pointers, settled_before = steps.write(pointers), None
     while True:
-        pointers, (done, waiting) = _materialize_and_measure(pointers, F.count_if(settled), F.count_if(~settled))
+        done, waiting = pointers.agg(F.count_if(settled), F.count_if(~settled)).first()
         if not waiting or done == settled_before:
             return pointers.where(settled).drop("settled")
         settled_before = done
@@ -145,12 +117,6 @@ def _anchor_at_junctions(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
             *keys, F.col("node").alias("anchor"), F.struct("anchor", "steps", "settled").alias("next")
         )
         jumped = pointers.where(~settled).join(onward, [*keys, "anchor"])
-        steps = (F.col("steps") + F.col("next.steps")).alias("steps")
-        pointers = pointers.where(settled).unionByName(
-            jumped.select(*keys, "node", "next.anchor", steps, "next.settled")
-        )
-
-
-def _materialize_and_measure(rows: DataFrame, *measures: Column) -> tuple[DataFrame, tuple]:
-    written = materialize(rows)
-    return written, tuple(written.agg(*measures).first())
+        distance = (F.col("steps") + F.col("next.steps")).alias("steps")
+        jumped = jumped.select(*keys, "node", "next.anchor", distance, "next.settled")
+        pointers = steps.write(pointers.where(settled).unionByName(jumped), replacing=pointers)

@@ -9,7 +9,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +18,12 @@ from snaptide.session import unless_set
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A megabyte of Parquet can stand for much work, which a single file would leave to a single task.
-_SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k"}
+_STEP_SETTINGS = {
+    # A megabyte of Parquet can stand for much work, which a single file would leave to a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Nothing reads a step's shuffle files once its result is written.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -70,7 +74,27 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, folder)
 
 
+class Steps(AbstractContextManager):
+    """The written copies that one computation needs. Those that are left go at the end of its ``with`` block."""
+
+    def __init__(self) -> None:
+        self._copies: dict[DataFrame, ExitStack] = {}
+
+    def write(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` once. The earlier copy ``replacing``, which they may read, is then removed."""
+        removal = ExitStack()
+        copy = removal.enter_context(materialized(rows))
+        self._copies[copy] = removal
+        if replacing in self._copies:
+            self._copies.pop(replacing).close()
+        return copy
+
+    def __exit__(self, *_: object) -> None:
+        while self._copies:
+            self._copies.popitem()[1].close()
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    with unless_set(rows.sparkSession, _SEVERAL_FILES):
+    with unless_set(rows.sparkSession, _STEP_SETTINGS):
         rows.write.options(**write_options()).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

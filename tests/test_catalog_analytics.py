@@ -51,8 +51,8 @@ def test_view_quantiles_are_within_their_rank_error(spark, any_dir):
         assert_near_quantiles(estimates, views[group], (0.5, 0.9, 0.99), 0.005)
 
 
-def test_page_walk_by_joins_gives_the_same_result(spark, awkward_dir):
-    walked = walk_pages(load(spark, str(awkward_dir), "playlist_pages"), max_edges=0)
+def test_page_walk_does_not_depend_on_how_pages_are_partitioned(spark, awkward_dir):
+    walked = walk_pages(load(spark, str(awkward_dir), "playlist_pages").repartition(5))
     assert_same_rows(walked, sql_rows(awkward_dir, "playlist_page_walk"))
 
 

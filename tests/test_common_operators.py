@@ -90,8 +90,7 @@ def test_components_of_a_long_chain_and_a_random_graph(spark):
     assert_same_rows(smallest_connected(edges, ["g"]), expected)
 
 
-@pytest.mark.parametrize("max_edges", [14, 10_000], ids=["large graphs by joins", "all in tasks"])
-def test_depths_through_chains_forks_and_loops(spark, max_edges):
+def test_depths_through_chains_forks_and_loops(spark):
     random = Random(0)
     graphs = {f"g{n}": [(None, 0), *(random.choices(range(10), k=2) for _ in range(n))] for n in range(25)}
     graphs["chain"] = [(None, 0), *pairwise(range(150)), (20, 20), (30, 90), (149, 5), (201, 202), (202, 201)]
@@ -104,4 +103,4 @@ def test_depths_through_chains_forks_and_loops(spark, max_edges):
         expected += [(name, str(node), depth) for node, depth in depths.items() if depth]
     rows = [(g, None if start is None else str(start), str(end)) for g in graphs for start, end in graphs[g]]
     edges = frame(spark, "g string, source string, target string", rows)
-    assert_same_rows(shortest_depths(edges, ["g"], max_edges), expected)
+    assert_same_rows(shortest_depths(edges, ["g"]), expected)
