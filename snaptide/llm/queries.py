@@ -16,7 +16,8 @@ from snaptide.llm.repeats import remove_repeats
 from snaptide.llm.search import quantized, top_inner_products
 from snaptide.llm.shards import read_shards, write_shards
 from snaptide.llm.token_counts import count_tokens
-from snaptide.workspace import new_folder
+from snaptide.operators.common.groups import join_summary
+from snaptide.workspace import materialize, new_folder
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,13 +44,13 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the documents as shards of bounded size, and list each as read back, beside its shard's totals."""
+    """Write the documents as shards of at most 32 MiB of text, and list each as read back, beside its shard's totals."""
     docs, folder = load_documents(spark, data_dir), new_folder(spark, "shards")
     write_shards(docs, folder)
-    stored, directory = read_shards(spark, folder, docs.schema)
-    totals = directory.withColumnsRenamed({"n_docs": "shard_docs", "n_bytes": "shard_bytes"}).drop("bucket")
-    listed = stored.select("doc_id", "shard", F.octet_length(whole_text()).cast("long").alias("n_bytes"))
-    return listed.join(totals, "shard").select(*listed.columns, "depth", "shard_docs", "shard_bytes", "oversized")
+    stored, _ = read_shards(spark, folder, docs.schema)
+    listed = materialize(stored.select("doc_id", "shard", F.octet_length(whole_text()).cast("long").alias("n_bytes")))
+    totals = listed.groupBy("shard").agg(F.count("*").alias("shard_docs"), F.sum("n_bytes").alias("shard_bytes"))
+    return join_summary(listed, totals, ["shard"]).select(*listed.columns, "shard_docs", "shard_bytes")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

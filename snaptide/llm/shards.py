@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from snaptide.filesystem import write_options
 from snaptide.llm.documents import MAX_BROADCAST_ROWS, broadcast_if_small, whole_text
-from snaptide.operators.common.groups import join_summary
+from snaptide.operators.common.groups import join_summary, with_row_numbers
 from snaptide.workspace import Steps, materialize
 
 MAX_SHARD_BYTES = 32 << 20
@@ -25,11 +25,12 @@ _BITS_PER_PASS = 12
 
 
 def shard_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """The buckets that hold any document: ``bucket``, ``depth``, ``shard``, ``n_docs``, ``n_bytes``, ``oversized``.
+    """The buckets that hold any document: ``bucket``, ``depth``, ``shard``, ``n_docs``, ``n_bytes``, ``page_rows``.
 
-    ``shard`` is the bucket's name: an "s" and its bits. Sizes are the UTF-8 bytes of the texts. No bit can
-    split a single text or the rows of one id, so if they exceed ``max_bytes`` they get an ``oversized`` shard
-    to themselves. Rows without an id are addressed by their text.
+    ``shard`` is the bucket's name: an "s" and its bits. Sizes are the UTF-8 bytes of the texts. A row is addressed
+    by its id, or by its text if it has none. No bit can split the rows of one address, so if they exceed
+    ``max_bytes``, their bucket overflows into pages of ``page_rows`` rows, which is otherwise null. Only a
+    single text can therefore be beyond the limit, and it has its shard to itself.
     """
     with Steps() as steps:
         pending = steps.write(docs.select(_address().alias("address"), F.octet_length(whole_text()).alias("n_bytes")))
@@ -44,19 +45,30 @@ def shard_directory(docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> DataFr
             placed = pending.withColumn("bucket", _bucket_at(F.col("address"), F.lit(deepest)))
             pending = steps.write(join_summary(placed, unfinished, ["bucket"], "left_semi"), replacing=pending)
         name = F.concat(F.lit("s"), F.substring(F.bin("bucket"), 2, _ADDRESS_BITS))
-        oversized = F.col("n_bytes") > max_bytes
+        overflows = (F.col("n_bytes") > max_bytes) & (F.col("n_docs") > 1)
+        page_rows = F.when(overflows, F.greatest(F.floor(max_bytes / F.col("longest")), F.lit(1)))
         leaves = reduce(DataFrame.unionByName, passes)
         return materialize(
-            leaves.select("bucket", "depth", name.alias("shard"), "n_docs", "n_bytes", oversized.alias("oversized"))
+            leaves.select("bucket", "depth", name.alias("shard"), "n_docs", "n_bytes", page_rows.alias("page_rows"))
         )
 
 
 def assign_shards(docs: DataFrame, directory: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Add each document's ``shard``, by looking its address up at each depth of their ``directory``."""
-    depths = [row.depth for row in directory.select("depth").distinct().collect()]
+    """Add each document's ``shard``, by looking its address up at each depth of their ``directory``.
+
+    The pages of a bucket that overflows are numbered after a hyphen.
+    """
+    depths, overflowing = directory.agg(F.collect_set("depth"), F.count("page_rows")).first()
     prefixes = F.transform(F.lit(depths).cast("array<int>"), lambda depth: _bucket_at(_address(), depth))
     rows = docs.select(F.struct("*").alias("row"), F.explode(prefixes).alias("bucket"))
-    found = rows.join(broadcast_if_small(directory.select("bucket", "shard"), max_broadcast_rows), "bucket")
+    entries = broadcast_if_small(directory.select("bucket", "shard", "page_rows"), max_broadcast_rows)
+    found, page_rows = rows.join(entries, "bucket"), F.col("page_rows")
+    if overflowing:
+        surplus = found.where(page_rows.isNotNull()).withColumn("lot", F.rand())
+        page = F.floor((F.col("row_no") - 1) / page_rows)
+        numbered = with_row_numbers(surplus, ["bucket"], ["lot"], "row_no")
+        paged = numbered.withColumn("shard", F.concat_ws("-", "shard", page)).select(found.columns)
+        found = found.where(page_rows.isNull()).unionByName(paged)
     return found.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
 
 
@@ -93,13 +105,16 @@ def _measure_buckets(sizes: DataFrame, shallowest: int, deepest: int, max_bytes:
     slots = sizes.groupBy(_bucket_at(F.col("address"), F.lit(deepest))).agg(
         F.count("*").alias("n_docs"),
         F.sum("n_bytes").alias("n_bytes"),
+        F.max("n_bytes").alias("longest"),
         F.min("address").alias("lowest"),
         F.max("address").alias("highest"),
     )
     at_all_depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(shallowest), F.lit(deepest))))
     totals = {"n_bytes": F.sum("n_bytes"), "lowest": F.min("lowest"), "highest": F.max("highest")}
     buckets = at_all_depths.groupBy("depth", _bucket_at(F.col("lowest"), F.col("depth")).alias("bucket")).agg(
-        F.sum("n_docs").alias("n_docs"), *(total.alias(name) for name, total in totals.items())
+        F.sum("n_docs").alias("n_docs"),
+        F.max("longest").alias("longest"),
+        *(total.alias(name) for name, total in totals.items()),
     )
 
     def splits(n_bytes: Column, lowest: Column, highest: Column) -> Column:

@@ -15,7 +15,7 @@ def split_in_python(sizes, limit, prefix=""):
         for longer in (prefix + "0", prefix + "1"):
             yield from split_in_python([row for row in sizes if row[0].startswith(longer)], limit, longer)
     elif sizes:
-        yield f"s{prefix}", len(prefix), len(sizes), total, total > limit
+        yield f"s{prefix}", len(prefix), len(sizes), total, None
 
 
 @pytest.mark.parametrize("limit", [100, 5000, 10**9])
@@ -26,22 +26,24 @@ def test_only_oversized_buckets_split(spark, limit):
     expected = list(split_in_python([(f"{code % 2**64:064b}", size) for code, size in hashed], limit))
 
     directory = shard_directory(docs, limit)
-    assert_same_rows(directory.select("shard", "depth", "n_docs", "n_bytes", "oversized"), expected)
+    assert_same_rows(directory.select("shard", "depth", "n_docs", "n_bytes", "page_rows"), expected)
     assert all(total <= limit for *_, total, _ in expected)
     for max_broadcast_rows in (0, 1000):
         placed = assign_shards(docs, directory, max_broadcast_rows).groupBy("shard").agg(F.sum(F.octet_length("text")))
         assert_same_rows(placed, [(shard, total) for shard, _, _, total, _ in expected])
 
 
-def test_odd_rows_are_all_written_and_only_unsplittable_ones_overflow(spark, tmp_path):
-    rows = [(1, "x" * 1_000_000), (2, None), (3, ""), (None, None), *[(4, "y" * 60)] * 3]
+def test_odd_rows_are_all_written_and_only_a_single_text_exceeds_the_limit(spark, tmp_path):
+    rows = [(1, "x" * 1_000_000), (2, None), (3, ""), (None, None), *[(4, "y" * 30)] * 10, (4, "other")]
     rows += [(None, f"{number:040}") for number in range(12)]
     docs, folder = documents(spark, rows), tmp_path / "shards"
     write_shards(docs, str(folder), max_bytes=100)
 
     stored, directory = read_shards(spark, str(folder), docs.schema)
     assert_same_rows(stored.drop("shard"), rows)
-    assert_same_rows(directory.where("oversized").select("n_docs", "n_bytes"), [(1, 1_000_000), (3, 180)])
-    assert len(list(folder.glob("documents/*/*.parquet"))) == directory.count()
+    sizes = tuples(stored.groupBy("shard").agg(F.count("*"), F.sum(F.octet_length("text"))))
+    assert [(count, size) for _, count, size in sizes if (size or 0) > 100] == [(1, 1_000_000)]
+    assert_same_rows(directory.dropna().select("n_docs", "page_rows"), [(11, 3)])
+    assert len(list(folder.glob("documents/*/*.parquet"))) == len(sizes)
     with pytest.raises(AnalysisException, match="already exists"):
         write_shards(docs, str(folder))
