@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code on batches that are balanced by bytes, not by rows."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
@@ -19,6 +20,7 @@ from snaptide.workspace import new_folder
 BATCH_BYTES = 1 << 20
 
 _ARCHIVE = "snaptide.zip"
+_SHIPPING = threading.Lock()
 
 
 def add_columns(
@@ -92,8 +94,12 @@ def nested(owners: np.ndarray, count: int, **fields: Sequence) -> pa.ListArray:
 
 def ship_library(spark: SparkSession) -> None:
     """Let executors import this library whether or not it is installed there. It is sent once per application."""
-    if any(name.endswith(f"/{_ARCHIVE}") for name in spark.sparkContext.listFiles):
-        return
+    with _SHIPPING:
+        if not any(name.endswith(f"/{_ARCHIVE}") for name in spark.sparkContext.listFiles):
+            spark.sparkContext.addPyFile(_write_archive(spark))
+
+
+def _write_archive(spark: SparkSession) -> str:
     package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for source in package.rglob("*.py"):
@@ -105,4 +111,4 @@ def ship_library(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     finally:
         stream.close()
-    spark.sparkContext.addPyFile(location)
+    return location

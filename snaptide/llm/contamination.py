@@ -4,8 +4,8 @@ Both sides keep the least k-gram hash of every window of words. Equal windows ke
 these fingerprints misses no shared window. Each hit is extended to the windows around it, and those count
 only if their words equal an item's.
 
-A bit table of bounded size holds the benchmark's fingerprints, so that the corpus is read once and little
-of it is shuffled. A benchmark that fills the table costs more shuffling and gives the same results.
+A bit table of bounded size holds the benchmark's fingerprints, so that very little of the corpus is
+shuffled. A benchmark that fills the table costs more shuffling and gives the same results.
 """
 
 from collections.abc import Sequence

@@ -4,8 +4,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snaptide.filesystem import resolve
+
 PIECE_MODEL = "piece_bpe_32k.model"
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` from a folder that holds it as ``<name>.parquet``."""
@@ -13,11 +17,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. Where their few small files would leave most cores idle, the rows are spread out first."""
+    """The documents. A single small file would be read by a single task, so its rows are spread out first."""
     docs, cores = load(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
-    if len(docs.inputFiles()) * 2 <= cores and docs.rdd.getNumPartitions() <= cores:
-        return docs.repartition(cores)
-    return docs
+    file_system, path = resolve(spark, f"{data_dir}/documents.parquet")
+    status = file_system.getFileStatus(path)
+    return docs.repartition(cores) if status.isFile() and status.getLen() <= _ROW_GROUP_BYTES else docs
 
 
 def tokenizer_path(name: str = PIECE_MODEL, folder: str | None = None) -> str:

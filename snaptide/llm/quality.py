@@ -170,5 +170,6 @@ def _examples(texts: pa.Array, labellers: Sequence[Labeller], label_model: Label
 
 def _scores(texts: pa.Array, model: QualityModel) -> list:
     owners, slots, values = features(texts, _FEATURE_BITS)
-    scores = _logistic(model.label_model.prior_log_odds + np.bincount(owners, model.weights[slots] * values, len(texts)))
+    evidence = np.bincount(owners, model.weights[slots] * values, len(texts))
+    scores = _logistic(model.label_model.prior_log_odds + evidence)
     return [np.where(np.bincount(owners, minlength=len(texts)) > 0, scores.round(4), 0.0)]

@@ -25,7 +25,8 @@ WITH docs AS (
         least(len(words), 10) AS width
     FROM benchmark
 ), item_windows AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS w
+    SELECT item_id,
+        unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]) AS w
     FROM items WHERE width > 0
 ), doc_words AS (
     SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM docs

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame
 
-_SYLLABLES = ("an", "be", "co", "dé", "er", "fa", "gu", "hi", "is", "jo", "ka", "lü", "mo", "ñe", "or", "pi", "ra", "su")
+_SYLLABLES = "an be co dé er fa gu hi is jo ka lü mo ñe or pi ra su".split()
 _COMMON_WORDS = ("the", "of", "and", "to", "in", "a", "is", "that", "for", "it")
 
 # Names that operators use inside, and names that are awkward for Spark.
@@ -20,15 +20,19 @@ CLASHING = (
 
 def words(count: int, seed: int) -> list[str]:
     choose = random.Random(seed)
-    return [
-        choose.choice(_COMMON_WORDS) if choose.random() < 0.3 else "".join(choose.choices(_SYLLABLES, k=choose.randint(1, 4)))
-        for _ in range(count)
-    ]
+
+    def word() -> str:
+        if choose.random() < 0.3:
+            return choose.choice(_COMMON_WORDS)
+        return "".join(choose.choices(_SYLLABLES, k=choose.randint(1, 4)))
+
+    return [word() for _ in range(count)]
 
 
 def prose(count: int, seed: int, words_per_line: int = 12) -> str:
     chosen = words(count, seed)
-    return "\n".join(" ".join(chosen[at : at + words_per_line]).capitalize() + "." for at in range(0, count, words_per_line))
+    lines = (" ".join(chosen[at : at + words_per_line]) for at in range(0, count, words_per_line))
+    return "\n".join(f"{line.capitalize()}." for line in lines)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

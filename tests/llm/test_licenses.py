@@ -16,7 +16,7 @@ CASES = [
     (f"/*\n{HEADER.replace('http:', 'https:')} */", ["Apache-2.0"], "permissive", True),
     (TEXTS["MIT"].replace("and/or sell", "but not sell"), [], None, False),
     (f"{prose(150_000, 1)}\nRELEASED under the M.I.T. licence!", ["MIT"], "permissive", False),
-    ("Intro\n\nThis work is licensed under the GNU General\nPublic License, version 3.\n\nEnd", ["GPL-3.0"], "copyleft", False),
+    ("Intro\n\nLicensed under the GNU General\nPublic License, version 3.\n\nEnd", ["GPL-3.0"], "copyleft", False),
     ("Licensed under CC BY-NC 4.0.\n// License: MIT\nLicense: MIT", ["CC-BY-NC-4.0", "MIT"], "non-commercial", False),
     ("A story.\nAll rights reserved.", ["LicenseRef-All-Rights-Reserved"], "reserved", False),
     ("It is not released under the MIT License.", [], None, False),

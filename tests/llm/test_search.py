@@ -24,7 +24,7 @@ def by_brute_force(queries, vectors, k):
 def test_results_equal_brute_force_with_ties_and_a_hot_vector(spark, spread, shard_rows):
     choose = random.Random(spread)
     count = 3000 if shard_rows > 10 else 100
-    vectors = [(key, [choose.randint(-spread, spread) for _ in range(4)] if key % 3 else [2] * 4) for key in range(count)]
+    vectors = [(key, [choose.randint(-spread, spread) if key % 3 else 2 for _ in range(4)]) for key in range(count)]
     queries = [*vectors[::70], (-1, [0, 0, 0, 0])]
     result = top_inner_products(frame(spark, INTEGERS, queries), frame(spark, INTEGERS, vectors), 10, shard_rows, 16)
     assert_same_rows(result, by_brute_force(queries, vectors, 10))

@@ -106,5 +106,5 @@ def test_counts_of_parts_equal_those_of_whole_texts(spark, library, name):
         whole = Tokenizer.from_file(tokenizer_path(name))
         counts = [len(whole.encode(text or "", add_special_tokens=False)) for _, text in rows]
     result = count_tokens(documents(spark, rows), tokenizer_path(name), counts[-1], batch_bytes=4096, part_characters=1)
-    expected = [(key, len((text or "").encode()), count, count > counts[-1]) for (key, text), count in zip(rows, counts)]
+    expected = [(key, len((text or "").encode()), n, n > counts[-1]) for (key, text), n in zip(rows, counts)]
     assert_same_rows(result, expected)
