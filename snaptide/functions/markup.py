@@ -27,6 +27,9 @@ _MARKUP_REST = "|".join(
     ]
 )
 _MARKUP = f"<(?:{_MARKUP_REST})"
+_MARKUP_START = "<(?:[/a-zA-Z]|!--)"
+_CLASS_VALUE = rf"""\A<[^\s/>]++{_ATTRIBUTE}*?\s*(?i:class)\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)"""
+_PAIR = ("first", "last", "tag")
 
 _ENTITY_OR_TEXT = r"&#[xX][0-9a-fA-F]++;?|&#\d++;?|&[a-zA-Z0-9]*+;?|[^&]++"
 _NAMED_ENTITIES = json.dumps({f"&{name}": text for name, text in html.entities.html5.items()})
@@ -65,24 +68,26 @@ def div_text(page: Column, opening: str) -> Column:
     return let(found, lambda text: F.when(text != "", let(F.substr(text, F.lit(2)), _plain_text)))
 
 
-def div_blocks(page: Column) -> Column:
-    """Every ``div`` as ``struct(css_class, text, has_inner)`` in page order.
+def elements(page: Column) -> Column:
+    """Every element in page order as ``struct(first, last, tag, css_class, text)``, however deeply it is nested.
 
-    The text includes that of inner divs, and ends early at a div inside one of those.
+    ``first`` and ``last`` number its opening and closing tag among all tags, and the text includes all
+    descendants. An element that is never closed ends at the next tag.
     """
 
-    def describe(block: Column) -> Column:
-        written = F.regexp_extract(block, rf"""\A{_DIV_UP_TO_CLASS}("[^"]*"|'[^']*'|[^\s>]*)""", 1)
-        return F.struct(
-            F.btrim(written, F.lit("\"'")).alias("css_class"),
-            let(F.regexp_replace(block, f"(?s){_MARKUP}", ""), decode_entities).alias("text"),
-            block.rlike(f"(?s).<{_DIV}").alias("has_inner"),
-        )
+    def read(pieces: Column) -> Column:
+        names = F.transform(pieces, lambda piece: F.lower(F.regexp_extract(piece, r"\A<(/?[a-zA-Z][^\s/>]*)", 1)))
+        written = F.transform(pieces, lambda piece: F.regexp_replace(piece, rf"(?s)\A{_MARKUP}", ""))
+        texts = F.transform(written, decode_entities)
+        return let(texts, lambda texts: F.transform(_paired_tags(names), lambda pair: describe(pair, pieces, texts)))
+
+    def describe(pair: Column, pieces: Column, texts: Column) -> Column:
+        css_class = F.btrim(F.regexp_extract(pieces[pair.first], _CLASS_VALUE, 1), F.lit("\"'"))
+        text = F.array_join(F.slice(texts, pair.first + 1, pair.last - pair.first), "")
+        return F.struct(*(pair[name].alias(name) for name in _PAIR), css_class.alias("css_class"), text.alias("text"))
 
-    opening, flat = f"<{_DIV}{_TAG_REST}", _markup_before(f"</?{_DIV}")
-    block = f"{opening}{flat}(?:{opening}{flat}</{_TAG_REST}{flat})*+"
-    pattern = rf"(?s)\G{_markup_before(f'<{_DIV}')}(?=({block})){opening}"
-    return F.transform(F.regexp_extract_all(page, F.lit(pattern), 1), describe)
+    # A piece is one tag, comment or script and the text after it.
+    return let(F.regexp_extract_all(page, F.lit(rf"(?s){_MARKUP}(?>[^<]*(?:(?!{_MARKUP_START})<[^<]*)*+)"), 0), read)
 
 
 def decode_entities(text: Column) -> Column:
@@ -100,6 +105,36 @@ def decode_entities(text: Column) -> Column:
     return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
 
 
+def _paired_tags(names: Column) -> Column:
+    """Each opening tag with its closing one, given the names of all tags, where a closing one has its slash.
+
+    Sorted by name, a tag that is the k-th of its kind and the i-th of all has k - (i - k) more of its kind
+    than of the other before it. That gives its depth without a running sum. At one depth, the kinds take turns.
+    """
+
+    def describe(name: Column, at: Column) -> Column:
+        tag, closes = F.ltrim(name, F.lit("/")), name.startswith("/")
+        return F.struct(tag.alias("tag"), F.lit(0).alias("depth"), at.alias("at"), closes.alias("closes"))
+
+    def at_depth(tags: Column) -> Column:
+        opening, closing = F.filter(tags, lambda one: ~one.closes), F.filter(tags, lambda one: one.closes)
+        opening = F.transform(opening, lambda one, k: one.withField("depth", 2 * k - one.i))
+        closing = F.transform(closing, lambda one, k: one.withField("depth", one.i - 2 * k - 1))
+        return F.sort_array(F.concat(opening, closing))
+
+    def pair_up(tags: Column) -> Column:
+        def pair(one: Column, index: Column) -> Column:
+            following = F.get(tags, index + 1)
+            ends_it = following.closes & (following.tag == one.tag) & (following.depth == one.depth)
+            values = (one.at, F.when(ends_it, following.at).otherwise(one.at + 1), one.tag)
+            return F.when(~one.closes, F.struct(*(value.alias(name) for name, value in zip(_PAIR, values))))
+
+        return F.sort_array(F.array_compact(F.transform(tags, pair)))
+
+    by_name = F.sort_array(F.filter(F.transform(names, describe), lambda one: ~one.tag.isin("", "script", "style")))
+    return let(let(F.transform(by_name, lambda one, i: one.withField("i", i)), at_depth), pair_up)
+
+
 def _markup_before(stop: str) -> str:
     """A pattern for whole tags and text up to the first tag that matches ``stop``."""
     return rf"(?>[^<]*(?:(?!{stop})(?:{_MARKUP}|<)[^<]*)*+)"

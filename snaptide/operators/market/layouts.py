@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptide.functions.clock import HOUR, local_date
-from snaptide.functions.markup import div_blocks
+from snaptide.functions.markup import elements
 from snaptide.functions.quotes import quote_price, quote_time
 from snaptide.functions.reuse import compute_once, let
 from snaptide.operators.common.timeline import as_of
@@ -15,15 +15,20 @@ from snaptide.workspace import materialize
 # A number is confirmed as the price if it is this close to one read from a known layout within the hour.
 PRICE_TOLERANCE = 0.05
 
+LAYOUT = ["price_tag", "price_class", "time_tag", "time_class"]
+
+# Elements whose children are separate values, so that their joint text means nothing.
+_LISTS = ("table", "thead", "tbody", "tfoot", "tr", "ul", "ol", "dl")
+
 
 def recover_quotes(pages: DataFrame, layout: PageLayout = PageLayout(), zone: str = LOCAL_ZONE) -> DataFrame:
     """One row per page that was served but lacks a known element, with what its content still gives.
 
-    The time is the first ``div`` that reads as one. Pages show several numbers, so the price is the
-    one nearest to the time in the page, preferring those that agree with the symbol's
-    ``last_known_value``. The ``status`` is ``confirmed`` if it agrees, ``unconfirmed`` if not, and
-    ``no_quote`` for a page without both, such as a consent form. ``price_class`` and ``time_class``
-    describe the new layout, ready for a ``PageLayout``.
+    Elements of any kind are searched, inside ``main`` if the page has one. The time is the first that
+    reads as one. Pages show several numbers, so the price is the one nearest to the time in the page,
+    preferring those that agree with the symbol's ``last_known_value``. The ``status`` is ``confirmed`` if
+    it agrees, ``unconfirmed`` if not, and ``no_quote`` for a page without both, such as a consent form.
+    The ``LAYOUT`` columns describe the innermost elements that hold the whole price and time.
     """
     has_changed = F.col("price_text").isNull() | F.col("time_text").isNull()
     served = pages.where(F.col("status_code") == HTTP_OK).withColumn("page", F.coalesce("html", F.lit("")))
@@ -45,7 +50,7 @@ def recover_quotes(pages: DataFrame, layout: PageLayout = PageLayout(), zone: st
     status = F.when(price.isNull(), "no_quote").when(price.disagrees, "unconfirmed").otherwise("confirmed")
     return (
         changed.join(recent, ["symbol", "at"], "left")
-        .transform(compute_once, blocks=div_blocks(F.col("page")))
+        .transform(compute_once, blocks=let(elements(F.col("page")), _main_content))
         .transform(compute_once, time=_first_time(F.year(local_date(F.col("fetched_at"), zone))))
         .transform(compute_once, price=F.when(time.isNotNull(), _likeliest_price()))
         .select(
@@ -53,7 +58,9 @@ def recover_quotes(pages: DataFrame, layout: PageLayout = PageLayout(), zone: st
             "symbol",
             "fetched_at",
             status.alias("status"),
+            price.tag.alias("price_tag"),
             price.css_class.alias("price_class"),
+            time.tag.alias("time_tag"),
             time.css_class.alias("time_class"),
             price.value.alias("value"),
             time.datetime.alias("datetime"),
@@ -66,7 +73,7 @@ def new_layouts(recovered: DataFrame) -> DataFrame:
     """Each layout among recovered quotes: when it was seen, how widely, and how often it was confirmed."""
     return (
         recovered.where(F.col("status") != "no_quote")
-        .groupBy("price_class", "time_class")
+        .groupBy(*LAYOUT)
         .agg(
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
@@ -77,34 +84,50 @@ def new_layouts(recovered: DataFrame) -> DataFrame:
     )
 
 
+def _main_content(blocks: Column) -> Column:
+    def inside(main: Column) -> Column:
+        return F.filter(blocks, lambda block: (main.isNull() | _holds(main, block)) & ~block.tag.isin(*_LISTS))
+
+    return let(F.get(F.filter(blocks, lambda block: block.tag == "main"), 0), inside)
+
+
+def _holds(outer: Column, inner: Column) -> Column:
+    return (outer.first <= inner.first) & (inner.last <= outer.last)
+
+
+def _innermost(blocks: Column, outer: Column, reading: str) -> Column:
+    """Wrappers read the same as what they wrap, so the last of those in ``outer`` is the element itself."""
+    same = F.filter(blocks, lambda block: _holds(outer, block) & (block[reading] == outer[reading]))
+    return F.try_element_at(same, F.lit(-1))
+
+
 def _first_time(year: Column) -> Column:
     def read(block: Column, position: Column) -> Column:
         text = F.regexp_replace(block.text, r"(?U)\A\s+", "")
         return block.withField("position", position).withField("datetime", quote_time(text, year))
 
-    return F.get(F.filter(F.transform("blocks", read), lambda block: block.datetime.isNotNull()), 0)
+    times = F.filter(F.transform("blocks", read), lambda block: block.datetime.isNotNull())
+    return let(times, lambda times: _innermost(times, F.get(times, 0), "datetime"))
 
 
 def _likeliest_price() -> Column:
     def read(block: Column, position: Column) -> Column:
-        return block.withField("offset", position - F.col("time.position")).withField("value", quote_price(block.text))
-
-    def best_first(block: Column) -> Column:
-        agrees = F.abs(block.value / F.col("last_known_value") - 1) <= PRICE_TOLERANCE
-        return F.struct(
-            (~F.coalesce(agrees, F.lit(False))).alias("disagrees"),
-            F.abs(block.offset).alias("distance"),
-            block.offset.alias("offset"),
-            block.css_class.alias("css_class"),
-            block.value.alias("value"),
+        value = quote_price(F.regexp_replace(block.text, r"\p{Sc}", ""))
+        return block.withField("offset", position - F.col("time.position")).withField("value", value)
+
+    def best(numbers: Column) -> Column:
+        def is_part(number: Column) -> Column:
+            return F.exists(numbers, lambda outer: _holds(outer, number) & (outer.value != number.value))
+
+        def best_first(number: Column) -> Column:
+            agrees = F.abs(number.value / F.col("last_known_value") - 1) <= PRICE_TOLERANCE
+            disagrees = ~F.coalesce(agrees, F.lit(False))
+            return F.struct(disagrees.alias("disagrees"), F.abs(number.offset), number.alias("number"))
+
+        whole = F.filter(numbers, lambda number: ~is_part(number))
+        return let(
+            F.array_min(F.transform(whole, best_first)),
+            lambda chosen: _innermost(numbers, chosen.number, "value").withField("disagrees", chosen.disagrees),
         )
 
-    def complete_numbers(blocks: Column) -> Column:
-        def is_complete(block: Column, position: Column) -> Column:
-            outer = F.get(blocks, position - 1)
-            is_part = F.coalesce(outer.has_inner & (outer.value != block.value), F.lit(False))
-            return block.value.isNotNull() & ~is_part
-
-        return F.filter(blocks, is_complete)
-
-    return F.array_min(F.transform(let(F.transform("blocks", read), complete_numbers), best_first))
+    return let(F.filter(F.transform("blocks", read), lambda block: block.value.isNotNull()), best)

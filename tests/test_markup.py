@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from snaptide.functions.markup import div_blocks, div_text, div_with_class, skip_to
+from snaptide.functions.markup import div_text, div_with_class, elements, skip_to
 from tests.support import evaluate
 
 FRAGMENTS = [
@@ -86,8 +86,17 @@ def test_long_deep_and_cut_off_pages(spark):
     assert evaluate(spark, read, cases) == list(cases.values())
 
 
-def test_blocks_list_every_visible_div_with_its_text(spark):
-    page = '<div>a<div class="x y"><b>1</b>&amp;2</div><!-- <div>no</div> --></div><div id=1 class=z></div>'
-    expected = [("", "a1&2", True), ("x y", "1&2", False), ("z", "", False)]
-    (blocks,) = evaluate(spark, div_blocks, [page])
-    assert [tuple(block.values()) for block in blocks] == expected
+def test_every_visible_element_is_listed_with_its_whole_text(spark):
+    page = '<div>a<div class="x y"><b>1</b>&amp;2</div><!-- <div>no</div> --><p>3 < 4<br></div><I id=1 class=z></i>'
+    expected = [("div", "", "a1&23 < 4"), ("div", "x y", "1&2"), ("b", "", "1"), ("p", "", "3 < 4")]
+    (found,) = evaluate(spark, elements, [page])
+    assert [tuple(one.values())[2:] for one in found] == [*expected, ("br", "", ""), ("i", "z", "")]
+
+
+def test_elements_nest_as_a_parser_nests_them(spark):
+    random = Random(1)
+    pages = ["".join(random.choices(FRAGMENTS, k=random.randrange(25))) + "</div>" * 25 for _ in range(500)]
+    pages.append(f'<div class="price now">1{"<div>" * 500}2{"</div>" * 500}3</div>4')
+    for page, found in zip(pages, evaluate(spark, elements, pages)):
+        texts = (one["text"] for one in found if (one["tag"], one["css_class"]) == ("div", "price now"))
+        assert next(texts, None) == FirstDiv(page, "price now".__eq__).text, page
