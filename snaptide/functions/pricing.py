@@ -13,6 +13,10 @@ HIGHEST_VOLATILITY = 5.0
 _PRECISION = 1e-12
 _MAX_STEPS = 100
 
+_STEP = 0.5
+_NODES = [(_STEP * k) ** 2 for k in range(1, 13)]
+_TAYLOR = [2 / math.sqrt(math.pi) * (-1) ** k / (math.factorial(k) * (2 * k + 1)) for k in range(12)]
+
 
 def implied_volatility(price: Column, spot: Column, strike: Column, years: Column) -> Column:
     """The annual volatility at which an out-of-the-money European option is worth ``price``.
@@ -23,7 +27,20 @@ def implied_volatility(price: Column, spot: Column, strike: Column, years: Colum
     """
 
     def normal_cdf(x: np.ndarray) -> np.ndarray:
-        return np.fromiter(map(math.erfc, (-x / math.sqrt(2)).tolist()), float, len(x)) / 2
+        """Exact to about 15 digits, far into the tails too.
+
+        Near zero, erfc is its Taylor series. Elsewhere it is the trapezoidal rule for its integral with a
+        correction for the pole (Chiarella and Reichel, 1968).
+        """
+        z = np.abs(x) / math.sqrt(2)
+        near, far = np.minimum(z, _STEP), np.maximum(z, _STEP)
+        by_series = 1 - near * np.polynomial.polynomial.polyval(near * near, _TAYLOR)
+        square = far * far
+        total = 0.5 / square + sum(math.exp(-node) / (node + square) for node in _NODES)
+        pole = np.where(far < math.pi / _STEP, 2 / np.expm1(2 * math.pi / _STEP * np.minimum(far, math.pi / _STEP)), 0)
+        by_integral = 2 * _STEP / math.pi * far * np.exp(-square) * total - pole
+        tail = np.where(z < _STEP, by_series, by_integral) / 2
+        return np.where(x < 0, tail, 1 - tail)
 
     def value_and_slope(ratio: np.ndarray, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A call on a spot of 1 with strike ``ratio``, and its derivative by the total volatility ``spread``."""

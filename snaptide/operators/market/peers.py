@@ -34,16 +34,16 @@ def closest_peers(
     """Each symbol's ``places`` most correlated peers, over at least ``min_days`` dates that both have.
 
     The search is exact and considers every symbol, yet pairs never become rows. Symbols are hashed
-    into blocks, each tile of two blocks is a few matrix products in one task, and only a tile's best
-    candidates leave it.
+    into blocks, and each pair of blocks is one tile: a few matrix products in one task, which only the
+    best candidates of both its sides leave.
     """
     series = materialize(_return_series(ticks, market))
     blocks = max(1, math.ceil(series.count() / block_size))
     own, other = F.pmod(F.xxhash64("symbol"), F.lit(blocks)), F.col("other_block")
-    tasks = min(blocks * blocks, 4 * ticks.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(blocks * (blocks + 1) // 2, 4 * ticks.sparkSession.sparkContext.defaultParallelism)
     candidates = (
         series.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("bigint"))))
-        .select("*", F.posexplode(F.array(own * blocks + other, other * blocks + own)).alias("role", "tile"))
+        .withColumns({"tile": F.least(own, other) * blocks + F.greatest(own, other), "side": F.sign(own - other)})
         .repartition(tasks, "tile")
         .groupBy("tile")
         .applyInPandas(_tile_search(places, min_days), _CANDIDATES)
@@ -80,8 +80,25 @@ def _tile_search(places: int, min_days: int) -> Callable[[pd.DataFrame], pd.Data
             present[row, columns] = 1
         return values, present
 
+    def best_peers(
+        names: np.ndarray, peer_names: np.ndarray, correlation: np.ndarray, common: np.ndarray, eligible: np.ndarray
+    ) -> pd.DataFrame:
+        score = np.where(eligible, correlation.round(_TIE_DECIMALS), -np.inf)
+        best = np.argsort(-score, axis=1, kind="stable")[:, :places]
+        rows, ranks = np.nonzero(np.take_along_axis(eligible, best, axis=1))
+        columns = best[rows, ranks]
+        return pd.DataFrame(
+            {
+                "symbol": names[rows],
+                "peer": peer_names[columns],
+                "correlation": correlation[rows, columns],
+                "common_days": common[rows, columns].astype(np.int64),
+            }
+        )
+
     def search(tile: pd.DataFrame) -> pd.DataFrame:
-        symbols, peers = tile[tile["role"] == 0], tile[tile["role"] == 1].sort_values("symbol")
+        tile = tile.sort_values("symbol")
+        symbols, peers = tile[tile["side"] <= 0], tile[tile["side"] >= 0]
         if symbols.empty or peers.empty:
             return pd.DataFrame()
         days = np.unique(np.concatenate([*symbols["days"], *peers["days"]]))
@@ -94,20 +111,15 @@ def _tile_search(places: int, min_days: int) -> Callable[[pd.DataFrame], pd.Data
             spread_x, spread_y = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common
             correlation = np.clip((x @ y.T - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y), -1, 1)
         eligible = (common >= min_days) & (spread_x > _NOISE * squares_x) & (spread_y > _NOISE * squares_y)
-        itself = pd.Index(peers["symbol"]).get_indexer(symbols["symbol"])
-        eligible &= itself[:, None] != np.arange(len(peers))
-
-        score = np.where(eligible, correlation.round(_TIE_DECIMALS), -np.inf)
-        best = np.argsort(-score, axis=1, kind="stable")[:, :places]
-        rows, ranks = np.nonzero(np.take_along_axis(eligible, best, axis=1))
-        columns = best[rows, ranks]
-        return pd.DataFrame(
-            {
-                "symbol": symbols["symbol"].to_numpy()[rows],
-                "peer": peers["symbol"].to_numpy()[columns],
-                "correlation": correlation[rows, columns],
-                "common_days": common[rows, columns].astype(np.int64),
-            }
+        names, peer_names = symbols["symbol"].to_numpy(), peers["symbol"].to_numpy()
+        if not tile["side"].any():
+            np.fill_diagonal(eligible, False)
+            return best_peers(names, peer_names, correlation, common, eligible)
+        return pd.concat(
+            [
+                best_peers(names, peer_names, correlation, common, eligible),
+                best_peers(peer_names, names, correlation.T, common.T, eligible.T),
+            ]
         )
 
     return search
