@@ -51,7 +51,9 @@ def exponential_averages(
     series = averages | strength
     if min(smoothing.memory for smoothing in series.values()) < 1.1 * market.session_minutes:
         raise ValueError("A span is too short to be summed in double precision over a session of this length.")
-    index = F.when(~F.col("is_first"), 100 * F.try_divide("rises", "moves"))
+    # An unchanged close shrinks both sums alike, in the end to zero, so their last real ratio is carried forward.
+    ratio = F.when(F.col("is_frozen"), F.try_divide("last_active.rises", "last_active.moves"))
+    index = F.when(~F.col("is_first"), 100 * ratio.otherwise(F.try_divide("rises", "moves")))
     # Both sides of the join in _smooth must ask for the same rows and columns, or they share no shuffle.
     has_key = F.col("symbol").isNotNull() & F.col("trade_date").isNotNull()
     return _smooth(minute_closes(ticks, market).where(has_key).drop("minute_start"), series).select(
@@ -85,34 +87,41 @@ def _smooth(closes: DataFrame, series: Mapping[str, _Smoothing]) -> DataFrame:
 
     Smoothing is linear. Its result is what the day's own later closes contribute, a running sum within
     the day, plus what is left of its level at the day's first close. Those levels are worked out
-    from one summary row per day.
+    from one summary row per day. A close ``is_frozen`` if none has changed since the day before.
     """
     day, step, close = within_day("minute"), F.col("step"), F.col("close")
+    so_far = day.rowsBetween(Window.unboundedPreceding, 0)
 
     def own_part(smoothing: _Smoothing) -> Column:
         term = F.when(step > 0, smoothing.weight * smoothing.signal(close, F.col("change"))).otherwise(0.0)
-        undiscounted = F.sum(smoothing.faded(term, -step)).over(day.rowsBetween(Window.unboundedPreceding, 0))
+        undiscounted = F.sum(smoothing.faded(term, -step)).over(so_far)
         return smoothing.faded(undiscounted, step)
 
     steps = closes.withColumns(
         {"step": F.row_number().over(day) - 1, "change": close - F.lag(close).over(day)}
     ).withColumn("own", F.struct(*(own_part(smoothing).alias(name) for name, smoothing in series.items())))
+    steps = steps.withColumn("changes", F.count_if(F.col("change") != 0).over(so_far))
     smoothed = {
         name: F.col("own")[name] + smoothing.faded(F.col("opening")[name], step) for name, smoothing in series.items()
     }
     return steps.join(_opening_levels(steps, series), SYMBOL_DAY).withColumns(
-        smoothed | {"is_first": F.col("start") + step == 0}
+        smoothed | {"is_first": F.col("start") + step == 0, "is_frozen": (F.col("changes") == 0) & ~F.col("gapped")}
     )
 
 
 def _opening_levels(steps: DataFrame, series: Mapping[str, _Smoothing]) -> DataFrame:
-    """Per symbol and day: the closes before it as ``start``, and each series at its first close as ``opening``."""
+    """Per symbol and day: the closes before it as ``start``, and each series at its first close as ``opening``.
+
+    A day has ``gapped`` if that close is a change. ``last_active`` has each series at the end of the latest
+    earlier day with any change.
+    """
     start, opening_close = F.col("start"), F.col("first")
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
     days = (
         steps.groupBy(*SYMBOL_DAY)
         .agg(
             F.count("*").alias("closes"),
+            F.max("changes").alias("changes"),
             F.min_by("close", "step").alias("first"),
             F.max(F.when(F.col("step") == 1, F.col("close"))).alias("second"),
             F.max_by("close", "step").alias("last"),
@@ -132,15 +141,25 @@ def _opening_levels(steps: DataFrame, series: Mapping[str, _Smoothing]) -> DataF
         overnight = smoothing.faded(F.lag(name).over(by_date), F.lit(1)) + smoothing.weight * signal
         return F.when(start == 0, signal).otherwise(overnight).alias(name)
 
-    def level(name: str, smoothing: _Smoothing) -> Column:
-        return F.aggregate(
-            "inflows", F.lit(0.0), lambda total, earlier: total + smoothing.faded(earlier[name], start - earlier.start)
-        ).alias(name)
+    def after(levels: Column, steps: Column, added: Column) -> Column:
+        """What is left of ``levels``, if any, after some ``steps`` that ``added`` something."""
+        left = {name: F.coalesce(series[name].faded(levels[name], steps), F.lit(0.0)) for name in series}
+        return F.struct(*((left[name] + added[name]).alias(name) for name in series))
+
+    def carry(done: Column, day: Column) -> Column:
+        before = F.try_element_at(done, F.lit(-1))
+        opening = after(before.opening, day.start - before.start, day.opening)
+        return F.array_append(done, day.withField("opening", opening))
 
-    memory = max(smoothing.memory for smoothing in series.values())
-    remembered = Window.partitionBy("symbol").orderBy(start).rangeBetween(-memory, 0)
+    summary = F.struct("trade_date", start, "closes", "changes", "gapped", F.struct(*series).alias("own"), "opening")
+    inflows = F.struct(*(inflow(*item) for item in series.items()))
+    closing = after(F.col("opening"), F.col("closes") - 1, F.col("own"))
+    last_active = F.last(F.when(F.col("gapped") | (F.col("changes") > 0), closing), ignorenulls=True)
     return (
-        days.withColumn("inflow", F.struct(start, *(inflow(*item) for item in series.items())))
-        .withColumn("inflows", F.collect_list("inflow").over(remembered))
-        .select(*SYMBOL_DAY, start, F.struct(*(level(*item) for item in series.items())).alias("opening"))
+        days.withColumns({"opening": inflows, "gapped": F.coalesce(change != 0, F.lit(False))})
+        .groupBy("symbol")
+        .agg(F.sort_array(F.collect_list(summary)).alias("days"))
+        .select("symbol", F.inline(F.aggregate("days", F.slice("days", 1, 0), carry)))
+        .withColumn("last_active", last_active.over(by_date.rowsBetween(Window.unboundedPreceding, -1)))
+        .select(*SYMBOL_DAY, start, "opening", "gapped", "last_active")
     )
