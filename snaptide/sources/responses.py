@@ -118,7 +118,9 @@ def _with_answer(responses: DataFrame, item_schema: str) -> DataFrame:
 
 
 def _parse_body(item_schema: str) -> Column:
-    # from_json ignores whatever follows the first value. Inside an envelope, such a rest is an error.
-    envelope = F.concat(F.lit('{"answer":'), F.col("body"), F.lit(',"complete":true}'))
-    schema = f"answer struct<nextPageToken: string, items: array<{item_schema}>>, complete boolean"
-    return let(F.from_json(envelope, schema, _STRICT_JSON), lambda read: F.when(read.complete, read.answer))
+    # from_json ignores whatever follows the first value. In an array, such a rest is an error or displaces
+    # the next element, which a body cannot forge because it is the body's own hash.
+    seal = F.xxhash64("body").cast("string")
+    envelope = F.concat(F.lit("["), F.col("body"), F.lit(',{"nextPageToken":"'), seal, F.lit('"}]'))
+    read = F.from_json(envelope, f"array<struct<nextPageToken: string, items: array<{item_schema}>>>", _STRICT_JSON)
+    return let(read, lambda pair: F.when(F.get(pair, 1).nextPageToken == seal, F.get(pair, 0)))

@@ -11,10 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from snaptide import schemas
 from snaptide.functions import clock, parsing, quotes, titles
 from snaptide.functions.delimited import csv_cells, csv_records
 from snaptide.settings import LOCAL_ZONE, CaptureWindow, FlagRule, GuestRule, Market, TitleRules
-from tests.support import evaluate, instant, wall
+from snaptide.sources.responses import video_items
+from tests.support import assert_same_rows, evaluate, frame, instant, wall
 
 READERS = {
     parsing.decimal_number: {"1": 1.0, "-2.50": -2.5, "+1e3": 1000.0}
@@ -143,3 +145,10 @@ def test_very_long_cells_and_cut_off_quotes(spark):
     long_text = 'a"",' * 200_000
     found = evaluate(spark, lambda text: csv_cells(csv_records(text)[0]), [f'1,"{long_text}",2', '1,"12,5'])
     assert found == [["1", long_text.replace('""', '"'), "2"], ["1", '"12,5']]
+
+
+def test_a_body_with_anything_after_its_json_value_is_unreadable(spark):
+    # All bodies but the first are deliberately corrupted.
+    rests = [" \n", ',"x":{"a":1}', ",{}", "]", ',{"nextPageToken":"1"}]', "}"]
+    rows = [(n, instant("2025-02-01"), "p", '{"items":[{"id":"a"}]}' + rest) for n, rest in enumerate(rests)]
+    assert_same_rows(video_items(frame(spark, schemas.RESPONSES, rows)).select("response_id"), [(0,)])
