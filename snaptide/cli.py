@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, time
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,11 +14,11 @@ from snaptide.plans.snapshots import Responses
 from snaptide.plans.stores import CatalogStore, MarketStore, OptionStore
 from snaptide.plans.videos import upsert_videos
 from snaptide.queries.registry import all_queries
-from snaptide.settings import CaptureWindow, Market
+from snaptide.settings import CaptureWindow, Market, TitleRules
 from snaptide.sinks.database import DATABASE_SETTING, Database
 from snaptide.sources.datasets import read_dataset
-from snaptide.sources.folders import read_tick_lines, read_whole_files
-from snaptide.sources.snapshots import read_snapshot_rows
+from snaptide.sources.folders import read_whole_files
+from snaptide.sources.tick_files import file_name_of
 from snaptide.streaming import catalog, chains, quotes, ticks
 from snaptide.streaming.runner import Progress, read_landing
 
@@ -37,7 +38,7 @@ _STREAMS = (
     "latest-quotes",
 )
 
-# Options without a default are required by the commands that take them.
+# Options without a default are required, unless a command lists them with a question mark.
 _OPTIONS = {
     "--store": {"help": "the folder that holds the job's tables and reports"},
     "--channels": {"help": "Parquet with the landed channel responses"},
@@ -50,6 +51,13 @@ _OPTIONS = {
     "--published": {"default": None, "help": "where snapshots are published, if not in the store"},
     "--archive": {"default": None, "help": "where tick files are archived, if not in the store"},
     "--run-date": {"type": date.fromisoformat, "help": "the staged day to merge"},
+    "--date": {"type": date.fromisoformat, "help": "the one day to work on"},
+    "--rules": {
+        "default": TitleRules(),
+        "type": lambda path: TitleRules.from_json(Path(path).read_text(encoding="utf-8")),
+        "help": "a JSON file with your own title rules",
+    },
+    "--shards": {"default": 8, "type": int, "help": "into how many buckets the store cuts channels and videos"},
     "--files": {"nargs": "+", "help": "the names of the files to load, for every symbol"},
     "--zone": {"default": Market.zone, "help": "the local time zone"},
     "--opens": {"default": Market.opens, "type": time.fromisoformat, "help": "the opening bell"},
@@ -73,8 +81,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     for run, options in _COMMANDS.items():
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in options:
-            command.add_argument(option, required="default" not in _OPTIONS[option], **_OPTIONS[option])
+        for listed in options:
+            option = listed.removesuffix("?")
+            is_required = option == listed and "default" not in _OPTIONS[option]
+            command.add_argument(option, required=is_required, **_OPTIONS[option])
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -90,7 +100,7 @@ def _command(*options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("--channels", "--playlists", "--videos", "--store", "--published", "--zone")
+@_command("--channels", "--playlists", "--videos", "--store", "--shards", "--published", "--zone", "--rules", "--date?")
 def catalog_daily(spark: SparkSession, args: Arguments) -> None:
     """Turn landed API responses into snapshots and the next days of the cumulative table."""
     responses = Responses(
@@ -98,44 +108,48 @@ def catalog_daily(spark: SparkSession, args: Arguments) -> None:
         read_dataset(spark, args.playlists, "playlist_pages"),
         read_dataset(spark, args.videos, "video_responses"),
     )
-    store = CatalogStore(spark, args.store, args.published)
-    cumulative.run_daily(responses, store, window=CaptureWindow(args.zone))
+    cumulative.run_daily(responses, _catalog_store(spark, args), args.rules, CaptureWindow(args.zone), args.date)
 
 
-@_command("--store", "--run-date")
+@_command("--store", "--shards", "--run-date", "--rules")
 def catalog_merge(spark: SparkSession, args: Arguments) -> None:
     """Merge one staged day into the cumulative table."""
-    cumulative.advance(CatalogStore(spark, args.store), args.run_date)
+    cumulative.advance(_catalog_store(spark, args), args.run_date, args.rules)
 
 
-@_command("--landing", "--store")
+@_command("--landing?", "--store", "--shards", "--rules")
 def catalog_backfill(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the cumulative table from all files at LANDING/snapshots/CHANNEL/NAME."""
-    rows = read_snapshot_rows(spark, f"{args.landing}/snapshots")
-    cumulative.backfill(rows, CatalogStore(spark, args.store))
+    """Replay the files in LANDING/snapshots, by default the nightly job's own, onto the cumulative table."""
+    cumulative.replay_folder(args.landing or args.store, _catalog_store(spark, args), args.rules)
 
 
-@_command("--landing", "--store")
+@_command("--landing", "--store", "--shards", "--rules")
 def catalog_repair(spark: SparkSession, args: Arguments) -> None:
     """Load the late files at LANDING/snapshots/CHANNEL/NAME, and repair the days after them."""
-    cumulative.repair(read_whole_files(spark, args.landing, "snapshots"), CatalogStore(spark, args.store))
+    cumulative.replay_folder(args.landing, _catalog_store(spark, args), args.rules)
+
 
+@_command("--store", "--shards")
+def catalog_mend(spark: SparkSession, args: Arguments) -> None:
+    """Remove the cumulative table's doubled rows, and put its histories in order or restore them."""
+    cumulative.mend_table(_catalog_store(spark, args))
 
-@_command("--store")
+
+@_command("--store", "--shards", "--rules")
 def catalog_relabel(spark: SparkSession, args: Arguments) -> None:
-    """Apply the current title rules to the whole cumulative table."""
-    cumulative.refresh_labels(CatalogStore(spark, args.store))
+    """Apply title rules to the whole cumulative table."""
+    cumulative.refresh_labels(_catalog_store(spark, args), args.rules)
 
 
-@_command("--videos", "--store", "--zone")
+@_command("--videos", "--store", "--shards", "--zone")
 def video_upsert(spark: SparkSession, args: Arguments) -> None:
     """Bring the table of videos by id up to date."""
-    upsert_videos(read_dataset(spark, args.videos, "video_responses"), CatalogStore(spark, args.store), args.zone)
+    upsert_videos(read_dataset(spark, args.videos, "video_responses"), _catalog_store(spark, args), args.zone)
 
 
-@_command("--pages", "--holidays", "--store", "--zone", "--opens", "--closes")
+@_command("--pages", "--holidays", "--landing?", "--store", "--zone", "--opens", "--closes")
 def tick_ingest(spark: SparkSession, args: Arguments) -> None:
-    """Append the ticks of polled pages to the daily CSVs and the tick table."""
+    """Append the ticks of polled pages to the tick table, and to daily CSVs in LANDING/ticks or the store."""
     pages = read_dataset(spark, args.pages, "quote_pages")
     live_ticks.ingest_ticks(pages, _holidays(spark, args), _market_store(spark, args), _market(args))
 
@@ -147,23 +161,32 @@ def warehouse_load(spark: SparkSession, args: Arguments) -> None:
     live_ticks.load_warehouse(pages, _holidays(spark, args), store, _market(args), strict=args.strict)
 
 
-@_command("--landing", "--files", "--store")
+@_command("--date", "--landing?", "--store", "--archive")
+def tick_close(spark: SparkSession, args: Arguments) -> None:
+    """Archive one day's files from LANDING/ticks or the store, and load them into the tick table."""
+    tick_history.close_day(args.date, _market_store(spark, args))
+
+
+@_command("--landing?", "--files", "--store")
 def tick_backfill(spark: SparkSession, args: Arguments) -> None:
-    """Load the listed files at LANDING/ticks/SYMBOL/NAME into the tick table."""
-    tick_history.backfill_ticks(_tick_lines(spark, args), args.files, _market_store(spark, args))
+    """Load the listed daily files from LANDING/ticks or the store into the tick table."""
+    store = _market_store(spark, args)
+    tick_history.backfill_ticks(tick_history.open_daily_files(store, args.files).lines(), args.files, store)
 
 
-@_command("--landing", "--store", "--archive", "--keep-repeats")
+@_command("--landing?", "--store", "--archive", "--keep-repeats", "--date?")
 def tick_archive(spark: SparkSession, args: Arguments) -> None:
-    """Merge the files at LANDING/ticks/SYMBOL/NAME into their archived copies."""
+    """Merge the daily files in LANDING/ticks or the store into their archived copies."""
+    store = _market_store(spark, args)
     job = tick_history.append_to_archive if args.keep_repeats else tick_history.merge_into_archive
-    job(_tick_lines(spark, args), _market_store(spark, args))
+    job(tick_history.open_daily_files(store, args.date and [file_name_of(args.date)]).lines(), store)
 
 
-@_command("--landing", "--store")
+@_command("--landing?", "--store")
 def tick_upsert(spark: SparkSession, args: Arguments) -> None:
-    """Merge the files at LANDING/ticks/SYMBOL/NAME into the table of ticks by symbol and time."""
-    tick_history.upsert_ticks(_tick_lines(spark, args), _market_store(spark, args))
+    """Merge the daily files in LANDING/ticks or the store into the table of ticks by symbol and time."""
+    store = _market_store(spark, args)
+    tick_history.upsert_ticks(tick_history.open_daily_files(store).lines(), store)
 
 
 @_command("--ticks", "--holidays", "--store", "--zone", "--opens", "--closes")
@@ -195,7 +218,10 @@ def chain_quotes(spark: SparkSession, args: Arguments) -> None:
     option_chains.load_quotes(read_whole_files(spark, args.landing, "chains"), OptionStore(spark, args.store))
 
 
-@_command("--job", "--landing", "--store", "--archive", "--holidays", "--zone", "--opens", "--closes", "--every")
+@_command(
+    *("--job", "--landing", "--store", "--shards", "--archive", "--every"),
+    *("--holidays", "--zone", "--opens", "--closes", "--rules"),
+)
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Follow the CSV files in LANDING/snapshots or LANDING/chains, or the Parquet files in LANDING/DATASET."""
     _start_stream(spark, args, Progress(f"{args.store}/progress/{args.job}", args.every)).awaitTermination()
@@ -231,11 +257,10 @@ def _start_stream(spark: SparkSession, args: Arguments, progress: Progress) -> S
         case "distinct-ticks":
             return ticks.start_distinct_ticks(landed("ticks"), store, progress)
         case "snapshots":
-            rows = read_snapshot_rows(spark, f"{args.landing}/snapshots", stream=True)
-            return catalog.start_snapshot_ingest(rows, CatalogStore(spark, args.store), progress)
+            return catalog.start_folder_watch(args.landing, _catalog_store(spark, args), progress, args.rules)
         case "capture-match":
             pages, details = landed("playlist_pages"), landed("video_responses")
-            return catalog.start_capture_match(pages, details, CatalogStore(spark, args.store), progress, args.zone)
+            return catalog.start_capture_match(pages, details, _catalog_store(spark, args), progress, args.zone)
         case _:
             files = read_whole_files(spark, args.landing, "chains", stream=True)
             return chains.start_latest_quotes(files, OptionStore(spark, args.store), progress)
@@ -245,16 +270,19 @@ def _market(args: Arguments) -> Market:
     return Market(args.zone, args.opens, args.closes, poll_hours=(args.opens.hour, args.closes.hour))
 
 
+def _catalog_store(spark: SparkSession, args: Arguments) -> CatalogStore:
+    return CatalogStore(spark, args.store, getattr(args, "published", None), args.shards)
+
+
 def _market_store(spark: SparkSession, args: Arguments) -> MarketStore:
     database, warehouse = Database.of_session(spark), Database.of_session(spark, WAREHOUSE_SETTING, has_indexes=False)
-    return MarketStore(spark, args.store, getattr(args, "archive", None), database, warehouse)
+    # For a stream, LANDING/ticks holds the Parquet files that it follows.
+    landing = None if args.run is stream else getattr(args, "landing", None)
+    daily_files = landing and f"{landing}/ticks"
+    return MarketStore(spark, args.store, getattr(args, "archive", None), database, warehouse, daily_files)
 
 
 def _holidays(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.holidays is None:
         return spark.sql("SELECT CAST(NULL AS DATE) AS holiday_date WHERE false")
     return read_dataset(spark, args.holidays, "market_holidays")
-
-
-def _tick_lines(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_tick_lines(spark, f"{args.landing}/ticks")

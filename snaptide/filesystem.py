@@ -1,9 +1,10 @@
 """The few file operations that DataFrames lack, on any file system that the session can reach."""
 
+import re
 import secrets
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_options() -> dict[str, str]:
@@ -29,6 +30,25 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def is_plain_name(name: str) -> bool:
+    """Whether a name stands for itself both in a pattern and in the folder of a partition."""
+    return bool(re.fullmatch(r"[\w .()-]+", name, re.ASCII))
+
+
+def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The names of the files that match a pattern within one folder, with their bytes."""
+    file_system, path = resolve(spark, pattern)
+    return {status.getPath().getName(): status.getLen() for status in file_system.globStatus(path) or ()}
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan. The list does not leave the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, path = resolve(spark, location)

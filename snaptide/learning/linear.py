@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 _RIDGE = 1e-3
 
 
-def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column, untrained: Column) -> Column:
-    """The least-squares prediction of ``label`` from ``features``, learned in one pass over ``examples``.
-
-    With no more examples than features there is nothing to learn from, and ``untrained`` is returned.
-    """
-    if examples.count() <= len(features):
-        return untrained
+def fit_linear(examples: DataFrame, features: Sequence[Column], label: Column) -> Column | None:
+    """The least-squares prediction of ``label`` from ``features``, or None if there is no example to learn from."""
+    if examples.isEmpty():
+        return None
     training = examples.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"))
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))

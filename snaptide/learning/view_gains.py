@@ -21,17 +21,23 @@ def forecast_gains(rows: DataFrame, cutoff: date, horizon_days: int = 7) -> Data
     """For each title read on ``cutoff``: its predicted gain over the horizon, and the actual one if known.
 
     The model learns from every earlier reading whose own horizon ended by the cutoff, and features
-    only look back, so nothing dated after the cutoff can reach a prediction.
+    only look back, so nothing dated after the cutoff can reach a prediction. Without any such reading,
+    ``trained`` is false and the prediction merely extends the recent pace.
     """
     day, gain = F.col("extraction_date"), F.col("actual_gain")
     is_example = (day <= cutoff - timedelta(days=horizon_days)) & (gain > 0)
     history = materialize(_with_features(rows, horizon_days).where(is_example | (day == cutoff)))
 
     features = _features(horizon_days)
-    log_gain = fit_linear(history.where(is_example), features, F.log1p(gain), untrained=features[0])
+    learned = fit_linear(history.where(is_example), features, F.log1p(gain))
+    log_gain = features[0] if learned is None else learned
     predicted = F.expm1(F.least(F.greatest(log_gain, F.lit(0.0)), F.lit(_MAX_LOG_GAIN)))
     return history.where(day == cutoff).select(
-        *TITLE, F.col("view_counts").alias("cutoff_views"), gain, predicted.alias("predicted_gain")
+        *TITLE,
+        F.col("view_counts").alias("cutoff_views"),
+        gain,
+        predicted.alias("predicted_gain"),
+        F.lit(learned is not None).alias("trained"),
     )
 
 
@@ -39,11 +45,12 @@ def gain_errors(forecasts: DataFrame) -> DataFrame:
     """The mean absolute error of ln(1 + gain) over titles that grew, beside that of always giving the median."""
     grown = forecasts.where(F.col("actual_gain") > 0)
     actual = F.log1p("actual_gain")
-    return grown.withColumn("constant", grown.agg(F.percentile_approx(actual, 0.5)).scalar()).agg(
+    errors = grown.withColumn("constant", grown.agg(F.percentile_approx(actual, 0.5)).scalar()).agg(
         F.count("*").alias("titles"),
         F.avg(F.abs(actual - F.log1p("predicted_gain"))).alias("model_error"),
         F.avg(F.abs(actual - F.col("constant"))).alias("constant_error"),
     )
+    return errors.withColumn("trained", forecasts.agg(F.bool_and("trained")).scalar())
 
 
 def _with_features(rows: DataFrame, horizon_days: int) -> DataFrame:

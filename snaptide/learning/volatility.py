@@ -22,7 +22,8 @@ def forecast_volatility(
     Log volatility is regressed on its own last value and its weekly and long-run means, after Corsi,
     "A Simple Approximate Long-Memory Model of Realized Volatility" (2009). How far all symbols were from
     their means on that last day tells a market-wide shock from the symbol's own. The weights are
-    learned before the cutoff, and a forecast sees only earlier days.
+    learned before the cutoff, and a forecast sees only earlier days. Without any day to learn from,
+    ``trained`` is false and the forecast is merely the long-run mean.
     """
     by_date = Window.partitionBy("symbol").orderBy("trade_date")
     log_vol = F.ln("actual_vol")
@@ -43,9 +44,13 @@ def forecast_volatility(
     days = history.where(F.col("earlier_days") >= min_history).join(shocks, "last_date")
 
     features = [F.col(name) for name in (*memories, "market_shock")]
-    predicted = fit_linear(days.where(F.col("trade_date") < cutoff), features, log_vol, untrained=features[0])
+    learned = fit_linear(days.where(F.col("trade_date") < cutoff), features, log_vol)
     return days.where(F.col("trade_date") >= cutoff).select(
-        *SYMBOL_DAY, "actual_vol", F.exp(predicted).alias("predicted_vol"), F.exp("last_day").alias("previous_vol")
+        *SYMBOL_DAY,
+        "actual_vol",
+        F.exp("long_run" if learned is None else learned).alias("predicted_vol"),
+        F.exp("last_day").alias("previous_vol"),
+        F.lit(learned is not None).alias("trained"),
     )
 
 
@@ -57,4 +62,5 @@ def volatility_errors(forecasts: DataFrame) -> DataFrame:
         F.avg((F.ln("predicted_vol") - actual) ** 2).alias("model_error"),
         F.avg((F.ln("previous_vol") - actual) ** 2).alias("previous_day_error"),
         F.var_pop(actual).alias("variance"),
+        F.bool_and("trained").alias("trained"),
     )

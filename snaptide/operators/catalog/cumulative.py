@@ -2,14 +2,16 @@
 
 Labels, publish date and duration freeze when a title is first seen; only nulls in the last two are
 filled later. A title that is no longer listed gets one closing row with a null ``extraction_date``,
-and starts afresh if it returns. ``merge_day`` builds one day and ``rebuild`` all of them.
+and starts afresh if it returns. ``merge_day`` builds one day and ``merge_days`` any number at once.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaptide import schemas
 from snaptide.functions.history import append_entry, history_entry, history_text, vanished_entry
 from snaptide.functions.parsing import nearest_whole, written_date
 from snaptide.functions.titles import LABELS, title_labels
@@ -31,6 +33,8 @@ COLUMNS = (
     "video_stats",
 )
 
+_ATTRIBUTES = ("publish_date", "duration_in_seconds")
+
 
 def daily_entries(staging: DataFrame) -> DataFrame:
     """One row per title and day, in the cumulative table's types, with that day's history ``entry``."""
@@ -45,14 +49,9 @@ def daily_entries(staging: DataFrame) -> DataFrame:
 
 
 def previous_days(state: DataFrame, run_date: date) -> DataFrame:
-    """Each channel's latest stored ``extraction_date`` before ``run_date``, which bridges missed days.
-
-    Its rows lie within the run dates ``stored_on``: that same day, unless some run stored an older one.
-    """
-    day, delay = F.max("extraction_date"), F.datediff("run_date", "extraction_date")
-    stored_on = F.sequence(F.date_add(day, F.min(delay)), F.date_add(day, F.max(delay)))
+    """Each channel's latest stored ``extraction_date`` before ``run_date``, which bridges missed days."""
     earlier = state.where(F.col("extraction_date") < run_date)
-    return earlier.groupBy("channel_id").agg(day.alias("extraction_date"), stored_on.alias("stored_on"))
+    return earlier.groupBy("channel_id").agg(F.max("extraction_date").alias("extraction_date"))
 
 
 def merge_day(today: DataFrame, previous: DataFrame, run_date: date, rules: TitleRules = TitleRules()) -> DataFrame:
@@ -62,9 +61,8 @@ def merge_day(today: DataFrame, previous: DataFrame, run_date: date, rules: Titl
     many copies of one stored title among tasks in a left join but not in a full one.
     """
     old, new = F.col("old"), F.col("new")
-    attributes = ("publish_date", "duration_in_seconds")
-    arriving = daily_entries(today).select(*TITLE, F.struct(*attributes, "entry").alias("new"))
-    stored = previous.select(*TITLE, F.struct(*attributes, *LABELS, "video_stats").alias("old"))
+    arriving = daily_entries(today).select(*TITLE, F.struct(*_ATTRIBUTES, "entry").alias("new"))
+    stored = previous.select(*TITLE, F.struct(*_ATTRIBUTES, *LABELS, "video_stats").alias("old"))
     newcomers = arriving.join(previous.select(*TITLE).distinct(), TITLE, "left_anti")
     pairs = stored.join(arriving, TITLE, "left").unionByName(newcomers, allowMissingColumns=True)
     is_known = old.isNotNull() & F.col("title").isNotNull()
@@ -72,7 +70,7 @@ def merge_day(today: DataFrame, previous: DataFrame, run_date: date, rules: Titl
     return pairs.withColumns(
         {
             **{name: F.when(is_known, old[name]).otherwise(label) for name, label in labels.items()},
-            **{name: F.coalesce(old[name], new[name]) for name in attributes},
+            **{name: F.coalesce(old[name], new[name]) for name in _ATTRIBUTES},
             "run_date": F.lit(run_date),
             "extraction_date": new.entry.extraction_date,
             "video_stats": append_entry(old.video_stats, F.coalesce(new.entry, vanished_entry())),
@@ -80,28 +78,29 @@ def merge_day(today: DataFrame, previous: DataFrame, run_date: date, rules: Titl
     ).select(*COLUMNS)
 
 
-def rebuild_calendar(staging: DataFrame, starts: DataFrame | None = None) -> DataFrame:
-    """The ``run_calendar`` with each channel's ``start_date`` from ``starts``, or else its first day."""
-    if starts is not None:
-        return run_calendar(staging).join(starts, "channel_id")
-    first_day = F.min("extraction_date").over(Window.partitionBy("channel_id"))
-    return run_calendar(staging).withColumn("start_date", first_day)
-
-
-def rebuild(staging: DataFrame, calendar: DataFrame, rules: TitleRules = TitleRules()) -> DataFrame:
-    """The cumulative table as merging the staged days one by one from nothing would leave it.
+def merge_days(
+    staging: DataFrame,
+    runs: DataFrame,
+    previous: DataFrame,
+    rules: TitleRules = TitleRules(),
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The cumulative rows that merging the staged days one by one would write.
 
-    Rows begin at the start dates of the ``rebuild_calendar``, and histories reach back before them.
-    The number of shuffles does not depend on the number of days, and histories are multiplied into
-    daily rows only after the last one.
+    ``runs`` has the ``channel_id`` and ``run_date`` of each staged day. ``previous`` holds the stored rows that
+    some of them build on, each with that day as ``next_run``; their histories and labels continue. The number
+    of shuffles does not depend on the number of days. ``arrange`` may add one, and only after it are
+    histories multiplied into daily rows.
     """
-    return _unroll(_stretches(staging, calendar), rules).select(*COLUMNS)
+    stretches = _stretches(staging, _calendar(runs, previous))
+    return _unroll(arrange(_continue_stored(stretches, previous, rules)), F.col("first_day")).select(*COLUMNS)
 
 
 def latest_listing(staging: DataFrame, rules: TitleRules = TitleRules()) -> DataFrame:
     """Each channel's newest day, numbered in ``list_no`` by that day's publish text, vanished titles last."""
     newest = F.max("extraction_date").over(Window.partitionBy("channel_id"))
-    rows = _unroll(_stretches(staging, run_calendar(staging).withColumn("start_date", newest)), rules)
+    stretches = _stretches(staging, run_calendar(staging).withColumn("newest", newest), "newest")
+    rows = _unroll(_afresh(stretches, rules), F.col("newest"))
     has_vanished = F.col("extraction_date").isNull()
     order = [has_vanished, F.when(~has_vanished, F.col("publish_text")).asc_nulls_last(), F.asc_nulls_last("title")]
     numbered = with_row_numbers(rows.select(*COLUMNS, "publish_text"), ["channel_id"], order, "list_no")
@@ -113,13 +112,24 @@ def with_history_text(cumulative: DataFrame) -> DataFrame:
     return cumulative.withColumn("history", history_text(F.col("video_stats"))).drop("video_stats")
 
 
-def _stretches(staging: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per title and unbroken sequence of its channel's runs, with that sequence's whole ``history``."""
+def _calendar(runs: DataFrame, previous: DataFrame) -> DataFrame:
+    """The ``run_calendar``, in which a run does not follow the one before if a stored day lies between them."""
+    day, in_order = "extraction_date", Window.partitionBy("channel_id").orderBy("extraction_date")
+    stored = previous.groupBy("channel_id", F.col("next_run").alias("run")).agg(F.max(day).alias("stored_day"))
+    is_cut_off = F.coalesce(F.col("stored_day") > F.col("previous_date"), F.lit(False))
+    return (
+        run_calendar(runs.withColumnRenamed("run_date", day))
+        .join(stored.withColumnRenamed("run", day), CHANNEL_DAY, "left")
+        .select(
+            *CHANNEL_DAY,
+            (F.col("run_no") + F.count_if(is_cut_off).over(in_order)).alias("run_no"),
+            F.when(~F.lead(is_cut_off).over(in_order), F.col("next_date")).alias("next_date"),
+        )
+    )
 
-    def first_known(name: str) -> Column:
-        dated = F.struct(F.col("extraction_date").alias("since"), F.col(name).alias("value"))
-        return F.min(F.when(F.col(name).isNotNull(), dated)).alias(name)
 
+def _stretches(staging: DataFrame, calendar: DataFrame, *of_channel: str) -> DataFrame:
+    """One row per title and unbroken sequence of its channel's runs, with what it had on each of those ``days``."""
     # The number of runs that a title has missed so far stays the same along a stretch.
     missed_runs = F.col("run_no") - F.row_number().over(by_title())
     stretch = F.when(F.col("title").isNull(), F.col("run_no")).otherwise(missed_runs)
@@ -127,36 +137,68 @@ def _stretches(staging: DataFrame, calendar: DataFrame) -> DataFrame:
         daily_entries(staging)
         .join(calendar, CHANNEL_DAY)
         .withColumn("stretch", stretch)
-        .groupBy(*TITLE, "stretch", "start_date")
+        .groupBy(*TITLE, "stretch", *of_channel)
         .agg(
-            F.sort_array(F.collect_list("entry")).alias("history"),
-            first_known("publish_date"),
-            first_known("duration_in_seconds"),
+            F.min("extraction_date").alias("first_day"),
+            F.sort_array(F.collect_list(F.struct("entry", *_ATTRIBUTES))).alias("days"),
             F.max_by("publish_text", "extraction_date").alias("publish_text"),
             F.max_by("next_date", "extraction_date").alias("vanished_on"),
         )
     )
 
 
-def _unroll(stretches: DataFrame, rules: TitleRules) -> DataFrame:
-    """One cumulative row per day of a stretch from its ``start_date`` on, and one for the day it vanished."""
-    history, run_date = F.col("history"), F.col("run_date")
+def _afresh(stretches: DataFrame, rules: TitleRules) -> DataFrame:
+    """Stretches that start from nothing: labelled by ``rules``, with no attributes and no history yet."""
+    nothing = {name: F.lit(None) for name in _ATTRIBUTES} | {"video_stats": F.lit(None).cast(schemas.HISTORY)}
+    return stretches.withColumns(title_labels(F.col("title"), rules) | nothing)
+
+
+def _continue_stored(stretches: DataFrame, previous: DataFrame, rules: TitleRules) -> DataFrame:
+    """Give each stored row its title's days from its ``next_run`` on, or none. Other stretches start afresh."""
+    next_run, days = F.col("next_run"), F.col("days")
+    resumed = previous.groupBy(*TITLE).agg(F.collect_set("next_run").alias("resumed_on"))
+    stretches = stretches.join(resumed, TITLE, "left").withColumn("resumed_on", F.coalesce("resumed_on", F.array()))
+    rests = stretches.withColumn("next_run", F.explode(F.array_intersect("resumed_on", days.entry.extraction_date)))
+    rests = rests.withColumn("days", F.filter(days, lambda day: day.entry.extraction_date >= next_run))
+
+    # The labels of a null title are not carried forward, because such a row is no known title.
+    labels = title_labels(F.col("title"), rules)
+    continued = previous.join(rests, [*TITLE, "next_run"], "left").select(
+        *TITLE,
+        *(F.when(F.col("title").isNull(), label).otherwise(F.col(name)).alias(name) for name, label in labels.items()),
+        *_ATTRIBUTES,
+        "video_stats",
+        next_run.alias("first_day"),
+        F.coalesce(days, F.array()).alias("days"),
+        F.when(days.isNull(), next_run).otherwise(F.col("vanished_on")).alias("vanished_on"),
+    )
+    new = _afresh(stretches.where(~F.array_contains("resumed_on", F.col("first_day"))), rules)
+    return continued.unionByName(new.select(*continued.columns))
+
+
+def _unroll(stretches: DataFrame, start_date: Column) -> DataFrame:
+    """One cumulative row per day of a stretch from ``start_date`` on, and one for the day it vanished."""
+    days, history, run_date = F.col("days"), F.col("history"), F.col("run_date")
+
+    def first_known(name: str) -> Column:
+        return F.get(F.filter(days, lambda day: day[name].isNotNull()), 0)
 
     def as_known_then(name: str) -> Column:
-        return F.when(F.col(name).since <= run_date, F.col(name).value)
+        first = F.col(f"first_{name}")
+        return F.coalesce(name, F.when(first.entry.extraction_date <= run_date, first[name]))
 
+    earlier = F.coalesce("video_stats", F.array())
     return (
-        stretches.withColumns(title_labels(F.col("title"), rules))
-        .withColumn("run_dates", F.array_append(history.extraction_date, F.col("vanished_on")))
-        .withColumn("history", append_entry(history, vanished_entry()))
+        stretches.withColumns({f"first_{name}": first_known(name) for name in _ATTRIBUTES})
+        .withColumn("run_dates", F.array_append(days.entry.extraction_date, F.col("vanished_on")))
+        .withColumn("history", append_entry(days.entry, vanished_entry()))
         .select("*", F.posexplode_outer("run_dates").alias("position", "run_date"))
-        .where(run_date >= F.col("start_date"))
+        .where(run_date >= start_date)
         .withColumns(
             {
-                "publish_date": as_known_then("publish_date"),
-                "duration_in_seconds": as_known_then("duration_in_seconds"),
+                **{name: as_known_then(name) for name in _ATTRIBUTES},
                 "extraction_date": history[F.col("position")].extraction_date,
-                "video_stats": F.slice(history, 1, F.col("position") + 1),
+                "video_stats": F.concat(earlier, F.slice(history, 1, F.col("position") + 1)),
             }
         )
     )

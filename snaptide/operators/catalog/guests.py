@@ -7,46 +7,48 @@ hyphen or at "with", and misses titles in another case. Hand-entered labels add
 import re
 import unicodedata
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptide.functions.parsing import non_empty
-from snaptide.functions.reuse import compute_once
+from snaptide.functions.reuse import compute_once, let
 from snaptide.operators.catalog.daily import TITLE
 from snaptide.operators.common.groups import join_summary
 from snaptide.settings import GuestRule, TitleRules
-from snaptide.workspace import materialize
+from snaptide.workspace import Steps, materialize
 
 # What people enter as a label when there is no guest.
 PLACEHOLDERS = ("n/a", "na", "none", "unknown", "tbd")
 
-# A spelling is taken for a typo only if it has such a length, and the right one has many times its episodes.
-TYPO_LENGTHS = (8, 100)
+# What may follow a comma and still belong to the name before it.
+SUFFIXES = ("jr", "sr", "ii", "iii", "iv", "phd", "md")
+
+# Across episodes, a spelling is taken for a typo only if the right one is in this many times its titles.
 MIN_TYPO_RARITY = 5
 
+_SUFFIX = rf"(?i:{'|'.join(SUFFIXES)})\b"
 _ACCENTED = "".join(
     letter for letter in map(chr, range(0xC0, 0x250)) if unicodedata.normalize("NFD", letter)[0].isascii()
 )
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
-def resolve_guests(rows: DataFrame, state: DataFrame, rules: TitleRules = TitleRules()) -> DataFrame:
-    """One row per episode and person on it, from snapshot ``rows`` and the labels of a cumulative ``state``.
+def resolve_guests(
+    rows: DataFrame, labels: DataFrame, rules: TitleRules = TitleRules(), typo_share: float = 0.15
+) -> DataFrame:
+    """One row per episode and person on it, from snapshot ``rows`` and the ``guest_name`` of ``labels``.
 
     ``person_id`` is the name in a normal form, and ``person_name`` its best spelling. ``written_as``
     is how this episode has it, and ``in_title`` and ``in_label`` say where. ``episodes`` counts the
-    person's episodes on all channels.
+    person's episodes on all channels. Slips in at most ``typo_share`` of a name's letters are taken for
+    typos, but two names on one episode are never one person.
     """
-    appearances = materialize(
-        _mentions(rows, state, rules)
-        .groupBy(*TITLE, "key")
-        .agg(
-            F.min(F.struct(~F.col("in_title"), "name"))["name"].alias("written_as"),
-            F.bool_or("in_title").alias("in_title"),
-            F.bool_or(~F.col("in_title")).alias("in_label"),
-        )
-    )
-    return join_summary(appearances, _persons(appearances), ["key"]).select(
+    with Steps() as steps:
+        appearances = steps.write(_per_episode(_mentions(rows, labels, rules, typo_share), "key"))
+        corrected = join_summary(appearances, _typo_corrections(appearances, typo_share), ["key"], "left")
+        identified = corrected.withColumn("person_id", F.coalesce("corrected", "key"))
+        resolved = materialize(_per_episode(identified, "person_id"))
+    return join_summary(resolved, _persons(resolved), ["person_id"]).select(
         *TITLE, "person_id", "person_name", "written_as", "in_title", "in_label", "episodes"
     )
 
@@ -57,45 +59,61 @@ def name_key(name: Column) -> Column:
     return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def _mentions(rows: DataFrame, state: DataFrame, rules: TitleRules) -> DataFrame:
-    """Every ``name`` in a title or label with its ``key``. A label that garbles a name of its title gets that key."""
-    titles = rows.select(*TITLE).union(state.select(*TITLE)).distinct()
-    from_titles = _one_per_name(titles, _names_in_title(rules)).withColumn("in_title", F.lit(True))
-
-    labels = state.where(F.col("title").isNotNull()).select(*TITLE, "guest_name").distinct()
-    turned = F.transform(
-        _split_names(F.col("guest_name"), "&"), lambda name: F.regexp_replace(name, r"\A([^,]+), ?([^,]+)\z", "$2 $1")
+def _per_episode(mentions: DataFrame, person: str) -> DataFrame:
+    return mentions.groupBy(*TITLE, person).agg(
+        F.min(F.struct(~F.col("in_title"), "written_as")).written_as.alias("written_as"),
+        F.bool_or("in_title").alias("in_title"),
+        F.bool_or("in_label").alias("in_label"),
     )
-    formats = (*rules.mma_episode.fragments, *rules.toon_episode.fragments)
+
+
+def _mentions(rows: DataFrame, labels: DataFrame, rules: TitleRules, typo_share: float) -> DataFrame:
+    """Every name in a title or label with its ``key``. A label that garbles a name of its title gets that key."""
     key = F.col("key")
+    titles = rows.select(*TITLE).union(labels.select(*TITLE)).distinct()
+    from_titles = _one_per_name(titles, _names_in_title(rules)).withColumn("in_title", F.lit(True))
 
     def is_meant(full: Column) -> Column:
-        return full.startswith(key) | (F.length(key).between(*TYPO_LENGTHS) & (F.levenshtein(key, full, 2) >= 0))
-
-    title_keys = F.transform(_names_in_title(rules), name_key)
-    meant = F.when(~F.array_contains(title_keys, key), F.get(F.filter(title_keys, is_meant), 0))
-    from_labels = (
-        _one_per_name(labels, turned)
-        .where(~key.isin([name_key(F.lit(text)) for text in (*PLACEHOLDERS, *formats)]))
-        .withColumns({"key": F.coalesce(meant, key), "in_title": F.lit(False)})
-    )
-    return from_titles.unionByName(from_labels)
+        slips = _slips(key, full)
+        has_closer_name = F.exists("keys", lambda other: _slips(other, full) < slips)
+        is_relative = F.regexp_extract(key, rf" {_SUFFIX}\z", 0) != F.regexp_extract(full, rf" {_SUFFIX}\z", 0)
+        return (full.startswith(key) | (_is_typo(key, full, typo_share) & ~is_relative)) & ~has_closer_name
+
+    credits = labels.where(F.col("title").isNotNull()).select(*TITLE, "guest_name").distinct()
+    last_first = rf"\A([^,]+), ?(?! ?{_SUFFIX})([^,]+)(, ?{_SUFFIX}\.?|)\z"
+    written = _split_names(F.col("guest_name"), "&")
+    turned = F.transform(written, lambda name: F.regexp_replace(name, last_first, "$2 $1$3"))
+    candidates = F.filter(F.transform(_names_in_title(rules), name_key), is_meant)
+    meant = F.array_min(F.transform(candidates, lambda full: F.struct(_slips(key, full), full.alias("key")))).key
+    from_labels = _one_per_name(credits, turned).withColumns({"key": F.coalesce(meant, key), "in_title": F.lit(False)})
+
+    nobody = [name_key(F.lit(text)) for text in (*PLACEHOLDERS, *_formats(rules))]
+    mentions = from_titles.unionByName(from_labels).where(~name_key(F.col("written_as")).isin(nobody))
+    return mentions.withColumn("in_label", ~F.col("in_title"))
 
 
 def _one_per_name(episodes: DataFrame, names: Column) -> DataFrame:
-    named = episodes.select(*TITLE, F.explode(names).alias("name"))
-    return compute_once(named, key=name_key(F.col("name"))).where(F.col("key") != "")
+    """Each name as ``written_as`` and ``key``, beside the ``keys`` of all that were written with it."""
+    listed = compute_once(compute_once(episodes, names=names), keys=F.transform("names", name_key))
+    pairs = F.zip_with("names", "keys", lambda name, key: F.struct(name.alias("written_as"), key.alias("key")))
+    return listed.select(*TITLE, "keys", F.inline(pairs)).where(F.col("key") != "")
+
+
+def _formats(rules: TitleRules) -> tuple[str, ...]:
+    return *rules.mma_episode.fragments, *rules.toon_episode.fragments
 
 
 def _names_in_title(rules: TitleRules) -> Column:
-    """All that follows the show's name, its episode number and the separator, split into names."""
+    """All that follows the show's name, any episode number and the separator, unless it names a kind of episode."""
+    not_a_format = "".join(rf"(?!\s*{re.escape(name)})" for name in _formats(rules))
 
     def guest_part(rule: GuestRule) -> Column:
         separator = r"\p{Pd}" if rule.separator == "-" else rf"{re.escape(rule.separator)}(?!(?<=\w)\w)"
-        pattern = rf"(?isU)\A\s*{re.escape(rule.prefix)}\w*\s*#\d+\s*{separator}(.+)"
+        pattern = rf"(?isU)\A\s*{re.escape(rule.prefix)}\w*\s*(?:#?\s*\d+\s*)?{separator}{not_a_format}(.+)"
         return non_empty(F.regexp_extract("title", pattern, 1))
 
-    return _split_names(F.coalesce(*map(guest_part, rules.guests), F.lit(None).cast("string")), "[&,]")
+    guests = F.coalesce(*map(guest_part, rules.guests), F.lit(None).cast("string"))
+    return _split_names(guests, rf"(?:&|,(?! ?{_SUFFIX}))")
 
 
 def _split_names(text: Column, separator: str) -> Column:
@@ -104,38 +122,46 @@ def _split_names(text: Column, separator: str) -> Column:
     return F.split(tidy, f" ?{separator} ?| (?i:and) ")
 
 
-def _persons(appearances: DataFrame) -> DataFrame:
-    """The person behind each ``key``. The best spelling is from a title, in mixed case, and the commonest."""
+def _slips(key: Column, other: Column) -> Column:
+    """The edit distance, with swapped letters counted once."""
+    same_letters = F.sort_array(F.split(key, "")) == F.sort_array(F.split(other, ""))
+    return let(F.levenshtein(key, other), lambda edits: F.when((edits == 2) & same_letters, 1).otherwise(edits))
+
+
+def _is_typo(key: Column, other: Column, typo_share: float) -> Column:
+    return _slips(key, other) <= typo_share * F.greatest(F.length(key), F.length(other))
+
+
+def _persons(resolved: DataFrame) -> DataFrame:
+    """Each person's episodes and best spelling, which is from a title, in mixed case, and the commonest."""
     name = F.col("written_as")
     is_mixed_case = name.rlike(r"\p{Lu}") & name.rlike(r"\p{Ll}")
     best_first = F.struct(~F.col("in_title"), ~is_mixed_case, -F.col("uses"), name)
     return (
-        appearances.groupBy("key", "written_as")
+        resolved.groupBy("person_id", "written_as")
         .agg(F.count("*").alias("uses"), F.bool_or("in_title").alias("in_title"))
-        .join(_typo_corrections(appearances), "key", "left")
-        .groupBy(F.coalesce("corrected", "key").alias("person_id"))
-        .agg(
-            F.min(best_first).written_as.alias("person_name"),
-            F.sum("uses").alias("episodes"),
-            F.collect_set("key").alias("keys"),
-        )
-        .withColumn("key", F.explode("keys"))
+        .groupBy("person_id")
+        .agg(F.min(best_first).written_as.alias("person_name"), F.sum("uses").alias("episodes"))
     )
 
 
-def _typo_corrections(appearances: DataFrame) -> DataFrame:
-    """Each ``key`` that is one slip of the hand away from a much commoner one, with that as ``corrected``.
+def _typo_corrections(appearances: DataFrame, typo_share: float) -> DataFrame:
+    """Each ``key`` that is a slip of the hand away from a much commoner one, with that as ``corrected``.
 
     Two such keys become equal when at most one letter is left out of each. A key is compared only with
-    the commonest key of each of these shortened forms, so names are never paired with each other.
+    the commonest key of each of these shortened forms, so names are never paired with each other. A
+    correction is given up if it would make two names on any episode the same.
     """
     key, rival = F.col("key"), F.col("rival.key")
     positions = F.sequence(F.lit(1), F.length(key) + 1)
     shortened = F.transform(positions, lambda at: F.xxhash64(F.overlay(key, F.lit(""), at, F.lit(1))))
-    keys = appearances.groupBy("key").agg(F.greatest(F.count_if("in_title"), F.lit(1)).alias("titles"))
-    forms = keys.where(F.length(key).between(*TYPO_LENGTHS)).withColumn("form", F.explode(shortened))
+    keys = appearances.groupBy("key").agg(F.count_if("in_title").alias("titles"))
+    forms = keys.withColumn("form", F.explode(shortened))
     rivals = forms.groupBy("form").agg(F.max(F.struct("titles", "key")).alias("rival"))
-    swaps_letters = F.sort_array(F.split(key, "")) == F.sort_array(F.split(rival, ""))
-    is_rare = F.col("rival.titles") >= MIN_TYPO_RARITY * F.col("titles")
-    typos = forms.join(rivals, "form").where(is_rare & ((F.levenshtein(key, rival, 1) == 1) | swaps_letters))
-    return typos.groupBy("key").agg(F.max("rival").key.alias("corrected"))
+    is_rare = F.col("rival.titles") >= F.greatest(MIN_TYPO_RARITY * F.col("titles"), F.lit(1))
+    typos = forms.join(rivals, "form").where(is_rare & (_slips(key, rival) == 1) & _is_typo(key, rival, typo_share))
+    proposed = typos.groupBy("key").agg(F.max("rival").key.alias("corrected"))
+
+    same_person = Window.partitionBy(*TITLE, F.coalesce("corrected", "key"))
+    applied = join_summary(appearances, proposed, ["key"], "left").withColumn("names", F.count("*").over(same_person))
+    return proposed.join(applied.where(F.col("names") > 1).select("key").distinct(), "key", "left_anti")

@@ -1,10 +1,12 @@
-"""Inspecting a stored cumulative table."""
+"""Inspecting and mending a stored cumulative table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaptide.functions.history import append_entry, history_entry, vanished_entry
 from snaptide.functions.titles import LABELS, title_labels
 from snaptide.operators.catalog.daily import TITLE
+from snaptide.operators.common.groups import join_summary
 from snaptide.settings import TitleRules
 
 
@@ -52,6 +54,45 @@ def unnest_history(state: DataFrame) -> DataFrame:
     )
 
 
+def mend(state: DataFrame) -> DataFrame:
+    """One row for all ``copies`` that differ at most in their histories, with one entry per date, oldest first.
+
+    Of several entries for a date, that with the greatest counters stays. A row without any is ``restored``
+    from its title's other runs as far as its own run date, or else gets a null history. No counter is invented.
+    """
+    keys, day = [name for name in state.columns if name != "video_stats"], F.col("entry.extraction_date")
+    merged = (
+        state.select(*keys, F.posexplode_outer("video_stats").alias("position", "entry"))
+        .groupBy(*keys, day.alias("day"))
+        .agg(
+            F.max(F.when(day.isNotNull(), F.col("entry"))).alias("entry"),
+            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("copies"),
+        )
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("entry")).alias("own"), F.sum("copies").alias("copies"))
+    )
+
+    def is_empty(entries: Column) -> Column:
+        return F.coalesce(F.array_size(entries), F.lit(0)) == 0
+
+    damaged = state.where(is_empty(F.array_compact("video_stats.extraction_date"))).select(*TITLE).distinct()
+    entry = history_entry(F.col("stat_date"), F.col("view_count"), F.col("like_count"))
+    known = unnest_history(join_summary(state, damaged, TITLE, "left_semi")).groupBy(*TITLE)
+    so_far = F.filter("known", lambda one: one.extraction_date <= F.col("run_date"))
+    own, entries = F.col("own"), F.col("entries")
+    closed = F.when(F.col("extraction_date").isNull(), append_entry(entries, vanished_entry())).otherwise(entries)
+    return (
+        join_summary(merged, known.agg(F.sort_array(F.collect_list(entry)).alias("known")), TITLE, "left")
+        .withColumn("entries", F.when(is_empty(own), so_far).otherwise(own))
+        .select(
+            *keys,
+            F.when(~is_empty(entries), closed).alias("video_stats"),
+            "copies",
+            (is_empty(own) & ~is_empty(entries)).alias("restored"),
+        )
+    )
+
+
 def relabel(state: DataFrame, rules: TitleRules = TitleRules()) -> DataFrame:
     """Label every row by ``rules``. The former labels stay as ``old_...``, and ``changed`` compares them."""
     changed = F.greatest(*(~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in LABELS))

@@ -19,7 +19,13 @@ def sightings(items: DataFrame) -> DataFrame:
 
 def combine_sightings(seen: DataFrame) -> DataFrame:
     """One row per video. Neither the order of sightings nor their repetition changes the result."""
-    return seen.groupBy("video_id").agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+    return seen.groupBy("video_id", "shard").agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+
+
+def combine_halves(halves: DataFrame) -> DataFrame:
+    """One row per capture and video, with whether it is ``listed`` and its newest ``detail``, if any."""
+    by_video = halves.groupBy("video_id", "playlist_id", "fetched_at", "capture_date")
+    return by_video.agg(F.bool_or("listed").alias("listed"), F.max("detail").alias("detail"))
 
 
 def current_videos(seen: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

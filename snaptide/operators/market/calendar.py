@@ -1,8 +1,9 @@
 """Trading days."""
 
+import calendar
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptide.functions.clock import is_weekday
@@ -24,6 +25,24 @@ def without_holidays(rows: DataFrame, day: Column, holidays: DataFrame) -> DataF
     return rows.join(closed_dates(holidays), day == F.col("holiday_date"), "left_anti")
 
 
+def with_last_trading_day(rows: DataFrame, day: str, holidays: DataFrame, name: str) -> DataFrame:
+    """Add as ``name`` the latest date up to ``day`` on which the market opens, however long it was closed."""
+
+    def last_weekday(until: Column) -> Column:
+        return F.date_sub(until, F.greatest(F.weekday(until) - calendar.FRIDAY, F.lit(0)))
+
+    # A closure is a run of holidays with only weekends between them. The calendar is small enough for one task.
+    holiday, by_date = F.col("holiday_date"), Window.orderBy("holiday_date")
+    eve = last_weekday(F.date_sub(holiday, 1))
+    closures = holidays.select(holiday).where(is_weekday(holiday)).distinct()
+    closures = closures.withColumn("open_eve", F.when(~F.lag(holiday).over(by_date).eqNullSafe(eve), eve))
+    closures = F.broadcast(closures.select(holiday, F.max("open_eve").over(by_date).alias("last_open")))
+
+    weekday = last_weekday(F.col(day))
+    joined = rows.join(closures, weekday == holiday, "left")
+    return joined.withColumn(name, F.coalesce("last_open", weekday)).drop("holiday_date", "last_open")
+
+
 def on_each_trading_day(rows: DataFrame, first: date, last: date, holidays: DataFrame) -> DataFrame:
     """Repeat every row for each ``trade_date`` from ``first`` to ``last`` on which the market opens."""
     day = F.col("trade_date")

@@ -41,6 +41,11 @@ def tick_order() -> Column:
     return F.struct("datetime", "value")
 
 
+def combine_minute_bars(bars: DataFrame) -> DataFrame:
+    """One bar per symbol and minute, from any number of partial ones."""
+    return bars.groupBy("minute_start", "symbol", "trade_date").agg(*combine_bars())
+
+
 def within_day(*order: str) -> WindowSpec:
     """A symbol's rows of one date in the given order."""
     return Window.partitionBy(*SYMBOL_DAY).orderBy(*order)

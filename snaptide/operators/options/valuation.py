@@ -83,6 +83,22 @@ def price_inversions(files: DataFrame) -> DataFrame:
     )
 
 
+def parity_gaps(files: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Each strike at which both sides have traded, with the index ``forward`` that their last prices imply.
+
+    By put-call parity that is the same at every strike of a download, so their median is the ``consensus``.
+    A strike is ``stale`` if it departs from that by more than the share ``tolerance``: one of its prices
+    stems from an older trade. No index tick is needed.
+    """
+    traded = strike_rows(chain_files(files)).where((F.col("call_ltp") > 0) & (F.col("put_ltp") > 0))
+    forward, consensus = F.col("forward"), F.col("consensus")
+    return (
+        traded.select(*CHAIN, "strike", (F.col("strike") + F.col("call_ltp") - F.col("put_ltp")).alias("forward"))
+        .withColumn("consensus", F.median(forward).over(Window.partitionBy("file_path")))
+        .withColumn("stale", F.abs(forward - consensus) > tolerance * F.abs(consensus) + _PRICE_NOISE)
+    )
+
+
 def volatility_smiles(files: DataFrame, ticks: DataFrame, market: Market = Market()) -> DataFrame:
     """The implied volatility of the out-of-the-money option at each traded strike of each chain.
 

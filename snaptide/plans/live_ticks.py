@@ -1,9 +1,10 @@
 """Delivering polled quotes to the daily files, the tick table, the warehouse and the archive.
 
-Each step adds only what its target lacks, so any of them can be repeated after a stop.
+Polls are logged before anything else is written. If none of a batch is in the log, no file can hold its
+ticks, and they are simply appended. Otherwise, as after a stop, the files of its days are reconciled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snaptide.operators.market.polls import accepted_ticks, failed_loads, assess_polls, loadable_ticks
@@ -28,8 +29,8 @@ def ingest_ticks(
 ) -> None:
     """Log every poll with its outcome, and append its tick to the day's CSV and to the tick table."""
     with materialized(assess_polls(pages, holidays, market, layout)) as polls:
-        log_polls(polls, store)
-        append_to_daily_files(polls, store)
+        all_new = log_polls(polls, store)
+        append_to_daily_files(polls, store, all_new)
         append_to_tick_table(polls, store)
 
 
@@ -53,34 +54,48 @@ def load_warehouse(
         append_to_warehouse(polls, store)
 
 
-def log_polls(polls: DataFrame, store: MarketStore) -> None:
-    """Keep every assessed poll, which gives the rejected ones with their reason."""
-    store.polls.append_new(polls, _POLL)
+def log_polls(polls: DataFrame, store: MarketStore) -> bool:
+    """Keep every assessed poll, which gives the rejected ones with their reason. Returns whether all are new."""
+    logged = store.polls.read_near(polls).where(_in_range(polls)).select(*_POLL)
+    all_new = logged.join(polls, _POLL, "left_semi").isEmpty()
+    store.polls.append(polls if all_new else polls.join(logged, _POLL, "left_anti"))
+    return all_new
 
 
-def append_to_daily_files(polls: DataFrame, store: MarketStore) -> None:
-    """Bring the CSVs of the days of ``polls``, which must be logged, level with the log.
+def append_to_daily_files(polls: DataFrame, store: MarketStore, all_new: bool) -> None:
+    """Add the ticks of logged ``polls`` to their CSVs. Unless they were ``all_new``, bring those level with the log.
 
     The files have no poll id, and equal ticks from different polls all belong there. Only the log
     can tell such a repeat from a retry.
     """
-    store.daily_files.append_missing(_with_file_name(accepted_ticks(store.polls.read_near(polls))))
+    if all_new:
+        store.daily_files.append(_with_file_name(accepted_ticks(polls)))
+    else:
+        store.daily_files.append_missing(_with_file_name(accepted_ticks(store.polls.read_near(polls))))
 
 
 def append_to_tick_table(polls: DataFrame, store: MarketStore) -> None:
     """Add the non-zero ticks of polls that the tick table does not have yet."""
-    store.ticks.append_new(_with_file_name(loadable_ticks(polls)), _POLL)
+    store.ticks.append_new(_with_file_name(loadable_ticks(polls)), _POLL, _in_range(polls))
 
 
 def append_to_warehouse(polls: DataFrame, store: MarketStore) -> None:
     """The same for the warehouse, which calls the price ``index_value``."""
-    store.warehouse.append_new(loadable_ticks(polls).withColumnRenamed("value", "index_value"), _POLL)
+    store.warehouse.append_new(loadable_ticks(polls).withColumnRenamed("value", "index_value"), _POLL, _in_range(polls))
 
 
-def archive_daily_files(polls: DataFrame, store: MarketStore) -> None:
-    """Merge the CSVs of the days of ``polls`` into their archived copies."""
+def archive_daily_files(polls: DataFrame, store: MarketStore, all_new: bool) -> None:
+    """Give the archived copies what ``polls`` added to the CSVs. Unless they were ``all_new``, merge whole days."""
     ticks = _with_file_name(accepted_ticks(polls))
-    store.archive.append_missing(store.daily_files.read_near(ticks), near=ticks)
+    if all_new:
+        store.archive.append(ticks)
+    else:
+        store.archive.append_missing(store.daily_files.read_near(ticks), near=ticks)
+
+
+def _in_range(polls: DataFrame) -> Column:
+    """Polls are numbered as they land, so this condition lets a scan skip the files of earlier batches."""
+    return F.col("poll_id").between(*polls.agg(F.min("poll_id"), F.max("poll_id")).first())
 
 
 def _with_file_name(ticks: DataFrame) -> DataFrame:

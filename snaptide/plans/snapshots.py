@@ -1,18 +1,18 @@
 """Getting daily snapshots into CSV files, their published copies and the staging table."""
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptide.operators.catalog.captures import accepted_snapshots, capture_videos, assess_captures
+from snaptide.functions.clock import instant_at
+from snaptide.operators.catalog.captures import accepted_snapshots, assess_captures, capture_videos
 from snaptide.operators.catalog.daily import CHANNEL_DAY, file_sizes, first_days, to_staging
-from snaptide.operators.common.groups import first_per_group
 from snaptide.plans.stores import CatalogStore
 from snaptide.settings import CaptureWindow
-from snaptide.sources.snapshots import dated_rows, file_records, inspect_files, with_day
-from snaptide.workspace import materialize, materialized
+from snaptide.sources.snapshots import dated_rows, file_records, inspect_all_files, with_day
+from snaptide.workspace import Steps, materialize, materialized
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,12 @@ class Responses:
     pages: DataFrame
     videos: DataFrame
 
+    def on(self, day: date, zone: str) -> "Responses":
+        """The responses of the captures that started on a local date."""
+        start, end = (instant_at(F.lit(day + timedelta(days=later)), time.min, zone) for later in (0, 1))
+        that_day = (F.col("fetched_at") >= start) & (F.col("fetched_at") < end)
+        return Responses(self.channels.where(that_day), self.pages.where(that_day), self.videos.where(that_day))
+
 
 def ingest_snapshots(responses: Responses, store: CatalogStore, window: CaptureWindow = CaptureWindow()) -> list[date]:
     """Turn each accepted capture into its channel's CSV of the day, a published copy and staging rows.
@@ -39,8 +45,7 @@ def ingest_snapshots(responses: Responses, store: CatalogStore, window: CaptureW
         days = sorted(day for (day,) in accepted.select("extraction_date").distinct().collect())
         store.snapshots.replace_partitions(accepted_snapshots(captures, videos))
 
-        # CSV reads empty text as null, but every accepted video has a publish text.
-        files = store.snapshots.read_partitions(days).fillna({"publish_date": ""})
+        files = store.snapshots.read_partitions(days)
         with materialized(files.join(accepted, CHANNEL_DAY, "left_semi")) as saved:
             store.published.replace_partitions(saved)
             stage(saved, store)
@@ -53,15 +58,19 @@ def publish_snapshots(snapshots: DataFrame, store: CatalogStore) -> None:
 
     A day without rows is not among them, so an empty snapshot never replaces anything.
     """
-    store.snapshots.replace_partitions(snapshots)
-    store.published.replace_partitions(snapshots)
+    with materialized(store.snapshots.conform(snapshots)) as rows:
+        store.snapshots.replace_partitions(rows)
+        store.published.replace_partitions(rows)
+
 
+def stage(snapshots: DataFrame, store: CatalogStore, days: DataFrame | None = None) -> None:
+    """Put dated snapshot rows in place of whatever staging holds for their channels and days.
 
-def stage(snapshots: DataFrame, store: CatalogStore) -> None:
-    """Put dated snapshot rows in place of whatever staging holds for their channels and days."""
+    ``days`` may be a cheaper DataFrame that has the same channels and days.
+    """
     source_file = F.col("file_path") if "file_path" in snapshots.columns else F.lit(None)
     rows = to_staging(snapshots).withColumn("source_file", source_file)
-    store.staging.replace_slices(rows, snapshots.select(*CHANNEL_DAY).distinct())
+    store.staging.replace_slices(rows, (snapshots if days is None else days).select(*CHANNEL_DAY).distinct())
 
 
 def stage_rows(rows: DataFrame, store: CatalogStore) -> None:
@@ -74,12 +83,17 @@ def stage_rows(rows: DataFrame, store: CatalogStore) -> None:
 def stage_files(files: DataFrame, store: CatalogStore) -> DataFrame:
     """Stage whole snapshot files, and return the ``first_days`` that they replaced.
 
-    Of several files for one channel and day, the last path wins. Empty, undated and foreign files
-    clear nothing, and are reported under ``rejected_files``.
+    Of several files for one channel and day, the nightly job's own wins, and otherwise the last path. The
+    others are ``superseded``. They and the faulty files load nothing, and are reported under ``rejected_files``.
     """
     fault = F.col("fault")
-    with materialized(inspect_files(files)) as inspected:
-        store.reports.add("rejected_files", inspected.where(fault.isNotNull()).select("file_path", fault))
+    precedence = F.when(~F.col("is_nightly"), F.col("file_path")).desc_nulls_first()
+    is_beaten = F.rank().over(Window.partitionBy(*CHANNEL_DAY).orderBy(precedence)) > 1
+    with Steps() as steps:
+        inspected = steps.write(inspect_all_files(files))
         sound = inspected.where(fault.isNull())
-        stage(file_records(first_per_group(sound, CHANNEL_DAY, [F.desc("file_path")])), store)
+        superseded = sound.select("file_path", F.when(is_beaten, "superseded").alias("fault"))
+        rejected = steps.write(inspected.select("file_path", fault).union(superseded).where(fault.isNotNull()))
+        store.reports.add("rejected_files", rejected)
+        stage(file_records(sound.join(rejected, "file_path", "left_anti")), store, sound)
         return materialize(first_days(sound))

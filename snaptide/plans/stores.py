@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from snaptide import schemas
+from snaptide.operators.catalog.videos import combine_halves, combine_sightings
+from snaptide.operators.market.outages import unite_within_days
+from snaptide.operators.market.series import combine_minute_bars
 from snaptide.sinks.base import Table
+from snaptide.sinks.cumulative import CumulativeTable
 from snaptide.sinks.database import Database, DatabaseTable
-from snaptide.sinks.files import CsvTable, ParquetTable
+from snaptide.sinks.files import Buckets, CsvTable, ParquetTable
+from snaptide.sinks.partials import PartialTable
 from snaptide.sinks.reports import Reports
 from snaptide.sources.snapshots import HEADINGS
 
@@ -15,7 +20,6 @@ _STAGING = (
     "channel_id string, extraction_date date, title string, publish_date string, "
     "duration_in_seconds double, view_count bigint, like_count bigint, source_file string"
 )
-_PUBLISHING_ORDER = ("channel_id", "publish_date")
 _ITEM_POSITION = "fetched_at: timestamp, response_id: bigint, item_no: int"
 _VIDEOS = (
     f"video_id string, earliest struct<{_ITEM_POSITION}, title: string>, "
@@ -26,7 +30,7 @@ _INVALID_ITEMS = (
     "response_id bigint, item_no int, video_id string, title string, publish_date string, "
     "duration_text string, category string, view_count bigint, like_count bigint, capture_date date"
 )
-_CAPTURE_VIDEOS = (
+_MATCHES = (
     "playlist_id string, fetched_at timestamp, video_id string, listed boolean, "
     "detail struct<response_id: bigint, item_no: int, title: string, view_count: bigint, like_count: bigint>, "
     "capture_date date"
@@ -46,11 +50,11 @@ _FAILED_LOADS = "poll_id bigint, symbol string, poll_date date, failure string"
 _TIMED_PRICE = "struct<datetime: timestamp_ntz, value: double>"
 _MINUTE_BARS = (
     f"symbol string, minute_start timestamp_ntz, first {_TIMED_PRICE}, high double, low double, "
-    f"last {_TIMED_PRICE}, ticks bigint, batch_id bigint, trade_date date"
+    f"last {_TIMED_PRICE}, ticks bigint, trade_date date"
 )
 _OUTAGES = (
     "symbol string, started_at timestamp, ended_at timestamp, failed_polls bigint, timeouts bigint, "
-    "throttled bigint, batch_id bigint, shard int"
+    "throttled bigint, quiet_until timestamp, utc_date date"
 )
 DATED_TICKS = f"{schemas.TICKS}, trade_date date"
 _COUNTED_TICKS = f"{DATED_TICKS}, copies bigint"
@@ -68,7 +72,7 @@ _BAD_CHAIN_LINES = "file_path string, line_no int, expiry date, line string, fau
 class Store:
     """A root folder with tables and reports.
 
-    Tables without a stable date are cut into ``shards`` by a hash of their key. That number must stay
+    Tables of channels or videos are cut into ``shards`` by a hash of that key. That number must stay
     the same for the life of a store.
     """
 
@@ -89,14 +93,13 @@ class CatalogStore(Store):
         super().__init__(spark, root, shards)
         self.snapshots = self._snapshot_files(f"{root}/snapshots")
         self.published = self._snapshot_files(published or f"{root}/published")
-        self.staging = self._table("staging", _STAGING, "extraction_date")
-        # Cumulative rows arrive evenly spread by title, and their histories are too heavy to shuffle again.
-        self.cumulative = ParquetTable(
-            spark, f"{root}/cumulative", schemas.CUMULATIVE, ["run_date"], _PUBLISHING_ORDER, rebalance=False
-        )
-        self.videos = self._table("videos", _VIDEOS, "shard")
+        by_channel = Buckets("channel_id", shards)
+        self.staging = ParquetTable(spark, f"{root}/staging", _STAGING, ["extraction_date"], buckets=by_channel)
+        self.cumulative = CumulativeTable(spark, f"{root}/cumulative", by_channel)
+        self.set_aside = self._table("cumulative_set_aside", schemas.CUMULATIVE, "run_date")
+        self.videos = PartialTable(spark, f"{root}/videos", _VIDEOS, "shard", combine_sightings)
         self.invalid_items = self._table("invalid_items", _INVALID_ITEMS, "capture_date")
-        self.capture_videos = self._table("capture_videos", _CAPTURE_VIDEOS, "capture_date")
+        self.capture_videos = PartialTable(spark, f"{root}/capture_videos", _MATCHES, "capture_date", combine_halves)
         self.title_sketches = self._table("title_sketches", _SKETCHES, "extraction_date")
 
     def _snapshot_files(self, path: str) -> CsvTable:
@@ -105,7 +108,7 @@ class CatalogStore(Store):
 
 
 class MarketStore(Store):
-    """The tick tables. Daily files are archived to ``archive``, such as a bucket.
+    """The tick tables. Daily files are written to ``daily_files``, and archived to ``archive``, such as a bucket.
 
     The tick table lies in ``database`` and the warehouse table in ``warehouse``, where these are given.
     """
@@ -117,11 +120,11 @@ class MarketStore(Store):
         archive: str | None = None,
         database: Database | None = None,
         warehouse: Database | None = None,
-        shards: int = 8,
+        daily_files: str | None = None,
     ):
-        super().__init__(spark, root, shards)
+        super().__init__(spark, root)
         self.polls = self._table("polls", _POLLS, "poll_date")
-        self.daily_files = self._tick_files(f"{root}/daily_files")
+        self.daily_files = self._tick_files(daily_files or f"{root}/daily_files")
         self.archive = self._tick_files(archive or f"{root}/archive")
         self.ticks = self._table_in(database, "ticks", _TICK_TABLE)
         self.warehouse = self._table_in(warehouse, "warehouse_ticks", _WAREHOUSE)
@@ -131,8 +134,8 @@ class MarketStore(Store):
         self.clean_ticks = self._table("clean_ticks", _COUNTED_TICKS, "trade_date", ["symbol", "datetime"])
         self.quarantine = self._table("tick_quarantine", f"{_COUNTED_TICKS}, verdict string", "trade_date")
         self.distinct_ticks = self._table("distinct_ticks", DATED_TICKS, "trade_date")
-        self.minute_bars = self._table("minute_bars", _MINUTE_BARS, "trade_date")
-        self.outages = self._table("outages", _OUTAGES, "shard")
+        self.minute_bars = PartialTable(spark, f"{root}/minute_bars", _MINUTE_BARS, "trade_date", combine_minute_bars)
+        self.outages = PartialTable(spark, f"{root}/outages", _OUTAGES, "utc_date", unite_within_days)
 
     def _tick_files(self, path: str) -> CsvTable:
         return CsvTable(self.spark, path, schemas.TICK_FILE_ROWS, ["file_name", "symbol"], ["datetime"])

@@ -17,10 +17,6 @@ def upsert_videos(responses: DataFrame, store: CatalogStore, zone: str = LOCAL_Z
 
     An older item never overwrites a newer one. Items that are invalid or have no id are set aside.
     """
-
-    def with_shard(videos: DataFrame) -> DataFrame:
-        return videos.withColumn("shard", shard_of("video_id", store.shards))
-
     is_usable = F.col("is_valid") & F.col("video_id").isNotNull()
     dated = video_items(responses).drop("tags").withColumn("capture_date", local_date(F.col("fetched_at"), zone))
     with materialized(dated) as items:
@@ -28,4 +24,4 @@ def upsert_videos(responses: DataFrame, store: CatalogStore, zone: str = LOCAL_Z
         usable = items.where(is_usable)
         for (day,) in sorted(usable.select("capture_date").distinct().collect()):
             seen = sightings(usable.where(F.col("capture_date") == day))
-            store.videos.merge(with_shard(seen), lambda rows: with_shard(combine_sightings(rows)))
+            store.videos.add(seen.withColumn("shard", shard_of("video_id", store.shards)), batch=day.isoformat())

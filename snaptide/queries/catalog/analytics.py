@@ -86,6 +86,11 @@ def guest_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_guests(load(spark, data_dir, "snapshot_rows"), load(spark, data_dir, "catalog_state"))
 
 
+def guest_credit_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persons behind the credits that editors typed, with typos merged and namesakes on one episode kept apart."""
+    return resolve_guests(load(spark, data_dir, "snapshot_rows"), load(spark, data_dir, "guest_labels"))
+
+
 def episode_type_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience and length of each kind of episode, per channel and overall."""
     return audience.episode_rollup(snapshots(spark, data_dir))
@@ -117,7 +122,7 @@ def view_gain_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2
     """The views that each title is expected to gain in the week after a cutoff. The error is reported."""
     forecasts = forecast_gains(snapshots(spark, data_dir), cutoff)
     empty_store(spark).reports.add_figures("view_gain_errors", gain_errors(forecasts))
-    return forecasts
+    return forecasts.drop("trained")
 
 
 def category_classifier(spark: SparkSession, data_dir: str, new_year: int = 2025) -> DataFrame:

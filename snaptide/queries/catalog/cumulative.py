@@ -6,16 +6,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snaptide.filesystem import make_folder
 from snaptide.functions.parsing import file_date
 from snaptide.functions.titles import LABELS
 from snaptide.operators.catalog import cumulative, state
 from snaptide.operators.catalog.daily import CHANNEL_DAY, TITLE, TITLE_DAY, to_staging
-from snaptide.operators.common.groups import join_summary, join_with_nulls
-from snaptide.plans.cumulative import advance, backfill, refresh_labels, repair, run_daily
-from snaptide.plans.snapshots import stage
+from snaptide.operators.common.groups import join_summary, join_with_nulls, with_row_numbers
+from snaptide.plans.cumulative import advance, backfill, mend_table, refresh_labels, repair, replay_folder, run_daily
+from snaptide.plans.snapshots import ingest_snapshots, stage
 from snaptide.plans.stores import CatalogStore
 from snaptide.queries.catalog._inputs import NEXT_RUN_DATE, empty_store, responses, snapshots, store_with_state
+from snaptide.sinks.folders import write_files
 from snaptide.sources.datasets import load
+from snaptide.sources.snapshots import rows_of_day
 from snaptide.streaming.catalog import start_snapshot_ingest
 from snaptide.streaming.replay import replay
 
@@ -51,6 +54,16 @@ def late_snapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return _readable(store.cumulative.read().join(starts, "channel_id").where(F.col("run_date") >= F.col("start_date")))
 
 
+def catalog_folder_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cumulative table after one folder with nightly and late snapshots has been replayed onto it."""
+    nightly, store = empty_store(spark), store_with_state(spark, data_dir)
+    make_folder(spark, nightly.snapshots.path)
+    ingest_snapshots(responses(spark, data_dir), nightly)
+    write_files(load(spark, data_dir, "snapshot_files"), nightly.root, F.col("file_path"), F.col("content"))
+    replay_folder(nightly.root, store)
+    return _readable(store.cumulative.read())
+
+
 def snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative table after all snapshots have arrived as a stream, with their days out of order."""
     store = empty_store(spark)
@@ -81,7 +94,8 @@ def previous_snapshot_date(spark: SparkSession, data_dir: str, run_date: date =
     """The stored day that each channel's merge builds on, or the day before if it has none."""
     stored = load(spark, data_dir, "catalog_state")
     previous_date = F.coalesce("extraction_date", F.lit(run_date - timedelta(days=1)))
-    channels = stored.select("channel_id").distinct()
+    today = rows_of_day(load(spark, data_dir, "snapshot_rows"), run_date)
+    channels = stored.select("channel_id").union(today.select("channel_id")).distinct()
     found = channels.join(cumulative.previous_days(stored, run_date), "channel_id", "left")
     return found.select("channel_id", previous_date.alias("previous_date"))
 
@@ -108,6 +122,13 @@ def cumulative_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.audit(load(spark, data_dir, "catalog_state"))
 
 
+def cumulative_state_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored cumulative table after doubled rows are removed and histories are put in order or restored."""
+    store = store_with_state(spark, data_dir)
+    findings = mend_table(store).drop("video_stats")
+    return join_with_nulls(_readable(store.cumulative.read()), findings, cumulative.COLUMNS[:-1])
+
+
 def history_unnest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored histories as one row of counters per title and day."""
     return state.unnest_history(load(spark, data_dir, "catalog_state"))
@@ -119,19 +140,25 @@ def stored_label_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_labels(store)
     keys = ["channel_id", "run_date", "title", "history_length"]
     stored = store.cumulative.read().withColumn("history_length", F.array_size("video_stats"))
-    rows = join_with_nulls(store.reports.read("former_labels"), stored.select(*keys, *LABELS).distinct(), keys)
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        """Equal rows told apart, so that each stored row meets one reported row."""
+        return with_row_numbers(rows.withColumn("lot", F.rand()), keys, ["lot"], "copy_no").drop("lot")
+
+    former = numbered(store.reports.read("former_labels"))
+    rows = join_with_nulls(numbered(stored.select(*keys, *LABELS)), former, [*keys, "copy_no"], "left")
     return rows.select("channel_id", "run_date", "title", "old_guest_name", *LABELS, "changed", "history_length")
 
 
 def _advanced_store(spark: SparkSession, data_dir: str, run_date: date) -> CatalogStore:
     store = store_with_state(spark, data_dir)
-    stage(snapshots(spark, data_dir).where(F.col("extraction_date") == run_date), store)
+    stage(rows_of_day(load(spark, data_dir, "snapshot_rows"), run_date), store)
     advance(store, run_date)
     return store
 
 
 def _preview(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    today = to_staging(snapshots(spark, data_dir)).where(F.col("extraction_date") == run_date)
+    today = to_staging(rows_of_day(load(spark, data_dir, "snapshot_rows"), run_date))
     stored = load(spark, data_dir, "catalog_state")
     bases = cumulative.previous_days(stored, run_date).join(today.select("channel_id").distinct(), "channel_id")
     return _readable(cumulative.merge_day(today, stored.join(bases, CHANNEL_DAY, "left_semi"), run_date))

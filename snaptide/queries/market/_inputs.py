@@ -19,6 +19,6 @@ def assessed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_polls(*pages_and_holidays(spark, data_dir))
 
 
-def empty_store(spark: SparkSession, database: Database | None = None) -> MarketStore:
+def empty_store(spark: SparkSession, database: Database | None = None, daily_files: str | None = None) -> MarketStore:
     """A new store."""
-    return MarketStore(spark, new_folder(spark, "market"), database=database)
+    return MarketStore(spark, new_folder(spark, "market"), database=database, daily_files=daily_files)

@@ -85,4 +85,4 @@ def volatility_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(
     """Each day's volatility from a cutoff on, beside a forecast from earlier days. The error is reported."""
     forecasts = forecast_volatility(load(spark, data_dir, "ticks"), cutoff)
     empty_store(spark).reports.add_figures("volatility_errors", volatility_errors(forecasts))
-    return forecasts.drop("previous_vol")
+    return forecasts.drop("previous_vol", "trained")

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from snaptide.operators.market import files, quality
 from snaptide.plans import tick_history
+from snaptide.plans.live_ticks import ingest_ticks
 from snaptide.plans.stores import MarketStore
-from snaptide.queries.market._inputs import empty_store
+from snaptide.queries.market._inputs import empty_store, pages_and_holidays
 from snaptide.sinks.database import Database
+from snaptide.sinks.folders import write_files
 from snaptide.sources import tick_files
 from snaptide.sources.datasets import load
 from snaptide.streaming.replay import replay
@@ -20,6 +22,8 @@ from snaptide.streaming.ticks import start_distinct_ticks
 # The days on which the live load was down.
 BACKFILL_FILES = tuple(tick_files.weekday_file_names(date(2025, 2, 3), date(2025, 2, 13)))
 
+DAYS_TO_CLOSE = (date(2025, 1, 14), date(2025, 1, 31))
+
 _FILE_ROW = ("symbol", "file_name", "datetime", "value")
 
 
@@ -87,6 +91,23 @@ def tick_archive_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.archive.read().groupBy(*_FILE_ROW).agg(F.count("*").alias("copies"))
 
 
+def tick_day_close(spark: SparkSession, data_dir: str, days: Sequence[date] = DAYS_TO_CLOSE) -> DataFrame:
+    """How often the archive and the tick table hold each row, after days are closed from the poller's folder."""
+    poller = empty_store(spark)
+    ingest_ticks(*pages_and_holidays(spark, data_dir), poller)
+    folder, lines = poller.daily_files.path, load(spark, data_dir, "tick_lines")
+    write_files(lines, folder, F.concat_ws("/", *files.FILE), F.concat("line", F.lit("\n")))
+
+    store = _store_with_archive(spark, data_dir, daily_files=folder)
+    for day in days:
+        tick_history.close_day(day, store)
+    archived, loaded = (table.read().select(*_FILE_ROW) for table in (store.archive, store.ticks))
+    both = archived.withColumn("is_loaded", F.lit(False)).unionByName(loaded.withColumn("is_loaded", F.lit(True)))
+    return both.groupBy(*_FILE_ROW).agg(
+        F.count_if(~F.col("is_loaded")).alias("archived_copies"), F.count_if("is_loaded").alias("loaded_copies")
+    )
+
+
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each local file, its archived copy and the tick table disagree."""
     return files.reconcile(*(load(spark, data_dir, name) for name in ("tick_lines", "tick_archive", "ticks")))
@@ -146,7 +167,7 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.spikes(load(spark, data_dir, "ticks"))
 
 
-def _store_with_archive(spark: SparkSession, data_dir: str) -> MarketStore:
-    store = empty_store(spark)
+def _store_with_archive(spark: SparkSession, data_dir: str, daily_files: str | None = None) -> MarketStore:
+    store = empty_store(spark, daily_files=daily_files)
     store.archive.append(load(spark, data_dir, "tick_archive"))
     return store

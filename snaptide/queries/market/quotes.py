@@ -10,13 +10,13 @@ from snaptide.functions.parsing import file_date
 from snaptide.functions.quotes import is_stale
 from snaptide.operators.market import polls
 from snaptide.operators.market.calendar import without_holidays
-from snaptide.operators.market.layouts import new_layouts, recover_quotes
+from snaptide.operators.market.layouts import LAYOUT, new_layouts, recover_quotes
 from snaptide.plans import live_ticks
 from snaptide.queries.market._inputs import empty_store, assessed_polls, pages_and_holidays
 from snaptide.settings import Market
 from snaptide.sinks.database import Database
 from snaptide.sources.datasets import load
-from snaptide.streaming.quotes import start_outage_watch, start_tick_fanout, start_tick_ingest
+from snaptide.streaming.quotes import current_outages, start_outage_watch, start_tick_fanout, start_tick_ingest
 from snaptide.streaming.replay import replay
 from snaptide.workspace import materialize, materialized
 
@@ -41,12 +41,12 @@ def quote_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes recovered from pages that lack the known elements, and since when their layout is seen."""
-    recovered = materialize(recover_quotes(load(spark, data_dir, "quote_pages")))
-    layouts = new_layouts(recovered).select(
-        "price_class", "time_class", F.col("first_seen").alias("layout_since"), F.col("pages").alias("layout_pages")
-    )
-    with_layout = recovered.join(layouts, ["price_class", "time_class"], "left")
-    return with_layout.select(*recovered.columns, "layout_since", "layout_pages")
+    return _recovered(load(spark, data_dir, "quote_pages"))
+
+
+def redesign_quote_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same while the site rolls out lasting layouts, with nested divs, spans, tables and daily classes."""
+    return _recovered(load(spark, data_dir, "redesign_pages"))
 
 
 def quote_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,7 @@ def csv_daily_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily CSVs of the accepted ticks as they read back, zero prices included."""
     store = empty_store(spark)
     with materialized(assessed_polls(spark, data_dir)) as assessed:
-        live_ticks.log_polls(assessed, store)
-        live_ticks.append_to_daily_files(assessed, store)
+        live_ticks.append_to_daily_files(assessed, store, all_new=live_ticks.log_polls(assessed, store))
     return store.daily_files.read()
 
 
@@ -121,7 +120,8 @@ def tick_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after the live ticks have been added."""
     store = empty_store(spark)
-    live_ticks.append_to_warehouse(assessed_polls(spark, data_dir), store)
+    with materialized(assessed_polls(spark, data_dir)) as assessed:
+        live_ticks.append_to_warehouse(assessed, store)
     return store.warehouse.read()
 
 
@@ -163,4 +163,10 @@ def stream_outage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages into which failed polls are grouped while they arrive as a stream."""
     store = empty_store(spark)
     replay({"quote_pages": load(spark, data_dir, "quote_pages")}, partial(start_outage_watch, store=store))
-    return store.outages.read().drop("batch_id", "shard")
+    return current_outages(store)
+
+
+def _recovered(pages: DataFrame) -> DataFrame:
+    recovered = materialize(recover_quotes(pages))
+    layouts = new_layouts(recovered).withColumnsRenamed({"first_seen": "layout_since", "pages": "layout_pages"})
+    return recovered.join(layouts, LAYOUT, "left").select(*recovered.columns, "layout_since", "layout_pages")

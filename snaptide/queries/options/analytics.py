@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snaptide.operators.options import positions, valuation
+from snaptide.operators.options.settlement import settle_options
 from snaptide.sources.datasets import load
 
 
@@ -34,3 +35,13 @@ def atm_straddle_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def implied_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility that each out-of-the-money price implies: the smile of every download."""
     return valuation.volatility_smiles(load(spark, data_dir, "option_files"), load(spark, data_dir, "ticks"))
+
+
+def option_expiry_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each option paid at the index's close on expiry, beside its last price of each day before."""
+    return settle_options(*(load(spark, data_dir, name) for name in ("option_files", "ticks", "market_holidays")))
+
+
+def stale_option_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which strikes of thinly traded chains break put-call parity, because a last price is out of date."""
+    return valuation.parity_gaps(load(spark, data_dir, "thin_option_files"))

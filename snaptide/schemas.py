@@ -34,6 +34,8 @@ TICK_LINES = "symbol string, file_name string, line string"
 
 TICK_FILE_ROWS = "symbol string, file_name string, datetime timestamp_ntz, value double"
 
+GUEST_LABELS = "label_id bigint, channel_id string, title string, guest_name string"
+
 HOLIDAYS = "holiday_date date, holiday_name string"
 
 DATASETS = {
@@ -49,4 +51,7 @@ DATASETS = {
     "tick_archive": TICK_FILE_ROWS,
     "option_files": WHOLE_FILES,
     "market_holidays": HOLIDAYS,
+    "guest_labels": GUEST_LABELS,
+    "redesign_pages": QUOTE_PAGES,
+    "thin_option_files": WHOLE_FILES,
 }

@@ -1,8 +1,10 @@
 """The business rules that jobs take as parameters, with their usual values as defaults."""
 
 import calendar
+import json
 from dataclasses import dataclass
 from datetime import time
+from typing import Self
 
 LOCAL_ZONE = "Asia/Kolkata"
 
@@ -34,6 +36,19 @@ class TitleRules:
     mma_episode: FlagRule = FlagRule(("Cage Show",), ("Watch Party",))
     toon_episode: FlagRule = FlagRule((), ("Studio Toon",))
 
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """Rules from a JSON object with any of these fields, in which each rule is an object of its own fields."""
+
+        def read(name: str, value: object) -> object:
+            if name == "guests":
+                return tuple(GuestRule(**rule) for rule in value)
+            if name == "no_guest":
+                return value
+            return FlagRule(**{key: tuple(part) if isinstance(part, list) else part for key, part in value.items()})
+
+        return cls(**{name: read(name, value) for name, value in json.loads(text).items()})
+
 
 @dataclass(frozen=True)
 class CaptureWindow:

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snaptide.operators.common.bags import bag_difference
@@ -37,10 +37,14 @@ class Table(ABC):
     def append(self, rows: DataFrame) -> None:
         """Add all of ``rows``, whether or not they are stored already."""
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose non-null ``keys`` are not stored yet. A key must always fall in one partition."""
+    def append_new(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> None:
+        """Add the rows whose non-null ``keys`` are not stored yet. A key must always fall in one partition.
+
+        ``among`` may be a condition that all their keys meet, which lets the scan skip other stored rows.
+        """
         if self.exists():
-            rows = rows.join(self.read_near(rows).select(*keys), list(keys), "left_anti")
+            stored = self.read_near(rows) if among is None else self.read_near(rows).where(among)
+            rows = rows.join(stored.select(*keys), list(keys), "left_anti")
         self.append(rows)
 
     def append_missing(self, rows: DataFrame, near: DataFrame | None = None) -> None:

@@ -1,11 +1,11 @@
 """Relational tables reached through JDBC."""
 
 import secrets
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Self
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +19,7 @@ from snaptide.workspace import own_local_folder
 DATABASE_SETTING = "spark.snaptide.database.url"
 
 _MAX_LOAD_ATTEMPTS = 3
+_SLICES = 1024
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ class Database:
 class DatabaseTable(Table):
     """A table that executors write and read in parallel, divided by the date column ``day``.
 
-    It has one more column than its schema: ``load_id`` tells which write stored a row.
+    It has two more columns than its schema. ``load_id`` tells which write stored a row, and ``slice_no``
+    deals the rows of a day evenly to the connections that read it.
     """
 
     spark: SparkSession
@@ -79,20 +81,22 @@ class DatabaseTable(Table):
         return self.read_near(self._scan(f"(SELECT DISTINCT {self._quoted(self.day)} FROM {self.name}) stored"))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        days = [self.read_day(day) for (day,) in sorted(rows.select(self.day).distinct().collect())]
-        return reduce(DataFrame.union, days, self.empty()).coalesce(self.database.connections)
+        return self.read_days([day for (day,) in rows.select(self.day).distinct().collect()])
 
-    def read_day(self, day: date) -> DataFrame:
-        """One date's rows. The date is a bound parameter, and the database applies the filter."""
-        query = "SELECT * FROM {stored} WHERE IDENTIFIER(:column) = :day"
-        return self.spark.sql(query, args={"column": self.day, "day": day}, stored=self._whole_table)
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The rows of some dates, in one parallel scan. Each date is a bound parameter that the database applies."""
+        if not days:
+            return self.empty()
+        bound = {f"day_{number}": day for number, day in enumerate(days)}
+        query = "SELECT * FROM {stored} WHERE IDENTIFIER(:column) IN (:" + ", :".join(bound) + ")"
+        return self.spark.sql(query, args={"column": self.day, **bound}, stored=self._whole_table)
 
     def append(self, rows: DataFrame) -> None:
         is_new = not self.exists()
         self._load_exactly_once(self.conform(rows))
         if is_new and self.database.has_indexes:
             index = f"{self.name.rpartition('.')[2]}_by_day"
-            self._execute(f"CREATE INDEX {index} ON {self.name} ({self._quoted(self.day)})")
+            self._execute(f"CREATE INDEX {index} ON {self.name} ({self._quoted(self.day)}, {self._quoted('slice_no')})")
 
     def _load_exactly_once(self, rows: DataFrame) -> None:
         """Insert ``rows`` in parallel.
@@ -123,7 +127,9 @@ class DatabaseTable(Table):
         options = {"batchsize": str(self.database.batch_size)}
         if texts:
             options["createTableColumnTypes"] = ", ".join(f"{name} {self.database.text_type}" for name in texts)
-        writer = rows.repartition(self.database.connections).sortWithinPartitions(self.day).write.options(**options)
+        dealt = rows.repartition(self.database.connections).sortWithinPartitions(self.day)
+        slice_no = (F.monotonically_increasing_id() % _SLICES).cast("int")
+        writer = dealt.withColumn("slice_no", slice_no).write.options(**options)
         writer.jdbc(self.database.url, self.name, "append", dict(self.database.properties))
 
     def _count_where(self, condition: str) -> int:
@@ -134,13 +140,14 @@ class DatabaseTable(Table):
         with self._connection() as connection, closing(connection.createStatement()) as statement:
             statement.executeUpdate(sql)
 
-    def _scan(self, relation: str) -> DataFrame:
-        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=self.database.batch_size)
+    def _scan(self, relation: str, **options: object) -> DataFrame:
+        reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=self.database.batch_size, **options)
         return reader.jdbc(self.database.url, relation, properties=dict(self.database.properties))
 
     @cached_property
     def _whole_table(self) -> DataFrame:
-        return self.conform(self._scan(self.name))
+        slices = {"partitionColumn": "slice_no", "lowerBound": 0, "upperBound": _SLICES}
+        return self.conform(self._scan(self.name, numPartitions=self.database.connections, **slices))
 
     def _quoted(self, column: str) -> str:
         return f"{self._quote}{column}{self._quote}"

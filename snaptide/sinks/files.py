@@ -19,7 +19,6 @@ MAX_LISTED_PARTITIONS = 10_000
 
 # A few partitions whose values need no escaping are opened by name, without listing the whole table.
 _MAX_NAMED_PARTITIONS = 32
-_PLAIN_VALUE = re.compile(r"[\w .()-]+", re.ASCII)
 
 # Small files take their time to open rather than to fill, so even a small write is worth all cores.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
@@ -34,13 +33,22 @@ def shard_of(key: str, shards: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(shards)).cast("int")
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A last level of ``count`` folders, by a hash of the column ``key``. Readers don't see it as a column."""
+
+    key: str
+    count: int
+
+
 @dataclass
 class FileTable(Table):
     """A folder with one level of subfolders for each column of ``partition_by``, which is never null.
 
     Reads are narrowed by the first of these columns: a date, or something as coarse. Writes only ever
     replace whole partitions, and only once their new files are complete. With ``rebalance``, rows are
-    shuffled so that a small partition gets one file and a large one is split among many tasks.
+    shuffled so that a small partition gets one file and a large one is split among many tasks. With
+    ``buckets``, work on one key neither reads nor rewrites the other buckets of its partitions.
     """
 
     spark: SparkSession
@@ -49,30 +57,43 @@ class FileTable(Table):
     partition_by: Sequence[str]
     sort_by: Sequence[str] = ()
     rebalance: bool = True
+    buckets: Buckets | None = None
 
     def __post_init__(self) -> None:
         if re.search(r"[\\{}\[\]*?]", self.path):
             raise ValueError(f"Spark would read {self.path} as a pattern. Choose a path without wildcards.")
 
     def exists(self) -> bool:
-        return filesystem.exists(self.spark, self._folder("*"))
+        return filesystem.exists(self.spark, self.folder("*"))
 
     def read(self) -> DataFrame:
-        return self._scan(["*"])
+        return self._scan({"*": "*"})
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        touched = rows.select(self.partition_by[0]).distinct()
-        values = [value for (value,) in touched.limit(MAX_LISTED_PARTITIONS + 1).collect()]
-        if len(values) > MAX_LISTED_PARTITIONS:
-            return join_summary(self.read(), touched, touched.columns, "left_semi").select(*self.schema.names)
-        return self.read_partitions(values)
+        first = self.partition_by[0]
+        touched = rows.groupBy(first).agg(F.collect_set(self._bucket() if self.buckets else F.lit(0)))
+        found = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
+        if len(found) > MAX_LISTED_PARTITIONS:
+            return join_summary(self.read(), touched, [first], "left_semi").select(*self.schema.names)
+        return self._read({value: "{" + ",".join(map(str, buckets)) + "}" for value, buckets in found})
 
     def read_partitions(self, values: Sequence[object]) -> DataFrame:
         """The rows that have one of ``values`` in the first partition column."""
-        names = sorted(set(map(str, values)))
-        if len(names) <= _MAX_NAMED_PARTITIONS and all(map(_PLAIN_VALUE.fullmatch, names)):
-            return self._scan(names)
-        return self.read().where(F.col(self.partition_by[0]).isin(list(values)))
+        return self._read(dict.fromkeys(values, "*"))
+
+    def read_from(self, first: object, rows: DataFrame) -> DataFrame:
+        """The partitions from the date ``first`` on, as far as they lie in the buckets of ``rows``."""
+        buckets = ",".join(str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect())
+        names = (name.partition("=")[2] for name in filesystem.file_sizes(self.spark, self.folder("*")))
+        return self._scan({name: f"{{{buckets}}}" for name in names if buckets and name >= str(first)})
+
+    def folder(self, name: object) -> str:
+        """The folder for one value of the first partition column."""
+        return f"{self.path}/{self.partition_by[0]}={name}"
+
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small bucket is written by one task and a large one by many."""
+        return rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").drop("bucket")
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
@@ -81,16 +102,15 @@ class FileTable(Table):
         """Replace the partitions that ``rows`` has anything for, and leave the others alone."""
         self._write(rows, "overwrite")
 
-    def replace_slices(self, rows: DataFrame, slices: DataFrame, partitions: Sequence[object] | None = None) -> None:
+    def replace_slices(self, rows: DataFrame, slices: DataFrame) -> None:
         """Put ``rows`` in place of the stored rows that match a row of ``slices``.
 
         A slice is part of a partition, such as one channel of a day. ``slices`` lists those that
-        ``rows`` has, which the caller usually knows without computing ``rows``. If the caller knows
-        their ``partitions`` too, these need not be looked up.
+        ``rows`` has, which the caller usually knows without computing ``rows``.
         """
         if self.exists():
-            stored = self.read_near(slices) if partitions is None else self.read_partitions(partitions)
-            rows = self.conform(rows).unionByName(join_summary(stored, slices, slices.columns, "left_anti"))
+            neighbours = join_summary(self.read_near(slices), slices, slices.columns, "left_anti")
+            rows = self.conform(rows).unionByName(neighbours)
         self.replace_partitions(rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -99,12 +119,31 @@ class FileTable(Table):
             rows = self.conform(rows).unionByName(self.read_near(rows))
         self.replace_partitions(combine(rows))
 
-    def _folder(self, name: object) -> str:
-        return f"{self.path}/{self.partition_by[0]}={name}"
+    def _bucket(self) -> Column:
+        return shard_of(self.buckets.key, self.buckets.count)
+
+    def _check_buckets(self) -> None:
+        """With another number of buckets, keys would be looked for in the wrong folders."""
+        if self.buckets and not filesystem.exists(self.spark, self._bucket_marker()) and self.exists():
+            raise ValueError(f"{self.path} was not written with {self.buckets.count} buckets.")
+
+    def _bucket_marker(self) -> str:
+        return f"{self.path}/_{self.buckets.count}_buckets"
+
+    def _read(self, buckets_by_value: Mapping[object, str]) -> DataFrame:
+        names = {str(value): buckets for value, buckets in buckets_by_value.items()}
+        if (self.buckets or len(names) <= _MAX_NAMED_PARTITIONS) and all(map(filesystem.is_plain_name, names)):
+            return self._scan(names)
+        return self.read().where(F.col(self.partition_by[0]).isin(list(buckets_by_value)))
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
+    def _scan(self, buckets_by_name: Mapping[str, str]) -> DataFrame:
+        """The rows in the folders and buckets that these patterns match."""
+        self._check_buckets()
         deeper_levels = "".join(f"/{column}=*" for column in self.partition_by[1:])
-        patterns = (self._folder(name) + deeper_levels for name in names)
+        patterns = (
+            self.folder(name) + deeper_levels + (f"/bucket={buckets}" if self.buckets else "")
+            for name, buckets in sorted(buckets_by_name.items())
+        )
         folders = [pattern for pattern in patterns if filesystem.exists(self.spark, pattern)]
         if not folders:
             return self.empty()
@@ -115,11 +154,15 @@ class FileTable(Table):
         return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts}).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        rows = self.conform(rows)
+        rows, levels = self.conform(rows), list(self.partition_by)
+        if self.buckets:
+            self._check_buckets()
+            filesystem.make_folder(self.spark, self._bucket_marker())
+            rows, levels = rows.withColumn("bucket", self._bucket()), [*levels, "bucket"]
         if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        arranged = self._encode(rows).sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = arranged.write.mode(mode).partitionBy(*self.partition_by).options(**filesystem.write_options())
+            rows = rows.hint("rebalance", *levels)
+        arranged = self._encode(rows).sortWithinPartitions(*levels, *self.sort_by)
+        writer = arranged.write.mode(mode).partitionBy(*levels).options(**filesystem.write_options())
         with unless_set(rows.sparkSession, _SMALL_TASKS):
             self._save(writer.option("partitionOverwriteMode", "dynamic"))
 
@@ -142,7 +185,7 @@ class ParquetTable(FileTable):
         left_over = self.read().select(column).subtract(rows.select(column).distinct()).collect()
         self.replace_partitions(rows)
         for (day,) in left_over:
-            self.empty().drop(column).write.mode("overwrite").parquet(self._folder(day))
+            self.empty().drop(column).write.mode("overwrite").parquet(self.folder(day))
 
     def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         return reader.schema(self.schema).parquet(*folders)

@@ -9,7 +9,9 @@ _DOCUMENT_KEYS = {
     "video_responses": "response_id",
     "snapshot_files": "file_path",
     "quote_pages": "poll_id",
+    "redesign_pages": "poll_id",
     "option_files": "file_path",
+    "thin_option_files": "file_path",
 }
 
 

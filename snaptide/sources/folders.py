@@ -1,16 +1,25 @@
-"""Scans of the folders that collectors write to. They give the same columns as the Parquet datasets."""
+"""Scans of the folders that collectors and jobs write to. They give the same columns as the Parquet datasets.
+
+A collector writes a day as one file, at ``KEY/NAME``. A job of this library writes it as a folder of parts,
+at ``column=DAY/column=KEY/part-...``. Readers accept both, side by side.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from snaptide.filesystem import resolve
+from snaptide import filesystem
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 # By default a stream skips a file that lands with a modification time a week behind the newest.
 _ANY_FILE_AGE = "36500d"
 
+# The folder name that Spark gives an empty text.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def folder_reader(spark: SparkSession, stream: bool) -> DataFrameReader | DataStreamReader:
     """A reader of the files anywhere below a folder: those that are there, or a stream of those that appear."""
@@ -21,36 +30,72 @@ def folder_reader(spark: SparkSession, stream: bool) -> DataFrameReader | DataSt
 def read_whole_files(spark: SparkSession, landing: str, folder: str, stream: bool = False) -> DataFrame:
     """Every UTF-8 file below ``landing/folder`` as one row, with its path relative to ``landing``.
 
-    Spark does not list files that have no bytes, or whose names start with a dot or an underscore.
+    Spark scans no file without bytes. A batch takes those from the listing, with a null ``modified_at``; a
+    stream lacks them. Names that start with a dot or an underscore are hidden from both.
     """
-    files = folder_reader(spark, stream).format("binaryFile").schema(_BINARY_FILES).load(f"{landing}/{folder}")
-    return files.select(
-        _relative_path(spark, landing).alias("file_path"),
+    scan = folder_reader(spark, stream).format("binaryFile").schema(_BINARY_FILES).load(f"{landing}/{folder}")
+    files = scan.select(
+        _relative(F.col("_metadata.file_path"), spark, landing).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("content"),
     )
+    if stream:
+        return files
+    empty = _listing(scan, landing).join(files, "file_path", "left_anti").withColumn("content", F.lit(""))
+    return files.unionByName(empty, allowMissingColumns=True)
 
 
-def read_tick_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the daily tick files at ``folder/SYMBOL/NAME``. Large files are split among tasks."""
-    lines = with_location(spark.read.text(folder, recursiveFileLookup=True), folder, "symbol")
-    return lines.select("symbol", "file_name", F.col("value").alias("line"))
+class TickFolder:
+    """The daily tick files in ``folder``, or only those with one of ``file_names``. No others are then opened."""
 
+    def __init__(self, spark: SparkSession, folder: str, file_names: Sequence[str] | None = None):
+        self._folder, self._file_names, paths = folder, file_names, [folder]
+        if file_names is not None and all(map(filesystem.is_plain_name, file_names)):
+            patterns = [f"{folder}/{place}{name}" for name in sorted(set(file_names)) for place in ("*/", "file_name=")]
+            paths = [pattern for pattern in patterns if filesystem.exists(spark, pattern)]
+        self._scan = spark.read.text(paths, recursiveFileLookup=True)
 
-def with_location(scanned: DataFrame, folder: str, key: str) -> DataFrame:
-    """Keep the rows read from files at ``folder/KEY/NAME``, and add ``key`` and ``file_name``."""
-    return (
-        scanned.withColumn("path", F.split(_relative_path(scanned.sparkSession, folder), "/"))
-        .where(F.size("path") == 2)
-        .withColumns({key: F.get("path", 0), "file_name": F.get("path", 1)})
-        .drop("path")
-    )
+    def lines(self) -> DataFrame:
+        """``symbol``, ``file_name`` and ``line``. Large files are split among tasks."""
+        path = _relative(F.col("_metadata.file_path"), self._scan.sparkSession, self._folder)
+        located = self._locate(self._scan.select(path.alias("file_path"), F.col("value").alias("line")))
+        return located.where(F.col("symbol").isNotNull()).select("symbol", "file_name", "line")
+
+    def files(self) -> DataFrame:
+        """Each ``file_path``, also of empty files. ``symbol`` and ``file_name`` are null if it fits neither layout."""
+        return self._locate(_listing(self._scan, self._folder))
+
+    def _locate(self, rows: DataFrame) -> DataFrame:
+        path = F.split("file_path", "/")
+        parts = partition_values(F.col("file_path"), "file_name", "symbol")
+        located = rows.withColumns(
+            {
+                "symbol": F.when(F.size(path) == 2, F.get(path, 0)).otherwise(parts["symbol"]),
+                "file_name": F.when(F.size(path) == 2, F.get(path, 1)).otherwise(parts["file_name"]),
+            }
+        )
+        if self._file_names is None:
+            return located
+        return located.where(F.col("file_name").isNull() | F.col("file_name").isin(list(self._file_names)))
 
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
-    """The path below ``root`` of the file that a row was read from."""
-    file_system, path = resolve(spark, root)
+def partition_values(path: Column, *names: str) -> dict[str, Column]:
+    """The values in a path like ``name=VALUE/.../part-...``, as they were before Spark escaped them, or nulls."""
+    pattern = r"\A" + "".join(f"{name}=([^/]+)/" for name in names) + r"part-[^/]+\z"
+    values = {name: _unescape(F.regexp_extract(path, pattern, group)) for group, name in enumerate(names, 1)}
+    return {name: F.when(value == _EMPTY_VALUE, "").when(value != "", value) for name, value in values.items()}
+
+
+def _listing(scan: DataFrame, root: str) -> DataFrame:
+    return filesystem.input_files(scan).select(_relative(F.col("uri"), scan.sparkSession, root).alias("file_path"))
+
+
+def _relative(uri: Column, spark: SparkSession, root: str) -> Column:
+    file_system, path = filesystem.resolve(spark, root)
     depth = file_system.makeQualified(path).depth()
-    below = F.regexp_replace("_metadata.file_path", rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/", "")
-    # The path is a URI, in which a plus sign does not stand for a space.
-    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+    return _unescape(F.regexp_replace(uri, rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/", ""))
+
+
+def _unescape(text: Column) -> Column:
+    # In a path, a plus sign does not stand for a space.
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

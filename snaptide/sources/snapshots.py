@@ -1,14 +1,14 @@
 """Daily snapshot CSVs: one record per video, with the day only in the file's name."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from snaptide import schemas
 from snaptide.functions.delimited import cell_at, csv_cells, csv_records
-from snaptide.functions.parsing import decimal_number, file_date, whole_number
+from snaptide.functions.parsing import calendar_date, decimal_number, file_date, whole_number
 from snaptide.functions.reuse import compute_once
-from snaptide.sources.folders import folder_reader, with_location
+from snaptide.sources.folders import partition_values
 
 # The columns of a snapshot file in their order, with the heading that each has there.
 HEADINGS = {
@@ -34,45 +34,50 @@ def dated_rows(rows: DataFrame) -> DataFrame:
     return with_day(rows).where(F.col("extraction_date").isNotNull())
 
 
-def read_snapshot_rows(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """The records of the files at ``folder/CHANNEL/NAME``, read one by one so that a file may be of any size.
+def rows_of_day(rows: DataFrame, day: date) -> DataFrame:
+    """The ``dated_rows`` of one day. The test of the file's name comes first, so that the scan can apply it."""
+    return dated_rows(rows.where(F.col("file_name").contains(day.isoformat()))).where(F.col("extraction_date") == day)
+
+
+def locate_files(files: DataFrame) -> DataFrame:
+    """Add the ``channel_id`` and ``extraction_date`` in each path, and whether the file ``is_nightly``.
 
-    This is the reader for a trusted folder: a file under another header fails the job.
-    ``inspect_files`` sets such files aside instead.
+    A delivered file lies at ``snapshots/CHANNEL/NAME``, and a nightly one is a part of what the ingest
+    wrote for a channel and day. Any other has no channel.
     """
-    fields = StructType.fromDDL(schemas.SNAPSHOT_RECORD)
-    schema = StructType([StructField(HEADINGS[field.name], field.dataType) for field in fields])
-    reader = folder_reader(spark, stream).schema(schema)
-    records = reader.csv(folder, header=True, enforceSchema=False, multiLine=True, escape='"')
-    columns = [F.col(heading).alias(name) for name, heading in HEADINGS.items()]
-    return with_location(records, folder, "channel_id").select("channel_id", "file_name", *columns)
+    path = F.regexp_extract("file_path", r"(?s)\Asnapshots/(.*)", 1)
+    nightly, names = partition_values(path, "extraction_date", "channel_id"), F.split(path, "/")
+    is_delivered = path.rlike(r"\A[^/]+/[^/]+\z")
+    day = F.when(is_delivered, file_date(F.get(names, 1))).otherwise(calendar_date(nightly["extraction_date"]))
+    channel = F.when(is_delivered, F.get(names, 0)).otherwise(nightly["channel_id"])
+    return files.withColumns({"channel_id": channel, "extraction_date": day, "is_nightly": ~is_delivered})
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Split each whole file at ``snapshots/CHANNEL/NAME`` into ``records``, and name its ``fault``.
+    """Split each whole file that belongs to a channel into ``records``, and name its ``fault``.
 
     The fault is ``no_records``, ``wrong_header``, ``undated`` or null. A file under a wrong header
     has no records; an undated one keeps them.
     """
-    path = F.split("file_path", "/")
-    located = files.where(F.col("file_path").rlike(r"\Asnapshots/[^/]+/[^/]+\z")).select(
-        "file_path",
-        F.get(path, 1).alias("channel_id"),
-        file_date(F.get(path, 2)).alias("extraction_date"),
-        "content",
-    )
+    return inspect_all_files(files).where(F.col("channel_id").isNotNull()).drop("is_nightly")
+
+
+def inspect_all_files(files: DataFrame) -> DataFrame:
+    """Like ``inspect_files``, with ``is_nightly`` and also the files in other folders, which are ``misplaced``."""
+    located = locate_files(files)
     written = F.col("written")
     has_header = csv_cells(written[0]) == F.lit(list(HEADINGS.values()))
     records = F.when(has_header, F.array_remove(F.slice(written, 2, F.size(written)), "")).otherwise(F.array())
     fault = (
-        F.when(~has_header & (F.col("content") != ""), "wrong_header")
+        F.when(F.col("channel_id").isNull(), "misplaced")
+        .when(~has_header & (F.col("content") != ""), "wrong_header")
         .when(F.size("records") == 0, "no_records")
         .when(F.col("extraction_date").isNull(), "undated")
     )
     return (
         compute_once(located, written=csv_records(F.col("content")))
         .withColumn("records", records)
-        .select("file_path", "channel_id", "extraction_date", "records", fault.alias("fault"))
+        .select("file_path", "channel_id", "extraction_date", "is_nightly", "records", fault.alias("fault"))
     )
 
 

@@ -19,10 +19,15 @@ def daily_file_name(day: Column) -> Column:
     return F.concat(F.lit(_FILE_PREFIX), day.cast("string"), F.lit(_FILE_SUFFIX))
 
 
+def file_name_of(day: date) -> str:
+    """The same for one given day."""
+    return f"{_FILE_PREFIX}{day.isoformat()}{_FILE_SUFFIX}"
+
+
 def weekday_file_names(first: date, last: date) -> list[str]:
     """The names of the tick files for Monday to Friday from ``first`` to ``last``."""
     days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    return [f"{_FILE_PREFIX}{day.isoformat()}{_FILE_SUFFIX}" for day in days if day.weekday() < 5]
+    return [file_name_of(day) for day in days if day.weekday() < 5]
 
 
 def assess_lines(lines: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from snaptide.functions.clock import local_date
 from snaptide.operators.catalog.captures import CAPTURE
 from snaptide.operators.catalog.daily import first_days
-from snaptide.plans.cumulative import rebuild_from
+from snaptide.plans.cumulative import rebuild_from, repair
 from snaptide.plans.snapshots import stage
 from snaptide.plans.stores import CatalogStore
 from snaptide.settings import LOCAL_ZONE, TitleRules
+from snaptide.sources.folders import read_whole_files
 from snaptide.sources.responses import listed_videos, video_items
-from snaptide.sources.snapshots import dated_rows
+from snaptide.sources.snapshots import dated_rows, inspect_all_files
 from snaptide.streaming.runner import Progress, start
 from snaptide.workspace import materialized
 
@@ -22,11 +23,11 @@ def start_snapshot_ingest(
 ) -> StreamingQuery:
     """Stage arriving snapshots, and rebuild their channels from the earliest day that arrived.
 
-    That is one new day when snapshots come in order, and a repair of the later ones when they do not.
+    A day that comes in order is merged with one stored day; one that comes late repairs those after it.
     The rows of one channel and day must arrive together.
     """
 
-    def advance(snapshots: DataFrame, _batch_id: int) -> None:
+    def advance(snapshots: DataFrame, _name: str) -> None:
         stage(snapshots, store)
         with materialized(first_days(snapshots)) as starts:
             rebuild_from(starts, store, rules)
@@ -34,26 +35,32 @@ def start_snapshot_ingest(
     return start(dated_rows(rows).drop("tags", "category"), advance, progress)
 
 
+def start_folder_watch(
+    landing: str, store: CatalogStore, progress: Progress, rules: TitleRules = TitleRules()
+) -> StreamingQuery:
+    """The same for the files that appear below ``landing/snapshots``, by the rules of ``stage_files``.
+
+    A file that comes in a later batch replaces its day. Files without bytes never reach a stream, so they are
+    reported each time it starts.
+    """
+    present = read_whole_files(store.spark, landing, "snapshots")
+    empty = inspect_all_files(present.where(F.col("modified_at").isNull()).withColumn("content", F.lit("")))
+    store.reports.add("rejected_files", empty.select("file_path", "fault"))
+    arriving = read_whole_files(store.spark, landing, "snapshots", stream=True)
+    return start(arriving, lambda files, _name: repair(files, store, rules), progress)
+
+
 def start_capture_match(
     pages: DataFrame, details: DataFrame, store: CatalogStore, progress: Progress, zone: str = LOCAL_ZONE
 ) -> StreamingQuery:
     """Collect listed ids and valid items per capture. Whichever comes first waits in the table for the other."""
     keys = ("video_id", *CAPTURE)
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, "capture_date").agg(
-            F.bool_or("listed").alias("listed"), F.max("detail").alias("detail")
-        )
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        with materialized(batch) as arrived:
-            store.capture_videos.merge(arrived, combine)
-
     detail = F.struct("response_id", "item_no", "title", "view_count", "like_count").alias("detail")
     listed = listed_videos(pages).select(*keys, F.lit(True).alias("listed"))
     described = video_items(details).where("is_valid").select(*keys, F.lit(False).alias("listed"), detail)
     both = listed.unionByName(described, allowMissingColumns=True).where(F.col("video_id").isNotNull())
-    return start(both.withColumn("capture_date", local_date(F.col("fetched_at"), zone)), update, progress)
+    dated = both.withColumn("capture_date", local_date(F.col("fetched_at"), zone))
+    return start(dated, store.capture_videos.add, progress)
 
 
 def matched_videos(store: CatalogStore) -> DataFrame:

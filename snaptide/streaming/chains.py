@@ -18,7 +18,7 @@ def start_latest_quotes(files: DataFrame, store: OptionStore, progress: Progress
     def newest(quotes: DataFrame) -> DataFrame:
         return first_per_group(quotes, OPTION, [F.desc("modified_at"), F.desc("file_path")])
 
-    def update(quotes: DataFrame, _batch_id: int) -> None:
+    def update(quotes: DataFrame, _name: str) -> None:
         with materialized(newest(quotes)) as arrived:
             store.latest_quotes.merge(arrived, newest)
 

@@ -1,21 +1,16 @@
 """Streaming jobs over landed quote pages."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from snaptide.functions.clock import SECOND, floor_div
-from snaptide.operators.market.polls import HTTP_OK, assess_polls
+from snaptide.operators.market.outages import failure_spells, unite_across_days
+from snaptide.operators.market.polls import assess_polls
 from snaptide.plans import live_ticks
 from snaptide.plans.stores import MarketStore
 from snaptide.settings import Market, PageLayout
-from snaptide.sinks.files import shard_of
-from snaptide.streaming.runner import Progress, add_once, start
+from snaptide.streaming.runner import Progress, start
 from snaptide.workspace import materialized
 
-_HTTP_TOO_MANY_REQUESTS = 429
-_OUTAGE_COUNTS = ("failed_polls", "timeouts", "throttled")
-
 
 def start_tick_ingest(
     pages: DataFrame,
@@ -27,7 +22,7 @@ def start_tick_ingest(
 ) -> StreamingQuery:
     """Log every poll with its outcome, and append the non-zero ticks to the tick table."""
 
-    def deliver(batch: DataFrame, _batch_id: int) -> None:
+    def deliver(batch: DataFrame, _name: str) -> None:
         with materialized(batch.distinct()) as polls:
             live_ticks.log_polls(polls, store)
             live_ticks.append_to_tick_table(polls, store)
@@ -45,12 +40,12 @@ def start_tick_fanout(
 ) -> StreamingQuery:
     """Deliver each tick to the day's CSV, then to the warehouse, then to the archive."""
 
-    def deliver(batch: DataFrame, _batch_id: int) -> None:
+    def deliver(batch: DataFrame, _name: str) -> None:
         with materialized(batch.distinct()) as polls:
-            live_ticks.log_polls(polls, store)
-            live_ticks.append_to_daily_files(polls, store)
+            all_new = live_ticks.log_polls(polls, store)
+            live_ticks.append_to_daily_files(polls, store, all_new)
             live_ticks.append_to_warehouse(polls, store)
-            live_ticks.archive_daily_files(polls, store)
+            live_ticks.archive_daily_files(polls, store, all_new)
 
     return start(assess_polls(pages, holidays, market, layout), deliver, progress)
 
@@ -62,36 +57,13 @@ def start_outage_watch(
 
     A late poll can extend an outage or unite two.
     """
-    quiet, status = quiet_seconds * SECOND, F.col("status_code")
-
-    def update(failures: DataFrame, batch_id: int) -> None:
-        # Failures within one quiet period belong together, so the clock bounds what a symbol's window sees.
-        spells = failures.groupBy("symbol", "shard", floor_div(F.unix_micros("fetched_at"), quiet).alias("period")).agg(
-            F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            F.count("*").alias("failed_polls"),
-            F.count_if(status.isNull()).alias("timeouts"),
-            F.count_if(status == _HTTP_TOO_MANY_REQUESTS).alias("throttled"),
-        )
-        add_once(store.outages, spells.drop("period"), batch_id, lambda rows: _unite(rows, quiet))
-
-    failed = pages.where(~status.eqNullSafe(HTTP_OK))
-    shard = shard_of("symbol", store.shards).alias("shard")
-    return start(failed.select("symbol", shard, "fetched_at", status), update, progress)
-
-
-def _unite(spells: DataFrame, quiet: int) -> DataFrame:
-    """Join the spells of failure that overlap or are less than ``quiet`` microseconds apart."""
-    in_order = Window.partitionBy("symbol").orderBy("started_at", "ended_at")
-    last_failure = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens_outage = F.unix_micros("started_at") - F.unix_micros(last_failure) >= quiet
-    return (
-        spells.withColumn("opens_outage", opens_outage)
-        .withColumn("outage_no", F.count_if("opens_outage").over(in_order))
-        .groupBy("symbol", "shard", "outage_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            *(F.sum(name).alias(name) for name in _OUTAGE_COUNTS),
-        )
-    )
+
+    def update(polls: DataFrame, name: str) -> None:
+        store.outages.add(failure_spells(polls, quiet_seconds), name)
+
+    return start(pages.select("symbol", "fetched_at", "status_code"), update, progress)
+
+
+def current_outages(store: MarketStore) -> DataFrame:
+    """The outages among all polls that have arrived, open ones included."""
+    return unite_across_days(store.outages.read())

@@ -4,13 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snaptide import schemas
-from snaptide.sinks.files import FileTable
 from snaptide.sources.folders import folder_reader
 
+_STREAM_ID = "sql.streaming.queryId"
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -32,23 +32,19 @@ def read_landing(spark: SparkSession, folder: str, dataset: str, files_per_batch
     return reader.parquet(folder)
 
 
-def start(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], progress: Progress) -> StreamingQuery:
-    """Call ``apply_batch`` for each micro-batch. After a stop, the last one may be passed again."""
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress.checkpoint)
-    if progress.interval:
-        return writer.trigger(processingTime=progress.interval).start()
-    return writer.trigger(availableNow=True).start()
+def start(stream: DataFrame, apply_batch: Callable[[DataFrame, str], None], progress: Progress) -> StreamingQuery:
+    """Call ``apply_batch`` with each micro-batch and its name. After a stop, the last one may be passed again.
 
+    Batch numbers start at 0 under every new checkpoint, so the name also has the id that belongs to that.
+    """
 
-def add_once(table: FileTable, updates: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge a batch's ``updates`` into a table of counts, where a second application would count twice.
+    def apply_named(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty(_STREAM_ID)
+        if not stream_id:
+            raise RuntimeError("Spark did not tell which stream this batch belongs to.")
+        apply_batch(batch, f"{stream_id}/{number}")
 
-    Every partition records the ``batch_id`` that last wrote it, so a repeated batch adds nothing to
-    the partitions that it had reached before the stop.
-    """
-    if table.exists():
-        stored = table.read_near(updates)
-        # At most one row per date or shard.
-        reached = F.broadcast(stored.where(F.col("batch_id") == batch_id).select(*table.partition_by).distinct())
-        updates = updates.join(reached, list(table.partition_by), "left_anti").unionByName(stored.drop("batch_id"))
-    table.replace_partitions(combine(updates).withColumn("batch_id", F.lit(batch_id)))
+    writer = stream.writeStream.foreachBatch(apply_named).option("checkpointLocation", progress.checkpoint)
+    if progress.interval:
+        return writer.trigger(processingTime=progress.interval).start()
+    return writer.trigger(availableNow=True).start()

@@ -5,20 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snaptide.functions.clock import minute_number, minute_start
-from snaptide.operators.market.series import combine_bars, session_ticks, tick_order, with_trade_date
+from snaptide.operators.market.series import session_ticks, tick_order, with_trade_date
 from snaptide.plans.stores import MarketStore
 from snaptide.settings import Market
-from snaptide.streaming.runner import Progress, add_once, start
+from snaptide.streaming.runner import Progress, start
 
 
 def start_minute_bars(
     ticks: DataFrame, store: MarketStore, progress: Progress, market: Market = Market()
 ) -> StreamingQuery:
     """Maintain one-minute bars. A bar keeps the times of its open and close, so that late ticks correct it."""
-
-    def combine(bars: DataFrame) -> DataFrame:
-        return bars.groupBy("minute_start", "symbol", "trade_date").agg(*combine_bars())
-
     one_tick_bars = with_trade_date(session_ticks(ticks, market)).select(
         "symbol",
         "trade_date",
@@ -29,13 +25,13 @@ def start_minute_bars(
         tick_order().alias("last"),
         F.lit(1).alias("ticks"),
     )
-    return start(one_tick_bars, lambda bars, batch_id: add_once(store.minute_bars, bars, batch_id, combine), progress)
+    return start(one_tick_bars, store.minute_bars.add, progress)
 
 
 def start_distinct_ticks(ticks: DataFrame, store: MarketStore, progress: Progress) -> StreamingQuery:
     """Append each symbol, time and value the first time that it is seen, however late a repeat comes."""
 
-    def append_unseen(batch: DataFrame, _batch_id: int) -> None:
+    def append_unseen(batch: DataFrame, _name: str) -> None:
         store.distinct_ticks.append_new(with_trade_date(batch.distinct()), batch.columns)
 
     return start(ticks.select("datetime", "symbol", "value"), append_unseen, progress)

@@ -68,6 +68,23 @@ def stopped_at(target: object, method: str) -> Iterator[None]:
             yield
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt the rows in some files for a while, so that a job fails if it reads them, and require that they stay.
+
+    The footers of Parquet files are left intact.
+    """
+    originals = {path: path.read_bytes() for path in files}
+    assert originals
+    for path, content in originals.items():
+        footer = int.from_bytes(content[-8:-4], "little") + 8 if path.suffix == ".parquet" else 0
+        path.write_bytes(b"?" * (len(content) - footer) + content[len(content) - footer :])
+    yield
+    for path, content in originals.items():
+        assert path.exists(), f"{path} was rewritten"
+        path.write_bytes(content)
+
+
 def in_parallel(check: Callable[[str], None], names: Iterable[str]) -> None:
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(check, names))

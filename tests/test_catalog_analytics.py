@@ -12,7 +12,7 @@ from snaptide.operators.catalog.captures import walk_pages
 from snaptide.operators.catalog.guests import resolve_guests
 from snaptide.operators.catalog.tags import best_partners
 from snaptide.sources.datasets import load
-from tests.support import QUERIES, assert_near_quantiles, assert_same_rows, frame, sql_rows, tuples
+from tests.support import QUERIES, assert_near_quantiles, assert_same_rows, frame, sql_rows, tuples, write_datasets
 
 
 def test_distinct_titles_are_within_five_percent(spark, any_dir):
@@ -107,3 +107,46 @@ def test_every_numbered_episode_with_a_guest_gets_a_person(spark, data_dir):
     names = [name for (name,) in resolved.select("person_name").distinct().collect()]
     assert all(re.fullmatch(r"\w+ \w+(-\w+)?", name) for name in names)
     assert len({name.casefold() for name in names}) == len(names)
+
+
+def test_namesakes_suffixes_unnumbered_episodes_and_names_of_any_length(spark):
+    # All names are made up for the test.
+    long_name = "Maria " * 20 + "Stone"
+    regulars = ["Tom Archer", "Bo Lund", long_name]
+    episodes = {
+        **{f"Studio Talk #{n} - Tom Archer, Bo Lund & {long_name}": regulars for n in range(5)},
+        "Studio Talk #7 - Tom Archer and Tim Archer": ["Tom Archer", "Tim Archer"],
+        "Studio Talk #8 - Tim Archer": ["Tim Archer"],
+        f"Studio Talk #9 - Bo Lnud & {long_name}s": ["Bo Lund", long_name],
+        "Studio Talk #10 - Al Brown, Jr.": ["Al Brown, Jr."],
+        "Studio Talk - Eve North": ["Eve North", "Eva North", "Eve North, Jr."],
+    }
+    credits = [("Studio Talk - Eve North", "North, Eve and Eva North & Eve North, Jr.")]
+    credits += [("Studio Talk #10 - Al Brown, Jr.", "Al Brown")]
+    rows = frame(spark, "channel_id string, title string", [("c", title) for title in episodes])
+    labels = frame(spark, schemas.GUEST_LABELS, [(0, "c", *credit) for credit in credits])
+
+    appearances = Counter(name for names in episodes.values() for name in names)
+    expected = [(title, name, appearances[name]) for title, names in episodes.items() for name in names]
+    assert_same_rows(resolve_guests(rows, labels).select("title", "person_name", "episodes"), expected)
+
+
+def test_typed_credits_mostly_resolve_to_the_persons_of_titles_and_never_twice(spark, data_dir):
+    found = QUERIES["guest_credit_resolution"](spark, str(data_dir)).collect()
+    assert len({(row.channel_id, row.title, row.person_id) for row in found}) == len(found)
+    named = {(row.channel_id, row.title) for row in found if row.in_title}
+    credited = [row.in_title for row in found if row.in_label and (row.channel_id, row.title) in named]
+    assert sum(credited) >= 0.9 * len(credited) > 0
+
+
+def test_listing_order_and_the_previous_date_of_a_channel_without_state(spark, tmp_path):
+    listed = [("b", 6, "only", "2020"), ("a", 5, "vanished", "2001"), ("a", 6, "undated", None)]
+    listed += [("a", 6, "later", "2025-01-02T18:00:01Z"), ("a", 6, "sooner", "2025-01-02T18:00:00Z")]
+    rows = [(name, f"video_data_2025-01-0{day}.csv", *rest, *[None] * 5) for name, day, *rest in listed]
+    state = [("a", "old", *[None] * 6, date(2024, 12, 1), None, date(2024, 12, 1))]
+    data_dir = str(write_datasets(tmp_path, {"snapshot_rows": rows, "catalog_state": state}))
+
+    titles = [row.title for row in QUERIES["order_by_publish"](spark, data_dir).collect()]
+    assert titles == ["sooner", "later", "undated", "vanished", "only"]
+    previous = QUERIES["previous_snapshot_date"](spark, data_dir)
+    assert_same_rows(previous, [("a", date(2024, 12, 1)), ("b", date(2025, 1, 5))])

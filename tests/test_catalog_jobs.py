@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from snaptide import schemas
+from snaptide.functions.titles import title_labels
 from snaptide.operators.catalog.cumulative import COLUMNS, with_history_text
-from snaptide.plans.cumulative import advance, backfill, refresh_labels, repair, run_daily
+from snaptide.plans.cumulative import advance, backfill, mend_table, refresh_labels, repair, run_daily
 from snaptide.plans.snapshots import Responses, ingest_snapshots, stage_rows
 from snaptide.plans.stores import CatalogStore
 from snaptide.plans.videos import upsert_videos
+from snaptide.settings import TitleRules
 from snaptide.sources.datasets import load
 from tests.samples import channel_body, page_body, snapshot_csv, video_body, video_item
-from tests.support import QUERIES, assert_same_rows, frame, instant, sql_rows, stopped_at, tuples
+from tests.support import QUERIES, assert_same_rows, frame, instant, sql_rows, stopped_at, tuples, unreadable
 
 
 @pytest.fixture
@@ -86,10 +88,19 @@ def test_backfill_equals_merging_day_by_day(spark, store, tmp_path, awkward_dir)
     assert_same_rows(undated, [("video_data_latest.csv",), ("video_data_2025-02-30.csv",)])
 
 
-def merge_in_python(state, staged, labels):
-    """The rows that merging the staged channels and days into ``state`` writes, worked out row by row."""
+def precedence(staged_row):
+    *_, published, duration, views, likes = staged_row
+    return published is None, published or "", *((value is None, -(value or 0)) for value in (views, likes, duration))
+
+
+def merge_in_python(spark, data_dir, staged):
+    """The rows that merging the staged days into the stored state writes, and the final table, row by row."""
+    state = with_history_text(load(spark, str(data_dir), "catalog_state")).toArrow().to_pylist()
+    titles = frame(spark, "title string", {(None,), *((row[2],) for row in staged)})
+    labelled = titles.withColumns(title_labels(F.col("title"), TitleRules()))
+    labels = {row["title"]: row for row in labelled.toArrow().to_pylist()}
     snapshots = defaultdict(dict)
-    for row in sorted(staged, key=lambda row: (row[3], -row[5], -row[6], -row[4])):
+    for row in sorted(staged, key=precedence):
         snapshots[row[1], row[0]].setdefault(row[2], row[3:])
 
     written = []
@@ -105,28 +116,105 @@ def merge_in_python(state, staged, labels):
         for old, new in pairs:
             row = old | {"channel_id": channel, "run_date": run_date, "extraction_date": new and run_date}
             row |= {} if row["title"] in known else labels[row["title"]]
-            if new and row["publish_date"] is None and re.match(r"\d{4}-(?!02-30)", new[0]):
+            if new and row["publish_date"] is None and re.match(r"\d{4}-(?!02-30)", new[0] or ""):
                 row["publish_date"] = date.fromisoformat(new[0][:10])
-            if new and row["duration_in_seconds"] is None:
+            if new and row["duration_in_seconds"] is None and new[1] is not None:
                 row["duration_in_seconds"] = round(new[1])
-            entry = f"{run_date}:{new[2]}:{new[3]}" if new else "::"
+            entry = f"{run_date}:{new[2]}:{new[3]}".replace("None", "") if new else "::"
             merged.append(row | {"history": "|".join(filter(None, [old.get("history"), entry]))})
         state = [row for row in state if (row["channel_id"], row["run_date"]) != (channel, run_date)] + merged
         written += merged
-    return written
+    return written, state
 
 
 def test_nightly_job_equals_a_row_by_row_merge(spark, any_dir):
-    state = with_history_text(load(spark, str(any_dir), "catalog_state")).toArrow().to_pylist()
-    names = ("guest_name", "main_episode", "mma_episode", "toon_episode")
-    labels = {title: dict(zip(names, values)) for title, *values in sql_rows(any_dir, "_labels")}
-    expected = merge_in_python(state, sql_rows(any_dir, "snapshot_ingest"), labels)
-
+    expected, _ = merge_in_python(spark, any_dir, sql_rows(any_dir, "snapshot_ingest"))
     result = QUERIES["catalog_daily_run"](spark, str(any_dir))
     assert expected
     assert_same_rows(result, [[row[name] for name in result.columns] for row in expected])
 
 
+def test_folder_replay_equals_a_row_by_row_merge(spark, any_dir):
+    nightly = sql_rows(any_dir, "snapshot_ingest")
+    nightly_days = {row[:2] for row in nightly}
+    late = [row[:-1] for row in sql_rows(any_dir, "partition_replace") if row[:2] not in nightly_days]
+    _, expected = merge_in_python(spark, any_dir, nightly + late)
+    result = QUERIES["catalog_folder_replay"](spark, str(any_dir))
+    assert_same_rows(result, [[row[name] for name in result.columns] for row in expected])
+
+
+def stored_row(channel, listed_on, guest="By hand", history=None):
+    history = [(listed_on, 1, 1)] if history is None else history
+    return channel, "A", guest, None, None, True, False, False, listed_on, history, listed_on
+
+
+def late_file(spark, channel, number, views):
+    content = snapshot_csv([("A", None, 1.0, None, None, views, 1)])
+    return frame(spark, schemas.WHOLE_FILES, [(f"snapshots/{channel}/video_data_{day(number)}.csv", None, content)])
+
+
+def test_repairing_with_an_identical_file_keeps_stored_histories_and_labels(spark, store):
+    store.cumulative.append(frame(spark, schemas.CUMULATIVE, [stored_row("c", day(5))]))
+    stage_rows(snapshot_rows(spark, [("c", 6, "A", None, 1.0, 3)]), store)
+    advance(store, day(6))
+    merged = tuples(store.cumulative.read())
+    repair(late_file(spark, "c", 6, 3), store)
+
+    assert_same_rows(store.cumulative.read(), merged)
+    newest = with_history_text(store.cumulative.read_partitions([day(6)]))
+    assert_same_rows(newest.select("guest_name", "history"), [("By hand", "2025-01-05:1:1|2025-01-06:3:1")])
+
+
+def test_a_merge_opens_only_previous_days_and_bridges_months_and_a_stopped_run(spark, store, tmp_path):
+    state = [stored_row("gone", date(2024, 3, 1)), *(stored_row("c", day(number)) for number in (1, 2, 3))]
+    store.cumulative.append(frame(spark, schemas.CUMULATIVE, state))
+    stage_rows(snapshot_rows(spark, [(name, n, "A", None, 1.0, n) for name in ("c", "gone") for n in (5, 6)]), store)
+    with stopped_at(store.cumulative, "replace_partitions"):
+        advance(store, day(5))
+    for older in tmp_path.glob("store/cumulative/run_date=2025-01-0[12]/*/*"):
+        older.write_text("Deliberately corrupted: not even the footer may be read.")
+    advance(store, day(6))
+
+    newest = with_history_text(store.cumulative.read_partitions([day(6)])).select("channel_id", "history")
+    assert_same_rows(newest, [("c", "2025-01-03:1:1|2025-01-06:6:1"), ("gone", "2024-03-01:1:1|2025-01-06:6:1")])
+
+
+def test_a_repair_reads_one_previous_day_and_leaves_other_buckets_alone(spark, store, tmp_path):
+    backfill(snapshot_rows(spark, [(name, n, "A", None, 1.0, n) for name in "cd" for n in (4, 5, 6, 8)]), store)
+    own_run = frame(spark, "channel_id string, run_date date", [("c", day(6))])
+    (own_file,) = store.cumulative.read_near(own_run).inputFiles()
+    own_bucket = own_file.split("/")[-2]
+    others = [path for path in tmp_path.glob("store/*/*/bucket=*/*") if path.parent.name != own_bucket]
+    earlier = [*tmp_path.glob("store/cumulative/*-0[45]/*/*"), *tmp_path.glob("store/staging/*-0[456]/*/*")]
+    assert others
+    with unreadable({*others, *earlier}):
+        repair(late_file(spark, "c", 7, 7), store)
+    lengths = store.cumulative.read_partitions([day(8)]).select("channel_id", F.size("video_stats"))
+    assert_same_rows(lengths, [("c", 5), ("d", 4)])
+
+
+def test_a_store_refuses_another_number_of_buckets(spark, store):
+    store.cumulative.append(frame(spark, schemas.CUMULATIVE, [stored_row("c", day(5))]))
+    with pytest.raises(ValueError, match="not written with 3 buckets"):
+        CatalogStore(spark, store.root, shards=3).cumulative.read()
+
+
+def test_mending_sets_rows_aside_first_and_changes_nothing_twice(spark, store):
+    sound, lost = stored_row("c", day(4)), stored_row("d", day(5), history=[])
+    emptied = stored_row("c", day(5), history=[])
+    store.cumulative.append(frame(spark, schemas.CUMULATIVE, [sound, sound, emptied, lost]))
+    with stopped_at(store.cumulative, "replace_partitions"):
+        mend_table(store)
+    assert store.cumulative.read().count() == 4
+    for _ in range(2):
+        mend_table(store)
+
+    histories = with_history_text(store.cumulative.read()).select("channel_id", "history")
+    assert_same_rows(histories, [("c", "2025-01-04:1:1"), ("c", "2025-01-04:1:1"), ("d", None)])
+    assert_same_rows(store.set_aside.read(), frame(spark, schemas.CUMULATIVE, [sound, emptied, lost]))
+    assert_same_rows(store.reports.read("lost_histories").drop("reported_at").distinct(), [("d", "A", day(5))])
+
+
 def test_nightly_job_resumes_after_a_stop_at_any_step(spark, store):
     landed = captures(spark, {"2025-01-06 23:00": [video_item("v")], "2025-01-08 23:05": [video_item("v", views="12")]})
     for table in (store.snapshots, store.published, store.staging, store.cumulative):
@@ -159,7 +247,7 @@ def test_bad_captures_are_reported_and_overwrite_nothing(spark, store):
 def test_repair_equals_a_full_rebuild_and_leaves_earlier_days_alone(spark, store, tmp_path):
     rows = [(channel, number, "A", None, 1.0, number) for channel in "cd" for number in (5, 6, 8, 9)]
     backfill(snapshot_rows(spark, rows), store)
-    early_files = set(tmp_path.glob("store/cumulative/run_date=2025-01-0[56]/*"))
+    early_files = set(tmp_path.glob("store/cumulative/run_date=2025-01-0[56]/*/*"))
     late = {
         "snapshots/c/video_data_2025-01-07.csv": snapshot_csv([("B", None, 1.0, None, None, 7, 1)]),
         "snapshots/d/video_data_2025-01-05.csv": snapshot_csv([]),
@@ -174,7 +262,7 @@ def test_repair_equals_a_full_rebuild_and_leaves_earlier_days_alone(spark, store
     rebuilt = CatalogStore(spark, str(tmp_path / "rebuilt"))
     backfill(snapshot_rows(spark, [*rows, ("c", 7, "B", None, 1.0, 7)]), rebuilt)
     assert_same_rows(store.cumulative.read(), rebuilt.cumulative.read())
-    assert early_files and set(tmp_path.glob("store/cumulative/run_date=2025-01-0[56]/*")) == early_files
+    assert early_files and set(tmp_path.glob("store/cumulative/run_date=2025-01-0[56]/*/*")) == early_files
     assert_same_rows(store.reports.read("rejected_files").select("fault").distinct(), [("no_records",), ("undated",)])
 
 

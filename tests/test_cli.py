@@ -9,9 +9,10 @@ import pytest
 from snaptide import schemas
 from snaptide.cli import main
 from snaptide.operators.catalog.cumulative import with_history_text
+from snaptide.plans import tick_history
 from snaptide.plans.stores import CatalogStore, MarketStore, OptionStore
 from tests.samples import quote_page, snapshot_csv
-from tests.support import arrow_table, assert_same_rows, instant, sql_rows, wall
+from tests.support import arrow_table, assert_same_rows, instant, sql_rows, stopped_at, wall
 
 
 @pytest.fixture
@@ -61,6 +62,66 @@ def test_nightly_commands(spark, awkward_dir, root, tmp_path):
     assert_same_rows(store.published.read(), sql_rows(awkward_dir, "snapshot_publish"))
     assert store.videos.read().count() == len(sql_rows(awkward_dir, "video_upsert_by_id"))
 
+    replayed = CatalogStore(spark, str(tmp_path / "replayed"))
+    run("catalog-backfill", "--landing", root, "--store", replayed.root)
+    assert not store.cumulative.read().isEmpty()
+    assert_same_rows(replayed.cumulative.read(), store.cumulative.read())
+
+    one_day = CatalogStore(spark, str(tmp_path / "one day"))
+    run("catalog-daily", *channels, *playlists, *videos[:2], "--store", one_day.root, "--date", "2025-02-02")
+    assert_same_rows(one_day.staging.read(), store.staging.read_partitions([date(2025, 2, 2)]))
+
+
+@pytest.mark.parametrize("command", [["catalog-backfill"], ["stream", "--job", "snapshots"]], ids=["batch", "stream"])
+def test_one_file_wins_each_day_and_all_others_are_reported(spark, landing, root, command):
+    faults = {
+        "c/video_data_2025-01-06.csv": "superseded",
+        "c/video_data_2025-01-06.csv.bak": None,
+        "c/video_data_2025-01-07.csv": "superseded",
+        "extraction_date=2025-01-07/channel_id=c/part-0.csv": None,
+        "extraction_date=2025-01-07/channel_id=c/part-1.csv": None,
+        "c/video_data_latest.csv": "undated",
+        "c/old/video_data_2025-01-05.csv": "misplaced",
+    }
+    for path in faults:
+        put(landing / "snapshots" / path, snapshot_csv([(f"Chat: {path}",)]))
+    put(landing / "snapshots/c/notes_2025-01-07.txt", "Sent again.")
+    put(landing / "snapshots/c/video_data_2025-01-08.csv", "")
+    faults |= {"c/notes_2025-01-07.txt": "wrong_header", "c/video_data_2025-01-08.csv": "no_records"}
+    rules = put(landing / "rules.json", '{"guests": [{"prefix": "Chat", "separator": ":"}]}')
+    run(*command, "--landing", landing, "--store", root, "--rules", rules)
+
+    store = CatalogStore(spark, root)
+    guests = store.cumulative.read().select("guest_name").distinct()
+    assert_same_rows(guests, [(path,) for path, fault in faults.items() if not fault])
+    reported = store.reports.read("rejected_files").drop("reported_at")
+    assert_same_rows(reported, [(f"snapshots/{path}", fault) for path, fault in faults.items() if fault])
+
+
+def test_the_pollers_own_files_are_archived_and_closed_day_by_day(spark, landing, root, tmp_path):
+    quoted = [(1, 6, "5"), (2, 7, "6"), (3, 7, "0")]
+    polls = [(n, "A/é", instant(f"2025-02-0{day} 10:00"), 200, quote_page(price)) for n, day, price in quoted]
+    pq.write_table(arrow_table(schemas.QUOTE_PAGES, polls), put(landing / "pages.parquet", ""))
+    run("tick-ingest", "--pages", landing / "pages.parquet", "--store", root)
+    put(tmp_path / "store/daily_files/B/tick_data_2025-02-07.csv", "")
+    store = MarketStore(spark, root)
+
+    with stopped_at(tick_history, "backfill_ticks"):
+        run("tick-close", "--date", "2025-02-07", "--store", root)
+    for _ in range(2):
+        run("tick-close", "--date", "2025-02-07", "--store", root)
+    assert_same_rows(store.archive.read().select("symbol", "value"), [("A/é", 6.0), ("A/é", 0.0)])
+    assert_same_rows(store.ticks.read().select("value"), [(5.0,), (6.0,), (0.0,)])
+    counted = store.reports.read("tick_files").select("symbol", "found", "loaded_rows").distinct()
+    assert_same_rows(counted, [("A/é", True, 2), ("B", True, 0)])
+    with pytest.raises(FileNotFoundError):
+        run("tick-close", "--date", "2025-02-08", "--store", root)
+
+    put(tmp_path / "store/daily_files/B/old/tick_data_2025-02-05.csv", "datetime,value\n")
+    run("tick-archive", "--store", root)
+    assert_same_rows(store.archive.read(), store.daily_files.read())
+    assert_same_rows(store.reports.read("misplaced_files").select("file_path"), [("B/old/tick_data_2025-02-05.csv",)])
+
 
 def test_tick_folders_are_loaded_and_archived(spark, landing, root):
     put(landing / "ticks/A/tick_data_2025-02-03.csv", "datetime,value\r\n2025-02-03 09:15:00,5\r\n")

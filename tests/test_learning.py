@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from snaptide import schemas
 from snaptide.learning.categories import accuracy, suggest_categories
 from snaptide.learning.sessions import SHAPE, cluster_profiles, cluster_sessions
 from snaptide.learning.view_gains import forecast_gains, gain_errors
 from snaptide.learning.volatility import forecast_volatility, volatility_errors
 from snaptide.sources.datasets import load
 from snaptide.sources.snapshots import dated_rows
-from tests.support import QUERIES, assert_same_rows, sql_rows
+from tests.support import QUERIES, assert_same_rows, frame, sql_rows
 
 
 @pytest.fixture
@@ -38,11 +39,19 @@ def test_gain_forecast_halves_the_constant_error_without_seeing_the_future(snaps
         for (*title, day), count in views.items()
         if day == cutoff
     ]
-    assert_same_rows(forecasts.drop("predicted_gain"), expected)
+    assert_same_rows(forecasts.drop("predicted_gain", "trained"), expected)
     blind = forecast_gains(snapshots.where(F.col("extraction_date") <= cutoff), cutoff)
     assert_same_rows(blind.drop("actual_gain"), forecasts.drop("actual_gain"))
 
 
+@pytest.mark.parametrize(("days", "trained"), [((17, 24), True), ((23, 24), False)])
+def test_one_example_is_learned_from_and_none_is_reported(spark, days, trained):
+    rows = [("c", f"video_data_2025-01-{day}.csv", "A", *[None] * 4, 100 * day, 1) for day in days]
+    forecasts = forecast_gains(dated_rows(frame(spark, schemas.SNAPSHOT_ROWS, rows)), date(2025, 1, 24))
+    assert gain_errors(forecasts).first().trained is trained
+    assert forecasts.first().predicted_gain == pytest.approx(700)
+
+
 def test_categories_beat_the_commonest_without_seeing_new_labels(snapshots):
     is_new = F.col("publish_date").startswith("2025")
     suggestions = suggest_categories(snapshots, is_new)

@@ -14,6 +14,7 @@ from snaptide.functions.pricing import implied_volatility
 from snaptide.operators.market.indicators import exponential_averages
 from snaptide.operators.market.layouts import new_layouts, recover_quotes
 from snaptide.operators.market.peers import closest_peers
+from snaptide.operators.options.valuation import parity_gaps
 from snaptide.sources.datasets import load
 from tests.samples import quote_page
 from tests.support import QUERIES, assert_near_quantiles, assert_same_rows, frame, instant, sql_rows, tuples, wall
@@ -58,6 +59,14 @@ def test_exponential_averages_over_full_sparse_and_frozen_days(spark):
     assert_same_rows(exponential_averages(frame(spark, schemas.TICKS, ticks)), smooth_in_python(ticks))
 
 
+def test_a_feed_that_freezes_for_weeks_keeps_its_strength_index(spark):
+    times = [wall("2025-01-01 09:15") + timedelta(days=day, minutes=n) for day in range(32) for n in range(376)]
+    closes = [5.0, 7.0, *[6.0] * (len(times) - 4), 8.0, 8.0]
+    found = exponential_averages(frame(spark, schemas.TICKS, [("A", *tick) for tick in zip(times, closes)]))
+    expected = [None, 100.0, *[100 * 26 / 27] * (len(times) - 4), 100.0, 100.0]
+    assert_same_rows(found.select("minute_start", "rsi_14"), zip(times, expected))
+
+
 def test_peers_do_not_depend_on_the_blocks(spark, any_dir):
     peers = closest_peers(load(spark, str(any_dir), "ticks"), block_size=2)
     assert_same_rows(peers, sql_rows(any_dir, "correlated_peers"))
@@ -138,4 +147,33 @@ def test_recovery_prefers_the_number_that_fits_the_last_known_price(spark):
     recovered = recover_quotes(frame(spark, schemas.QUOTE_PAGES, polls))
     expected = [(1, "confirmed", 1010.0), (2, "unconfirmed", 77.0), (3, "no_quote", None), (4, "no_quote", None)]
     assert_same_rows(recovered.select("poll_id", "status", "value"), expected)
-    assert_same_rows(new_layouts(recovered), [("last", "when", polls[1][2], polls[2][2], 2, 1, 1)])
+    assert_same_rows(new_layouts(recovered), [("div", "last", "div", "when", polls[1][2], polls[2][2], 2, 1, 1)])
+
+
+def test_quotes_are_recovered_from_any_kind_and_depth_of_element(spark):
+    stamp = "Feb 7, 10:01:00 AM"
+    served = [
+        f"<div class=p>31,<div><div>402</div></div>.15</div><div>{stamp}</div>",
+        f"<p><span>+0.7%</span> <span>31,402.15</span><br><span>{stamp} GMT+5:30</span></p>",
+        f"<table><tr><td>{stamp}</td></tr><tr><td>31,402.15</td><td>7</td></tr></table>",
+        f"<b>9</b><i>Jan 1, 6:00:00 AM</i><main>{'<div>' * 40}<b>&#8377;31,402.15</b><time>{stamp}</time></main>",
+    ]
+    polls = [(n, "A", instant("2025-02-07 10:02"), 200, page) for n, page in enumerate(served)]
+    recovered = recover_quotes(frame(spark, schemas.QUOTE_PAGES, polls))
+    assert_same_rows(recovered.select("value", "datetime"), [(31402.15, wall("2025-02-07 10:01"))] * len(served))
+
+
+def test_redesigned_pages_give_prices_near_their_previous_close(spark, data_dir):
+    pages = load(spark, str(data_dir), "redesign_pages")
+    close = F.replace(F.regexp_extract("html", r"Previous close ([\d,.]+)", 1), F.lit(",")).try_cast("double")
+    recovered = QUERIES["redesign_quote_recovery"](spark, str(data_dir))
+    found = tuples(recovered.join(pages, "poll_id").where(close.isNotNull()).select("value", close))
+    assert sum(value is not None for value, _ in found) >= 0.95 * len(found) > 0
+    assert all(value == pytest.approx(previous, rel=0.1) for value, previous in found if value)
+
+
+def test_a_strike_with_an_old_price_breaks_parity(spark):
+    content = "strike,call_ltp,put_ltp\n90,11,1\n100,4,4\n110,1,14\n120,0.5,20.55\n130,-,30\n"
+    files = frame(spark, schemas.WHOLE_FILES, [("chains/A/13-Feb-2025/thin.csv", instant("2025-02-07"), content)])
+    expected = [(90.0, 100.0, False), (100.0, 100.0, False), (110.0, 97.0, True), (120.0, 99.95, False)]
+    assert_same_rows(parity_gaps(files).select("strike", "forward", "stale"), expected)

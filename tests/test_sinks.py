@@ -106,7 +106,7 @@ def test_database_keeps_repeats_and_reads_single_days(spark, database_table):
     database_table.append_missing(frame(spark, DATED_TICKS, TICKS[:1]))
     database_table.append_missing(frame(spark, DATED_TICKS, TICKS))
     assert_same_rows(database_table.read(), TICKS)
-    assert_same_rows(database_table.read_day(TUESDAY), TICKS[2:])
+    assert_same_rows(database_table.read_days([TUESDAY]), TICKS[2:])
 
 
 def test_database_load_is_redone_if_a_task_committed_twice(spark, database_table):

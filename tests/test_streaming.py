@@ -4,15 +4,17 @@ from functools import partial
 from unittest import mock
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from snaptide import schemas
 from snaptide.plans.stores import MarketStore
-from snaptide.sinks.files import ParquetTable
-from snaptide.streaming.quotes import start_outage_watch, start_tick_fanout
-from snaptide.streaming.runner import Progress, add_once, read_landing
-from snaptide.streaming.ticks import start_distinct_ticks
+from snaptide.sinks import partials
+from snaptide.sinks.partials import PartialTable
+from snaptide.streaming.quotes import current_outages, start_outage_watch, start_tick_fanout
+from snaptide.streaming.runner import Progress, read_landing
+from snaptide.streaming.ticks import start_distinct_ticks, start_minute_bars
 from tests.samples import quote_page
 from tests.support import (
     QUERIES,
@@ -23,6 +25,7 @@ from tests.support import (
     in_parallel,
     instant,
     stopped_at,
+    unreadable,
     wall,
 )
 
@@ -45,16 +48,55 @@ def test_every_stream_tolerates_each_batch_being_delivered_twice(spark, awkward_
         in_parallel(partial(assert_matches_sql, spark, awkward_dir), names)
 
 
-def test_counts_are_right_after_a_stop_between_two_partitions(spark, tmp_path):
-    def add(batch_id):
-        updates = frame(spark, "n bigint, part int", [(1, 1), (1, 2)])
-        add_once(table, updates, batch_id, lambda rows: rows.groupBy("part").agg(F.sum("n").alias("n")))
+@pytest.fixture
+def counts(spark, tmp_path):
+    def total(rows):
+        return rows.groupBy("part").agg(F.sum("n").alias("n"))
 
-    table = ParquetTable(spark, str(tmp_path / "table"), "n bigint, batch_id bigint, part int", ["part"])
-    add(0)
-    table.replace_partitions(frame(spark, "n bigint, batch_id bigint, part int", [(2, 1, 1)]))
-    add(1)
-    assert_same_rows(table.read().select("part", "n"), [(1, 2), (2, 2)])
+    return PartialTable(spark, str(tmp_path / "table"), "part int, n bigint", "part", total)
+
+
+def test_counts_are_right_after_a_stop_between_two_partitions(spark, counts):
+    updates = frame(spark, "n bigint, part int", [(1, 1), (1, 2)])
+    counts.add(updates, "first")
+    counts.add(updates.where("part = 1"), "second")
+    counts.add(updates, "second")
+    assert_same_rows(counts.read(), [(1, 2), (2, 2)])
+
+
+def test_compaction_keeps_counts_and_the_batch_that_may_be_repeated(spark, counts):
+    with mock.patch.object(partials, "MIN_WRITES_TO_COMPACT", 3):
+        for batch in "abcc":
+            counts.add(frame(spark, "n bigint, part int", [(1, 1)]), batch)
+    assert_same_rows(counts.parts.read(), [(1, 2, ""), (1, 1, "c")])
+
+
+def test_first_batches_of_two_checkpoints_both_count_and_earlier_bars_are_not_read(spark, tmp_path):
+    store = MarketStore(spark, str(tmp_path / "store"))
+
+    def run(name, count):
+        land(tmp_path / name, "ticks", [("A", wall("2025-02-07 10:00"), 5.0)] * count)
+        ticks = read_landing(spark, str(tmp_path / name), "ticks")
+        start_minute_bars(ticks, store, Progress(str(tmp_path / f"{name} progress"))).awaitTermination()
+
+    run("one", 1)
+    with unreadable(tmp_path.glob("store/minute_bars/*/*")):
+        run("other", 10)
+    assert_same_rows(store.minute_bars.read().select("ticks"), [(11,)])
+
+
+def test_a_fanout_batch_neither_rereads_nor_rewrites_its_day(spark, tmp_path):
+    store, landing = MarketStore(spark, str(tmp_path / "store")), tmp_path / "landing"
+
+    def deliver(poll_id):
+        land(landing, "quote_pages", [(poll_id, "A", instant("2025-02-07 10:00"), 200, quote_page())])
+        pages, holidays = read_landing(spark, str(landing), "quote_pages"), frame(spark, schemas.HOLIDAYS, [])
+        start_tick_fanout(pages, holidays, store, Progress(str(tmp_path / "progress"))).awaitTermination()
+
+    deliver(1)
+    with unreadable(tmp_path.glob("store/**/part-*")):
+        deliver(2)
+    assert [table.read().count() for table in (store.daily_files, store.warehouse, store.archive)] == [2, 2, 2]
 
 
 def test_fanout_resumes_between_its_sinks(spark, tmp_path):
@@ -87,7 +129,7 @@ def test_a_late_failure_unites_two_outages(spark, tmp_path):
         land(landing, "quote_pages", [(0, "A", instant(time), status, None) for time, status in failures])
         pages = read_landing(spark, str(landing), "quote_pages")
         start_outage_watch(pages, store, Progress(str(tmp_path / "progress"))).awaitTermination()
-        return store.outages.read().select("failed_polls", "timeouts", "throttled")
+        return current_outages(store).select("failed_polls", "timeouts", "throttled")
 
     assert_same_rows(outages_after(("2025-02-07 23:59", None), ("2025-02-08 00:02", 429)), [(1, 1, 0), (1, 0, 1)])
     assert_same_rows(outages_after(("2025-02-08 00:01:59", 503)), [(3, 1, 1)])

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from snaptide.session import unless_set
-from snaptide.workspace import CHECKPOINT_SETTING, materialize, materialized, shared_root
+from snaptide.workspace import CHECKPOINT_SETTING, Steps, materialize, materialized, shared_root
 
 
 def test_results_are_written_to_the_sessions_shared_folder(spark):
@@ -24,6 +24,15 @@ def test_a_step_removes_its_own_copy_and_nothing_else(spark):
     assert kept.count() == 3
 
 
+def test_each_pass_replaces_the_one_before_and_the_last_goes_at_the_end(spark):
+    with Steps() as steps:
+        first = steps.write(spark.range(3))
+        second = steps.write(first, replacing=first)
+        folders = [Path(urlparse(copy.inputFiles()[0]).path).parent for copy in (first, second)]
+        assert [folder.exists() for folder in folders] == [False, True]
+    assert not folders[1].exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
