@@ -4,13 +4,12 @@ A signature takes one hash per shingle: the hash picks a bin, each bin keeps its
 borrows from the first full one in an order of its own (Shrivastava, "Optimal Densification for Fast and
 Accurate Minwise Hashing", 2017). Documents that agree on a whole band of bins share a bucket.
 
-Candidate edges are stars. First each bucket's members are compared with its smallest, which settles a group
-of true copies with one edge per member. But similarity is not transitive, so in a bucket that is still split,
-each member outside the largest group then becomes the centre of a star over the other groups. Every link is
-confirmed on the full sets of shingles.
+Candidate edges are stars: each bucket's members are compared with its most typical one, which settles a
+group of copies with about one edge per member. But similarity is not transitive, so the members of buckets
+that are still split go through an exact filter for the links that stars cannot see. Every link is confirmed
+on the full sets of shingles.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -19,12 +18,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptide.llm.batches import BATCH_BYTES, add_columns, balanced, flat_bytes, offsets_of
+from snaptide.llm.batches import BATCH_BYTES, add_columns, balanced
 from snaptide.llm.documents import IDENTITY, attach, broadcast_if_small, with_identity, without
 from snaptide.llm.hashing import WHITE_SPACE, folding, gram_hashes, mix, split_words
+from snaptide.llm.prefixes import parities, possible_links
 from snaptide.operators.common.graphs import smallest_connected
 from snaptide.operators.common.groups import join_summary
 from snaptide.workspace import Steps, materialize
@@ -39,26 +39,19 @@ class Similarity:
     """Documents are linked if they share at least ``percent`` of the union of their shingles of ``words`` words.
 
     A pair of similarity s shares no bucket with chance (1 - s ** rows) ** bands. By default that is 3 in a
-    million at 0.8, and 7 in a billion at 0.85. A task compares at most about ``block`` members with as many.
+    million at 0.8, and 7 in a billion at 0.85.
     """
 
     words: int = 5
     percent: int = 80
     bands: int = 32
     rows: int = 5
-    block: int = 256
 
     @property
     def bins(self) -> int:
         """The length of a signature."""
         return self.bands * self.rows
 
-    @property
-    def least_agreement(self) -> float:
-        """Six standard deviations below the number of bins on which a pair at the threshold should agree."""
-        share = self.percent / 100
-        return share * self.bins - 6 * math.sqrt(self.bins * share * (1 - share))
-
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add ``n_shingles``, the least id that links lead to as ``component_id``, and ``kept`` if that is the row's own.
@@ -85,28 +78,33 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def signatures(texts: pa.Array, similarity: Similarity) -> list[list]:
     """The number of distinct shingles in each text, and its signature with 16 bits per bin, or null without any."""
-    words, bins = split_words(texts, _FOLDING), similarity.bins
-    shingles = gram_hashes(words.hashes, similarity.words)
+    bins, sizes, signed = similarity.bins, [], []
     bin_starts = np.arange(bins, dtype=np.uint64) * (((1 << 64) - 1) // bins)
-    sizes, signed = [], []
-    for first, last in pairwise(words.offsets.tolist()):
-        if last - first >= similarity.words:
-            hashes = np.sort(shingles[first : last - similarity.words + 1])
-        elif last > first:
-            hashes = gram_hashes(words.hashes[first:last], last - first)
-        else:
-            sizes.append(0)
+    for hashes in _hashed_shingles(texts, similarity.words):
+        sizes.append(len(hashes))
+        if not hashes.size:
             signed.append(None)
             continue
         least = np.searchsorted(hashes, bin_starts)
         is_full = least < np.append(least[1:], len(hashes))
         full, empty = np.flatnonzero(is_full), np.flatnonzero(~is_full)
         least[empty] = least[full[_probe_order(bins)[empty][:, full].argmin(axis=1)]]
-        sizes.append(1 + np.count_nonzero(hashes[1:] != hashes[:-1]))
         signed.append(hashes[least].astype(_VALUE).tobytes())
     return [sizes, signed]
 
 
+def _hashed_shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The hashes of each text's distinct shingles, in order."""
+    words = split_words(texts, _FOLDING)
+    shingles = gram_hashes(words.hashes, size)
+    for first, last in pairwise(words.offsets.tolist()):
+        if last - first > size:
+            hashes = np.sort(shingles[first : last - size + 1])
+            yield hashes[np.append(True, hashes[1:] != hashes[:-1])]
+        else:
+            yield gram_hashes(words.hashes[first:last], max(last - first, 1))
+
+
 @lru_cache
 def _probe_order(bins: int) -> np.ndarray:
     """When each bin tries each other one, should it be empty. The orders are random but the same for all texts."""
@@ -115,25 +113,28 @@ def _probe_order(bins: int) -> np.ndarray:
 
 def _find_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``n_shingles``, and as ``root`` the least id of its group unless that is its own."""
-    texts = with_identity(docs)
+    member = F.struct(*IDENTITY).alias("member")
     with Steps() as steps:
-        digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        digested = with_identity(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
         sign = partial(signatures, similarity=similarity)
         signed = steps.write(add_columns(digested, sign, "n_shingles long, signature binary", keep_text=False))
 
-        linkable = signed.dropna(subset=["doc_id", "signature"]).withColumn("member", F.struct(*IDENTITY))
-        firsts = linkable.groupBy("digest").agg(F.min(F.struct("member", "n_shingles", "signature")).alias("first"))
-        distinct = steps.write(firsts.select("digest", "first.*"))
-        copies = linkable.join(distinct.select("digest", F.col("member").alias("centre")), "digest")
-
-        members = steps.write(_in_shared_buckets(distinct, similarity))
-        spokes = _first_stars(members)
-        links = _confirm(spokes, texts, similarity, steps)
-        groups = smallest_connected(_edges(copies).unionByName(links), [])
-
-        links = steps.write(_confirm(_further_stars(spokes, groups, distinct, similarity), texts, similarity, steps))
-        if not links.isEmpty():
-            groups = smallest_connected(groups.toDF("source", "target").unionByName(links), [])
+        # Of equal texts, only the first enters the buckets.
+        linkable = signed.dropna(subset=["doc_id", "signature"]).select(member, "digest", "signature")
+        firsts = linkable.groupBy("digest").agg(F.min("member").alias("centre"), F.min("signature").alias("signature"))
+        copies = join_summary(linkable, firsts.drop("signature"), ["digest"])
+        members = steps.write(_in_shared_buckets(firsts.withColumnRenamed("centre", "member"), similarity))
+
+        texts = with_identity(docs).select(member, "text")
+        texts = texts.join(broadcast_if_small(members.select("member").distinct()), "member", "left_semi")
+        texts = steps.write(texts.dropDuplicates(["member"]))
+
+        spokes = _stars(members)
+        groups = smallest_connected(_edges(copies).unionByName(_confirm(spokes, texts, similarity)), [])
+        unsettled = steps.write(_unsettled_sets(spokes, groups, texts, similarity))
+        missed = steps.write(_confirm(possible_links(unsettled, similarity.percent, steps), texts, similarity))
+        if not missed.isEmpty():
+            groups = smallest_connected(groups.toDF("source", "target").unionByName(missed), [])
         sizes = signed.select(*IDENTITY, "n_shingles").distinct()
         return materialize(sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left"))
 
@@ -142,72 +143,44 @@ def _edges(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("centre.doc_id").alias("source"), F.col("member.doc_id").alias("target"))
 
 
-def _in_shared_buckets(distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``member`` of the buckets that have several, with the ``bucket``, its ``band`` and their ``count``."""
+def _in_shared_buckets(signed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``member`` of the buckets that have several, with the ``bucket`` and their ``count``.
+
+    Its ``company`` is the size of all its buckets, which is greatest for the text that a group was copied from.
+    """
     width = similarity.rows * _VALUE.itemsize
-    banded = distinct.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
+    banded = signed.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    members = banded.select(bucket.alias("bucket"), "band", "member")
-    return join_summary(members, members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+    members = banded.select(bucket.alias("bucket"), "member")
+    shared = join_summary(members, members.groupBy("bucket").count().where(F.col("count") > 1), ["bucket"])
+    return shared.withColumn("company", F.sum("count").over(Window.partitionBy("member")))
 
 
-def _first_stars(members: DataFrame) -> DataFrame:
-    """All members but each bucket's smallest, which is their ``centre``."""
-    centres = members.groupBy("bucket").agg(F.min("member").alias("centre"))
+def _stars(members: DataFrame) -> DataFrame:
+    """All members but the one with most company in each bucket, which is their ``centre``."""
+    centres = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "member")).member.alias("centre"))
     return join_summary(members, centres, ["bucket"]).where(F.col("member") != F.col("centre"))
 
 
-def _further_stars(spokes: DataFrame, groups: DataFrame, distinct: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a bucket, are in different groups still, and whose signatures don't rule out a link."""
+def _unsettled_sets(spokes: DataFrame, groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The hashed shingles of the members that share a bucket with one of another group, its centre aside."""
+
+    def describe(batch: pa.Array) -> list:
+        sets = [hashes.view(np.int64) for hashes in _hashed_shingles(batch, similarity.words)]
+        return [sets, list(map(parities, sets))]
+
     members = spokes.where(F.col("count") > 2).join(groups, F.col("member.doc_id") == F.col("node"), "left")
-    members = members.select("bucket", "band", "member", F.coalesce("root", "member.doc_id").alias("group"))
-    sizes = members.groupBy("bucket", "group").count().groupBy("bucket")
-    buckets = sizes.agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("all"))
-    members = join_summary(members, buckets.where(F.col("all") > F.col("largest.count")), ["bucket"])
-
-    def blocks_for(count: Column) -> Column:
-        return F.ceil(count / similarity.block)
-
-    # Centres fill a bucket's first blocks. Each of those meets itself and every later block once.
-    centre_blocks, other_blocks = blocks_for(F.col("all") - F.col("largest.count")), blocks_for(F.col("largest.count"))
-    is_centre, lot = F.col("group") != F.col("largest.group"), F.xxhash64("member")
-    block = F.when(is_centre, F.pmod(lot, centre_blocks)).otherwise(centre_blocks + F.pmod(lot, other_blocks))
-    partners = F.sequence(F.lit(0), centre_blocks + F.when(is_centre, other_blocks).otherwise(0) - 1)
-    dealt = members.join(distinct, "member").withColumns({"block": block, "partner": F.explode(partners)})
-    lower, upper = F.least("block", "partner"), F.greatest("block", "partner")
-    meetings = dealt.groupBy("bucket", "band", lower.alias("lower"), upper.alias("upper")).agg(
-        F.collect_list(F.struct("member", "group", "block", "n_shingles", "signature")).alias("members")
-    )
-    return meetings.mapInArrow(partial(_plausible_pairs, similarity=similarity), _PAIR)
+    members = members.select("bucket", "member", F.coalesce("root", "member.doc_id").alias("group"))
+    split = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("is_split")).where("is_split")
+    unsettled = join_summary(members, split, ["bucket"], "left_semi").select("member", "group").distinct()
+    schema = "elements array<long>, parities array<long>"
+    return add_columns(unsettled.join(texts, "member"), describe, schema, keep_text=False)
 
 
-def _plausible_pairs(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members = batch["members"].flatten()
-        group, block, size = (members.field(name).to_numpy() for name in ("group", "block", "n_shingles"))
-        values = flat_bytes(members.field("signature"))[0].view(_VALUE).reshape(-1, similarity.bands, similarity.rows)
-        bounds = pairwise(offsets_of(pc.list_value_length(batch["members"]).to_numpy()))
-        for meeting, (start, stop) in zip(batch.select(["band", "lower", "upper"]).to_pylist(), bounds):
-            others, found = start + np.flatnonzero(block[start:stop] == meeting["upper"]), []
-            for centre in start + np.flatnonzero(block[start:stop] == meeting["lower"]):
-                rays = others[others > centre] if meeting["lower"] == meeting["upper"] else others
-                smaller, larger = np.minimum(size[rays], size[centre]), np.maximum(size[rays], size[centre])
-                rays = rays[(group[rays] != group[centre]) & (100 * smaller >= similarity.percent * larger)]
-                agrees = values[rays] == values[centre]
-                likely = np.flatnonzero(agrees.sum(axis=(1, 2)) >= similarity.least_agreement)
-                # A pair is left to the first band that it shares.
-                rays = rays[likely[agrees[likely].all(axis=2).argmax(axis=1) == meeting["band"]]]
-                found.append([np.full_like(rays, centre), rays])
-            if found and (pairs := np.hstack(found)).size:
-                yield pa.record_batch([members.field("member").take(side) for side in pairs], ["centre", "member"])
-
-
-def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The edges between those candidates whose shingles, compared word by word, are similar enough."""
-    pairs = steps.write(candidates.select("centre", "member").distinct())
-    needed = pairs.select(F.inline(F.array("centre", "member")))
-    texts = texts.join(broadcast_if_small(needed), list(IDENTITY), "left_semi").dropDuplicates(list(IDENTITY))
-    texts = steps.write(texts.select(F.struct(*IDENTITY).alias("member"), F.col("text").cast("binary")))
+    texts = texts.select("member", F.col("text").cast("binary"))
+    pairs = candidates.select("centre", "member").distinct()
     paired = pairs.join(texts, "member").join(texts.toDF("centre", "centre_text"), "centre")
     return _edges(paired.mapInArrow(partial(_similar_pairs, similarity=similarity), _PAIR))
 

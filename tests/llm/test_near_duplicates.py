@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 
 from snaptide.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates, signatures
+from snaptide.llm.prefixes import parities, possible_links
+from snaptide.workspace import Steps
 from tests.llm.corpus import documents, prose, words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 def by_brute_force(rows, size):
@@ -31,7 +33,7 @@ def edited(original, edits, choose):
     return changed
 
 
-@pytest.mark.parametrize("similarity", [Similarity(words=4), Similarity(words=5, block=3)], ids=["4", "5 in blocks"])
+@pytest.mark.parametrize("similarity", [Similarity(words=4), Similarity(words=5)])
 def test_groups_around_the_threshold_equal_brute_force(spark, similarity):
     choose, texts = random.Random(similarity.words), []
     for seed in range(8):
@@ -72,3 +74,20 @@ def test_signatures_agree_as_often_as_sets_overlap_however_many_bins_are_empty(s
     agreement = (np.frombuffer(b"".join(one), "<u2") == np.frombuffer(b"".join(other), "<u2")).reshape(100, -1).mean(1)
     assert agreement.mean() == pytest.approx(0.6, abs=0.02)
     assert agreement.std() < 0.05
+
+
+def test_the_exact_filter_keeps_every_link_between_groups(spark):
+    choose = random.Random(1)
+    sets = [
+        {*choose.sample(range(60), choose.randint(45, 60)), *choose.sample(range(60, 300), choose.randint(0, 12))}
+        for _ in range(300)
+    ]
+    rows = [(n, n % 40, list(own), parities(np.array(list(own))).tolist()) for n, own in enumerate(sets)]
+    expected = {
+        frozenset((one, other))
+        for (one, first), (other, second) in combinations(enumerate(sets), 2)
+        if (one - other) % 40 and 100 * len(first & second) >= 80 * len(first | second)
+    }
+    with Steps() as steps:
+        described = frame(spark, "member int, group int, elements array<long>, parities array<long>", rows)
+        assert set(map(frozenset, possible_links(described, 80, steps).collect())) == expected != set()
