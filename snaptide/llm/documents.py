@@ -53,8 +53,10 @@ def whole_text() -> Column:
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count narrow ``rows`` and have them broadcast if they are few. Otherwise a join shuffles as usual."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    """Have narrow ``rows`` broadcast if they are few, counting each array element as one. Otherwise a join shuffles."""
+    elements = (F.coalesce(F.array_size(name), F.lit(0)) for name, kind in rows.dtypes if kind.startswith("array"))
+    (size,) = rows.agg(F.sum(sum(elements, F.lit(1)))).first()
+    return F.broadcast(rows) if (size or 0) <= max_rows else rows
 
 
 def _identity() -> list[Column]:

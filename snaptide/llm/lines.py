@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snaptide.functions.reuse import let
 from snaptide.llm import spans
-from snaptide.llm.documents import IDENTITY, attach, identified, keeping_columns
+from snaptide.llm.documents import IDENTITY, attach, broadcast_if_small, identified, keeping_columns
 from snaptide.operators.common.groups import join_summary
 from snaptide.workspace import materialize, materialized
 
@@ -32,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     shortened = F.array_join(let(F.split("text", "\n"), rest), "\n")
     return attach(
         docs,
-        find_repeated_lines(docs, window),
+        broadcast_if_small(find_repeated_lines(docs, window)),
         text=F.when(removed.isNull(), F.col("text")).otherwise(shortened),
         removed_lines=spans.or_none(removed),
     )
