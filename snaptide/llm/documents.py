@@ -31,6 +31,11 @@ def attach(docs: DataFrame, findings: DataFrame, **columns: Column) -> DataFrame
     return _join(docs, findings, "left", columns)
 
 
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``IDENTITY`` is among the ``wanted``."""
+    return _join(docs, wanted, "left_semi", {})
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``IDENTITY`` is not among the ``unwanted``."""
     return _join(docs, unwanted, "left_anti", {})

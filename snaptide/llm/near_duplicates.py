@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snaptide.llm.batches import BATCH_BYTES, add_columns, balanced
-from snaptide.llm.documents import IDENTITY, attach, broadcast_if_small, with_identity, without
+from snaptide.llm.documents import IDENTITY, among, attach, broadcast_if_small, with_identity, without
 from snaptide.llm.hashing import WHITE_SPACE, folding, gram_hashes, mix, split_words
 from snaptide.llm.prefixes import parities, possible_links
 from snaptide.operators.common.graphs import smallest_connected
@@ -72,8 +72,13 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, unchanged, that ``group_near_duplicates`` keeps. Of those with equal id and text, any one stays."""
-    copies = _find_groups(docs, similarity).where(F.col("root").isNotNull()).select(*IDENTITY)
-    return without(docs, broadcast_if_small(copies)).dropDuplicates(["doc_id", "text"])
+    groups = _find_groups(docs, similarity)
+    is_copy, is_repeated = F.col("root").isNotNull(), F.col("count") > 1
+    single = without(docs, broadcast_if_small(groups.where(is_copy | is_repeated).select(*IDENTITY)))
+    repeated = groups.where(~is_copy & is_repeated).select(*IDENTITY)
+    if repeated.isEmpty():
+        return single
+    return single.union(among(docs, broadcast_if_small(repeated)).dropDuplicates(["doc_id", "text"]))
 
 
 def signatures(texts: pa.Array, similarity: Similarity) -> list[list]:
@@ -112,7 +117,7 @@ def _probe_order(bins: int) -> np.ndarray:
 
 
 def _find_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's ``n_shingles``, and as ``root`` the least id of its group unless that is its own."""
+    """Each document's ``n_shingles``, its ``count`` of rows, and as ``root`` any smaller id that leads its group."""
     member = F.struct(*IDENTITY).alias("member")
     with Steps() as steps:
         digested = with_identity(docs).withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -135,7 +140,7 @@ def _find_groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         missed = steps.write(_confirm(possible_links(unsettled, similarity.percent, steps), texts, similarity))
         if not missed.isEmpty():
             groups = smallest_connected(groups.toDF("source", "target").unionByName(missed), [])
-        sizes = signed.select(*IDENTITY, "n_shingles").distinct()
+        sizes = signed.groupBy(*IDENTITY, "n_shingles").count()
         return materialize(sizes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left"))
 
 

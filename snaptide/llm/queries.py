@@ -44,7 +44,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the documents as shards of at most 32 MiB of text, and list each as read back, beside its shard's totals."""
+    """Write the documents as shards of at most 32 MiB, and list each as read back, beside its shard's totals."""
     docs, folder = load_documents(spark, data_dir), new_folder(spark, "shards")
     write_shards(docs, folder)
     stored, _ = read_shards(spark, folder, docs.schema)
