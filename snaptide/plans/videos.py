@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptide.functions.clock import local_date
-from snaptide.operators.catalog.videos import combine_sightings, sightings
+from snaptide.operators.catalog.videos import sightings
 from snaptide.plans.stores import CatalogStore
 from snaptide.settings import LOCAL_ZONE
 from snaptide.sinks.files import shard_of

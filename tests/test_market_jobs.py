@@ -1,5 +1,6 @@
 """The tick and option-chain jobs: reruns, restarts and what they set aside."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -10,8 +11,9 @@ from snaptide.plans.live_ticks import MissingTickError, ingest_ticks, load_wareh
 from snaptide.plans.option_chains import archive_chains, load_quotes
 from snaptide.plans.stores import MarketStore, OptionStore
 from snaptide.sinks.database import Database
+from snaptide.sources.datasets import load
 from tests.samples import quote_page
-from tests.support import assert_same_rows, frame, instant, stopped_at, wall
+from tests.support import QUERIES, assert_same_rows, frame, instant, sql_rows, stopped_at, tuples, wall
 
 OPENING, LATER = wall("2025-02-07 09:15:00"), wall("2025-02-07 09:16:00")
 FILE = "tick_data_2025-02-07.csv"
@@ -89,6 +91,15 @@ def test_archive_merge_only_adds_what_is_missing_while_append_adds_all(spark, st
     assert_same_rows(store.archive.read().select("value"), [(1.0,), (1.0,), (2.0,)])
 
 
+def test_closed_days_are_archived_and_loaded_and_other_days_stay(spark, data_dir):
+    names = {"tick_data_2025-01-14.csv", "tick_data_2025-01-31.csv"}
+    delivered = [(*row[:2], *row[3:]) for row in sql_rows(data_dir, "_local_rows")]
+    local = Counter(row for row in delivered + sql_rows(data_dir, "csv_daily_append") if row[1] in names)
+    archived = Counter(tuples(load(spark, str(data_dir), "tick_archive"))) | local
+    expected = [(*row, copies, 0 if None in row else local[row]) for row, copies in archived.items()]
+    assert_same_rows(QUERIES["tick_day_close"](spark, str(data_dir)), expected)
+
+
 def test_upsert_rewrites_only_the_dates_it_touches(spark, store, tmp_path):
     earlier = wall("2025-02-06 10:00:00")
     ticks = frame(spark, schemas.TICKS, [("A", earlier, 1.0), ("A", OPENING, 8.0), ("A", OPENING, 9.0)])

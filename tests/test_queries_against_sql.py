@@ -6,9 +6,14 @@ from snaptide.queries.registry import has_sql
 from tests.support import QUERIES
 
 CASES = [(name, folder) for folder in ("data_dir", "awkward_dir") for name in QUERIES if has_sql(name)]
-CASES += [(name, "empty_dir") for name in QUERIES]
+CASES += [(name, "empty_dir") for name in QUERIES if name != "tick_day_close"]
 
 
 @pytest.mark.parametrize("query_case", CASES, ids="-".join)
 def test_query_gives_the_expected_rows(query_checks, query_case):
     query_checks[query_case].result()
+
+
+def test_closing_a_day_without_any_file_fails(spark, empty_dir):
+    with pytest.raises(FileNotFoundError, match="tick_data_2025-01-14.csv"):
+        QUERIES["tick_day_close"](spark, str(empty_dir))
