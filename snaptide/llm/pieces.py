@@ -43,16 +43,14 @@ def encode(docs: DataFrame, model_path: str, packed: bool = False, with_decoded:
     A null or empty text gives the begin and end ids alone. Bytes that are not UTF-8 are read as U+FFFD. Rows
     don't affect each other, so ids, ties and repeats don't matter. Nothing is shuffled.
     """
-    model = read_model(docs.sparkSession, model_path)
-    _check_supported(ModelProto.FromString(model))
+    model = _read_supported(docs.sparkSession, model_path)
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long" + ", decoded_text string" * with_decoded
     return add_columns(docs, partial(_encode_batch, model=model, packed=packed, with_decoded=with_decoded), schema)
 
 
 def decode(rows: DataFrame, model_path: str) -> DataFrame:
     """Add the ``decoded_text`` of the array ``token_ids``: null for a null array, and null ids are passed over."""
-    model = read_model(rows.sparkSession, model_path)
-    _check_supported(ModelProto.FromString(model))
+    model = _read_supported(rows.sparkSession, model_path)
 
     @F.arrow_udf("string")
     def texts(ids: pa.Array) -> pa.Array:
@@ -70,6 +68,21 @@ def read_model(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first().content)
 
 
+def unmet_needs(model: ModelProto) -> list[str]:
+    """In which ways a model does more than merge the characters of a text as it stands."""
+    spec, normalizer = model.trainer_spec, model.normalizer_spec
+    needs = {
+        "be of merge type": spec.model_type == TrainerSpec.BPE,
+        "fall back to bytes": spec.byte_fallback,
+        "have begin and end ids": spec.bos_id >= 0 and spec.eos_id >= 0,
+        "not map characters": not normalizer.precompiled_charsmap + model.denormalizer_spec.precompiled_charsmap,
+        "keep and mark every space": normalizer.escape_whitespaces and not normalizer.remove_extra_whitespaces,
+        "put spaces before words": not spec.treat_whitespace_as_suffix,
+        "have learned pieces only": all(entry.type not in (_KIND.USER_DEFINED, _KIND.UNUSED) for entry in model.pieces),
+    }
+    return [need for need, met in needs.items() if not met]
+
+
 def words_are_independent(model: ModelProto) -> bool:
     """Whether a text may be cut before each run of spaces, because no piece reaches across such a place."""
     return not any(SPACE_MARK in entry.piece.lstrip(SPACE_MARK) for entry in model.pieces)
@@ -207,19 +220,11 @@ def _as_text(data: bytes) -> str:
         return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
 
 
-def _check_supported(model: ModelProto) -> None:
-    spec, normalizer = model.trainer_spec, model.normalizer_spec
-    needs = {
-        "be of merge type": spec.model_type == TrainerSpec.BPE,
-        "fall back to bytes": spec.byte_fallback,
-        "have begin and end ids": spec.bos_id >= 0 and spec.eos_id >= 0,
-        "not map characters": not normalizer.precompiled_charsmap + model.denormalizer_spec.precompiled_charsmap,
-        "keep and mark every space": normalizer.escape_whitespaces and not normalizer.remove_extra_whitespaces,
-        "put spaces before words": not spec.treat_whitespace_as_suffix,
-        "have learned pieces only": all(entry.type not in (_KIND.USER_DEFINED, _KIND.UNUSED) for entry in model.pieces),
-    }
-    if unmet := [need for need, met in needs.items() if not met]:
+def _read_supported(spark: SparkSession, path: str) -> bytes:
+    model = read_model(spark, path)
+    if unmet := unmet_needs(ModelProto.FromString(model)):
         raise ValueError(f"The model must {' and '.join(unmet)}.")
+    return model
 
 
 @lru_cache(1)

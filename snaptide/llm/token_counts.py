@@ -12,23 +12,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
 from snaptide.llm.batches import BATCH_BYTES, add_columns, balanced, offsets_of
-from snaptide.llm.pieces import SPACE_MARK, read_model, words_are_independent
+from snaptide.llm.pieces import SPACE_MARK, read_model, unmet_needs, words_are_independent
 
 CONTEXT_LIMIT = 4096
 PART_CHARACTERS = 256
 
-# A lone space between two letters or digits. Word-wise tokenizers start a new token at or after it.
+# Before a lone space between two letters or digits, where word-wise tokenizers end a token.
 _BETWEEN_WORDS = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
 
 class _Counter(NamedTuple):
+    """A text with the ``prefix`` in front may be cut before any match of ``boundary``."""
+
     lengths: Callable[[list[str]], list[int]]
-    may_cut: bool
-    restores_space: bool
+    boundary: re.Pattern | None = None
+    prefix: str = ""
 
 
 def count_tokens(
@@ -43,7 +45,7 @@ def count_tokens(
     A ``.json`` file is read by the tokenizers library and any other by sentencepiece. No begin, end or padding
     tokens are added and nothing is truncated. Texts are encoded in parts of about ``part_characters``, and
     ``batch_bytes`` at a time. Parts end only where that cannot change the count, so a stretch without such a
-    place is encoded whole, as are all texts for a tokenizer whose tokens may span words.
+    place is encoded whole, as are all texts for a tokenizer that normalises them.
 
     A null or empty text has no bytes and no tokens. Bytes that are not UTF-8 are read as U+FFFD. Rows don't
     affect each other, so ids, ties and repeats don't matter. Nothing is shuffled.
@@ -72,26 +74,26 @@ def _count_batch(
 
 
 def _parts(text: str, counter: _Counter, size: int) -> Iterator[str]:
-    start = 0
-    while counter.may_cut and (space := _BETWEEN_WORDS.search(text, start + size)):
-        yield text[start : space.start()]
-        start = space.end() if counter.restores_space else space.start()
+    text, start = text and counter.prefix + text, 0
+    while counter.boundary and (cut := counter.boundary.search(text, start + size)):
+        yield text[start : cut.start()]
+        start = cut.start()
     yield text[start:]
 
 
 @lru_cache(1)
 def _piece_counter(model: bytes) -> _Counter:
-    processor, described = SentencePieceProcessor(model_proto=model), ModelProto.FromString(model)
-    by_words = (
-        described.trainer_spec.model_type == TrainerSpec.BPE
-        and processor.normalize("a b").lstrip(SPACE_MARK) == f"a{SPACE_MARK}b"
-        and words_are_independent(described)
-    )
-    return _Counter(
-        lambda parts: list(map(len, processor.encode(parts, num_threads=1))),
-        may_cut=by_words and described.normalizer_spec.add_dummy_prefix,
-        restores_space=True,
-    )
+    """Merges cannot cross a place that no piece crosses: the start of a word, or a character that stands alone."""
+    described, boundary, prefix = ModelProto.FromString(model), None, ""
+    if not unmet_needs(described):
+        normal = (entry.piece for entry in described.pieces if entry.type == entry.NORMAL)
+        merging = "".join(sorted({character for piece in normal if len(piece) > 1 for character in piece}))
+        word_start = f"|(?<![ {SPACE_MARK}]) " if words_are_independent(described) else ""
+        boundary = re.compile(f"[^ {re.escape(merging)}]{word_start}")
+        # The library would put its space in front of every part.
+        prefix, described.normalizer_spec.add_dummy_prefix = " " * described.normalizer_spec.add_dummy_prefix, False
+    processor = SentencePieceProcessor(model_proto=described.SerializeToString())
+    return _Counter(lambda parts: list(map(len, processor.encode(parts, num_threads=1))), boundary, prefix)
 
 
 @lru_cache(1)
@@ -102,8 +104,8 @@ def _json_counter(model: bytes) -> _Counter:
     splitter = described["pre_tokenizer"] or {}
     by_words = splitter.get("type") in ("ByteLevel", "Whitespace", "WhitespaceSplit", "BertPreTokenizer")
     span_spaces = any(" " in added["content"] or added["rstrip"] for added in described["added_tokens"])
+    may_cut = by_words and splitter.get("use_regex", True) and not described["normalizer"] and not span_spaces
     return _Counter(
         lambda parts: list(map(len, tokenizer.encode_batch_fast(parts, add_special_tokens=False))),
-        may_cut=by_words and splitter.get("use_regex", True) and not described["normalizer"] and not span_spaces,
-        restores_space=False,
+        _BETWEEN_WORDS if may_cut else None,
     )

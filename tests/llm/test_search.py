@@ -39,6 +39,11 @@ def test_odd_vectors(spark):
     assert_same_rows(top_inner_products(rows, rows, 10), by_brute_force(dict(integers).items(), integers, 10))
 
 
+def test_no_queries_or_no_vectors_give_no_rows(spark):
+    some, none = frame(spark, INTEGERS, [(1, [1]), (2, [2])]), frame(spark, INTEGERS, [])
+    assert top_inner_products(some, none, 3).collect() == top_inner_products(none, some, 3).collect() == []
+
+
 def test_products_beyond_64_bits_are_refused(spark):
     rows = frame(spark, INTEGERS, [(1, [2**40]), (2, [2**40])])
     with pytest.raises(Exception, match="may not fit 64 bits"):

@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from tokenizers import Tokenizer
 
+from snaptide.llm import token_counts
 from snaptide.llm.datasets import PIECE_MODEL, tokenizer_path
 from snaptide.llm.pieces import PrefixTableTokenizer, decode, encode
 from snaptide.llm.token_counts import count_tokens
@@ -108,3 +109,8 @@ def test_counts_of_parts_equal_those_of_whole_texts(spark, library, name):
     result = count_tokens(documents(spark, rows), tokenizer_path(name), counts[-1], batch_bytes=4096, part_characters=1)
     expected = [(key, len((text or "").encode()), n, n > counts[-1]) for (key, text), n in zip(rows, counts)]
     assert_same_rows(result, expected)
+
+
+def test_a_text_without_spaces_is_cut_into_short_parts_too():
+    counter = token_counts._piece_counter(Path(tokenizer_path()).read_bytes())
+    assert max(map(len, token_counts._parts("日本語の文。" * 1000 + "word\n" * 1000, counter, 100))) < 110
