@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from snaptide.filesystem import resolve
-from snaptide.llm.documents import named, whole_text
+from snaptide.llm.documents import named
 from snaptide.workspace import new_folder
 
 BATCH_BYTES = 1 << 20
@@ -39,7 +40,7 @@ def add_columns(
     carried = docs.drop(*added.names, *([] if keep_text else ["text"])).columns
     rows = docs.select(
         *(named(name).alias(f"given_{place}") for place, name in enumerate(carried)),
-        whole_text().cast("binary").alias("utf8"),
+        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("utf8"),
     )
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

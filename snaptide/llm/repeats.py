@@ -35,6 +35,8 @@ MIN_LENGTH = 200
 MAX_BUCKET_SEGMENTS = 256
 
 _BYTES_PER_SORT = 1 << 21
+_BLOCK_WINDOWS = 1 << 14
+_BLOCK = [*IDENTITY, "offset"]
 
 
 def remove_repeats(
@@ -64,18 +66,18 @@ def find_repeats(
     docs: DataFrame, min_length: int = MIN_LENGTH, keep_first: bool = True, max_bucket: int = MAX_BUCKET_SEGMENTS
 ) -> DataFrame:
     """The ``spans`` of bytes that ``remove_repeats`` removes, for each document that has any."""
-    texts = identified(docs)
+    blocks = _blocks(identified(docs), min_length)
     with Steps() as steps:
         runs = steps.write(
             add_columns(
-                texts,
+                blocks,
                 partial(_anchor_runs, length=min_length),
                 "runs array<struct<bucket: long, anchor: int, start: int, end: int>>",
                 keep_text=False,
             )
         )
         suspects = steps.write(_runs_in_shared_buckets(runs, max_bucket), replacing=runs)
-        segments = steps.write(_distinct(_cut_segments(texts.join(suspects, list(IDENTITY)), min_length)))
+        segments = steps.write(_distinct(_cut_segments(blocks.join(suspects, _BLOCK), min_length)))
         buckets = (
             _split_crowded(segments, min_length, max_bucket, steps)
             .repartition("bucket")
@@ -89,7 +91,7 @@ def find_repeats(
             partial(_search_buckets, length=min_length, keep_first=keep_first),
             "doc_id long, version long, start int, end int",
         )
-        return materialize(_covered_bytes(suspects.select(*IDENTITY, F.inline("runs")), cleared, min_length))
+        return materialize(_covered_bytes(suspects, cleared, min_length))
 
 
 def longest_previous_factors(suffixes: np.ndarray, min_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,26 +123,41 @@ def _match_previous_smaller(positions: np.ndarray, common: np.ndarray, min_lengt
     return np.stack([np.where(lengths >= min_length, lengths, 0), positions[pointer]])
 
 
+def _blocks(docs: DataFrame, length: int) -> DataFrame:
+    """The bytes of each text in overlapping blocks, so that no row is large and a long text is shared among tasks."""
+
+    def cut(data: Column) -> Column:
+        def block(offset: Column) -> Column:
+            content = F.substring(data, offset + 1, _BLOCK_WINDOWS + length - 1)
+            return F.struct(offset.alias("offset"), content.alias("text"))
+
+        return F.transform(F.sequence(F.lit(0), F.length(data) - length, F.lit(_BLOCK_WINDOWS)), block)
+
+    long_enough = docs.where(F.octet_length("text") >= length)
+    return long_enough.select(*IDENTITY, F.inline(let(F.col("text").cast("binary"), cut)))
+
+
 def _anchor_runs(texts: pa.Array, length: int) -> list[pa.Array]:
     runs = winnow(*flat_bytes(texts), k=max(1, length // 5), window=length)
     return [nested(runs.owner, len(texts), bucket=runs.fingerprint, anchor=runs.anchor, start=runs.start, end=runs.end)]
 
 
 def _runs_in_shared_buckets(runs: DataFrame, max_bucket: int) -> DataFrame:
-    """Each document's runs that may repeat. The windows of one run differ, as they hold its anchor at other places."""
-    runs = runs.select(*IDENTITY, F.inline("runs"))
+    """Each block's runs that may repeat. The windows of one run differ, as they hold its anchor at other places."""
+    runs = runs.select(*_BLOCK, F.inline("runs"))
     shared = runs.groupBy("bucket").count().where(F.col("count") > 1)
-    run = F.struct("bucket", (F.col("count") > max_bucket).alias("crowded"), "anchor", "start", "end")
-    return join_summary(runs, shared, ["bucket"]).groupBy(*IDENTITY).agg(F.collect_set(run).alias("runs"))
+    in_text = ((F.col("offset") + F.col(name)).alias(name) for name in ("anchor", "start", "end"))
+    run = F.struct("bucket", (F.col("count") > max_bucket).alias("crowded"), *in_text)
+    return join_summary(runs, shared, ["bucket"]).groupBy(*_BLOCK).agg(F.collect_set(run).alias("runs"))
 
 
-def _cut_segments(docs: DataFrame, length: int) -> DataFrame:
+def _cut_segments(blocks: DataFrame, length: int) -> DataFrame:
     def segment(data: Column, run: Column) -> Column:
-        content = F.substring(data, run.start + 1, run.end - run.start + (length - 1))
+        content = F.substring(data, run.start - F.col("offset") + 1, run.end - run.start + (length - 1))
         return run.dropFields("end").withField("bytes", content)
 
     segments = let(F.col("text").cast("binary"), lambda data: F.transform("runs", lambda run: segment(data, run)))
-    return docs.select(*IDENTITY, F.lit(1).alias("copies"), F.inline(segments))
+    return blocks.select(*IDENTITY, F.lit(1).alias("copies"), F.inline(segments))
 
 
 def _distinct(segments: DataFrame) -> DataFrame:
@@ -204,8 +221,8 @@ def _windows_to_keep(segments: pa.StructArray, length: int, keep_first: bool) ->
 
 def _covered_bytes(suspects: DataFrame, cleared: DataFrame, length: int) -> DataFrame:
     """The bytes of the suspect windows that were not cleared. Edges that don't cancel out open and close in turn."""
-    runs = suspects.select(*IDENTITY, "start", "end").unionByName(cleared)
-    edges = runs.select(*IDENTITY, F.explode(F.array("start", "end")).alias("edge")).repartition(*IDENTITY)
+    runs = suspects.select(*IDENTITY, F.inline(spans.merged(F.col("runs")))).unionByName(cleared)
+    edges = runs.select(*IDENTITY, F.explode(F.array("start", "end")).alias("edge"))
     edges = edges.groupBy(*IDENTITY, "edge").count().where(F.col("count") % 2 == 1)
     per_document = edges.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     starts, ends = F.filter("edges", lambda _, at: at % 2 == 0), F.filter("edges", lambda _, at: at % 2 == 1)

@@ -66,3 +66,8 @@ def test_repeated_rows_shared_ids_and_null_ids(spark, keep_first, left):
     rows = [(1, "one two three"), (1, "one two three"), (1, "something else"), (None, "something else"), (None, None)]
     result = remove_repeats(documents(spark, rows), 8, keep_first)
     assert Counter(tuples(result.select("doc_id", "text"))) == Counter([(1, left), (1, left), *rows[2:]])
+
+
+def test_megabytes_of_one_letter_in_which_every_window_has_an_anchor_of_its_own(spark):
+    result = remove_repeats(documents(spark, [(1, f"<{'a' * 1_500_000}>")]))
+    assert tuples(result.select("text")) == [("<a>",)]
