@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snaptide.llm.batches import add_columns, nested
-from snaptide.llm.documents import keeping_columns
+from snaptide.llm.documents import keeping_columns, whole_text
 from snaptide.llm.quality_signals import BAD, GOOD, LABELLERS, Labeller, features, votes
 from snaptide.workspace import materialized
 
@@ -28,7 +28,10 @@ MAX_TRAINING_DOCS = 20_000
 
 _FEATURE_BITS = 16
 _MAX_LABELLERS = 12
+# A fold of long texts has fewer of them. Hashing bounds the features of each, however long it is.
 _FOLD_DOCS = 2500
+_FOLD_BYTES = 16 << 20
+_MIN_FOLD_DOCS = 50
 _PASSES = 200
 _SHRINKAGE = 1e-4
 # Imagined right and wrong votes that each labeller starts with. They fix which class is the good one, and
@@ -98,17 +101,18 @@ def train_quality_model(
     """
     if len(labellers) > _MAX_LABELLERS:
         raise ValueError(f"At most {_MAX_LABELLERS} labellers keep the table of vote patterns small.")
-    texts = docs.select(F.xxhash64("text").alias("lot"), "text")
+    texts = docs.select(F.xxhash64("text").alias("lot"), F.octet_length(whole_text()).alias("size"), "text")
     vote = partial(_votes, labellers=labellers)
     with materialized(add_columns(texts, vote, "votes binary", keep_text=False)) as voted:
         tally = sorted(voted.groupBy("votes").count().collect())
-        lots = voted.select("lot").distinct().orderBy("lot").limit(max_training_docs)
-        count, last_lot = lots.agg(F.count("*"), F.max("lot")).first()
+        lots = voted.select("lot", "size").distinct().orderBy("lot").limit(max_training_docs)
+        count, size, last_lot = lots.agg(F.count("*"), F.sum("size"), F.max("lot")).first()
     patterns = np.frombuffer(b"".join(row.votes for row in tally), np.int8).reshape(-1, len(labellers))
     label_model = fit_label_model(patterns, np.array([row["count"] for row in tally]))
 
-    weights, folds = np.zeros(1 << _FEATURE_BITS), math.ceil(count / _FOLD_DOCS)
+    weights = np.zeros(1 << _FEATURE_BITS)
     if count:
+        folds = math.ceil(max(count / _FOLD_DOCS, min(size / _FOLD_BYTES, count / _MIN_FOLD_DOCS)))
         examples = add_columns(
             texts.where(F.col("lot") <= last_lot).distinct(),
             partial(_examples, labellers=labellers, label_model=label_model),
