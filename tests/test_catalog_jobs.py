@@ -283,6 +283,8 @@ def test_video_table_does_not_depend_on_the_order_of_days(spark, store, tmp_path
     upsert_videos(responses, store)
     newest_first = CatalogStore(spark, str(tmp_path / "newest_first"))
     upsert_videos(responses.where(F.col("fetched_at") > instant("2025-02-04")), newest_first)
+    with unreadable(tmp_path.glob("newest_first/videos/*/*")):
+        upsert_videos(responses.where(F.col("fetched_at") < instant("2025-02-03")), newest_first)
     upsert_videos(responses, newest_first)
 
     assert_same_rows(newest_first.videos.read(), store.videos.read())
