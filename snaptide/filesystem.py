@@ -36,7 +36,7 @@ def is_plain_name(name: str) -> bool:
 
 
 def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The names of the files that match a pattern within one folder, with their bytes."""
+    """The names of the files or folders that match a pattern within one folder, with their bytes."""
     file_system, path = resolve(spark, pattern)
     return {status.getPath().getName(): status.getLen() for status in file_system.globStatus(path) or ()}
 

@@ -18,6 +18,7 @@ from snaptide.functions.titles import LABELS, title_labels
 from snaptide.operators.catalog.daily import CHANNEL_DAY, TITLE, TITLE_DAY, by_title, earliest_first, run_calendar
 from snaptide.operators.common.groups import first_per_group, with_row_numbers
 from snaptide.settings import TitleRules
+from snaptide.workspace import Steps
 
 COLUMNS = (
     "channel_id",
@@ -82,6 +83,7 @@ def merge_days(
     staging: DataFrame,
     runs: DataFrame,
     previous: DataFrame,
+    steps: Steps,
     rules: TitleRules = TitleRules(),
     arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
@@ -92,7 +94,7 @@ def merge_days(
     of shuffles does not depend on the number of days. ``arrange`` may add one, and only after it are
     histories multiplied into daily rows.
     """
-    stretches = _stretches(staging, _calendar(runs, previous))
+    stretches = steps.write(_stretches(staging, _calendar(runs, previous)).drop("publish_text"))
     return _unroll(arrange(_continue_stored(stretches, previous, rules)), F.col("first_day")).select(*COLUMNS)
 
 

@@ -19,7 +19,7 @@ class CumulativeTable(ParquetTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: Buckets):
-        # Rows arrive arranged by bucket, because their histories are too heavy to shuffle again.
+        # Jobs arrange rows ``by_bucket`` themselves, where they can before histories are multiplied into daily rows.
         order = ("channel_id", "publish_date")
         super().__init__(spark, path, schemas.CUMULATIVE, ["run_date"], order, rebalance=False, buckets=buckets)
         columns = "channel_id string, run_date date, extraction_date date, year int"
@@ -28,7 +28,7 @@ class CumulativeTable(ParquetTable):
     def append(self, rows: DataFrame) -> None:
         self._complete_index()
         self._add_to_index(rows)
-        super().append(rows)
+        super().append(self.by_bucket(rows))
 
     def replace_runs(self, rows: DataFrame, runs: DataFrame) -> None:
         """Put merged ``rows`` in place of what is stored for the ``channel_id`` and ``run_date`` of ``runs``."""

@@ -75,17 +75,18 @@ class FileTable(Table):
         found = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
         if len(found) > MAX_LISTED_PARTITIONS:
             return join_summary(self.read(), touched, [first], "left_semi").select(*self.schema.names)
-        return self._read({value: "{" + ",".join(map(str, buckets)) + "}" for value, buckets in found})
+        return self._read({value: _any_of(buckets) for value, buckets in found})
 
     def read_partitions(self, values: Sequence[object]) -> DataFrame:
         """The rows that have one of ``values`` in the first partition column."""
         return self._read(dict.fromkeys(values, "*"))
 
-    def read_from(self, first: object, rows: DataFrame) -> DataFrame:
-        """The partitions from the date ``first`` on, as far as they lie in the buckets of ``rows``."""
-        buckets = ",".join(str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect())
+    def read_from(self, rows: DataFrame, day: str) -> DataFrame:
+        """Each bucket of ``rows`` from its earliest ``day`` on, in a table that is partitioned by date."""
+        starts = rows.groupBy(self._bucket()).agg(F.min(day).cast("string")).collect()
         names = (name.partition("=")[2] for name in filesystem.file_sizes(self.spark, self.folder("*")))
-        return self._scan({name: f"{{{buckets}}}" for name in names if buckets and name >= str(first)})
+        wanted = {name: [bucket for bucket, start in starts if start <= name] for name in names}
+        return self._scan({name: _any_of(buckets) for name, buckets in wanted.items() if buckets})
 
     def folder(self, name: object) -> str:
         """The folder for one value of the first partition column."""
@@ -221,6 +222,10 @@ class CsvTable(FileTable):
         writer.options(**_CSV_DIALECT, **_CSV_EXACT_TEXT).csv(self.path)
 
 
+def _any_of(buckets: Sequence[int]) -> str:
+    return "{" + ",".join(map(str, buckets)) + "}"
+
+
 def _listing_settings(spark: SparkSession) -> dict[str, str]:
     """List folders with one task per core instead of one per folder, and look for no streaming sink's log."""
     return {
