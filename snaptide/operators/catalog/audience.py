@@ -11,7 +11,6 @@ from snaptide.operators.catalog.daily import TITLE, latest_readings, readings
 from snaptide.operators.common.ranks import exact_quantiles, with_descending_rank
 from snaptide.operators.common.timeline import with_neighbours
 from snaptide.settings import TitleRules
-from snaptide.workspace import materialize
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_BITS = 14
@@ -42,7 +41,7 @@ def rank_guests(rows: DataFrame, rules: TitleRules = TitleRules()) -> DataFrame:
         F.try_divide(F.sum("likes"), F.sum("views")).alias("like_rate"),
         F.min("top").title.alias("top_title"),
     )
-    return with_descending_rank(materialize(guests), "total_views", "place")
+    return with_descending_rank(guests, "total_views", "place")
 
 
 def episode_rollup(rows: DataFrame, rules: TitleRules = TitleRules()) -> DataFrame:

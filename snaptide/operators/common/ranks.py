@@ -1,8 +1,8 @@
 """Exact ranks and quantiles of whole numbers, for groups too large for one task.
 
-Spark's ``percentile`` and ``rank`` bring all of a group's values together. Here values are counted,
+Spark's ``percentile`` and ``rank`` bring all of a group's values together. For quantiles, values are counted,
 and the counts are cut into bands of a fixed width. One window runs inside a band and another over
-the bands' totals, so neither grows with the number of rows.
+the bands' totals. Ranks come from a range sort, in which only the sizes of the ranges meet.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptide.operators.common.groups import join_with_nulls
+from snaptide.operators.common.groups import join_summary, join_with_nulls, with_row_numbers
 from snaptide.workspace import materialize
 
 _BAND_BITS = 16
@@ -52,10 +52,9 @@ def exact_quantiles(
 
 def with_descending_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     """Add one plus the number of rows with a greater ``value``, which must not be null."""
-    counts = rows.groupBy(value).agg(F.count("*").alias("occurrences"))
-    rank = F.col("group_size") - F.col("at_most") + 1
-    ranks = _with_running_counts(counts, [], value).select(value, rank.alias(name))
-    return rows.join(ranks, value).select(*rows.columns, name)
+    numbered = with_row_numbers(rows.withColumn("lot", F.rand()), [], [F.desc(value), "lot"], "row_no")
+    ranks = numbered.groupBy(value).agg(F.min("row_no").alias(name))
+    return join_summary(numbered, ranks, [value]).select(*rows.columns, name)
 
 
 def _with_running_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -6,7 +6,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from snaptide.functions.clock import HOUR, MINUTES_PER_DAY, floor_div, in_session, is_weekday, minute_number, to_micros
+from snaptide.functions.clock import (
+    DAY,
+    MINUTES_PER_DAY,
+    SECOND,
+    floor_div,
+    in_session,
+    is_weekday,
+    minute_number,
+    to_micros,
+)
 from snaptide.functions.parsing import is_positive
 from snaptide.operators.common.timeline import with_neighbours
 from snaptide.operators.market.calendar import on_each_trading_day, with_holiday_flag
@@ -94,17 +103,17 @@ def audit_calendar(ticks: DataFrame, holidays: DataFrame, market: Market = Marke
     )
 
 
-def frozen_runs(ticks: DataFrame, min_rows: int = 5) -> DataFrame:
+def frozen_runs(ticks: DataFrame, min_rows: int = 5, block_seconds: int = 3600) -> DataFrame:
     """The stretches of at least ``min_rows`` consecutive rows of one symbol and date with the same price.
 
-    Runs are found within blocks of time. Only the first and last run of a block can go on in another,
-    so only those are brought together for a whole day.
+    Runs are found within blocks of ``block_seconds``; the busier a symbol, the shorter they should be. Only the
+    first and last run of a block can go on in another, so only those are brought together for a whole day.
     """
     value, is_long = F.col("value"), F.col("row_count") >= min_rows
     in_block = Window.partitionBy("block", "symbol").orderBy("run_start", "value")
     single_ticks = _with_copies(ticks.where(is_positive(value))).select(
         "symbol",
-        _time_block().alias("block"),
+        _time_block(block_seconds).alias("block"),
         value,
         F.col("datetime").alias("run_start"),
         F.col("datetime").alias("run_end"),
@@ -130,11 +139,17 @@ def frozen_runs(ticks: DataFrame, min_rows: int = 5) -> DataFrame:
 
 
 def spikes(
-    ticks: DataFrame, reach: int = 5, min_ticks: int = 5, tolerance: float = 0.05, market: Market = Market()
+    ticks: DataFrame,
+    reach: int = 5,
+    min_ticks: int = 5,
+    tolerance: float = 0.05,
+    market: Market = Market(),
+    block_seconds: int = 3600,
 ) -> DataFrame:
     """The ticks further than ``tolerance`` from the median of their day's ``reach`` ticks on either side.
 
-    A tick is part of its own neighbourhood, and one with fewer than ``min_ticks`` is not assessed.
+    A tick is part of its own neighbourhood, and one with fewer than ``min_ticks`` is not assessed. One task
+    sorts at most ``block_seconds`` of a symbol.
     """
 
     def neighbourhood(window: WindowSpec) -> dict[str, Column]:
@@ -144,7 +159,7 @@ def spikes(
         with_trade_date(session_ticks(ticks, market).distinct()),
         keys=SYMBOL_DAY,
         order=["datetime", "value"],
-        block=_time_block(),
+        block=_time_block(block_seconds),
         reach=reach,
         columns=neighbourhood,
     )
@@ -175,8 +190,10 @@ def _join_runs(runs: DataFrame, keys: Sequence[str], goes_on: Column, *extra: Co
     )
 
 
-def _time_block() -> Column:
-    return floor_div(to_micros(F.col("datetime")), HOUR)
+def _time_block(seconds: int) -> Column:
+    if DAY % (seconds * SECOND):
+        raise ValueError("Blocks must not reach across midnight, so their length must divide a day.")
+    return floor_div(to_micros(F.col("datetime")), seconds * SECOND)
 
 
 def _with_copies(ticks: DataFrame) -> DataFrame:

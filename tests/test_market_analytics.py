@@ -14,6 +14,7 @@ from snaptide.functions.pricing import implied_volatility
 from snaptide.operators.market.indicators import exponential_averages
 from snaptide.operators.market.layouts import new_layouts, recover_quotes
 from snaptide.operators.market.peers import closest_peers
+from snaptide.operators.market.quality import frozen_runs, spikes
 from snaptide.operators.options.valuation import parity_gaps
 from snaptide.sources.datasets import load
 from tests.samples import quote_page
@@ -67,6 +68,11 @@ def test_a_feed_that_freezes_for_weeks_keeps_its_strength_index(spark):
     assert_same_rows(found.select("minute_start", "rsi_14"), zip(times, expected))
 
 
+@pytest.mark.parametrize(("operator", "name"), [(frozen_runs, "frozen_quote_runs"), (spikes, "price_spikes")])
+def test_runs_and_spikes_do_not_depend_on_the_blocks(spark, awkward_dir, operator, name):
+    assert_same_rows(operator(load(spark, str(awkward_dir), "ticks"), block_seconds=60), sql_rows(awkward_dir, name))
+
+
 def test_peers_do_not_depend_on_the_blocks(spark, any_dir):
     peers = closest_peers(load(spark, str(any_dir), "ticks"), block_size=2)
     assert_same_rows(peers, sql_rows(any_dir, "correlated_peers"))
