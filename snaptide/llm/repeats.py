@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from snaptide.functions.reuse import let
 from snaptide.llm import spans
 from snaptide.llm.batches import add_columns, balanced, flat_bytes, nested, places_within
-from snaptide.llm.documents import IDENTITY, attach, identified, whole_text
+from snaptide.llm.documents import IDENTITY, attach, broadcast_if_small, identified, whole_text
 from snaptide.llm.hashing import winnow
 from snaptide.operators.common.groups import join_summary
 from snaptide.workspace import Steps, materialize
@@ -51,7 +51,7 @@ def remove_repeats(
     becomes the characters that lost no byte. Null, empty and short texts and rows without an id stay as they
     are. Rows with equal id and text are copies of each other that tie for first: with ``keep_first`` all keep it.
     """
-    found = find_repeats(docs, min_length, keep_first, max_bucket)
+    found = broadcast_if_small(find_repeats(docs, min_length, keep_first, max_bucket))
     removed = spans.or_none("spans")
     return attach(
         docs,
