@@ -3,17 +3,18 @@
 A sequence of tokens is the encoding of its text exactly if every two neighbours are the encoding of
 theirs. So each prefix of a text has one last token: of the pieces that an automaton finds ending there,
 the one that is compatible with the last token of what lies before it. The ids are then read backwards.
+
+No token spans two characters that are neighbours in no piece. Such places cut a batch into short stretches,
+whose tables are filled side by side with array operations.
 """
 
 import os
 import re
-import struct
-from collections.abc import Callable
+from collections.abc import Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,12 +27,12 @@ from snaptide.llm.batches import add_columns, offsets_of, ship_library
 SPACE_MARK = "▁"
 
 _KIND = ModelProto.SentencePiece
-_ID = struct.Struct("<I")
-_WORD = re.compile(" *[^ ]+| +")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_CACHED_WORD_BYTES = 48 << 20
-_CACHED_PAIRS = 1 << 18
-_CACHE_ENTRY_BYTES = 120
+# Surrogates, which no text holds, stand for the begin and end tokens.
+_BEGIN, _END = "\ud800", "\ud801"
+_LONGER_IN_UTF8_FROM = (0x80, 0x800, 0x10000)
+_CACHED_PAIRS = 2_097_143
+_MIN_STRETCHES_SIDE_BY_SIDE = 16
 
 
 def encode(docs: DataFrame, model_path: str, packed: bool = False, with_decoded: bool = False) -> DataFrame:
@@ -83,33 +84,61 @@ def unmet_needs(model: ModelProto) -> list[str]:
     return [need for need, met in needs.items() if not met]
 
 
-def words_are_independent(model: ModelProto) -> bool:
-    """Whether a text may be cut before each run of spaces, because no piece reaches across such a place."""
-    return not any(SPACE_MARK in entry.piece.lstrip(SPACE_MARK) for entry in model.pieces)
+class _Automaton:
+    """An Aho-Corasick automaton as a table, so that many texts can take a step at once. Its start state is 0.
+
+    ``longest`` has the longest piece that ends in each state, and ``shorter`` each piece's longest proper suffix.
+    """
+
+    def __init__(self, pieces: dict[str, int], size: int) -> None:
+        letters = {letter: None for piece in pieces if len(piece) > 1 for letter in piece}
+        self.column = np.zeros(0x110000, np.uint16)
+        self.column[list(map(ord, letters))] = np.arange(1, len(letters) + 1)
+        prefixes = {piece[:length] for piece in pieces if piece[0] in letters for length in range(1, len(piece) + 1)}
+        states = {prefix: state for state, prefix in enumerate(["", *prefixes])}
+        parent, depth = np.array([(states[prefix[:-1]], len(prefix)) for prefix in states]).T
+        letter = self.column[[ord(prefix[-1:] or _END) for prefix in states]]
+
+        self.next = np.zeros((len(states), len(letters) + 1), np.min_scalar_type(len(states)))
+        self.longest = np.array([pieces.get(prefix, -1) for prefix in states])
+        self.shorter, fallback = np.zeros(size, np.int64), np.zeros(len(states), np.int64)
+        for length in range(1, depth.max() + 1):
+            level = np.flatnonzero(depth == length)
+            fallback[level] = self.next[parent[level], letter[level]]
+            self.next[parent[level], letter[level]] = level
+            self.next[level] = self.next[fallback[level]]
+            own, inherited = self.longest[level], self.longest[fallback[level]]
+            self.shorter[own[own >= 0]] = inherited[own >= 0]
+            self.longest[level] = np.where(own >= 0, own, inherited)
+
+        self.are_neighbours = np.zeros((len(letters) + 1, len(letters) + 1), bool)
+        self.are_neighbours[letter[parent[depth > 1]], letter[depth > 1]] = True
 
 
 class PrefixTableTokenizer:
-    """One model's pieces, with the space mark written as a space, and bounded caches of words and pairs."""
+    """One model's pieces, with the space mark written as a space, and a cache of tested pairs of fixed size."""
 
     def __init__(self, model: ModelProto) -> None:
-        spec, normal = model.trainer_spec, {}
-        self._byte_ids, surfaces = {}, []
-        for number, entry in enumerate(model.pieces):
-            piece = entry.piece.replace(SPACE_MARK, " ")
+        spec, normal, surfaces = model.trainer_spec, {}, []
+        self._pieces = [entry.piece.replace(SPACE_MARK, " ") for entry in model.pieces]
+        self._byte_ids = np.zeros(256, np.int64)
+        for number, (piece, entry) in enumerate(zip(self._pieces, model.pieces)):
             if entry.type == _KIND.NORMAL:
                 normal[piece] = number
                 surfaces.append(piece.encode())
             elif entry.type == _KIND.BYTE:
-                self._byte_ids[int(piece[1:-1], 16)] = _ID.pack(number)
+                self._byte_ids[int(piece[1:-1], 16)] = number
                 surfaces.append(bytes.fromhex(piece[3:-1]))
             else:
                 surfaces.append(spec.unk_surface.encode() if entry.type == _KIND.UNKNOWN else b"")
 
-        self._ids = {piece: _ID.pack(number) for piece, number in normal.items()}
         self._scores = {piece: model.pieces[number].score for piece, number in normal.items()}
-        self._begin, self._end = _ID.pack(spec.bos_id), _ID.pack(spec.eos_id)
-        self._prefix = " " * model.normalizer_spec.add_dummy_prefix
-        self._split = _WORD.findall if words_are_independent(model) else lambda text: [text]
+        self._lengths = np.array([len(piece) if piece in normal else 1 for piece in self._pieces])
+        self._unknown, self._end, self._prefix = spec.unk_id, spec.eos_id, " " * model.normalizer_spec.add_dummy_prefix
+        self._single = np.full(0x110000, spec.unk_id, np.int32)
+        for piece, number in (normal | {_BEGIN: spec.bos_id, _END: spec.eos_id}).items():
+            if len(piece) == 1:
+                self._single[ord(piece)] = number
 
         # What each id decodes to, and then what it decodes to at the start of a text.
         openings = list(surfaces)
@@ -118,18 +147,26 @@ class PrefixTableTokenizer:
         self._surfaces = pa.array(surfaces + openings, pa.binary())
         self._is_silent = np.array([not surface for surface in surfaces])
 
-        self._automaton = ahocorasick.Automaton()
-        for piece in normal:
-            self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
+        self._automaton = _Automaton(normal, len(self._pieces))
         self._merges = lru_cache(None)(self._replay_merges)
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._test_pair)
-        self._words = _WordCache(self._encode_word)
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text."""
-        words = self._split(self._prefix + text.replace(SPACE_MARK, " ")) if text else []
-        return b"".join([self._begin, *map(self._words.__getitem__, words), self._end])
+        self._tested = np.full(_CACHED_PAIRS, -1)
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        """The ids of each text."""
+        joined = "".join(f"{_BEGIN}{text and self._prefix}{text}{_END}" for text in texts).replace(SPACE_MARK, " ")
+        characters = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4")
+        letters = self._automaton.column[characters]
+        starts = np.flatnonzero(~self._automaton.are_neighbours[np.roll(letters, 1), letters])
+        ends = np.append(starts[1:], len(characters))
+        last = self._last_tokens(characters, letters, starts, ends)
+
+        ends_token, at = np.zeros(len(characters), bool), ends - 1
+        while at.size:
+            ends_token[at] = True
+            at = at - self._lengths[last[at]]
+            at, starts = at[at >= starts], starts[at >= starts]
+        ids = self._spell_unknown(last[ends_token], characters[last == self._unknown])
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(ids == self._end) + 1), ids)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The texts of lists of ids, without the space that encoding put in front. A stray byte becomes U+FFFD."""
@@ -146,26 +183,66 @@ class PrefixTableTokenizer:
         texts = ["".join(stretches[start:stop]) for start, stop in pairwise(np.searchsorted(cuts, bounds))]
         return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
-    def _encode_word(self, word: str) -> bytes:
-        # last[i] is the last token of word[: i + 1], or empty for an unknown character. last[-1] is the word's start.
-        last, compatible = [""] * (len(word) + 1), self._compatible
-        for end, piece in self._automaton.iter(word):
-            if not last[end] and compatible(last[end - len(piece)], piece):
-                last[end] = piece
-
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            piece = last[end]
-            ids.append(self._ids[piece] if piece else b"".join(self._byte_ids[byte] for byte in word[end].encode()))
-            end -= len(piece) or 1
-        return b"".join(reversed(ids))
-
-    def _test_pair(self, left: str, right: str) -> bool:
+    def _last_tokens(
+        self, characters: np.ndarray, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """For each character, the last token in the encoding of its stretch up to there.
+
+        The unknown token stands for the start of a stretch. The few longest stretches are finished one by one.
+        """
+        automaton, last = self._automaton, self._single[characters]
+        states, done = automaton.next[0, letters[starts]], 1
+        while len(starts) >= _MIN_STRETCHES_SIDE_BY_SIDE:
+            unfinished = np.flatnonzero(starts + done < ends)
+            starts, ends, at = starts[unfinished], ends[unfinished], starts[unfinished] + done
+            states = automaton.next[states[unfinished], letters[at]]
+            tokens = automaton.longest[states]
+            while at.size:
+                last[at], lengths = tokens, self._lengths[tokens]
+                before = np.where(lengths > done, self._unknown, last[at - lengths])
+                refused = np.flatnonzero(~self._are_compatible(before, tokens))
+                at, tokens = at[refused], automaton.shorter[tokens[refused]]
+            done += 1
+
+        is_compatible = lru_cache(1 << 16)(self._test_pair)
+        for start, end, state in zip(starts, ends, states):
+            for at in range(start + done, end):
+                state = automaton.next[state, letters[at]]
+                token = automaton.longest[state]
+                while True:
+                    before = at - self._lengths[token]
+                    if is_compatible(last[before] if before >= start else self._unknown, token):
+                        break
+                    token = automaton.shorter[token]
+                last[at] = token
+        return last
+
+    def _spell_unknown(self, tokens: np.ndarray, unknown: np.ndarray) -> np.ndarray:
+        """Replace the tokens of the ``unknown`` characters by those of their UTF-8 bytes."""
+        repeats = np.ones(len(tokens), np.int64)
+        repeats[tokens == self._unknown] += np.searchsorted(_LONGER_IN_UTF8_FROM, unknown, "right")
+        ids = np.repeat(tokens, repeats)
+        ids[ids == self._unknown] = self._byte_ids[list(unknown.tobytes().decode("utf-32-le").encode())]
+        return ids
+
+    def _are_compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_test_pair`` for many pairs. A cache slot holds the number of the latest pair there, and its result."""
+        pairs = right * len(self._pieces) + left
+        entries = self._tested[pairs % _CACHED_PAIRS]
+        if (missed := np.flatnonzero(entries >> 1 != pairs)).size:
+            new, places = np.unique(pairs[missed], return_inverse=True)
+            rights, lefts = np.divmod(new, len(self._pieces))
+            results = new << 1 | list(map(self._test_pair, lefts.tolist(), rights.tolist()))
+            self._tested[new % _CACHED_PAIRS], entries[missed] = results, results[places]
+        return entries & 1 == 1
+
+    def _test_pair(self, left_id: int, right_id: int) -> bool:
         """Whether merging their characters gives these two tokens: no merge across their border ever has its turn."""
+        left, right = self._pieces[left_id], self._pieces[right_id]
         right_merges = self._merges(right)
         if right_merges[-1][1] != right:
             return False
-        if not left:
+        if left_id == self._unknown:
             return True
         left_merges, on_left, on_right = self._merges(left), 0, 0
         while True:
@@ -197,22 +274,6 @@ class PrefixTableTokenizer:
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
 
-class _WordCache(dict):
-    """The packed ids of words. It starts afresh when it has reached its size."""
-
-    def __init__(self, encode_word: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self._encode_word, self._bytes = encode_word, 0
-
-    def __missing__(self, word: str) -> bytes:
-        if self._bytes > _CACHED_WORD_BYTES:
-            self.clear()
-            self._bytes = 0
-        ids = self[word] = self._encode_word(word)
-        self._bytes += _CACHE_ENTRY_BYTES + len(word) + len(ids)
-        return ids
-
-
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()
@@ -234,7 +295,7 @@ def _tokenizer(model: bytes) -> PrefixTableTokenizer:
 
 def _encode_batch(texts: pa.Array, model: bytes, packed: bool, with_decoded: bool) -> list:
     tokenizer = _tokenizer(model)
-    encoded = [tokenizer.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-    counts = [len(ids) // _ID.size for ids in encoded]
-    ids = pa.ListArray.from_arrays(offsets_of(counts), np.frombuffer(b"".join(encoded), "<i4"))
-    return [encoded if packed else ids, counts, *([tokenizer.decode(ids)] if with_decoded else [])]
+    ids = tokenizer.encode([text.decode(errors="replace") for text in texts.to_pylist()])
+    as_bytes = (own.values.to_numpy().astype("<u4").tobytes() for own in ids)
+    decoded = [tokenizer.decode(ids)] if with_decoded else []
+    return [list(as_bytes) if packed else ids, pc.list_value_length(ids), *decoded]

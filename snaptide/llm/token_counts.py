@@ -16,7 +16,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
 from snaptide.llm.batches import BATCH_BYTES, add_columns, balanced, offsets_of
-from snaptide.llm.pieces import SPACE_MARK, read_model, unmet_needs, words_are_independent
+from snaptide.llm.pieces import SPACE_MARK, read_model, unmet_needs
 
 CONTEXT_LIMIT = 4096
 PART_CHARACTERS = 256
@@ -86,9 +86,10 @@ def _piece_counter(model: bytes) -> _Counter:
     """Merges cannot cross a place that no piece crosses: the start of a word, or a character that stands alone."""
     described, boundary, prefix = ModelProto.FromString(model), None, ""
     if not unmet_needs(described):
-        normal = (entry.piece for entry in described.pieces if entry.type == entry.NORMAL)
-        merging = "".join(sorted({character for piece in normal if len(piece) > 1 for character in piece}))
-        word_start = f"|(?<![ {SPACE_MARK}]) " if words_are_independent(described) else ""
+        pieces = [entry.piece for entry in described.pieces if entry.type == entry.NORMAL]
+        merging = "".join(sorted({character for piece in pieces if len(piece) > 1 for character in piece}))
+        spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
+        word_start = "" if spans_words else f"|(?<![ {SPACE_MARK}]) "
         boundary = re.compile(f"[^ {re.escape(merging)}]{word_start}")
         # The library would put its space in front of every part.
         prefix, described.normalizer_spec.add_dummy_prefix = " " * described.normalizer_spec.add_dummy_prefix, False

@@ -1,7 +1,6 @@
 import random
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -36,22 +35,20 @@ def tokenizer():
     return PrefixTableTokenizer(ModelProto.FromString(Path(tokenizer_path()).read_bytes()))
 
 
-def ids_of(tokenizer, text):
-    return np.frombuffer(tokenizer.encode(text), "<u4").tolist()
+def assert_encodes_like(library, tokenizer, texts):
+    assert tokenizer.encode(texts).to_pylist() == library.encode(texts, add_bos=True, add_eos=True)
 
 
 @settings(deadline=None, max_examples=500)
-@given(text=st.text() | st.text("aeinst =-*\r\n▁é", max_size=80))
-def test_ids_equal_the_librarys(tokenizer, library, text):
-    assert ids_of(tokenizer, text) == library.encode(text, add_bos=True, add_eos=True)
+@given(texts=st.lists(st.text() | st.text("aeinst =-*\r\n▁é", max_size=80), min_size=1))
+def test_ids_equal_the_librarys(tokenizer, library, texts):
+    assert_encodes_like(library, tokenizer, texts)
 
 
 def test_every_piece_is_encoded_like_the_library_among_random_neighbours(tokenizer, library):
     pieces = library.id_to_piece(list(range(library.vocab_size())))
     choose = random.Random(1)
-    for piece in pieces:
-        text = choose.choice(pieces) + piece + choose.choice(pieces)
-        assert ids_of(tokenizer, text) == library.encode(text, add_bos=True, add_eos=True)
+    assert_encodes_like(library, tokenizer, [choose.choice(pieces) + piece + choose.choice(pieces) for piece in pieces])
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -61,9 +58,8 @@ def test_tied_and_unordered_scores_and_pieces_across_words(seed):
     for piece in sorted({*"ab▁", *("".join(choose.choices("ab▁", k=choose.randint(2, 5))) for _ in range(80))}):
         model.pieces.add(piece=piece, score=-choose.randint(1, 6))
     ours, theirs = PrefixTableTokenizer(model), SentencePieceProcessor(model_proto=model.SerializeToString())
-    for _ in range(500):
-        text = "".join(choose.choices("aaabbb  c", k=choose.randint(1, 30)))
-        assert ids_of(ours, text) == theirs.encode(text, add_bos=True, add_eos=True)
+    texts = ["".join(choose.choices("aaabbb  c", k=choose.randint(1, 30))) for _ in range(500)]
+    assert_encodes_like(theirs, ours, [*texts, "".join(choose.choices("ab ", k=2000))])
 
 
 @settings(deadline=None, max_examples=300)
