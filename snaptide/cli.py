@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snaptide.plans import cumulative, live_ticks, option_chains, tick_history
 from snaptide.plans.snapshots import Responses
-from snaptide.plans.stores import CatalogStore, MarketStore, OptionStore
+from snaptide.plans.stores import SHARDS, CatalogStore, MarketStore, OptionStore
 from snaptide.plans.videos import upsert_videos
 from snaptide.queries.registry import all_queries
 from snaptide.settings import CaptureWindow, Market, TitleRules
@@ -57,7 +57,7 @@ _OPTIONS = {
         "type": lambda path: TitleRules.from_json(Path(path).read_text(encoding="utf-8")),
         "help": "a JSON file with your own title rules",
     },
-    "--shards": {"default": 8, "type": int, "help": "into how many buckets the store cuts channels and videos"},
+    "--shards": {"default": SHARDS, "type": int, "help": "into how many buckets the store cuts channels and videos"},
     "--files": {"nargs": "+", "help": "the names of the files to load, for every symbol"},
     "--zone": {"default": Market.zone, "help": "the local time zone"},
     "--opens": {"default": Market.opens, "type": time.fromisoformat, "help": "the opening bell"},

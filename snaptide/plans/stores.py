@@ -16,6 +16,9 @@ from snaptide.sinks.partials import PartialTable
 from snaptide.sinks.reports import Reports
 from snaptide.sources.snapshots import HEADINGS
 
+# Enough for a small installation. Choose more, once per store, so that a bucket of one day stays quick to rewrite.
+SHARDS = 8
+
 _STAGING = (
     "channel_id string, extraction_date date, title string, publish_date string, "
     "duration_in_seconds double, view_count bigint, like_count bigint, source_file string"
@@ -76,7 +79,7 @@ class Store:
     the same for the life of a store.
     """
 
-    def __init__(self, spark: SparkSession, root: str, shards: int = 8):
+    def __init__(self, spark: SparkSession, root: str, shards: int = SHARDS):
         self.spark = spark
         self.root = root
         self.shards = shards
@@ -89,7 +92,7 @@ class Store:
 class CatalogStore(Store):
     """The video catalogue's tables. Snapshots are published to ``published``, such as a bucket."""
 
-    def __init__(self, spark: SparkSession, root: str, published: str | None = None, shards: int = 8):
+    def __init__(self, spark: SparkSession, root: str, published: str | None = None, shards: int = SHARDS):
         super().__init__(spark, root, shards)
         self.snapshots = self._snapshot_files(f"{root}/snapshots")
         self.published = self._snapshot_files(published or f"{root}/published")
