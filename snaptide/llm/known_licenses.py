@@ -1,5 +1,6 @@
 """The licence texts and notices that are recognised by default, under their SPDX identifiers."""
 
+import re
 from collections.abc import Iterator
 from itertools import product
 
@@ -48,12 +49,17 @@ _NAMES = {
     "CC-BY-ND-4.0": ("no-derivatives", "Creative Commons Attribution-NoDerivatives 4.0 International"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "CC0-1.0": ("public-domain", "CC0", "CC0 1.0 Universal"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, version 1.3"),
+    "GPL-1.0": ("copyleft", "GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "GPLv2", "GNU General Public License, version 2", "GNU General Public License v2.0"),
     "GPL-3.0": ("copyleft", "GPLv3", "GNU General Public License, version 3", "GNU General Public License v3.0"),
     "ISC": ("permissive",),
+    "LGPL-2.0": ("copyleft", "GNU Library General Public License, version 2"),
     "LGPL-2.1": ("copyleft", "LGPLv2.1", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "LGPLv3", "GNU Lesser General Public License, version 3"),
     "MIT": ("permissive", "Expat"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License 1.1", "Mozilla Public License, version 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
     "Unlicense": ("public-domain",),
 }
@@ -136,14 +142,43 @@ TEXTS = {
     "MIT": _MIT,
 }
 
+# The SHA-256 of each long licence's published text in canonical form. Where there are two, the second is without
+# the appendix on how to apply the licence. They must be computed anew if the canonical form changes.
+_DIGESTS = {
+    "0872d5f29249d3e6a555149f4cc2f8040b9bad1f1862746cf930bf8c9637b589": "Apache-2.0",
+    "dba2767b2e5a764d116e7d98d941ad962204cf737e77796bcb6113a606158fde": "Apache-2.0",
+    "06e7a72726f77ea1bb6cde2266878eb83b45a3cff7fe529cb8d9b9f4a9e52188": "CC0-1.0",
+    "e74fc7b564a6a060b01406d178bf8047d1948e418c0afecc4a4f628b5e4110de": "GFDL-1.2",
+    "af030cf9d06dc0fc02ed9b70a4be6da4b274e2fe946a622cc398a964015b5723": "GFDL-1.3",
+    "7322acc694eca8d3f7afe8d8217075356a4a367594faa308e0173f8548438a49": "GPL-1.0",
+    "84ce413d19d34006463204be3fa00ed908ee82c70b815f9739e1e016462807d1": "GPL-1.0",
+    "d7d70a5bb547336d490619ac3c6e599c9833a73adf9df81d04b5aeb2e780a43f": "GPL-2.0",
+    "f9fc899c93bd744c70a0e48c2bc663cb904023ebd364b4db06be4be809ef7119": "GPL-2.0",
+    "875df70df17167d49eb375b5d7eeec9a3f83e3c2b160e2349a2edf6879c38a64": "GPL-3.0",
+    "45edc86f292eec71dbadca392f1f18bdfd5bb6a6282344d9638992b552d27a42": "GPL-3.0",
+    "f62dd3f57d2677b01d5d16a02285206a89d25a40d1f8b41f48f3a27ff355ba62": "LGPL-2.0",
+    "4644167a2d957416bb15900d695d3797b4df4f8f93d2849e937cfd165c201f93": "LGPL-2.0",
+    "ceb95aaf1adefb337fe6c3450256bdb78f977c63191e58fd106b5090a34528fb": "LGPL-2.1",
+    "2e855bfe5e2bed583db38779f30970fccea0c62ee2775519c3e95de135207c40": "LGPL-2.1",
+    "9da940a5cdd0ef8c6da67bf24cbe851115f32bfcb87aa56b7dec93a85f943e6d": "LGPL-3.0",
+    "6a2e5fe9aa888137ba68880094f7658663599c6ecb33780114819b143a4e6829": "MPL-1.1",
+    "5766bd7420add5715dfdc82f0be976cf7d75a468a2ed566cd62c1dd7c4990200": "MPL-2.0",
+}
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in wordings: ``license``, ``terms`` and ``text``."""
     return spark.createDataFrame(pa.table(list(zip(*_wordings())), ["license", "terms", "text"]))
 
 
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The long licences, which are built in without their texts: ``license``, ``terms`` and ``digest``."""
+    rows = [(identifier, _NAMES[identifier][0], digest) for digest, identifier in _DIGESTS.items()]
+    return spark.createDataFrame(pa.table(list(zip(*rows)), ["license", "terms", "digest"]))
+
+
 def read_licenses(spark: SparkSession, folder: str, terms: str) -> DataFrame:
-    """More wordings with the same ``terms``, such as long licences, from a folder of files named ``LICENSE-ID.txt``."""
+    """More wordings with the same ``terms``, from a folder of files named ``LICENSE-ID.txt``."""
     name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "")
     files = spark.read.text(folder, wholetext=True)
     return files.select(name.alias("license"), F.lit(terms).alias("terms"), F.col("value").alias("text"))
@@ -157,5 +192,7 @@ def _wordings() -> Iterator[tuple[str, str, str]]:
             for words in product(_OPENINGS, articles, [name], ("", "License")):
                 yield identifier, terms, " ".join(words)
         if identifier in TEXTS:
-            for title in ("", f"{identifier} License", f"The {identifier} License ({identifier})"):
-                yield identifier, terms, title + TEXTS[identifier]
+            titles = ("", f"{identifier} License", f"The {identifier} License ({identifier})")
+            with_bullets = re.sub(r"(?m)^\d\. ", "* ", TEXTS[identifier])
+            for title, text in product(titles, dict.fromkeys([TEXTS[identifier], with_bullets])):
+                yield identifier, terms, title + text

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from snaptide.functions.reuse import let
 from snaptide.llm.documents import IDENTITY, attach, broadcast_if_small, with_identity
-from snaptide.llm.known_licenses import SPELLINGS, TERMS, known_licenses
+from snaptide.llm.known_licenses import SPELLINGS, TERMS, known_digests, known_licenses
 
 # A line that claims a copyright, with the reservation of rights that may follow it on a line of its own.
 # A wrapped line of a licence that happens to start with "copyright notice" or a clause "(c)" is not one.
@@ -19,29 +19,33 @@ _COPYRIGHT_LINE = (
 _NOT_WORDING = r"[^a-z0-9\n\p{L}\p{N}]++"
 
 
-def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def scan_licenses(docs: DataFrame, known: DataFrame | None = None, digests: DataFrame | None = None) -> DataFrame:
     """Add the ``licenses`` that a text states, their ``strictest_terms``, and ``is_license_text`` if it is just one.
 
     The entire text is looked up, and so is each of its paragraphs and lines, which finds a notice in a longer
     document. Case, punctuation, spacing, copyright lines and ``SPELLINGS`` don't matter, but any other change of
     wording does. ``known`` has a ``license``, its ``terms`` and a ``text`` per wording; see ``known_licenses``.
+    ``digests`` has more wordings, each as the ``digest`` of its canonical form; see ``known_digests``.
 
     Without a match, as for null and empty texts, there are no licences and the terms are null. Several licences
-    are listed once each, in order. Documents don't affect each other, so ids and repeats don't matter.
+    are listed once each, in order. A text that is just one licence states no other, whatever notices it quotes.
+    Documents don't affect each other, so ids and repeats don't matter.
     """
     known = known_licenses(docs.sparkSession) if known is None else known
-    wordings = known.select("license", "terms", _unbroken(canonical_lines(F.col("text"))).alias("wording"))
-    digests = wordings.where(F.col("wording") != "").select("license", "terms", _digest(F.col("wording")))
+    digests = known_digests(docs.sparkSession) if digests is None else digests
+    digests = digest_wordings(known).union(digests.select("license", "terms", "digest"))
 
     parts = with_identity(docs).select(*IDENTITY, F.inline(let(canonical_lines(F.col("text")), _digests_of_parts)))
     strictness = F.array_position(F.lit(list(TERMS)), F.col("terms"))
+    is_whole = F.col("is_whole")
+    of_whole, of_any_part = F.collect_set(F.when(is_whole, F.col("license"))), F.collect_set("license")
     found = (
         parts.join(broadcast_if_small(digests), "digest")
         .groupBy(*IDENTITY)
         .agg(
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.max(F.struct(strictness, "terms")).terms.alias("terms"),
-            F.max("is_whole").alias("is_whole"),
+            F.sort_array(F.when(F.max(is_whole), of_whole).otherwise(of_any_part)).alias("licenses"),
+            F.max(F.struct(is_whole, strictness, "terms")).terms.alias("terms"),
+            F.max(is_whole).alias("is_whole"),
         )
     )
     return attach(
@@ -53,6 +57,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def digest_wordings(known: DataFrame) -> DataFrame:
+    """The ``license``, the ``terms`` and the canonical ``digest`` of each ``text`` that has any wording."""
+    wordings = known.select("license", "terms", _unbroken(canonical_lines(F.col("text"))).alias("wording"))
+    return wordings.where(F.col("wording") != "").select("license", "terms", _digest(F.col("wording")))
+
+
 def canonical_lines(text: Column, spellings: Mapping[str, str] = SPELLINGS) -> Column:
     """The lower-case letters, digits and line feeds of a text, in one spelling and without copyright lines."""
     lowered = F.replace(F.lower(text), F.lit("&"), F.lit("and"))

@@ -1,4 +1,8 @@
+import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from snaptide.llm.known_licenses import TEXTS, known_licenses, read_licenses
 from snaptide.llm.licenses import scan_licenses
@@ -13,6 +17,7 @@ CASES = [
     (textwrap.fill(TEXTS["MIT"].upper().replace("SUBLICENSE", "sub-licence"), 20), ["MIT"], "permissive", True),
     ("© 1999 Example\r\nAll rights reserved.\r\n" + BRITISH_BSD, ["BSD-3-Clause"], "permissive", True),
     (TEXTS["BSD-2-Clause"], ["BSD-2-Clause"], "permissive", True),
+    (re.sub(r"\d\. ", "  - ", TEXTS["BSD-3-Clause"]), ["BSD-3-Clause"], "permissive", True),
     (f"/*\n{HEADER.replace('http:', 'https:')} */", ["Apache-2.0"], "permissive", True),
     (TEXTS["MIT"].replace("and/or sell", "but not sell"), [], None, False),
     (f"{prose(150_000, 1)}\nRELEASED under the M.I.T. licence!", ["MIT"], "permissive", False),
@@ -25,6 +30,10 @@ CASES = [
     (None, [], None, False),
 ]
 
+# Debian and its relatives ship the published texts of the long licences under these names.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+LONG_LICENSES = "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0".split()
+
 
 def test_texts_and_notices_match_whatever_their_form_but_not_with_other_words(spark):
     expected = [(number, *case) for number, case in enumerate(CASES)]
@@ -38,6 +47,23 @@ def test_every_built_in_wording_names_its_own_licence_alone(spark):
     assert_same_rows(found.select("licenses", "text"), [([name], text) for name, _, text in known])
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system has no folder of licence texts")
+def test_long_licences_match_with_or_without_their_appendix_but_not_when_amended(spark):
+    expected = []
+    for name in LONG_LICENSES:
+        text, identifier = (SYSTEM_LICENSES / name).read_text(), name if "." in name else f"{name}.0"
+        terms_alone = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        filled_in = text.replace("[yyyy] [name of copyright owner]", "2021 Example Works")
+        restyled = text.upper().replace("LICENSE", "LICENCE").replace("\n", "\r\n")
+        expected += [(form, [identifier], True) for form in (text, terms_alone, filled_in, restyled)]
+        quoted_notices = ["LicenseRef-All-Rights-Reserved"] if name == "MPL-1.1" else []
+        expected.append((f"{text}\nNo commercial use is allowed.", quoted_notices, False))
+    found = scan_licenses(documents(spark, enumerate(text for text, *_ in expected)))
+    assert_same_rows(
+        found.select("doc_id", "licenses", "is_license_text"), [(at, *row[1:]) for at, row in enumerate(expected)]
+    )
+
+
 def test_own_licences_are_read_from_a_folder(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Use it in your organisation.\n\nShare & enjoy.")
     (tmp_path / "Blank.txt").write_text("...")
