@@ -71,3 +71,25 @@ WITH RECURSIVE docs AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+REPEATED_LINES = """
+WITH docs AS (
+    SELECT doc_id, string_split(text, chr(10)) AS lines FROM documents
+), doc_lines AS (
+    SELECT doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS line FROM docs
+), windows AS (
+    SELECT doc_id, place, max(place) OVER ahead AS last_place, list(bare) OVER ahead AS w
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM doc_lines) WHERE bare <> ''
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), later AS (
+    FROM windows WHERE len(w) = 3 QUALIFY row_number() OVER (PARTITION BY w ORDER BY doc_id, place) > 1
+), removed AS (
+    SELECT DISTINCT doc_id, unnest(range(place, last_place + 1)) AS place, true AS is_gone FROM later
+), marked AS (
+    SELECT *, is_gone AND lag(is_gone) OVER (PARTITION BY doc_id ORDER BY place) IS NULL AS starts_run
+    FROM doc_lines LEFT JOIN removed USING (doc_id, place)
+)
+SELECT doc_id, count(is_gone) AS n_removed_lines, count(*) FILTER (starts_run) AS n_spans,
+    if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (is_gone IS NULL), ''), NULL) AS text
+FROM docs LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""

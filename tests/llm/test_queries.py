@@ -43,7 +43,9 @@ def rows(spark, data_dir):
     return tuples(load(spark, str(data_dir), "documents").select("doc_id", "text"))
 
 
-@pytest.mark.parametrize("name", ["nearest_embeddings", "benchmark_contamination", "near_duplicate_groups"])
+@pytest.mark.parametrize(
+    "name", ["nearest_embeddings", "benchmark_contamination", "near_duplicate_groups", "repeated_lines"]
+)
 def test_query_matches_its_statement(spark, data_dir, name):
     result = getattr(queries, name)(spark, str(data_dir))
     with duckdb.connect() as connection:
