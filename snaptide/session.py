@@ -1,11 +1,18 @@
 """Spark sessions. Jobs accept any session, and leave its settings as they found them."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Batch jobs want throughput rather than short pauses, and generate more code than the JVM keeps by default.
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+# Without its native library, Hadoop starts a chmod for every local file and folder. This halves the programs started.
+_LINUX_JVM_OPTIONS = f"{_JVM_OPTIONS} -Djdk.lang.Process.launchMechanism=vfork"
+
 _LOCAL_DEFAULTS = {
+    "spark.driver.extraJavaOptions": _LINUX_JVM_OPTIONS if sys.platform == "linux" else _JVM_OPTIONS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

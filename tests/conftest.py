@@ -20,8 +20,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone with daylight saving, far from the market's, shows any result that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        # Hundreds of queries generate more code than the JVM keeps by default.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
