@@ -30,6 +30,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths of the files or folders that match a pattern."""
+    file_system, path = resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def is_plain_name(name: str) -> bool:
     """Whether a name stands for itself both in a pattern and in the folder of a partition."""
     return bool(re.fullmatch(r"[\w .()-]+", name, re.ASCII))

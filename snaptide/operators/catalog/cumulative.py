@@ -98,6 +98,18 @@ def merge_days(
     return _unroll(arrange(_continue_stored(stretches, previous, rules)), F.col("first_day")).select(*COLUMNS)
 
 
+def build_days(
+    staging: DataFrame,
+    runs: DataFrame,
+    rules: TitleRules = TitleRules(),
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """``merge_days`` for a new table. With no stored rows to continue, it is one job without a written step."""
+    calendar = run_calendar(runs.withColumnRenamed("run_date", "extraction_date"))
+    stretches = arrange(_stretches(staging, calendar).drop("publish_text"))
+    return _unroll(_afresh(stretches, rules), F.col("first_day")).select(*COLUMNS)
+
+
 def latest_listing(staging: DataFrame, rules: TitleRules = TitleRules()) -> DataFrame:
     """Each channel's newest day, numbered in ``list_no`` by that day's publish text, vanished titles last."""
     newest = F.max("extraction_date").over(Window.partitionBy("channel_id"))

@@ -42,6 +42,7 @@ class CumulativeTable(ParquetTable):
         They are those of the channel's latest earlier extraction date, however long ago, unless one of the
         runs themselves comes later than that date or has replaced them. No other partition is opened.
         """
+        self.finish_swaps()
         self._complete_index()
         candidates = self.index.read().select(*_STORED_DAY)
         while True:

@@ -109,6 +109,7 @@ class FileTable(Table):
         A slice is part of a partition, such as one channel of a day. ``slices`` lists those that
         ``rows`` has, which the caller usually knows without computing ``rows``.
         """
+        self.finish_swaps()
         if self.exists():
             neighbours = join_summary(self.read_near(slices), slices, slices.columns, "left_anti")
             rows = self.conform(rows).unionByName(neighbours)
@@ -116,10 +117,29 @@ class FileTable(Table):
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``rows`` touches as ``combine`` of their stored rows and ``rows``."""
+        self.finish_swaps()
         if self.exists():
             rows = self.conform(rows).unionByName(self.read_near(rows))
         self.replace_partitions(combine(rows))
 
+    def finish_swaps(self) -> None:
+        """Put in place the partitions that a killed write had completed and that the table lacks.
+
+        Spark swaps a partition by deleting it and renaming its successor, so a kill between the two would lose
+        the rows that the write was only carrying over. Only the table's writer may call this, before it reads.
+        """
+        partitions = "".join(f"/{level}=*" for level in self._levels())
+        for marker in filesystem.find(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            work_folder = marker.rpartition("/")[0]
+            for written in filesystem.find(self.spark, work_folder + partitions):
+                place = self.path + written.removeprefix(work_folder)
+                if not filesystem.exists(self.spark, place):
+                    filesystem.make_folder(self.spark, place.rpartition("/")[0])
+                    filesystem.move(self.spark, written, place)
+
+    def _levels(self) -> list[str]:
+        return [*self.partition_by, *(["bucket"] if self.buckets else [])]
+
     def _bucket(self) -> Column:
         return shard_of(self.buckets.key, self.buckets.count)
 
@@ -155,11 +175,11 @@ class FileTable(Table):
         return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts}).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        rows, levels = self.conform(rows), list(self.partition_by)
+        rows, levels = self.conform(rows), self._levels()
         if self.buckets:
             self._check_buckets()
             filesystem.make_folder(self.spark, self._bucket_marker())
-            rows, levels = rows.withColumn("bucket", self._bucket()), [*levels, "bucket"]
+            rows = rows.withColumn("bucket", self._bucket())
         if self.rebalance:
             rows = rows.hint("rebalance", *levels)
         arranged = self._encode(rows).sortWithinPartitions(*levels, *self.sort_by)

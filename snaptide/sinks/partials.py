@@ -36,7 +36,8 @@ class PartialTable:
 
         The statistics in their footers show that other batches' files need not be read.
         """
-        is_own = F.col("batch") == batch
+        self.parts.finish_swaps()
+        is_own = F.col("batch").eqNullSafe(batch)
         with materialized(self.parts.conform(self._combine(rows).withColumn("batch", F.lit(batch)))) as partials:
             touched = [value for (value,) in partials.select(*self.parts.partition_by).distinct().collect()]
             written = self.parts.read_partitions(touched).where(is_own)
