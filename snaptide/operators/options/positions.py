@@ -13,6 +13,11 @@ CHAIN = ["file_path", "symbol", "expiry"]
 OPTION = ["symbol", "expiry", "strike", "side"]
 
 
+def newest_quotes(quotes: DataFrame) -> DataFrame:
+    """Each option's most recently downloaded quote. Of downloads at the same time, the last path counts."""
+    return first_per_group(quotes, OPTION, [F.desc("modified_at"), F.desc("file_path")])
+
+
 def put_call_ratios(files: DataFrame) -> DataFrame:
     """Per chain: puts against calls by open interest and by volume, and each side's most held strike."""
 

@@ -8,6 +8,7 @@ from snaptide import schemas
 from snaptide.operators.catalog.videos import combine_halves, combine_sightings
 from snaptide.operators.market.outages import unite_within_days
 from snaptide.operators.market.series import combine_minute_bars
+from snaptide.operators.options.positions import newest_quotes
 from snaptide.sinks.base import Table
 from snaptide.sinks.cumulative import CumulativeTable
 from snaptide.sinks.database import Database, DatabaseTable
@@ -136,7 +137,7 @@ class MarketStore(Store):
         self.keyed_ticks = self._table("keyed_ticks", f"{DATED_TICKS}, action string", "trade_date")
         self.clean_ticks = self._table("clean_ticks", _COUNTED_TICKS, "trade_date", ["symbol", "datetime"])
         self.quarantine = self._table("tick_quarantine", f"{_COUNTED_TICKS}, verdict string", "trade_date")
-        self.distinct_ticks = self._table("distinct_ticks", DATED_TICKS, "trade_date")
+        self.distinct_ticks = self._table("distinct_ticks", f"{DATED_TICKS}, minute_no bigint", "trade_date")
         self.minute_bars = PartialTable(spark, f"{root}/minute_bars", _MINUTE_BARS, "trade_date", combine_minute_bars)
         self.outages = PartialTable(spark, f"{root}/outages", _OUTAGES, "utc_date", unite_within_days)
 
@@ -157,4 +158,4 @@ class OptionStore(Store):
         self.archive = self._table("chain_archive", _CHAIN_LINES, "expiry")
         self.quotes = self._table("option_quotes", _QUOTES, "expiry")
         self.quarantine = self._table("chain_quarantine", _BAD_CHAIN_LINES, "expiry")
-        self.latest_quotes = self._table("latest_quotes", _QUOTES, "expiry")
+        self.latest_quotes = PartialTable(spark, f"{root}/latest_quotes", _QUOTES, "expiry", newest_quotes)

@@ -142,7 +142,7 @@ def stream_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick once, after all ticks and their repeats have arrived as a stream."""
     store = empty_store(spark)
     replay({"ticks": load(spark, data_dir, "ticks")}, partial(start_distinct_ticks, store=store))
-    return store.distinct_ticks.read()
+    return store.distinct_ticks.read().drop("minute_no")
 
 
 def session_coverage(

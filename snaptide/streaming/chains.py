@@ -1,25 +1,13 @@
 """Streaming jobs over landed option chains."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from snaptide.operators.common.groups import first_per_group
-from snaptide.operators.options.positions import OPTION
 from snaptide.plans.stores import OptionStore
 from snaptide.sources.chains import chain_files, side_quotes, strike_rows
 from snaptide.streaming.runner import Progress, start
-from snaptide.workspace import materialized
 
 
 def start_latest_quotes(files: DataFrame, store: OptionStore, progress: Progress) -> StreamingQuery:
     """Keep each option's most recently downloaded quote. An older file that comes late overwrites nothing."""
-
-    def newest(quotes: DataFrame) -> DataFrame:
-        return first_per_group(quotes, OPTION, [F.desc("modified_at"), F.desc("file_path")])
-
-    def update(quotes: DataFrame, _name: str) -> None:
-        with materialized(newest(quotes)) as arrived:
-            store.latest_quotes.merge(arrived, newest)
-
-    return start(side_quotes(strike_rows(chain_files(files))), update, progress)
+    return start(side_quotes(strike_rows(chain_files(files))), store.latest_quotes.add, progress)

@@ -29,9 +29,16 @@ def start_minute_bars(
 
 
 def start_distinct_ticks(ticks: DataFrame, store: MarketStore, progress: Progress) -> StreamingQuery:
-    """Append each symbol, time and value the first time that it is seen, however late a repeat comes."""
+    """Append each symbol, time and value the first time that it is seen, however late a repeat comes.
+
+    Stored files are skipped if their minutes lie outside the batch's. Spark cannot skip by a time without a
+    zone, so ticks are stored with their ``minute_no``. Any that lack it are always compared.
+    """
+    keys, minute_no = ["datetime", "symbol", "value"], F.col("minute_no")
 
     def append_unseen(batch: DataFrame, _name: str) -> None:
-        store.distinct_ticks.append_new(with_trade_date(batch.distinct()), batch.columns)
+        first, last = batch.agg(F.min(minute_no), F.max(minute_no)).first()
+        near = minute_no.between(F.lit(first), F.lit(last)) | minute_no.isNull()
+        store.distinct_ticks.append_new(with_trade_date(batch.distinct()), keys, near)
 
-    return start(ticks.select("datetime", "symbol", "value"), append_unseen, progress)
+    return start(ticks.select(*keys, minute_number(F.col("datetime")).alias("minute_no")), append_unseen, progress)

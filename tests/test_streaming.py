@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from snaptide import schemas
-from snaptide.plans.stores import MarketStore
+from snaptide.plans.stores import MarketStore, OptionStore
 from snaptide.sinks import partials
 from snaptide.sinks.partials import PartialTable
+from snaptide.streaming.chains import start_latest_quotes
 from snaptide.streaming.quotes import current_outages, start_outage_watch, start_tick_fanout
 from snaptide.streaming.runner import Progress, read_landing
 from snaptide.streaming.ticks import start_distinct_ticks, start_minute_bars
@@ -71,6 +72,47 @@ def test_compaction_keeps_counts_and_the_batch_that_may_be_repeated(spark, count
     assert_same_rows(counts.parts.read(), [(1, 2, ""), (1, 1, "c")])
 
 
+def test_compaction_keeps_rows_that_name_no_batch(spark, counts):
+    counts.parts.append(frame(spark, "n bigint, part int, batch string", [(5, 1, None)]))
+    with mock.patch.object(partials, "MIN_WRITES_TO_COMPACT", 3):
+        for batch in "ab":
+            counts.add(frame(spark, "n bigint, part int", [(1, 1)]), batch)
+    assert_same_rows(counts.parts.read(), [(1, 6, ""), (1, 1, "b")])
+
+
+def test_a_batch_of_ticks_is_compared_only_with_its_own_minutes(spark, tmp_path):
+    store, landing = MarketStore(spark, str(tmp_path / "store")), tmp_path / "landing"
+    early, late = ("A", wall("2025-02-07 10:00"), 5.0), ("A", wall("2025-02-07 10:01"), 5.0)
+
+    def deliver(*rows):
+        land(landing, "ticks", rows)
+        ticks = read_landing(spark, str(landing), "ticks")
+        start_distinct_ticks(ticks, store, Progress(str(tmp_path / "progress"))).awaitTermination()
+
+    deliver(early)
+    with unreadable(tmp_path.glob("store/distinct_ticks/*/part-*")):
+        deliver(late, late)
+    deliver(early, late)
+    assert_same_rows(store.distinct_ticks.read().drop("trade_date", "minute_no"), [early, late])
+
+
+def test_a_batch_of_chains_neither_rereads_nor_rewrites_its_expiry(spark, tmp_path):
+    store, landing = OptionStore(spark, str(tmp_path / "store")), tmp_path / "landing"
+
+    def deliver(time, lines):
+        chain = ("chains/A/13-Feb-2025/chain.csv", instant(f"2025-02-07 {time}"), f"strike,put_ltp\n{lines}\n")
+        land(landing, "option_files", [chain])
+        files = read_landing(spark, str(landing), "option_files")
+        start_latest_quotes(files, store, Progress(str(tmp_path / "progress"))).awaitTermination()
+
+    deliver("10:00", "100,1\n200,1")
+    with unreadable(tmp_path.glob("store/latest_quotes/*/part-*")):
+        deliver("10:01", "100,2")
+        deliver("09:59", "200,3\n300,3")
+    puts = store.latest_quotes.read().where("side = 'put'")
+    assert_same_rows(puts.select("strike", "last_price"), [(100.0, 2.0), (200.0, 1.0), (300.0, 3.0)])
+
+
 def test_first_batches_of_two_checkpoints_both_count_and_earlier_bars_are_not_read(spark, tmp_path):
     store = MarketStore(spark, str(tmp_path / "store"))
 
@@ -147,4 +189,4 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
         running.processAllAvailable()
     finally:
         running.stop()
-    assert_same_rows(store.distinct_ticks.read().drop("trade_date"), [future, past])
+    assert_same_rows(store.distinct_ticks.read().drop("trade_date", "minute_no"), [future, past])
