@@ -24,6 +24,13 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The operating system's path for ``location``, or None if it lies on another file system, such as a bucket."""
+    file_system, path = resolve(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, which may hold wildcards, matches anything. Errors other than its absence are raised."""
     file_system, path = resolve(spark, pattern)

@@ -15,6 +15,7 @@ from snaptide.sinks.database import Database, DatabaseTable
 from snaptide.sinks.files import Buckets, CsvTable, ParquetTable
 from snaptide.sinks.partials import PartialTable
 from snaptide.sinks.reports import Reports
+from snaptide.sinks.small_files import SnapshotTable
 from snaptide.sources.snapshots import HEADINGS
 
 # Enough for a small installation. Choose more, once per store, so that a bucket of one day stays quick to rewrite.
@@ -108,7 +109,8 @@ class CatalogStore(Store):
 
     def _snapshot_files(self, path: str) -> CsvTable:
         schema = f"channel_id string, extraction_date date, {schemas.SNAPSHOT_RECORD}"
-        return CsvTable(self.spark, path, schema, ["extraction_date", "channel_id"], headings=HEADINGS, multiline=True)
+        levels = ["extraction_date", "channel_id"]
+        return SnapshotTable(self.spark, path, schema, levels, headings=HEADINGS, multiline=True)
 
 
 class MarketStore(Store):

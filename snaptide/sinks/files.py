@@ -21,11 +21,11 @@ MAX_LISTED_PARTITIONS = 10_000
 _MAX_NAMED_PARTITIONS = 32
 
 # Small files take their time to open rather than to fill, so even a small write is worth all cores.
-_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 # Quotes are doubled, and no other character is special.
-_CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
-_CSV_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
+CSV_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+CSV_EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "emptyValue": ""}
 
 
 def shard_of(key: str, shards: int) -> Column:
@@ -170,6 +170,9 @@ class FileTable(Table):
             return self.empty()
         with unless_set(self.spark, _listing_settings(self.spark)):
             rows = self._load(self.spark.read.option("basePath", self.path), folders)
+        return self._with_empty_texts(rows)
+
+    def _with_empty_texts(self, rows: DataFrame) -> DataFrame:
         # Spark reads the folder of an empty text as null.
         texts = [name for name in self.partition_by if isinstance(self.schema[name].dataType, StringType)]
         return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in texts}).select(*self.schema.names)
@@ -184,7 +187,7 @@ class FileTable(Table):
             rows = rows.hint("rebalance", *levels)
         arranged = self._encode(rows).sortWithinPartitions(*levels, *self.sort_by)
         writer = arranged.write.mode(mode).partitionBy(*levels).options(**filesystem.write_options())
-        with unless_set(rows.sparkSession, _SMALL_TASKS):
+        with unless_set(rows.sparkSession, SMALL_TASKS):
             self._save(writer.option("partitionOverwriteMode", "dynamic"))
 
     def _encode(self, rows: DataFrame) -> DataFrame:
@@ -227,19 +230,21 @@ class CsvTable(FileTable):
     multiline: bool = False
 
     def _encode(self, rows: DataFrame) -> DataFrame:
+        return self._times_as_text(rows).withColumnsRenamed(dict(self.headings))
+
+    def _times_as_text(self, rows: DataFrame) -> DataFrame:
         # As text, a time reads 2025-01-06 09:15:00 and shows a fraction only if it has one.
         times = [column.name for column in self.schema if isinstance(column.dataType, TimestampNTZType)]
-        as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
-        return as_text.withColumnsRenamed(dict(self.headings))
+        return rows.withColumns({name: F.col(name).cast("string") for name in times})
 
     def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
         stored = [StructField(self.headings.get(column.name, column.name), column.dataType) for column in self.schema]
-        reader = reader.schema(StructType(stored)).options(**_CSV_DIALECT)
+        reader = reader.schema(StructType(stored)).options(**CSV_DIALECT)
         rows = reader.csv(folders, multiLine=self.multiline, mode="FAILFAST", enforceSchema=False)
         return rows.withColumnsRenamed({heading: name for name, heading in self.headings.items()})
 
     def _save(self, writer: DataFrameWriter) -> None:
-        writer.options(**_CSV_DIALECT, **_CSV_EXACT_TEXT).csv(self.path)
+        writer.options(**CSV_DIALECT, **CSV_EXACT_TEXT).csv(self.path)
 
 
 def _any_of(buckets: Sequence[int]) -> str:

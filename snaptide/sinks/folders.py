@@ -22,15 +22,9 @@ def write_files(rows: DataFrame, folder: str, path: Column, text: Column) -> Non
     uri = urlsplit(file_system.makeQualified(location).toUri().toASCIIString())
     root = f"{'s3' if uri.scheme == 's3a' else uri.scheme}://{uri.netloc}{uri.path}"
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-        for batch in batches:
-            runs = pc.run_end_encode(batch["path"])
-            texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"].cast(pa.string()))
-            yield from zip(runs.values.to_pylist(), (joined.as_buffer() for joined in pc.binary_join(texts, "")))
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, base = fs.FileSystem.from_uri(root)
-        for name, of_one_file in groupby(pieces(batches), lambda piece: piece[0]):
+        for name, of_one_file in groupby(joined_texts(batches), lambda piece: piece[0]):
             if ".." in name.split("/"):
                 raise ValueError(f"{name} would lie outside the folder.")
             target.create_dir(f"{base}/{name}".rpartition("/")[0])
@@ -41,3 +35,11 @@ def write_files(rows: DataFrame, folder: str, path: Column, text: Column) -> Non
 
     by_file = rows.select(path.alias("path"), text.alias("text")).repartition("path").sortWithinPartitions("path")
     by_file.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+
+
+def joined_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The ``path`` and joined ``text`` of each stretch of rows that have one path and lie in one batch."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["path"])
+        texts = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"].cast(pa.string()))
+        yield from zip(runs.values.to_pylist(), (joined.as_buffer() for joined in pc.binary_join(texts, "")))

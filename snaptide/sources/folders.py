@@ -18,7 +18,7 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 _ANY_FILE_AGE = "36500d"
 
 # The folder name that Spark gives an empty text.
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def folder_reader(spark: SparkSession, stream: bool) -> DataFrameReader | DataStreamReader:
@@ -83,7 +83,7 @@ def partition_values(path: Column, *names: str) -> dict[str, Column]:
     """The values in a path like ``name=VALUE/.../part-...``, as they were before Spark escaped them, or nulls."""
     pattern = r"\A" + "".join(f"{name}=([^/]+)/" for name in names) + r"part-[^/]+\z"
     values = {name: _unescape(F.regexp_extract(path, pattern, group)) for group, name in enumerate(names, 1)}
-    return {name: F.when(value == _EMPTY_VALUE, "").when(value != "", value) for name, value in values.items()}
+    return {name: F.when(value == EMPTY_VALUE, "").when(value != "", value) for name, value in values.items()}
 
 
 def _listing(scan: DataFrame, root: str) -> DataFrame:
