@@ -10,6 +10,7 @@ from snaptide.functions.clock import instant_at
 from snaptide.operators.catalog.captures import accepted_snapshots, assess_captures, capture_videos
 from snaptide.operators.catalog.daily import CHANNEL_DAY, file_sizes, first_days, to_staging
 from snaptide.plans.stores import CatalogStore
+from snaptide.session import bounded_tasks
 from snaptide.settings import CaptureWindow
 from snaptide.sources.snapshots import dated_rows, file_records, inspect_all_files, with_day
 from snaptide.workspace import Steps, materialize, materialized
@@ -70,7 +71,8 @@ def stage(snapshots: DataFrame, store: CatalogStore, days: DataFrame | None = No
     """
     source_file = F.col("file_path") if "file_path" in snapshots.columns else F.lit(None)
     rows = to_staging(snapshots).withColumn("source_file", source_file)
-    store.staging.replace_slices(rows, (snapshots if days is None else days).select(*CHANNEL_DAY).distinct())
+    with bounded_tasks(rows.sparkSession):
+        store.staging.replace_slices(rows, (snapshots if days is None else days).select(*CHANNEL_DAY).distinct())
 
 
 def stage_rows(rows: DataFrame, store: CatalogStore) -> None:

@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from snaptide import schemas
-from snaptide.plans.cumulative import repair
+from snaptide.plans.cumulative import backfill, repair
 from snaptide.plans.stores import CatalogStore
 from snaptide.session import TASK_BYTES, TASK_ROWS, bounded_tasks
 from tests.samples import snapshot_csv
@@ -58,3 +58,12 @@ def test_a_repair_of_many_days_gives_each_task_fewer_stretches_to_unroll(session
         repair(frame(session, schemas.WHOLE_FILES, files), store)
     assert (int(seen[SCAN_BYTES]), int(seen[SHUFFLE_BYTES])) == (TASK_BYTES, TASK_BYTES // 2)
     assert store.cumulative.read().count() == 16
+
+
+def test_a_backfill_stages_and_builds_in_bounded_tasks(session, store):
+    with (
+        settings_at(session, store.staging, "replace_partitions") as staging,
+        settings_at(session, store.cumulative, "replace_partitions") as building,
+    ):
+        backfill(frame(session, schemas.SNAPSHOT_ROWS, [("c", "video_data_2025-01-06.csv", *RECORD)]), store)
+    assert {int(seen[name]) for seen in (staging, building) for name in (SCAN_BYTES, SHUFFLE_BYTES)} == {TASK_BYTES}
