@@ -6,11 +6,13 @@ from unittest import mock
 import pytest
 
 from snaptide import filesystem, schemas
-from snaptide.plans.snapshots import publish_snapshots
+from snaptide.plans.cumulative import run_daily
+from snaptide.plans.snapshots import Responses, publish_snapshots
 from snaptide.plans.stores import CatalogStore
 from snaptide.sinks import small_files
 from snaptide.sinks.files import CsvTable
-from tests.support import assert_same_rows, frame
+from tests.samples import channel_body, page_body, video_body, video_item
+from tests.support import assert_same_rows, frame, instant
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
 SNAPSHOTS = f"channel_id string, extraction_date date, {schemas.SNAPSHOT_RECORD}"
@@ -21,6 +23,16 @@ def store(spark, tmp_path):
     return CatalogStore(spark, str(tmp_path))
 
 
+@pytest.fixture
+def landed(spark):
+    start = instant("2025-01-06 23:00")
+    return Responses(
+        frame(spark, schemas.RESPONSES, [(1, start, "c", channel_body("p"))]),
+        frame(spark, schemas.PLAYLIST_PAGES, [(1, start, "p", None, page_body(["v"]))]),
+        frame(spark, schemas.RESPONSES, [(1, start, "p", video_body(video_item("v", views="12")))]),
+    )
+
+
 def record(channel, title, day=MONDAY):
     return channel, day, title, None, 1.5, title, None, 7, None
 
@@ -93,3 +105,9 @@ def test_a_damaged_snapshot_fails_the_read(spark, store, tmp_path, sound, messag
     written.write_text(written.read_text().replace(sound, "junk"))
     with pytest.raises(Exception, match=message):
         store.snapshots.read().collect()
+
+
+def test_the_nightly_job_leaves_no_snapshot_file_to_the_driver(store, landed):
+    forbid_driver_work(store.snapshots, store.published)
+    assert run_daily(landed, store) == [MONDAY]
+    assert_same_rows(store.cumulative.read().select("run_date", "video_stats.view_count"), [(MONDAY, [12])])
