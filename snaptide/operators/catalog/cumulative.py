@@ -15,8 +15,8 @@ from snaptide import schemas
 from snaptide.functions.history import append_entry, history_entry, history_text, vanished_entry
 from snaptide.functions.parsing import nearest_whole, written_date
 from snaptide.functions.titles import LABELS, title_labels
-from snaptide.operators.catalog.daily import CHANNEL_DAY, TITLE, TITLE_DAY, by_title, earliest_first, run_calendar
-from snaptide.operators.common.groups import first_per_group, with_row_numbers
+from snaptide.operators.catalog.daily import CHANNEL_DAY, TITLE, TITLE_DAY, earliest_first, run_calendar
+from snaptide.operators.common.groups import first_per_group, join_summary, with_row_numbers
 from snaptide.settings import TitleRules
 from snaptide.workspace import Steps
 
@@ -35,12 +35,15 @@ COLUMNS = (
 )
 
 _ATTRIBUTES = ("publish_date", "duration_in_seconds")
+_TIE_BREAKERS = ("view_count", "like_count", "duration_in_seconds")
+
+# A snapshot with more rows than this is crowded.
+_CROWDED_ROWS = 10_000
 
 
 def daily_entries(staging: DataFrame) -> DataFrame:
     """One row per title and day, in the cumulative table's types, with that day's history ``entry``."""
-    order = earliest_first(("view_count", "like_count", "duration_in_seconds"))
-    return first_per_group(staging, TITLE_DAY, order).select(
+    return first_per_group(staging, TITLE_DAY, earliest_first(_TIE_BREAKERS)).select(
         *TITLE_DAY,
         F.col("publish_date").alias("publish_text"),
         written_date(F.col("publish_date")).alias("publish_date"),
@@ -94,7 +97,8 @@ def merge_days(
     of shuffles does not depend on the number of days. ``arrange`` may add one, and only after it are
     histories multiplied into daily rows.
     """
-    stretches = steps.write(_stretches(staging, _calendar(runs, previous)).drop("publish_text"))
+    stretches = _stretches(staging, _calendar(runs, previous)).drop("publish_text")
+    stretches = steps.write(_with_resumptions(stretches, previous))
     return _unroll(arrange(_continue_stored(stretches, previous, rules)), F.col("first_day")).select(*COLUMNS)
 
 
@@ -143,20 +147,58 @@ def _calendar(runs: DataFrame, previous: DataFrame) -> DataFrame:
 
 
 def _stretches(staging: DataFrame, calendar: DataFrame, *of_channel: str) -> DataFrame:
-    """One row per title and unbroken sequence of its channel's runs, with what it had on each of those ``days``."""
-    # The number of runs that a title has missed so far stays the same along a stretch.
-    missed_runs = F.col("run_no") - F.row_number().over(by_title())
-    stretch = F.when(F.col("title").isNull(), F.col("run_no")).otherwise(missed_runs)
+    """One row per title and unbroken sequence of its channel's runs, with what it had on each of those ``days``.
+
+    Titles meet the calendar as one row each, which is much less to shuffle than a row per title and day.
+    """
+    days, runs, starts, start, end = map(F.col, ("days", "runs", "starts", "start", "end"))
+    run = F.struct("extraction_date", "run_no", "next_date")
+    calendars = (
+        calendar.groupBy("channel_id", *of_channel)
+        .agg(F.sort_array(F.collect_list(run)).alias("calendar"))
+        .withColumn("dates", F.col("calendar.extraction_date"))
+    )
+
+    def run_of(day: Column) -> Column:
+        return F.element_at("calendar", F.array_position("dates", day.entry.extraction_date).cast("int"))
+
+    def if_start(this: Column, position: Column) -> Column:
+        goes_on = F.col("title").isNotNull() & F.get(runs, position - 1).run_no.eqNullSafe(this.run_no - 1)
+        return F.when(~goes_on, position)
+
+    titles = join_summary(_title_days(staging), calendars, ["channel_id"])
     return (
-        daily_entries(staging)
-        .join(calendar, CHANNEL_DAY)
-        .withColumn("stretch", stretch)
-        .groupBy(*TITLE, "stretch", *of_channel)
+        titles.select(*TITLE, *of_channel, "publish_text", days, F.transform(days, run_of).alias("runs"))
+        .withColumn("starts", F.array_compact(F.transform(runs, if_start)))
+        .select("*", F.posexplode_outer(starts).alias("stretch", "start"))
+        .withColumn("end", F.coalesce(F.get(starts, F.col("stretch") + 1), F.size(days)))
+        .select(
+            *TITLE,
+            *of_channel,
+            days[start].entry.extraction_date.alias("first_day"),
+            F.slice(days, start + 1, end - start).alias("days"),
+            "publish_text",
+            runs[end - 1].next_date.alias("vanished_on"),
+        )
+    )
+
+
+def _title_days(staging: DataFrame) -> DataFrame:
+    """One row per title, with all its ``days`` in order and the last one's ``publish_text``.
+
+    One shuffle by title serves both to choose each day's row and to gather the days. Only crowded snapshots
+    lose their repeats in a shuffle of their own first, so that no title brings a flood of rows to one task.
+    """
+    rows = staging.where(F.col("extraction_date").isNotNull()).select(*TITLE_DAY, "publish_date", *_TIE_BREAKERS)
+    crowded = F.broadcast(rows.groupBy(*CHANNEL_DAY).count().where(F.col("count") > _CROWDED_ROWS).drop("count"))
+    thinned = first_per_group(rows.join(crowded, CHANNEL_DAY, "left_semi"), TITLE_DAY, earliest_first(_TIE_BREAKERS))
+    together = rows.join(crowded, CHANNEL_DAY, "left_anti").unionByName(thinned).repartition(*TITLE)
+    return (
+        daily_entries(together)
+        .groupBy(*TITLE)
         .agg(
-            F.min("extraction_date").alias("first_day"),
             F.sort_array(F.collect_list(F.struct("entry", *_ATTRIBUTES))).alias("days"),
             F.max_by("publish_text", "extraction_date").alias("publish_text"),
-            F.max_by("next_date", "extraction_date").alias("vanished_on"),
         )
     )
 
@@ -167,11 +209,15 @@ def _afresh(stretches: DataFrame, rules: TitleRules) -> DataFrame:
     return stretches.withColumns(title_labels(F.col("title"), rules) | nothing)
 
 
+def _with_resumptions(stretches: DataFrame, previous: DataFrame) -> DataFrame:
+    """Add ``resumed_on``: the runs in which a stored row of the same title goes on."""
+    resumed = previous.groupBy(*TITLE).agg(F.collect_set("next_run").alias("resumed_on"))
+    return stretches.join(resumed, TITLE, "left").withColumn("resumed_on", F.coalesce("resumed_on", F.array()))
+
+
 def _continue_stored(stretches: DataFrame, previous: DataFrame, rules: TitleRules) -> DataFrame:
     """Give each stored row its title's days from its ``next_run`` on, or none. Other stretches start afresh."""
     next_run, days = F.col("next_run"), F.col("days")
-    resumed = previous.groupBy(*TITLE).agg(F.collect_set("next_run").alias("resumed_on"))
-    stretches = stretches.join(resumed, TITLE, "left").withColumn("resumed_on", F.coalesce("resumed_on", F.array()))
     rests = stretches.withColumn("next_run", F.explode(F.array_intersect("resumed_on", days.entry.extraction_date)))
     rests = rests.withColumn("days", F.filter(days, lambda day: day.entry.extraction_date >= next_run))
 

@@ -1,6 +1,6 @@
 """The stored cumulative table, with an index that says where each channel's days lie."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaptide import schemas
@@ -10,6 +10,10 @@ from snaptide.workspace import Steps
 
 _STORED_DAY = ["channel_id", "run_date", "extraction_date"]
 
+# Up to this size, the channels' lists of run dates are broadcast. Beyond it, stored rows are shuffled to meet them.
+_MAX_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_LIST, _BYTES_PER_DATE = 64, 4
+
 
 class CumulativeTable(ParquetTable):
     """Partitioned by ``run_date`` and by bucket of channels.
@@ -36,6 +40,17 @@ class CumulativeTable(ParquetTable):
         self._add_to_index(runs.withColumn("extraction_date", F.col("run_date")))
         self.replace_slices(rows, runs)
 
+    def neighbours(self, slices: DataFrame) -> DataFrame:
+        """With one list of run dates per channel, replaced histories are dropped in the scan, before any shuffle."""
+        channel, run_dates = F.col("replaced_channel"), F.col("run_dates")
+        by_channel = slices.groupBy(F.col("channel_id").alias("replaced_channel"))
+        replaced = by_channel.agg(F.collect_set("run_date").alias("run_dates"))
+        list_bytes = _BYTES_PER_LIST + F.octet_length(channel) + _BYTES_PER_DATE * F.size(run_dates)
+        if (replaced.agg(F.sum(list_bytes)).first()[0] or 0) > _MAX_BROADCAST_BYTES:
+            return super().neighbours(slices)
+        is_replaced = (F.col("channel_id") == channel) & F.array_contains(run_dates, F.col("run_date"))
+        return self.read_near(slices).join(F.broadcast(replaced), is_replaced, "left_anti")
+
     def previous_rows(self, runs: DataFrame, steps: Steps) -> DataFrame:
         """The stored rows that each of ``runs`` builds on, with that run's date as ``next_run``.
 
@@ -53,6 +68,10 @@ class CumulativeTable(ParquetTable):
                 return join_summary(stored, bases, _STORED_DAY)
             candidates = steps.write(candidates.join(absent, _STORED_DAY, "left_anti"), replacing=candidates)
 
+    def _save(self, writer: DataFrameWriter) -> None:
+        # Every day repeats the histories, so this is by far the largest table and the one most often rewritten.
+        writer.parquet(self.path, compression="zstd")
+
     def _complete_index(self) -> None:
         if not self.index.exists() and self.exists():
             self._add_to_index(self.read())

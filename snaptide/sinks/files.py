@@ -111,10 +111,13 @@ class FileTable(Table):
         """
         self.finish_swaps()
         if self.exists():
-            neighbours = join_summary(self.read_near(slices), slices, slices.columns, "left_anti")
-            rows = self.conform(rows).unionByName(neighbours)
+            rows = self.conform(rows).unionByName(self.neighbours(slices))
         self.replace_partitions(rows)
 
+    def neighbours(self, slices: DataFrame) -> DataFrame:
+        """The stored rows that share a partition with one of ``slices``, but belong to none of them."""
+        return join_summary(self.read_near(slices), slices, slices.columns, "left_anti")
+
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``rows`` touches as ``combine`` of their stored rows and ``rows``."""
         self.finish_swaps()

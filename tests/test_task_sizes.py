@@ -1,20 +1,26 @@
 """A larger input gets more tasks rather than larger ones, and many small files share a task."""
 
 from contextlib import contextmanager
+from datetime import date
 from unittest import mock
 
 import pytest
 
 from snaptide import schemas
+from snaptide.operators.catalog import cumulative
+from snaptide.operators.catalog.daily import to_staging
 from snaptide.plans.cumulative import backfill, repair
 from snaptide.plans.stores import CatalogStore
 from snaptide.session import TASK_BYTES, TASK_ROWS, bounded_tasks
+from snaptide.sources.snapshots import dated_rows
 from tests.samples import snapshot_csv
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
+RUNS = "channel_id string, run_date date"
 RECORD = ("A", "2025-01-01T00:00:00Z", 1.0, "[]", "1", 10, 1)
 
 
@@ -67,3 +73,29 @@ def test_a_backfill_stages_and_builds_in_bounded_tasks(session, store):
     ):
         backfill(frame(session, schemas.SNAPSHOT_ROWS, [("c", "video_data_2025-01-06.csv", *RECORD)]), store)
     assert {int(seen[name]) for seen in (staging, building) for name in (SCAN_BYTES, SHUFFLE_BYTES)} == {TASK_BYTES}
+
+
+@pytest.mark.parametrize("crowded_rows", [1, 10])
+def test_titles_are_gathered_before_they_meet_the_calendar_however_crowded_a_day_is(session, capsys, crowded_rows):
+    views = [(MONDAY, 5), (MONDAY, 10), (TUESDAY, 20)]
+    rows = [("c", f"video_data_{day}.csv", *RECORD[:5], count, 1) for day, count in views]
+    staged = to_staging(dated_rows(frame(session, schemas.SNAPSHOT_ROWS, rows)))
+    with mock.patch.object(cumulative, "_CROWDED_ROWS", crowded_rows):
+        built = cumulative.build_days(staged, frame(session, RUNS, [("c", MONDAY), ("c", TUESDAY)]))
+    built.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "Inner" in line]
+    assert joins and not any("extraction_date" in line for line in joins)
+    histories = cumulative.with_history_text(built).select("history")
+    assert_same_rows(histories, [("2025-01-06:10:1",), ("2025-01-06:10:1|2025-01-07:20:1",)])
+
+
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_replaced_histories_are_dropped_without_a_shuffle_while_the_runs_fit(session, store, capsys, limit, join):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    runs = [(channel, day) for channel in ("c", "d", None) for day in (MONDAY, TUESDAY)]
+    store.cumulative.append(frame(session, schemas.CUMULATIVE, [(channel, *[None] * 9, day) for channel, day in runs]))
+    with mock.patch("snaptide.sinks.cumulative._MAX_BROADCAST_BYTES", limit):
+        kept = store.cumulative.neighbours(frame(session, RUNS, [("c", MONDAY), ("d", TUESDAY)]))
+    kept.explain()
+    assert join in capsys.readouterr().out
+    assert_same_rows(kept.select("channel_id", "run_date"), [("c", TUESDAY), ("d", MONDAY), *runs[4:]])
