@@ -9,7 +9,7 @@ import pytest
 from snaptide import schemas
 from snaptide.operators.catalog import cumulative
 from snaptide.operators.catalog.daily import to_staging
-from snaptide.plans.cumulative import backfill, repair
+from snaptide.plans.cumulative import backfill, repair, replay_folder
 from snaptide.plans.stores import CatalogStore
 from snaptide.session import TASK_BYTES, TASK_ROWS, bounded_tasks
 from snaptide.sources.snapshots import dated_rows
@@ -99,3 +99,23 @@ def test_replaced_histories_are_dropped_without_a_shuffle_while_the_runs_fit(ses
     kept.explain()
     assert join in capsys.readouterr().out
     assert_same_rows(kept.select("channel_id", "run_date"), [("c", TUESDAY), ("d", MONDAY), *runs[4:]])
+
+
+def test_a_folder_of_many_small_files_is_listed_and_read_by_few_tasks(session, store, tmp_path):
+    context = session.sparkContext
+    channels = 40 * context.defaultParallelism
+    for channel in range(channels):
+        folder = tmp_path / "snapshots" / f"c{channel}"
+        folder.mkdir(parents=True)
+        (folder / "video_data_2025-01-06.csv").write_text(snapshot_csv([RECORD]))
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        replay_folder(str(tmp_path), store)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    tracker = context.statusTracker()
+    jobs = filter(None, map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path))))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) < channels / 2
+    assert store.cumulative.read().count() == channels
