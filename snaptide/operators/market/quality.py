@@ -20,7 +20,9 @@ from snaptide.functions.parsing import is_positive
 from snaptide.operators.common.timeline import with_neighbours
 from snaptide.operators.market.calendar import on_each_trading_day, with_holiday_flag
 from snaptide.operators.market.series import SYMBOL_DAY, session_ticks, with_trade_date, within_day
+from snaptide.session import bounded_tasks
 from snaptide.settings import Market
+from snaptide.workspace import materialize
 
 _MOMENT = ["datetime", "symbol"]
 
@@ -108,7 +110,14 @@ def frozen_runs(ticks: DataFrame, min_rows: int = 5, block_seconds: int = 3600)
 
     Runs are found within blocks of ``block_seconds``; the busier a symbol, the shorter they should be. Only the
     first and last run of a block can go on in another, so only those are brought together for a whole day.
+    The result is computed at once, by as many tasks as the number of ticks calls for.
     """
+    runs = _frozen_runs(ticks, min_rows, block_seconds)
+    with bounded_tasks(ticks.sparkSession, ticks.count()):
+        return materialize(runs)
+
+
+def _frozen_runs(ticks: DataFrame, min_rows: int, block_seconds: int) -> DataFrame:
     value, is_long = F.col("value"), F.col("row_count") >= min_rows
     in_block = Window.partitionBy("block", "symbol").orderBy("run_start", "value")
     single_ticks = _with_copies(ticks.where(is_positive(value))).select(
@@ -121,8 +130,10 @@ def frozen_runs(ticks: DataFrame, min_rows: int = 5, block_seconds: int = 3600)
         F.lit(1).alias("distinct_times"),
     )
     marked = single_ticks.withColumns({"before": F.lag(value).over(in_block), "after": F.lead(value).over(in_block)})
+    # Most ticks differ from both neighbours, and would each become a group. At a block's ends this is null.
+    stands_alone = (value != F.col("before")) & (value != F.col("after"))
     pieces = _join_runs(
-        marked,
+        marked.where(is_long | ~stands_alone.eqNullSafe(True)),
         ["block", "symbol"],
         value == F.col("before"),
         F.bool_or(F.col("before").isNull()).alias("opens_block"),

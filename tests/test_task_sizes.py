@@ -9,12 +9,13 @@ import pytest
 from snaptide import schemas
 from snaptide.operators.catalog import cumulative
 from snaptide.operators.catalog.daily import to_staging
+from snaptide.operators.market import quality
 from snaptide.plans.cumulative import backfill, repair, replay_folder
 from snaptide.plans.stores import CatalogStore
 from snaptide.session import TASK_BYTES, TASK_ROWS, bounded_tasks
 from snaptide.sources.snapshots import dated_rows
 from tests.samples import snapshot_csv
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, wall
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -119,3 +120,13 @@ def test_a_folder_of_many_small_files_is_listed_and_read_by_few_tasks(session, s
     stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
     assert max(stage.numTasks for stage in stages) < channels / 2
     assert store.cumulative.read().count() == channels
+
+
+def test_frozen_runs_are_found_in_bounded_tasks_and_one_quote_stored_often_is_a_run(session):
+    times = [wall(f"2025-01-06 10:0{minute}") for minute in range(6)]
+    prices = zip(times, [1.0, 2.0, 3.0, 4.0, 3.0, 5.0], [1, 5, 3, 1, 3, 1])
+    ticks = [("A", time, value) for time, value, copies in prices for _ in range(copies)]
+    with settings_at(session, quality, "materialize") as seen:
+        runs = quality.frozen_runs(frame(session, schemas.TICKS, ticks))
+    assert int(seen[SCAN_BYTES]) == int(seen[SHUFFLE_BYTES]) == TASK_BYTES
+    assert_same_rows(runs, [("A", times[1], 2.0, times[1], 5, 1)])
