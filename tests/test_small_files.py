@@ -7,7 +7,7 @@ import pytest
 
 from snaptide import filesystem, schemas
 from snaptide.plans.cumulative import run_daily
-from snaptide.plans.snapshots import Responses, publish_snapshots
+from snaptide.plans.snapshots import Responses, ingest_snapshots, publish_snapshots
 from snaptide.plans.stores import CatalogStore
 from snaptide.sinks import small_files
 from snaptide.sinks.files import CsvTable
@@ -111,3 +111,11 @@ def test_the_nightly_job_leaves_no_snapshot_file_to_the_driver(store, landed):
     forbid_driver_work(store.snapshots, store.published)
     assert run_daily(landed, store) == [MONDAY]
     assert_same_rows(store.cumulative.read().select("run_date", "video_stats.view_count"), [(MONDAY, [12])])
+
+
+def test_ingesting_again_publishes_one_identical_copy_without_the_driver(store, landed, tmp_path):
+    forbid_driver_work(store.published)
+    for _ in range(2):
+        ingest_snapshots(landed, store)
+    assert contents(tmp_path / "published") == contents(tmp_path / "snapshots")
+    assert_same_rows(store.published.read().select("channel_id", "view_counts"), [("c", 12)])
