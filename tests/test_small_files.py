@@ -119,3 +119,10 @@ def test_ingesting_again_publishes_one_identical_copy_without_the_driver(store,
         ingest_snapshots(landed, store)
     assert contents(tmp_path / "published") == contents(tmp_path / "snapshots")
     assert_same_rows(store.published.read().select("channel_id", "view_counts"), [("c", 12)])
+
+
+def test_ingest_stages_and_counts_what_tasks_read_back(store, landed):
+    forbid_driver_work(store.snapshots)
+    ingest_snapshots(landed, store)
+    assert_same_rows(store.staging.read().select("channel_id", "view_count"), [("c", 12)])
+    assert_same_rows(store.reports.read("saved_snapshots").drop("reported_at"), [("c", MONDAY, 1)])
