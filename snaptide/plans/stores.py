@@ -15,7 +15,7 @@ from snaptide.sinks.database import Database, DatabaseTable
 from snaptide.sinks.files import Buckets, CsvTable, ParquetTable
 from snaptide.sinks.partials import PartialTable
 from snaptide.sinks.reports import Reports
-from snaptide.sinks.small_files import SnapshotTable
+from snaptide.sinks.small_files import KeyedCsvTable, SnapshotTable
 from snaptide.sources.snapshots import HEADINGS
 
 # Enough for a small installation. Choose more, once per store, so that a bucket of one day stays quick to rewrite.
@@ -144,7 +144,7 @@ class MarketStore(Store):
         self.outages = PartialTable(spark, f"{root}/outages", _OUTAGES, "utc_date", unite_within_days)
 
     def _tick_files(self, path: str) -> CsvTable:
-        return CsvTable(self.spark, path, schemas.TICK_FILE_ROWS, ["file_name", "symbol"], ["datetime"])
+        return KeyedCsvTable(self.spark, path, schemas.TICK_FILE_ROWS, ["file_name", "symbol"], ["datetime"])
 
     def _table_in(self, database: Database | None, name: str, schema: str) -> Table:
         if database is None:

@@ -1,6 +1,7 @@
 """CSV tables with a folder per day and key, whose files are written, moved and read by tasks."""
 
 from datetime import date
+from functools import partial
 from unittest import mock
 
 import pytest
@@ -8,10 +9,12 @@ import pytest
 from snaptide import filesystem, schemas
 from snaptide.plans.cumulative import run_daily
 from snaptide.plans.snapshots import Responses, ingest_snapshots, publish_snapshots
-from snaptide.plans.stores import CatalogStore
+from snaptide.plans.stores import CatalogStore, MarketStore
 from snaptide.sinks import small_files
 from snaptide.sinks.files import CsvTable
-from tests.samples import channel_body, page_body, video_body, video_item
+from snaptide.streaming.quotes import start_tick_fanout
+from snaptide.streaming.replay import replay
+from tests.samples import channel_body, page_body, quote_page, video_body, video_item
 from tests.support import assert_same_rows, frame, instant
 
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -126,3 +129,14 @@ def test_ingest_stages_and_counts_what_tasks_read_back(store, landed):
     ingest_snapshots(landed, store)
     assert_same_rows(store.staging.read().select("channel_id", "view_count"), [("c", 12)])
     assert_same_rows(store.reports.read("saved_snapshots").drop("reported_at"), [("c", MONDAY, 1)])
+
+
+def test_fanout_appends_each_delivery_to_both_csv_tables_through_tasks(spark, tmp_path):
+    market = MarketStore(spark, str(tmp_path))
+    forbid_driver_work(market.daily_files, market.archive, methods=["_save"])
+    polls = [(poll_id, "A", instant("2025-02-07 10:00"), 200, quote_page()) for poll_id in (1, 2)]
+    pages = frame(spark, schemas.QUOTE_PAGES, polls)
+    job = partial(start_tick_fanout, holidays=frame(spark, schemas.HOLIDAYS, []), store=market)
+    replay({"quote_pages": pages}, job, deliveries=2, turn=pages.poll_id)
+    assert market.daily_files.read().count() == 2
+    assert_same_rows(market.archive.read(), market.daily_files.read())
