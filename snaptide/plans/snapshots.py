@@ -44,7 +44,8 @@ def ingest_snapshots(responses: Responses, store: CatalogStore, window: CaptureW
         store.reports.add("captures", captures)
         accepted = captures.where(F.col("outcome") == "accepted").withColumnRenamed("capture_date", "extraction_date")
         days = sorted(day for (day,) in accepted.select("extraction_date").distinct().collect())
-        store.snapshots.replace_partitions(accepted_snapshots(captures, videos))
+        counts = accepted.withColumnRenamed("videos", "row_count")
+        store.snapshots.replace_partitions(accepted_snapshots(captures, videos), counts)
 
         files = store.snapshots.read_partitions(days)
         with materialized(files.join(accepted, CHANNEL_DAY, "left_semi")) as saved:

@@ -107,7 +107,7 @@ class CatalogStore(Store):
         self.capture_videos = PartialTable(spark, f"{root}/capture_videos", _MATCHES, "capture_date", combine_halves)
         self.title_sketches = self._table("title_sketches", _SKETCHES, "extraction_date")
 
-    def _snapshot_files(self, path: str) -> CsvTable:
+    def _snapshot_files(self, path: str) -> SnapshotTable:
         schema = f"channel_id string, extraction_date date, {schemas.SNAPSHOT_RECORD}"
         levels = ["extraction_date", "channel_id"]
         return SnapshotTable(self.spark, path, schema, levels, headings=HEADINGS, multiline=True)

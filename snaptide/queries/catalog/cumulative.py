@@ -11,7 +11,7 @@ from snaptide.functions.parsing import file_date
 from snaptide.functions.titles import LABELS
 from snaptide.operators.catalog import cumulative, state
 from snaptide.operators.catalog.daily import CHANNEL_DAY, TITLE, TITLE_DAY, to_staging
-from snaptide.operators.common.groups import join_summary, join_with_nulls, with_row_numbers
+from snaptide.operators.common.groups import join_with_nulls, with_row_numbers
 from snaptide.plans.cumulative import advance, backfill, mend_table, refresh_labels, repair, replay_folder, run_daily
 from snaptide.plans.snapshots import ingest_snapshots, stage
 from snaptide.plans.stores import CatalogStore
@@ -21,6 +21,7 @@ from snaptide.sources.datasets import load
 from snaptide.sources.snapshots import rows_of_day
 from snaptide.streaming.catalog import start_snapshot_ingest
 from snaptide.streaming.replay import replay
+from snaptide.workspace import materialize
 
 
 def catalog_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +166,8 @@ def _preview(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
 
 
 def _merged_rows(store: CatalogStore, days: list[date]) -> DataFrame:
-    runs = store.staging.read().select("channel_id", F.col("extraction_date").alias("run_date")).distinct()
-    return _readable(join_summary(store.cumulative.read_partitions(days), runs, runs.columns, "left_semi"))
+    runs = store.staging.read_partitions(days).select("channel_id", F.col("extraction_date").alias("run_date"))
+    return _readable(store.cumulative.read_runs(materialize(runs.distinct())))
 
 
 def _readable(rows: DataFrame) -> DataFrame:

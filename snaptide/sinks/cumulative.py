@@ -41,15 +41,11 @@ class CumulativeTable(ParquetTable):
         self.replace_slices(rows, runs)
 
     def neighbours(self, slices: DataFrame) -> DataFrame:
-        """With one list of run dates per channel, replaced histories are dropped in the scan, before any shuffle."""
-        channel, run_dates = F.col("replaced_channel"), F.col("run_dates")
-        by_channel = slices.groupBy(F.col("channel_id").alias("replaced_channel"))
-        replaced = by_channel.agg(F.collect_set("run_date").alias("run_dates"))
-        list_bytes = _BYTES_PER_LIST + F.octet_length(channel) + _BYTES_PER_DATE * F.size(run_dates)
-        if (replaced.agg(F.sum(list_bytes)).first()[0] or 0) > _MAX_BROADCAST_BYTES:
-            return super().neighbours(slices)
-        is_replaced = (F.col("channel_id") == channel) & F.array_contains(run_dates, F.col("run_date"))
-        return self.read_near(slices).join(F.broadcast(replaced), is_replaced, "left_anti")
+        return self._filter_by_runs(slices, "left_anti")
+
+    def read_runs(self, runs: DataFrame) -> DataFrame:
+        """The stored rows that have the ``channel_id`` and ``run_date`` of one of ``runs``."""
+        return self._filter_by_runs(runs, "left_semi")
 
     def previous_rows(self, runs: DataFrame, steps: Steps) -> DataFrame:
         """The stored rows that each of ``runs`` builds on, with that run's date as ``next_run``.
@@ -68,6 +64,17 @@ class CumulativeTable(ParquetTable):
                 return join_summary(stored, bases, _STORED_DAY)
             candidates = steps.write(candidates.join(absent, _STORED_DAY, "left_anti"), replacing=candidates)
 
+    def _filter_by_runs(self, runs: DataFrame, how: str) -> DataFrame:
+        """With one list of run dates per channel, histories are kept or dropped in the scan, without a shuffle."""
+        channel, run_dates = F.col("listed_channel"), F.col("run_dates")
+        by_channel = runs.groupBy(F.col("channel_id").alias("listed_channel"))
+        listed = by_channel.agg(F.collect_set("run_date").alias("run_dates"))
+        list_bytes = _BYTES_PER_LIST + F.octet_length(channel) + _BYTES_PER_DATE * F.size(run_dates)
+        if (listed.agg(F.sum(list_bytes)).first()[0] or 0) > _MAX_BROADCAST_BYTES:
+            return join_summary(self.read_near(runs), runs, runs.columns, how)
+        is_listed = (F.col("channel_id") == channel) & F.array_contains(run_dates, F.col("run_date"))
+        return self.read_near(runs).join(F.broadcast(listed), is_listed, how)
+
     def _save(self, writer: DataFrameWriter) -> None:
         # Every day repeats the histories, so this is by far the largest table and the one most often rewritten.
         writer.parquet(self.path, compression="zstd")

@@ -54,13 +54,16 @@ class KeyedCsvTable(CsvTable):
                 parts = steps.write(self._write_parts(located.hint("rebalance", "path"), root, work))
             _publish(parts, root, replace=False)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, counts: DataFrame | None = None) -> None:
+        """``counts`` may give each partition's ``row_count``, so that ``rows`` are not computed just to be counted."""
         root = filesystem.mounted_path(self.spark, self.path)
         if root is None:
             super().replace_partitions(rows)
             return
         located = self._with_path(rows)
-        sizes = located.groupBy("path").count()
+        if counts is None:
+            counts = located.groupBy(*self.partition_by).agg(F.count("*").alias("row_count"))
+        sizes = counts.groupBy(self._path()).agg(F.sum("row_count").alias("count"))
         total, largest = (figure or 0 for figure in sizes.agg(F.sum("count"), F.max("count")).first())
         tasks = max(self.spark.sparkContext.defaultParallelism, total // ROWS_PER_TASK)
         with _work_folder(root) as work, Steps() as steps:
@@ -76,14 +79,17 @@ class KeyedCsvTable(CsvTable):
             _publish(parts.where(F.col("stored_files") <= 1), root, replace=True)
 
     def _with_path(self, rows: DataFrame) -> DataFrame:
-        """Add a ``path`` that tells partitions apart. ``_folder`` finishes escaping it, once per file."""
+        return self.conform(rows).withColumn("path", self._path())
+
+    def _path(self) -> Column:
+        """A ``path`` that tells partitions apart. ``_folder`` finishes escaping it, once per file."""
 
         def level(name: str) -> Column:
             text = F.coalesce(F.nullif(F.col(name).cast("string"), F.lit("")), F.lit(EMPTY_VALUE))
             escaped = F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
             return F.concat(F.lit(f"{name}="), escaped)
 
-        return self.conform(rows).withColumn("path", F.concat_ws("/", *map(level, self.partition_by)))
+        return F.concat_ws("/", *map(level, self.partition_by)).alias("path")
 
     def _in_files(self) -> StructType:
         return StructType([column for column in self.schema if column.name not in self.partition_by])

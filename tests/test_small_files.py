@@ -5,12 +5,14 @@ from functools import partial
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from snaptide import filesystem, schemas
 from snaptide.plans.cumulative import run_daily
 from snaptide.plans.snapshots import Responses, ingest_snapshots, publish_snapshots
 from snaptide.plans.stores import CatalogStore, MarketStore
-from snaptide.sinks import small_files
+from snaptide.session import unless_set
+from snaptide.sinks import cumulative, small_files
 from snaptide.sinks.files import CsvTable
 from snaptide.streaming.quotes import start_tick_fanout
 from snaptide.streaming.replay import replay
@@ -140,3 +142,36 @@ def test_fanout_appends_each_delivery_to_both_csv_tables_through_tasks(spark, tm
     replay({"quote_pages": pages}, job, deliveries=2, turn=pages.poll_id)
     assert market.daily_files.read().count() == 2
     assert_same_rows(market.archive.read(), market.daily_files.read())
+
+
+def test_snapshots_of_known_size_are_computed_once(spark, store):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    records = [record("c", "A"), record("c", "B"), record("d", "A")]
+    rows = frame(spark, SNAPSHOTS, records)
+    counts = rows.groupBy("channel_id", "extraction_date").agg(F.count("*").alias("row_count"))
+    store.snapshots.replace_partitions(rows.mapInArrow(counted, SNAPSHOTS), counts)
+    assert computed.value == len(records)
+    assert_same_rows(store.snapshots.read(), records)
+
+
+def test_merged_runs_are_read_without_shuffling_their_histories(spark, store, monkeypatch, capsys):
+    days = "channel_id string, run_date date"
+    stored = frame(spark, days, [("c", MONDAY), ("c", MONDAY), ("c", TUESDAY), ("d", TUESDAY), (None, MONDAY)])
+    store.cumulative.append(store.cumulative.empty().unionByName(stored, allowMissingColumns=True))
+    runs = frame(spark, days, [("c", MONDAY), ("d", TUESDAY), ("d", TUESDAY), (None, MONDAY)])
+    wanted = [("c", MONDAY), ("c", MONDAY), ("d", TUESDAY)]
+
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = store.cumulative.read_runs(runs)
+        rows.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert_same_rows(rows.select(*runs.columns), wanted)
+    monkeypatch.setattr(cumulative, "_MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(store.cumulative.read_runs(runs).select(*runs.columns), wanted)
