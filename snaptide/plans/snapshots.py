@@ -49,7 +49,7 @@ def ingest_snapshots(responses: Responses, store: CatalogStore, window: CaptureW
 
         files = store.snapshots.read_partitions(days)
         with materialized(files.join(accepted, CHANNEL_DAY, "left_semi")) as saved:
-            store.published.replace_partitions(saved)
+            store.published.replace_partitions(saved, source=store.snapshots)
             stage(saved, store)
             store.reports.add("saved_snapshots", saved.groupBy(*CHANNEL_DAY).agg(F.count("*").alias("row_count")))
     return days
@@ -62,7 +62,7 @@ def publish_snapshots(snapshots: DataFrame, store: CatalogStore) -> None:
     """
     with materialized(store.snapshots.conform(snapshots)) as rows:
         store.snapshots.replace_partitions(rows)
-        store.published.replace_partitions(rows)
+        store.published.replace_partitions(rows, source=store.snapshots)
 
 
 def stage(snapshots: DataFrame, store: CatalogStore, days: DataFrame | None = None) -> None:

@@ -6,15 +6,18 @@ mounted disk Hadoop may also start a process for every new file and folder. Ther
 
 import os
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
-from itertools import groupby, islice
+from itertools import count, groupby, islice
+from typing import Self
 from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import csv
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +37,8 @@ ROWS_PER_TASK = 250_000
 _FILES_PER_BATCH = 1_000
 _BYTES_PER_BATCH = 8 << 20
 
+_PARTS = "path string, part string, stored_files bigint"
+
 # What Spark escapes in the name of a partition's folder, apart from the percent sign and the slash.
 _SPECIAL = re.compile(r"""[\x00-\x1f\x7f"#'*:=?\\{\[\]^]""")
 
@@ -54,12 +59,20 @@ class KeyedCsvTable(CsvTable):
                 parts = steps.write(self._write_parts(located.hint("rebalance", "path"), root, work))
             _publish(parts, root, replace=False)
 
-    def replace_partitions(self, rows: DataFrame, counts: DataFrame | None = None) -> None:
-        """``counts`` may give each partition's ``row_count``, so that ``rows`` are not computed just to be counted."""
+    def replace_partitions(self, rows: DataFrame, counts: DataFrame | None = None, source: Self | None = None) -> None:
+        """Replace the partitions that ``rows`` has anything for, and leave the others alone.
+
+        ``counts`` may give each partition's ``row_count``, so that ``rows`` are not computed just to be counted.
+        ``source`` may be a table of the same layout, in which these partitions hold exactly ``rows``. Between
+        mounted disks, tasks then copy its files as they are, instead of shuffling and encoding the rows again.
+        """
         root = filesystem.mounted_path(self.spark, self.path)
         if root is None:
             super().replace_partitions(rows)
             return
+        if source and (source_root := filesystem.mounted_path(self.spark, source.path)):
+            self._copy_partitions(rows, source_root, root)
+            return
         located = self._with_path(rows)
         if counts is None:
             counts = located.groupBy(*self.partition_by).agg(F.count("*").alias("row_count"))
@@ -72,11 +85,28 @@ class KeyedCsvTable(CsvTable):
                 large = steps.write(sizes.where(F.col("count") > ROWS_PER_TASK).select("path"))
                 small = located.join(large, "path", "left_anti")
             parts = steps.write(self._write_parts(small.repartition(tasks, "path"), root, work))
-            # One file can take the place of another in a single step. Several need a swap of their folder.
-            swapped = large.union(parts.where(F.col("stored_files") > 1).select("path"))
-            if not swapped.isEmpty():
-                super().replace_partitions(located.join(steps.write(swapped), "path", "left_semi"))
-            _publish(parts.where(F.col("stored_files") <= 1), root, replace=True)
+            self._replace_with(parts, large, located, root, steps)
+
+    def _copy_partitions(self, rows: DataFrame, source_root: str, root: str) -> None:
+        with _work_folder(root) as work, Steps() as steps:
+            copy = partial(_copy_files, source_root=source_root, root=root, work=work)
+            parts = steps.write(self._dealt_paths(rows).mapInArrow(copy, _PARTS))
+            is_copied = F.col("part") != ""
+            others = parts.where(~is_copied).select("path")
+            self._replace_with(parts.where(is_copied), others, self._with_path(rows), root, steps)
+
+    def _replace_with(self, parts: DataFrame, others: DataFrame, located: DataFrame, root: str, steps: Steps) -> None:
+        """Put finished ``parts`` in place, and write the paths in ``others``, which have none, from their rows."""
+        # One file can take the place of another in a single step. Several need a swap of their folder.
+        swapped = others.union(parts.where(F.col("stored_files") > 1).select("path"))
+        if not swapped.isEmpty():
+            super().replace_partitions(located.join(steps.write(swapped), "path", "left_semi"))
+        _publish(parts.where(F.col("stored_files") <= 1), root, replace=True)
+
+    def _dealt_paths(self, rows: DataFrame) -> DataFrame:
+        """The ``path`` of each partition of ``rows``, dealt to all cores."""
+        paths = rows.select(*self.partition_by).distinct().select(self._path())
+        return paths.repartition(self.spark.sparkContext.defaultParallelism, "path").distinct()
 
     def _with_path(self, rows: DataFrame) -> DataFrame:
         return self.conform(rows).withColumn("path", self._path())
@@ -103,7 +133,7 @@ class KeyedCsvTable(CsvTable):
         ordered = self._times_as_text(dealt).sortWithinPartitions("path", *self.sort_by)
         lines = ordered.select("path", F.concat(record, F.lit("\n")).alias("text"))
         write = partial(_write_files, root=root, work=work, header=f"{','.join(self._header())}\n".encode())
-        return lines.mapInArrow(write, "path string, part string, stored_files bigint")
+        return lines.mapInArrow(write, _PARTS)
 
 
 class SnapshotTable(KeyedCsvTable):
@@ -155,14 +185,20 @@ def _in_batches(rows: Iterator[dict]) -> Batches:
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _write_files(batches: Batches, root: str, work: str, header: bytes) -> Batches:
+def _paths(batches: Batches) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
+
+
+def _new_parts(work: str) -> Iterator[str]:
     # Every attempt at a task has its own files, and only those of the one that succeeds are named in the result.
     attempt = uuid.uuid4().hex
     os.mkdir(f"{work}/{attempt}")
+    return (f"{work}/{attempt}/part-{number:05d}-{attempt}.csv" for number in count())
+
 
+def _write_files(batches: Batches, root: str, work: str, header: bytes) -> Batches:
     def written() -> Iterator[dict]:
-        for number, (path, pieces) in enumerate(groupby(joined_texts(batches), lambda piece: piece[0])):
-            part = f"{work}/{attempt}/part-{number:05d}-{attempt}.csv"
+        for part, (path, pieces) in zip(_new_parts(work), groupby(joined_texts(batches), lambda piece: piece[0])):
             with open(part, "wb") as file:
                 file.write(header)
                 file.writelines(content for _, content in pieces)
@@ -171,6 +207,18 @@ def _write_files(batches: Batches, root: str, work: str, header: bytes) -> Batch
     return _in_batches(written())
 
 
+def _copy_files(batches: Batches, source_root: str, root: str, work: str) -> Batches:
+    """Like ``_write_files``, from each path's file in the source. ``part`` is empty unless there is just one."""
+
+    def copied(part: str, path: str) -> dict:
+        folder = _folder(source_root, path)
+        names = _stored_files(folder)
+        copy = shutil.copyfile(f"{folder}/{names[0]}", part) if len(names) == 1 else ""
+        return {"path": path, "part": copy, "stored_files": len(_stored_files(_folder(root, path)))}
+
+    return _in_batches(map(copied, _new_parts(work), _paths(batches)))
+
+
 def _publish(parts: DataFrame, root: str, replace: bool) -> None:
     def move(batches: Batches) -> Batches:
         for batch in batches:
@@ -216,34 +264,63 @@ def _read_files(batches: Batches, root: str, header: list[str], schema: pa.Schem
     types = dict(zip(header, schema.types))
     conversion = csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True, check_utf8=False)
 
-    def records(path: str, content: bytes) -> pa.Table:
+    first_line, seal = f"{','.join(header)}\n".encode(), uuid.uuid4().hex
+    last_line = f"\n{seal}{',' * (len(header) - 1)}\n".encode()
+
+    def parse(content: bytes) -> pa.Table:
         whole = csv.ReadOptions(use_threads=False, block_size=len(content) + 1)
+        return csv.read_csv(pa.BufferReader(content), whole, parsing, conversion)
+
+    def records(path: str, content: bytes) -> pa.Table:
         try:
-            table = csv.read_csv(pa.BufferReader(content), whole, parsing, conversion)
+            table = parse(content)
         except pa.ArrowInvalid as error:
             raise ValueError(f"{root}/{path} has a malformed record.") from error
         if table.schema.names != header:
             raise ValueError(f"{root}/{path} does not have the header {','.join(header)}.")
         return table
 
-    def together(tables: Mapping[str, pa.Table]) -> list[pa.RecordBatch]:
-        rows = pa.concat_tables(tables.values()).combine_chunks().rename_columns(schema.names)
-        origins = pa.array([number for number, table in enumerate(tables.values()) for _ in range(len(table))], "int32")
-        for folders in zip(*(path.split("/")[:-1] for path in tables)):
+    def one_by_one(files: Mapping[str, bytes]) -> tuple[pa.Table, pa.Array]:
+        """The records of ``files``, and the number of the file that each came from."""
+        tables = [records(path, content) for path, content in files.items()]
+        origins = pa.array([number for number, table in enumerate(tables) for _ in range(len(table))], "int32")
+        return pa.concat_tables(tables), origins
+
+    def at_once(files: Mapping[str, bytes]) -> tuple[pa.Table, pa.Array] | None:
+        """The same in one run of the parser, which takes longer to start than to read a small file. None if in doubt.
+
+        A record that no file can hold marks the end of each. A quote that is left open swallows it, and so shows.
+        """
+        if len(files) == 1 or not all(content.startswith(first_line) for content in files.values()):
+            return None
+        try:
+            table = parse(first_line + b"".join(text.removeprefix(first_line) + last_line for text in files.values()))
+        except pa.ArrowInvalid:
+            return None
+        is_end = pc.equal(table[0], seal).fill_null(False).combine_chunks()
+        if is_end.true_count != len(files):
+            return None
+        is_record = pc.invert(is_end)
+        return table.filter(is_record), pc.cumulative_sum(is_end.cast("int32")).filter(is_record)
+
+    def together(files: Mapping[str, bytes]) -> list[pa.RecordBatch]:
+        rows, origins = at_once(files) or one_by_one(files)
+        rows = rows.combine_chunks().rename_columns(schema.names)
+        for folders in zip(*(path.split("/")[:-1] for path in files)):
             texts = (folder.partition("=")[2] for folder in folders)
             values = pa.array([None if text == EMPTY_VALUE else unquote(text) for text in texts], pa.string())
             rows = rows.append_column(folders[0].partition("=")[0], values.take(origins))
         return rows.to_batches()
 
-    tables, size = {}, 0
-    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+    files, size = {}, 0
+    for path in _paths(batches):
         with open(f"{root}/{path}", "rb", buffering=0) as file:
             content = file.read()
+        if files and (size + len(content) > _BYTES_PER_BATCH or len(files) >= _FILES_PER_BATCH):
+            yield from together(files)
+            files, size = {}, 0
         if content:
-            tables[path] = records(path, content)
+            files[path] = content
             size += len(content)
-        if size >= _BYTES_PER_BATCH or len(tables) >= _FILES_PER_BATCH:
-            yield from together(tables)
-            tables, size = {}, 0
-    if tables:
-        yield from together(tables)
+    if files:
+        yield from together(files)

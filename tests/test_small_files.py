@@ -4,6 +4,7 @@ from datetime import date
 from functools import partial
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,3 +176,51 @@ def test_merged_runs_are_read_without_shuffling_their_histories(spark, store, mo
     assert_same_rows(rows.select(*runs.columns), wanted)
     monkeypatch.setattr(cumulative, "_MAX_BROADCAST_BYTES", 0)
     assert_same_rows(store.cumulative.read_runs(runs).select(*runs.columns), wanted)
+
+
+def test_a_published_copy_is_not_encoded_again(spark, store, landed, tmp_path):
+    store.published._write_parts = mock.Mock(side_effect=AssertionError("the rows would be encoded again"))
+    forbid_driver_work(store.published)
+    records = [record(channel, title) for channel in ("c", "a/b:%", "", None) for title in ("B", "A", 'a,"\n')]
+    publish_snapshots(frame(spark, SNAPSHOTS, records), store)
+    ingest_snapshots(landed, store)
+    assert contents(tmp_path / "published") == contents(tmp_path / "snapshots")
+    assert store.published.read().count() == 10
+    assert not list(tmp_path.glob("*/.*"))
+
+
+def test_snapshots_in_several_parts_are_copied_and_replaced_whole(spark, store):
+    for title in ("first", "second"):
+        store.snapshots.append(frame(spark, SNAPSHOTS, [record("from parts", title)]))
+        store.published.append(frame(spark, SNAPSHOTS, [record("onto parts", title)]))
+    store.snapshots.append(frame(spark, SNAPSHOTS, [record("onto parts", "new"), record("single", "new")]))
+    store.published.replace_partitions(store.snapshots.read(), source=store.snapshots)
+    copies = [("from parts", "first"), ("from parts", "second"), ("onto parts", "new"), ("single", "new")]
+    assert_same_rows(store.published.read(), [record(*copy) for copy in copies])
+
+
+def read_texts(folder, texts):
+    """The records that one task reads from files with these texts, each with the number of its file."""
+    paths = [f"file={number}/part.csv" for number in range(len(texts))]
+    for path, text in zip(paths, texts):
+        (folder / path).parent.mkdir(exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+    schema = pa.schema({"title": pa.string(), "tags": pa.string()})
+    batches = small_files._read_files([pa.record_batch({"path": paths})], str(folder), schema.names, schema)
+    return [(row["title"], row["tags"], int(row["file"])) for batch in batches for row in batch.to_pylist()]
+
+
+def test_small_files_share_one_run_of_the_parser(tmp_path):
+    texts = ['title,tags\n"a\n""",x\n,\n', "title,tags\n", "", "title,tags\ntitle,tags"]
+    with mock.patch.object(small_files.csv, "read_csv", wraps=small_files.csv.read_csv) as parser:
+        assert read_texts(tmp_path, texts) == [('a\n"', "x", 0), (None, None, 0), ("title", "tags", 3)]
+    assert parser.call_count == 1
+
+
+# Deliberately odd or corrupted for the test.
+@pytest.mark.parametrize("odd", ['title,tags\na,"open\n', "title,tags\r\na,b\r\n", "\ufefftitle,tags\na,b\n"])
+def test_an_odd_file_reads_the_same_among_others_as_alone(tmp_path, odd):
+    sound = 'title,tags\n"c",d\n'
+    assert read_texts(tmp_path, [odd, sound]) == [*read_texts(tmp_path, [odd]), ("c", "d", 1)]
+    with pytest.raises(ValueError, match="file=1/part.csv has a malformed record"):
+        read_texts(tmp_path, [sound, "title,tags\njunk\n", odd])
