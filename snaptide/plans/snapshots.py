@@ -47,8 +47,7 @@ def ingest_snapshots(responses: Responses, store: CatalogStore, window: CaptureW
         counts = accepted.withColumnRenamed("videos", "row_count")
         store.snapshots.replace_partitions(accepted_snapshots(captures, videos), counts)
 
-        files = store.snapshots.read_partitions(days)
-        with materialized(files.join(accepted, CHANNEL_DAY, "left_semi")) as saved:
+        with materialized(store.snapshots.read_snapshots(accepted)) as saved:
             store.published.replace_partitions(saved, source=store.snapshots)
             stage(saved, store)
             store.reports.add("saved_snapshots", saved.groupBy(*CHANNEL_DAY).agg(F.count("*").alias("row_count")))

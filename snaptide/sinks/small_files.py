@@ -139,6 +139,17 @@ class KeyedCsvTable(CsvTable):
 class SnapshotTable(KeyedCsvTable):
     """Its files cannot be split, so they are also listed and read by tasks, whenever the rows are asked for."""
 
+    def read_snapshots(self, keys: DataFrame) -> DataFrame:
+        """The rows that equal one of ``keys`` in all partition columns. On a mounted disk, no other file is opened."""
+        root = filesystem.mounted_path(self.spark, self.path)
+        if root is None:
+            return self.conform(self.read_near(keys).join(keys, list(self.partition_by), "left_semi"))
+        for name in self.partition_by:
+            # Null and Spark's name for it share the folder of the empty text, whose rows equal neither.
+            keys = keys.where(F.col(name).cast("string") != EMPTY_VALUE)
+        files = self._dealt_paths(keys).mapInArrow(partial(_list_partitions, root=root), "path string")
+        return self._records(files, root)
+
     def _scan(self, buckets_by_name: Mapping[str, str]) -> DataFrame:
         root = filesystem.mounted_path(self.spark, self.path)
         if root is None:
@@ -148,12 +159,14 @@ class SnapshotTable(KeyedCsvTable):
             return self.empty()
         folders = self.spark.range(len(days), numPartitions=len(days)).select(F.lit(days)[F.col("id")].alias("path"))
         files = folders.mapInArrow(partial(_list_files, root=root, levels=self.partition_by[1:]), "path string")
+        return self._records(files.repartition(self.spark.sparkContext.defaultParallelism, "path"), root)
+
+    def _records(self, files: DataFrame, root: str) -> DataFrame:
         read = partial(_read_files, root=root, header=self._header(), schema=to_arrow_schema(self._in_files()))
         as_read = self._in_files()
         for name in self.partition_by:
             as_read.add(name, "string")
-        rows = files.repartition(self.spark.sparkContext.defaultParallelism, "path").mapInArrow(read, as_read)
-        return self._with_empty_texts(self.conform(rows))
+        return self._with_empty_texts(self.conform(files.mapInArrow(read, as_read)))
 
 
 @contextmanager
@@ -258,6 +271,12 @@ def _list_files(batches: Batches, root: str, levels: Sequence[str]) -> Batches:
     return _in_batches(file for batch in batches for day in batch["path"].to_pylist() for file in below(day, levels))
 
 
+def _list_partitions(batches: Batches, root: str) -> Batches:
+    folders = (_folder(root, path) for path in _paths(batches))
+    files = (f"{folder}/{name}" for folder in folders for name in _stored_files(folder))
+    return _in_batches({"path": file.removeprefix(f"{root}/")} for file in files)
+
+
 def _read_files(batches: Batches, root: str, header: list[str], schema: pa.Schema) -> Batches:
     """The records of each file with the values in its path. A wrong header or a damaged record is an error."""
     parsing = csv.ParseOptions(newlines_in_values=True)

@@ -51,15 +51,14 @@ def listed_videos(pages: DataFrame, *, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty``, a page without items gives one row that has no ``item_no``.
     """
-    items = parsed_pages(pages).select("*", F.posexplode_outer("video_ids").alias("position", "video_id"))
-    listed = items.select(
+    listed = _row_per_item(parsed_pages(pages), "video_ids", "video_id").select(
         "response_id",
         (F.col("position") + 1).alias("item_no"),
         "playlist_id",
         "fetched_at",
         "video_id",
         F.col("next_token").isNull().alias("is_last"),
-        F.col("video_ids").isNotNull().alias("readable"),
+        "readable",
     )
     return listed if keep_empty else listed.where(F.col("item_no").isNotNull())
 
@@ -71,13 +70,10 @@ def video_items(responses: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     An item ``is_valid`` if all required fields can be read. With ``keep_empty``, a response without
     items gives one row that has no ``item_no``.
     """
-    items = _with_answer(responses, VIDEO_ITEM).select(
-        "response_id",
-        F.col("request_key").alias("playlist_id"),
-        "fetched_at",
-        F.col("answer.items").isNotNull().alias("readable"),
-        F.posexplode_outer("answer.items").alias("position", "item"),
+    answers = _with_answer(responses, VIDEO_ITEM).select(
+        "response_id", F.col("request_key").alias("playlist_id"), "fetched_at", "answer.items"
     )
+    items = _row_per_item(answers, "items", "item")
     if not keep_empty:
         items = items.where(F.col("position").isNotNull())
     item = F.col("item")
@@ -100,6 +96,13 @@ def video_items(responses: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     return typed.withColumn("is_valid", F.least(*(F.col(name).isNotNull() for name in REQUIRED_VIDEO_FIELDS)))
 
 
+def _row_per_item(answers: DataFrame, items: str, item: str) -> DataFrame:
+    """Each ``item`` of the array ``items``, with its ``position`` and whether the array was ``readable``."""
+    # If the array were tested afterwards, Spark would copy all of it into the row of every item.
+    tested = answers.withColumn("readable", F.col(items).isNotNull())
+    return tested.select("*", F.posexplode_outer(items).alias("position", item)).drop(items)
+
+
 def _counter(statistics: Column, name: str) -> Column:
     return F.when(statistics.isNotNull(), whole_number(F.coalesce(statistics[name], F.lit("0"))))
 

@@ -1,5 +1,6 @@
 """CSV tables with a folder per day and key, whose files are written, moved and read by tasks."""
 
+import re
 from datetime import date
 from functools import partial
 from unittest import mock
@@ -15,6 +16,7 @@ from snaptide.plans.stores import CatalogStore, MarketStore
 from snaptide.session import unless_set
 from snaptide.sinks import cumulative, small_files
 from snaptide.sinks.files import CsvTable
+from snaptide.sources.responses import listed_videos, video_items
 from snaptide.streaming.quotes import start_tick_fanout
 from snaptide.streaming.replay import replay
 from tests.samples import channel_body, page_body, quote_page, video_body, video_item
@@ -224,3 +226,38 @@ def test_an_odd_file_reads_the_same_among_others_as_alone(tmp_path, odd):
     assert read_texts(tmp_path, [odd, sound]) == [*read_texts(tmp_path, [odd]), ("c", "d", 1)]
     with pytest.raises(ValueError, match="file=1/part.csv has a malformed record"):
         read_texts(tmp_path, [sound, "title,tags\njunk\n", odd])
+
+
+def test_ingest_opens_only_the_snapshots_that_it_saved(spark, store, landed, tmp_path):
+    store.snapshots.replace_partitions(frame(spark, SNAPSHOTS, [record("other", "A")]))
+    (other,) = tmp_path.glob("snapshots/*/*/*")
+    # Deliberately corrupted for the test.
+    other.write_text("junk\n")
+    ingest_snapshots(landed, store)
+    assert_same_rows(store.staging.read().select("channel_id", "view_count"), [("c", 12)])
+    assert_same_rows(store.published.read().select("channel_id", "view_counts"), [("c", 12)])
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_snapshots_are_found_and_copied_by_key_on_any_file_system(spark, store, monkeypatch, mounted):
+    def unless_in_store(session, location, mounted_path=filesystem.mounted_path):
+        return None if location.startswith(store.root) else mounted_path(session, location)
+
+    wanted = [record("a/b:%", "A"), record("a/b:%", "A"), record("", "B", TUESDAY)]
+    others = [record("a/b:%", "C", TUESDAY), record("", "D"), record("c", "E")]
+    store.snapshots.replace_partitions(frame(spark, SNAPSHOTS, wanted + others))
+    if not mounted:
+        monkeypatch.setattr(filesystem, "mounted_path", unless_in_store)
+    keys = frame(spark, SNAPSHOTS, [*wanted, record(None, "F"), record("absent", "G")])
+    rows = store.snapshots.read_snapshots(keys)
+    store.published.replace_partitions(rows, source=store.snapshots)
+    assert_same_rows(rows, wanted)
+    assert_same_rows(store.published.read(), wanted)
+
+
+def test_a_response_is_not_copied_into_the_row_of_each_of_its_items(landed, capsys):
+    for rows in (listed_videos(landed.pages, keep_empty=True), video_items(landed.videos, keep_empty=True)):
+        rows.explain()
+        ((array, carried),) = re.findall(r"Generate posexplode\((\w+#\d+)\), \[(.*?)\]", capsys.readouterr().out)
+        assert array not in carried.split(", ")
+        assert_same_rows(rows.select("video_id", "readable"), [("v", True)])
